@@ -5,6 +5,7 @@ dates, with a Laplace prior that keeps most bends at zero, plus Fourier terms fo
 most probable coefficients are found by reweighted ridge regression.
 """
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,29 +15,33 @@ HARMONICS = 10
 MOST_BENDS = 25
 BEND_RANGE = 0.8
 INTERVAL = 0.8
-REWEIGHTINGS = 12
+MOST_REWEIGHTINGS = 30
+TOLERANCE = 1e-3
 # Daily effects are fitted once the history has shown them twice.
 WEEKDAYS_FROM_DAYS = 13
 MONTH_START_FROM_DAYS = 61
-DAY_EFFECT_PRIOR = 0.5
+
+CALENDAR_EFFECTS = ("yearly_terms", "weekday_effects", "month_start_effect")
 
 
 class Shape(NamedTuple):
-    """What a model may contain. Priors are in multiples of the series' mean size.
+    """What a model may contain. All sizes are in multiples of the series' mean size.
 
     Attributes:
         daily: Absent days count as 0, and weekdays and the first of the month have effects.
         yearly_from_days: The days between first and last date from which the year is modelled.
         growth_prior: The expected size of the trend's change over a year.
         bend_prior: The expected size of a bend's effect over the length of the history.
-        yearly_prior: The expected size of each yearly harmonic.
+        calendar_prior: How far a calendar effect is expected to lie from its typical value.
+        typical: The typical values of the ``CALENDAR_EFFECTS``; 0 where none is given.
     """
 
     daily: bool
     yearly_from_days: int
     growth_prior: float
     bend_prior: float
-    yearly_prior: float
+    calendar_prior: float
+    typical: Mapping[str, Sequence[float]] = {}
 
 
 def fit_series(days: np.ndarray, values: np.ndarray, shape: Shape) -> dict:
@@ -45,35 +50,34 @@ def fit_series(days: np.ndarray, values: np.ndarray, shape: Shape) -> dict:
         values = np.bincount(days - days[0], weights=values)
         days = days[0] + np.arange(len(values))
     about = {"first_ds": int(days[0]), "last_ds": int(days[-1]), "points": len(days)}
-    if days[0] == days[-1]:
+    span = float(days[-1] - days[0])
+    if span == 0:
         return about | {"skip_reason": "fewer than two dates"}
 
-    elapsed = (days - days[0]).astype(float)
-    bends = _bend_days(elapsed)
-    terms = _terms(days, elapsed, bends, shape)
-    design = np.hstack([columns for columns, _ in terms.values()])
-    owner = np.repeat(list(terms), [columns.shape[1] for columns, _ in terms.values()])
-    priors = np.array([terms[name][1] for name in owner])
-
+    bends = _bend_days(days - days[0])
+    terms = _terms(days, bends, shape)
+    design = np.vstack(list(terms.values()))
+    owner = np.repeat(list(terms), [len(rows) for rows in terms.values()])
     size = np.abs(values).mean() or 1.0
-    weights, freedom = _most_probable(design, values / size, priors, owner == "bends")
+    weights, freedom = _most_probable(
+        design, values / size, *_priors(owner, span / YEAR_DAYS, shape), owner == "bends"
+    )
+
     fitted = {name: weights[owner == name] * size for name in terms}
-    residuals = values - design @ weights * size
-    low, high = np.quantile(residuals, [(1 - INTERVAL) / 2, (1 + INTERVAL) / 2])
-    span = elapsed[-1]
+    residuals = values - weights @ design * size
+    low, high = np.quantile(residuals, [(1 - INTERVAL) / 2, (1 + INTERVAL) / 2], method="weibull")
+    # Residuals understate the errors on new dates, the more so the more was fitted.
+    understatement = (len(days) + freedom) / max(len(days) - freedom, 1.0)
     return about | {
+        "mean_size": size,
         "level": fitted["level"][0],
         "slope": fitted["slope"][0] / span,
         "bend_days": bends,
         "bend_slopes": fitted["bends"] / span,
-        "yearly_terms": fitted.get("yearly"),
-        "weekday_effects": fitted.get("weekday"),
-        "month_start_effect": fitted.get("month_start", [0.0])[0],
+        **{name: fitted.get(name) for name in CALENDAR_EFFECTS},
         "margin_below": max(-low, 0.0),
         "margin_above": max(high, 0.0),
-        "noise": residuals.std(),
-        # Residuals understate the errors on new dates, the more so the more was fitted.
-        "future_factor": np.sqrt((len(days) + freedom) / max(len(days) - freedom, 1.0)),
+        "noise": np.sqrt(residuals.var() * understatement),
         "slope_variance_per_day": np.square(fitted["bends"] / span).sum() / span,
     }
 
@@ -82,44 +86,60 @@ def _bend_days(elapsed: np.ndarray) -> np.ndarray:
     early = elapsed[: int(len(elapsed) * BEND_RANGE)]
     early = early[early <= elapsed[-1] * BEND_RANGE]
     places = np.linspace(0, len(early) - 1, min(MOST_BENDS + 1, len(early)))
-    return early[places.round().astype(int)[1:]]
+    return early[np.rint(places[1:]).astype(int)].astype(float)
 
 
-def _terms(
-    days: np.ndarray, elapsed: np.ndarray, bends: np.ndarray, shape: Shape
-) -> dict[str, tuple[np.ndarray, float]]:
-    """The columns and the prior of each part of the model."""
-    span = elapsed[-1]
-    time = elapsed[:, None]
-    years = span / YEAR_DAYS
+def _terms(days: np.ndarray, bends: np.ndarray, shape: Shape) -> dict[str, np.ndarray]:
+    """Each part of the model as one row per coefficient, with one column per day."""
+    elapsed = (days - days[0]).astype(float)[None, :]
+    span = elapsed.max()
     terms = {
-        "level": (np.ones_like(time), np.inf),
-        "slope": (time / span, shape.growth_prior * years),
-        "bends": (np.maximum(time - bends, 0) / span, shape.bend_prior * min(years, 1.0)),
+        "level": np.ones_like(elapsed),
+        "slope": elapsed / span,
+        "bends": np.maximum(elapsed / span - bends[:, None] / span, 0),
     }
     if span >= shape.yearly_from_days:
-        angles = np.outer(days, np.arange(1, HARMONICS + 1) * 2 * np.pi / YEAR_DAYS)
-        terms["yearly"] = (np.hstack([np.sin(angles), np.cos(angles)]), shape.yearly_prior)
+        waves = np.tile(np.exp(2j * np.pi / YEAR_DAYS * days), (HARMONICS, 1)).cumprod(axis=0)
+        terms["yearly_terms"] = np.vstack([waves.imag, waves.real])
     if shape.daily and span >= WEEKDAYS_FROM_DAYS:
         # Weekdays count from Monday; day 0 was a Thursday.
-        terms["weekday"] = (np.eye(7)[(days + 3) % 7], DAY_EFFECT_PRIOR)
+        terms["weekday_effects"] = (days + 3) % 7 == np.arange(7)[:, None]
     if shape.daily and span >= MONTH_START_FROM_DAYS:
-        dates = days.astype("datetime64[D]")[:, None]
-        terms["month_start"] = (dates == dates.astype("datetime64[M]"), DAY_EFFECT_PRIOR)
+        dates = days.astype("datetime64[D]")[None, :]
+        terms["month_start_effect"] = dates == dates.astype("datetime64[M]")
     return terms
 
 
+def _priors(owner: np.ndarray, years: float, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """For each coefficient, its expected value and how far it may lie from that."""
+    expected = np.zeros(len(owner))
+    for name in shape.typical.keys() & set(owner):
+        expected[owner == name] = shape.typical[name]
+    leeway = np.full(len(owner), shape.calendar_prior)
+    leeway[owner == "level"] = np.inf
+    leeway[owner == "slope"] = shape.growth_prior * years
+    leeway[owner == "bends"] = shape.bend_prior * min(years, 1.0)
+    return expected, leeway
+
+
 def _most_probable(
-    design: np.ndarray, values: np.ndarray, priors: np.ndarray, is_bend: np.ndarray
+    design: np.ndarray,
+    values: np.ndarray,
+    expected: np.ndarray,
+    leeway: np.ndarray,
+    is_bend: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """The coefficients, and how many of them the data effectively determine."""
-    gram, moments = design.T @ design, design.T @ values
-    variances = np.square(priors)
+    gram, moments = design @ design.T, design @ values
+    weights, variances = expected, np.square(leeway)
     # Counting the raw variance as one more residual keeps a short series from being interpolated.
     noise = raw_variance = max(values.var(), 1e-9)
-    for _ in range(REWEIGHTINGS):
-        system = gram + np.diag(noise / variances)
-        weights = np.linalg.solve(system, moments)
-        noise = (np.square(values - design @ weights).sum() + raw_variance) / (len(values) + 1)
-        variances[is_bend] = priors[is_bend] * (np.abs(weights[is_bend]) + 1e-9)
+    for _ in range(MOST_REWEIGHTINGS):
+        pull = noise / variances
+        system = gram + np.diag(pull)
+        previous, weights = weights, np.linalg.solve(system, moments + pull * expected)
+        if np.abs(weights - previous).max() < TOLERANCE:
+            break
+        noise = (np.square(values - weights @ design).sum() + raw_variance) / (len(values) + 1)
+        variances[is_bend] = leeway[is_bend] * (np.abs(weights[is_bend]) + 1e-9)
     return weights, np.trace(np.linalg.solve(system, gram))

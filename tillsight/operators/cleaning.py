@@ -25,11 +25,11 @@ def _has_customer() -> Column:
 
 
 def _typed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("invoice_date", once(parse_utc_time(F.col("invoice_date")))).withColumns(
-        {
-            "customer_id": normalize_id(F.col("customer_id")),
-            "unit_price": finite(F.col("unit_price")),
-        }
+    return (
+        rows.withColumn("invoice_date", once(parse_utc_time(F.col("invoice_date"))))
+        .withColumn("customer_id", normalize_id(F.col("customer_id")))
+        # Adding zero turns -0.0 into 0.0; a stream's state store would tell the two apart.
+        .withColumn("unit_price", finite(F.col("unit_price")) + 0.0)
     )
 
 

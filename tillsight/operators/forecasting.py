@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tillsight.operators.additive_model import (
+    CALENDAR_EFFECTS,
     HARMONICS,
     INTERVAL,
     MOST_BENDS,
@@ -26,18 +27,18 @@ from tillsight.runtime import materialize, send_with_tasks
 from tillsight.sources.forecast_csv import FORECAST_VALUES
 
 WEEKLY_REVENUE = Shape(
-    daily=False, yearly_from_days=51 * 7, growth_prior=12.0, bend_prior=0.12, yearly_prior=25.0
+    daily=False, yearly_from_days=51 * 7, growth_prior=12.0, bend_prior=0.12, calendar_prior=25.0
 )
-# Most products sell on few days, so their trends and seasons are held much closer to zero.
+# Most products sell on few days, so their trends and calendar effects are given far less leeway.
 DAILY_DEMAND = Shape(
-    daily=True, yearly_from_days=365, growth_prior=0.5, bend_prior=0.25, yearly_prior=0.1
+    daily=True, yearly_from_days=365, growth_prior=0.5, bend_prior=0.25, calendar_prior=0.1
 )
 
 MODEL_SCHEMA = (
-    "first_ds date, last_ds date, points int, skip_reason string, level double, slope double, "
-    "bend_days array<double>, bend_slopes array<double>, yearly_terms array<double>, "
-    "weekday_effects array<double>, month_start_effect double, margin_below double, "
-    "margin_above double, noise double, future_factor double, slope_variance_per_day double"
+    "first_ds date, last_ds date, points int, skip_reason string, mean_size double, level double, "
+    "slope double, bend_days array<double>, bend_slopes array<double>, yearly_terms array<double>, "
+    "weekday_effects array<double>, month_start_effect array<double>, margin_below double, "
+    "margin_above double, noise double, slope_variance_per_day double"
 )
 
 
@@ -75,17 +76,18 @@ def fitted(models: DataFrame) -> DataFrame:
     return models.filter(F.isnull("skip_reason"))
 
 
-def skipped(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+def skipped(models: DataFrame) -> DataFrame:
     """The series that got none, and why."""
-    return models.filter(F.isnotnull("skip_reason")).select(*keys, "points", "skip_reason")
+    unused = set(StructType.fromDDL(MODEL_SCHEMA).names) - {"points", "skip_reason"}
+    return models.filter(F.isnotnull("skip_reason")).drop(*unused)
 
 
 def predict(dated_models: DataFrame) -> DataFrame:
     """Add ``trend``, ``yearly``, ``yhat`` and its interval to rows that hold a model and a ``ds``.
 
     Within the history the interval is the middle 80% of the residuals, which neither outliers nor
-    lopsided errors distort. Beyond it the interval widens as if the trend went on bending as often
-    and as strongly as before.
+    lopsided errors distort. Beyond it the interval also allows for errors in the coefficients, and
+    widens as if the trend went on bending as often and as strongly as before.
     """
     bends = " + ".join(
         f"coalesce(get(bend_slopes, {place}) * greatest(elapsed - get(bend_days, {place}), 0), 0)"
@@ -97,14 +99,11 @@ def predict(dated_models: DataFrame) -> DataFrame:
         for place in range(HARMONICS)
     )
     day_effects = (
-        "coalesce(weekday_effects[weekday(ds)], 0) + if(dayofmonth(ds) = 1, month_start_effect, 0)"
+        "zeroifnull(weekday_effects[weekday(ds)])"
+        " + zeroifnull(if(dayofmonth(ds) = 1, month_start_effect[0], 0))"
     )
-    normal_quantile = NormalDist().inv_cdf((1 + INTERVAL) / 2)
-    trend_margin = F.expr("sqrt(slope_variance_per_day * pow(ahead, 3) / 3)") * normal_quantile
-
-    def margin(side: str) -> Column:
-        return F.hypot(F.expr(f"{side} * if(ahead > 0, future_factor, 1)"), trend_margin)
-
+    error = F.expr("sqrt(noise * noise + slope_variance_per_day * ahead * ahead * ahead / 3)")
+    future_margin = F.when(F.col("ahead") > 0, error * NormalDist().inv_cdf((1 + INTERVAL) / 2))
     return (
         dated_models.withColumns(
             {
@@ -122,8 +121,8 @@ def predict(dated_models: DataFrame) -> DataFrame:
         .withColumn("yhat", F.expr(f"trend + yearly + {day_effects}"))
         .withColumns(
             {
-                "yhat_lower": F.col("yhat") - margin("margin_below"),
-                "yhat_upper": F.col("yhat") + margin("margin_above"),
+                "yhat_lower": F.col("yhat") - F.greatest("margin_below", future_margin),
+                "yhat_upper": F.col("yhat") + F.greatest("margin_above", future_margin),
             }
         )
     )
@@ -155,12 +154,22 @@ def forecast_with_history(
     return predict(dates).select(*keys, "ds", "y", *FORECAST_VALUES)
 
 
-def demand_series(product_days: DataFrame) -> DataFrame:
-    """Units per product and day with sales, each series closed by the table's last day.
+def fit_demand_models(product_days: DataFrame) -> DataFrame:
+    """One model per product, of its daily units from its first sale to the table's last day.
 
-    The days in between are filled with zeros inside the fit, so they are never shuffled.
+    All products together are fitted first. Their calendar pattern is what a product is assumed to
+    follow until its own sales say otherwise, so that slow sellers get their peaks, too. Days
+    without sales are filled in inside the fit and never shuffled.
     """
     daily = materialize(product_days)
+    total = daily.groupBy("ds").agg(F.sum("y").alias("y")).withColumn("series", F.lit("total"))
+    overall = fit_models(total, ["series"], DAILY_DEMAND).first()
+    typical = {
+        name: [value / overall.mean_size for value in overall[name]]
+        for name in CALENDAR_EFFECTS
+        if overall and overall[name]
+    }
+
     sold = daily.filter(F.isnotnull("stock_code"))
     closing = (
         sold.groupBy("stock_code")
@@ -168,7 +177,8 @@ def demand_series(product_days: DataFrame) -> DataFrame:
         .withColumn("ds", daily.select(F.max("ds")).scalar())
         .filter(F.col("last_sale") < F.col("ds"))
     )
-    return sold.unionByName(closing.select("stock_code", "ds", F.lit(0).alias("y")))
+    series = sold.unionByName(closing.select("stock_code", "ds", F.lit(0).alias("y")))
+    return fit_models(series, ["stock_code"], DAILY_DEMAND._replace(typical=typical))
 
 
 def forecast_demand(models: DataFrame, days: int) -> DataFrame:

@@ -22,6 +22,7 @@ from tillsight.runtime import map_together
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
+FEWEST_SEED_DRAWS = 20
 
 
 class Fit(NamedTuple):
@@ -46,16 +47,11 @@ def sweep(customers: DataFrame, k_values: Sequence[int], seed: int) -> dict[int,
     assembler = VectorAssembler(inputCols=list(SCALED), outputCol="features")
 
     with cached(assembler.transform(scale(customers, divisors)).select("features")) as points:
-
-        def fit(k: int) -> Clustering:
-            kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-            centers = kmeans.fit(points).clusterCenters()
-            if len(centers) < min(k, distinct):
-                # Far outliers can use up the two default seeding steps before k seeds are drawn.
-                centers = kmeans.setInitSteps(2 * k).fit(points).clusterCenters()
-            return Clustering(k, divisors, sorted(center.tolist() for center in centers))
-
-        models = map_together(customers.sparkSession, fit, sorted(set(k_values)))
+        models = map_together(
+            customers.sparkSession,
+            lambda k: Clustering(k, divisors, _fit_centers(points, min(k, distinct), seed)),
+            sorted(set(k_values)),
+        )
 
     stats = cluster_stats(customers, models)
     scores = silhouettes(customers, models, stats)
@@ -64,6 +60,20 @@ def sweep(customers: DataFrame, k_values: Sequence[int], seed: int) -> dict[int,
     }
 
 
+def _fit_centers(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """k centres, in sorted order, for points of which at least k are distinct."""
+    if k == 1:
+        return [points.first().features.toArray().tolist()]
+    # A seeding step draws about 2k points, and MLlib fails if all the steps together draw none.
+    steps = max(2, math.ceil(FEWEST_SEED_DRAWS / (2 * k)))
+    kmeans = KMeans(k=k, seed=seed, initSteps=steps, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    centers = kmeans.fit(points).clusterCenters()
+    if len(centers) < k:
+        # Each far outlier can use up a whole step.
+        centers = kmeans.setInitSteps(steps + k).fit(points).clusterCenters()
+    return sorted(center.tolist() for center in centers)
+
+
 def refine(customers: DataFrame, model: Clustering) -> tuple[Clustering, list[ClusterStats], int]:
     """Run Lloyd's iterations from a model's centres, so that cluster numbers keep their meaning.
 

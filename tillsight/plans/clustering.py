@@ -17,7 +17,7 @@ from tillsight.plans.inputs import load_customers, load_lines, saved_clusterings
 from tillsight.runtime import run_together, small_frame
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.run_store import Point, Run, RunStore, now
-from tillsight.sources.saved_models import save_clustering
+from tillsight.sources.saved_models import add_clustering, save_clustering
 from tillsight.sources.tables import read_table_or_empty, table_path
 from tillsight.sources.workspace import Workspace
 
@@ -155,7 +155,7 @@ def refine_cluster_centers(
     customers = with_all_features(load_customers(spark, data_dir, settings))
     model, stats, iterations = kmeans.refine(customers, newest[0])
     highest_id = saved_clusterings(spark, data_dir, settings)[-1].model_id
-    new_id = save_clustering(Workspace(spark, out_dir).models, model, above=highest_id)
+    new_id = add_clustering(Workspace(spark, out_dir).models, model, above=highest_id)
     log.info("Clustering %d was refitted and saved as %d.", model.model_id, new_id)
     rows = [
         (cluster, *center, each.customer_count, each.wcss, iterations)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import forecasting
-from tillsight.operators.additive_model import Shape
-from tillsight.operators.forecasting import DAILY_DEMAND, WEEKLY_REVENUE
+from tillsight.operators.forecasting import WEEKLY_REVENUE, fit_models
 from tillsight.operators.ordering import plan_orders
 from tillsight.operators.published_forecasts import errors_per_file, newest_per_product
 from tillsight.operators.series import gapless_weekly_revenue, product_days, revenue_per_week
@@ -35,7 +34,7 @@ def store_revenue_forecast(workspace: Workspace, settings: Settings) -> DataFram
     """Fit the stored weekly series; save the model, record the run and write the CSV."""
     started_at = now()
     total = _as_series(workspace.read(WEEKLY_TABLE)).withColumn("series", F.lit("total"))
-    model = _fit_and_save(workspace, "revenue", total, ["series"], WEEKLY_REVENUE)
+    model = _save_models(workspace, "revenue", fit_models(total, ["series"], WEEKLY_REVENUE))
     predicted = forecasting.forecast_with_history(
         total, model, ["series"], settings.forecast_days, step_days=1
     )
@@ -67,7 +66,7 @@ def forecast_country_revenue(
     """Forecast each country's weekly revenue with its own model; writes ``country_forecasts``."""
     workspace = Workspace(spark, out_dir)
     series = _country_series(spark, data_dir)
-    models = _fit_and_save(workspace, "country", series, COUNTRY, WEEKLY_REVENUE)
+    models = _save_models(workspace, "country", fit_models(series, COUNTRY, WEEKLY_REVENUE))
     forecasts = forecasting.forecast_with_history(
         series, models, COUNTRY, settings.forecast_weeks, step_days=7
     )
@@ -85,7 +84,7 @@ def forecast_backtest(
     long_enough = _country_series(spark, data_dir, SEASONAL_WEEKS + settings.forecast_weeks)
     series = forecasting.with_holdout(long_enough, COUNTRY, settings.forecast_weeks)
     held_out = F.col("horizon") > 0
-    models = forecasting.fit_models(series.filter(~held_out), COUNTRY, WEEKLY_REVENUE)
+    models = fit_models(series.filter(~held_out), COUNTRY, WEEKLY_REVENUE)
     unseen = forecasting.predict(forecasting.on_dates_of(series.filter(held_out), models, COUNTRY))
     tested = workspace.write(
         "backtest", unseen.select("country", "ds", "horizon", "y", "baseline", *FORECAST_VALUES)
@@ -97,7 +96,7 @@ def forecast_backtest(
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each country's weekly revenue into trend, yearly season and remainder."""
     series = _country_series(spark, data_dir, SEASONAL_WEEKS)
-    models = forecasting.fit_models(series, COUNTRY, WEEKLY_REVENUE)
+    models = fit_models(series, COUNTRY, WEEKLY_REVENUE)
     return forecasting.predict(forecasting.on_dates_of(series, models, COUNTRY)).selectExpr(
         "country", "ds", "y", "trend", "yearly", "y - trend - yearly AS remainder"
     )
@@ -166,19 +165,15 @@ def _country_series(spark: SparkSession, data_dir: str, fewest_weeks: int = 1) -
 
 
 def _fit_products(workspace: Workspace, data_dir: str) -> DataFrame:
-    series = forecasting.demand_series(product_days(load_lines(workspace.spark, data_dir)))
-    return _fit_and_save(workspace, "product", series, ["stock_code"], DAILY_DEMAND)
+    models = forecasting.fit_demand_models(product_days(load_lines(workspace.spark, data_dir)))
+    return _save_models(workspace, "product", models)
 
 
-def _fit_and_save(
-    workspace: Workspace, subject: str, series: DataFrame, keys: list[str], shape: Shape
-) -> DataFrame:
+def _save_models(workspace: Workspace, subject: str, models: DataFrame) -> DataFrame:
     """Save one model per series, and report the series that are too short for one."""
-    models = workspace.models.write(
-        f"{subject}_forecast_models", forecasting.fit_models(series, keys, shape)
-    )
-    workspace.quarantine(f"{subject}_series_too_short", forecasting.skipped(models, keys))
-    return models
+    saved = workspace.models.write(f"{subject}_forecast_models", models)
+    workspace.quarantine(f"{subject}_series_too_short", forecasting.skipped(saved))
+    return saved
 
 
 def _record_forecast_run(

@@ -15,6 +15,7 @@ from tillsight.sources.schemas import TABLES
 from tillsight.sources.tables import read_table, read_table_or_empty
 from tillsight.sources.workspace import Workspace
 
+FIRST_MODEL_ID = 1
 MOST_MODELS = 10_000
 MOST_NODES = 2_000_000
 
@@ -51,20 +52,25 @@ def load_forests(
     ]
 
 
-def next_model_id(models: Workspace, table: str, above: int = 0) -> int:
-    """An id higher than ``above`` and than any in a table of saved models."""
-    highest = models.read(table).agg(F.max("model_id")).first()[0] if models.has(table) else None
-    return max(highest or 0, above) + 1
+def save_clustering(models: Workspace, model: Clustering) -> int:
+    """Make a clustering, with its scaling, the only one in ``cluster_models``; returns its id."""
+    models.write("cluster_models", _clustering_row(models.spark, FIRST_MODEL_ID, model))
+    return FIRST_MODEL_ID
 
 
-def save_clustering(models: Workspace, model: Clustering, above: int = 0) -> int:
-    """Add a clustering with its scaling to ``cluster_models`` as the newest; returns its id."""
-    model_id = next_model_id(models, "cluster_models", above)
-    row = (model_id, now(), model.divisors, model.centers)
-    models.append("cluster_models", small_frame(models.spark, [row], TABLES["cluster_models"]))
+def add_clustering(models: Workspace, model: Clustering, above: int) -> int:
+    """Add a clustering as the newest version; returns its id, which is higher than ``above``."""
+    saved = load_clusterings(models.spark, models.root) if models.has("cluster_models") else []
+    model_id = max([above, *(each.model_id for each in saved)]) + 1
+    models.append("cluster_models", _clustering_row(models.spark, model_id, model))
     return model_id
 
 
+def _clustering_row(spark: SparkSession, model_id: int, model: Clustering) -> DataFrame:
+    row = (model_id, now(), model.divisors, model.centers)
+    return small_frame(spark, [row], TABLES["cluster_models"])
+
+
 def save_fitted(models: Workspace, name: str, model: PipelineModel) -> str:
     """Save an MLlib model, replacing an earlier one of that name; returns its path."""
     model.write().overwrite().save(models.path(name))
