@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import BAD_DATES, awkward_tables
-from tests.helpers import assert_same_rows, expected, sale, stored, write_rows
+from tests.helpers import assert_same_rows, expected, sale, write_rows
 from tillsight.settings import Settings
 from tillsight.streaming.customers import ChurnAlerts, CustomerSegments
 from tillsight.streaming.exports import LandExports
@@ -62,8 +62,7 @@ def test_unreadable_dates_are_set_aside_once(spark, awkward_dir, out_dir):
     job = CleanLines(spark, out_dir)
     for _ in range(2):
         job.backfill(awkward_dir, batches=1)
-    set_aside = stored(spark, job.workspace.root, "unreadable_dates").select("invoice_date")
-    assert_same_rows(set_aside, list(zip(BAD_DATES)))
+    assert_same_rows(job.set_aside.read().select("invoice_date"), list(zip(BAD_DATES)))
 
 
 def test_alerts_open_close_split_and_are_withdrawn(spark, out_dir, deliver):
@@ -108,7 +107,7 @@ def test_running_job_follows_its_inbox(spark, tmp_path, out_dir):
     job = LoadMonitor(spark, out_dir)
     write_rows(tmp_path / "inbox" / "first.parquet", job.table, [sale()])
     write_rows(tmp_path / "second.parquet", job.table, [sale(quantity=0)])
-    (query,) = job.start(str(tmp_path / "inbox"), processingTime="100 milliseconds")
+    query = job.start(str(tmp_path / "inbox"), processingTime="100 milliseconds")
     try:
         query.processAllAvailable()
         (tmp_path / "inbox" / "second.parquet").hardlink_to(tmp_path / "second.parquet")

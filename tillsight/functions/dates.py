@@ -33,9 +33,14 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def month_start(day: Column | str) -> Column:
+    """The first day of a date's month."""
+    return F.trunc(day, "month")
+
+
 def next_month_start(day: Column | str) -> Column:
     """The first day of the month after a date's month."""
-    return F.add_months(F.trunc(day, "month"), 1)
+    return F.add_months(month_start(day), 1)
 
 
 def every_week(first: Column | str, last: Column | str) -> Column:
@@ -70,7 +75,7 @@ def day_type_counts(first: Column, last: Column) -> dict[str, Column]:
 
     days = F.datediff(last, first) + 1
     lead_in = F.weekday(first)
-    firsts = F.filter(every_month(F.trunc(first, "month"), last), lambda day: day >= first)
+    firsts = F.filter(every_month(month_start(first), last), lambda day: day >= first)
     weekend = (
         weekend_days_within(lead_in + days)
         - weekend_days_within(lead_in)

@@ -5,13 +5,13 @@ then agree in all eight columns are one line. Text is never trimmed or case-fold
 not judged: a free or discounted line is still a purchase.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import finite, normalize_id, once, parse_utc_time
-from tillsight.operators.joins import fits_broadcast, join_null_safe
-from tillsight.runtime import materialize
-from tillsight.sources.schemas import LINE_COLUMNS
+from tillsight.sources.schemas import DETAIL_COLUMNS, LINE_COLUMNS
 
 RULES = ("bad_quantity", "no_customer", "bad_date")
 
@@ -60,6 +60,25 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return valid_rows(raw).select(*LINE_COLUMNS).distinct()
 
 
+def narrowed(rows: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Replace the ``DETAIL_COLUMNS``, apart from the given ones, by one ``fingerprint``.
+
+    This about halves the shuffle that finds copies. The fingerprint decides only between lines of
+    the same invoice, customer, second, quantity and price, and mistakes one such pair in 2^64.
+    """
+    unneeded = [name for name in DETAIL_COLUMNS if name not in details]
+    # The hash skips nulls, so without the flags a text could move to the next column unnoticed.
+    fingerprint = F.xxhash64(*map(F.isnull, unneeded), *unneeded)
+    return rows.withColumn("fingerprint", fingerprint).drop(*unneeded)
+
+
+def clean_sales(raw: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """One row per clean line, with only the given ones of its ``DETAIL_COLUMNS``."""
+    if set(details) >= set(DETAIL_COLUMNS):
+        return clean_lines(raw)
+    return narrowed(valid_rows(raw).select(*LINE_COLUMNS), details).distinct().drop("fingerprint")
+
+
 def repeated_lines(raw: DataFrame) -> DataFrame:
     """The clean lines that were loaded more than once, and when."""
     return (
@@ -74,15 +93,16 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def unseen_lines(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived lines that the stored ones do not include.
+def unseen_lines(arrived: DataFrame, stored: DataFrame, *about_copies: Column) -> DataFrame:
+    """Each arrived line once, unless it is stored already; all of ``stored`` identifies a line.
 
-    If the arrivals' customers and times fit a broadcast, the stored table is thinned to those
-    while it is scanned, so a small delivery does not shuffle years of history.
+    ``about_copies`` are aggregates over a line's arrived rows. One aggregation finds the copies
+    among the arrivals as well as the stored ones, where an anti-join would shuffle a second time.
     """
-    arrived = materialize(arrived)
-    visit = F.xxhash64("customer_id", "invoice_date")
-    visits = materialize(arrived.select(visit.alias("_visit")).distinct())
-    if fits_broadcast(visits):
-        stored = stored.join(F.broadcast(visits), visit == F.col("_visit"), "left_semi")
-    return join_null_safe(arrived, stored.select(*LINE_COLUMNS), LINE_COLUMNS, "left_anti")
+    both = arrived.unionByName(stored.withColumn("_stored", F.lit(1)), allowMissingColumns=True)
+    return (
+        both.groupBy(*stored.columns)
+        .agg(F.count("_stored").alias("_stored"), *about_copies)
+        .filter(F.col("_stored") == 0)
+        .drop("_stored")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import SECONDS_PER_DAY, seconds_between, utc_date
 from tillsight.functions.money import amount, line_micros
-from tillsight.operators.cleaning import RULES, judged_rows
+from tillsight.operators.cleaning import RULES, judged_rows, narrowed
 from tillsight.operators.joins import join_lookup
 from tillsight.runtime import materialize, small_frame
 from tillsight.sources.schemas import LINE_COLUMNS
@@ -17,12 +17,12 @@ def cleaning_outcomes(raw: DataFrame) -> DataFrame:
     """Rows and money per outcome of cleaning: each broken rule, ``duplicate`` and ``kept``."""
     rule, copies, micros = F.col("failed_rule"), F.col("copies"), F.col("micros")
     valid = rule.isNull()
+    judged = narrowed(judged_rows(raw.select(*LINE_COLUMNS)))
     # Rejected rows lose their identity, so each rule reaches the shuffle as a single row per task.
-    identity = [F.when(valid, F.col(name)).alias(f"_{name}") for name in LINE_COLUMNS]
+    identity = {name: F.when(valid, F.col(name)) for name in judged.drop("failed_rule").columns}
     groups = (
-        judged_rows(raw)
-        .select(rule, *identity, line_micros().alias("micros"))
-        .groupBy(rule, *(f"_{name}" for name in LINE_COLUMNS))
+        judged.withColumns({"micros": line_micros(), **identity})
+        .groupBy(rule, *identity)
         .agg(F.count("*").alias("copies"), F.sum(micros).alias("micros"))
     )
     shares = {name: (rule == name, copies, micros) for name in RULES} | {

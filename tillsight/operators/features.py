@@ -9,7 +9,7 @@ size of a customer does not matter.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import next_month_start, utc_date
+from tillsight.functions.dates import next_month_start, utc_date, utc_midnight
 from tillsight.functions.labels import churn_flag
 from tillsight.functions.money import line_micros, rounded_amount
 from tillsight.functions.parsing import finite
@@ -51,12 +51,10 @@ def report_date(totals: DataFrame) -> Column:
 def describe_totals(totals: DataFrame, as_of: Column, churn_days: int) -> DataFrame:
     """Add ``as_of``, ``recency``, ``monetary`` and ``is_churned`` to totals."""
     recency = F.datediff("as_of", "last_purchase")
-    return totals.withColumn("as_of", as_of).withColumns(
-        {
-            "recency": recency,
-            "monetary": rounded_amount(F.col("spend_micros")),
-            "is_churned": churn_flag(recency, churn_days),
-        }
+    return (
+        totals.withColumn("monetary", rounded_amount(F.col("spend_micros")))
+        .withColumn("as_of", as_of)
+        .withColumns({"recency": recency, "is_churned": churn_flag(recency, churn_days)})
     )
 
 
@@ -65,15 +63,14 @@ def _as_of_report_date(totals: DataFrame, churn_days: int) -> DataFrame:
     return describe_totals(totals, report_date(totals), churn_days)
 
 
-def rfm_features(lines: DataFrame, churn_days: int) -> DataFrame:
-    """Every customer's features as of the report date."""
-    return _as_of_report_date(purchase_totals(lines), churn_days).select(*FEATURE_COLUMNS)
+def features_of_totals(totals: DataFrame, churn_days: int) -> DataFrame:
+    """Every customer's features as of the report date, from their totals."""
+    return _as_of_report_date(totals, churn_days).select(*FEATURE_COLUMNS)
 
 
-def features_of_totals(totals: DataFrame, churn_days: int) -> DataFrame:
-    """The same features from totals that are split more finely than by customer."""
-    merged = totals.groupBy("customer_id").agg(*merged_totals())
-    return _as_of_report_date(merged, churn_days).select(*FEATURE_COLUMNS)
+def rfm_features(lines: DataFrame, churn_days: int) -> DataFrame:
+    """The same features from clean lines."""
+    return features_of_totals(purchase_totals(lines), churn_days)
 
 
 def rfm_features_with_country(lines: DataFrame, churn_days: int) -> DataFrame:
@@ -92,35 +89,38 @@ def with_all_features(customers: DataFrame) -> DataFrame:
     return customers.filter(F.isnotnull("monetary"))
 
 
-def daily_totals(lines: DataFrame) -> DataFrame:
-    """Materialized totals per customer and day; ``last_purchase`` is that day."""
-    return materialize(purchase_totals(lines, utc_date("invoice_date").alias("day")).drop("day"))
+def then_and_now(lines: DataFrame, churn_days: int) -> DataFrame:
+    """Per customer, the features as of a ``cutoff``, and today's totals as the struct ``now``.
 
-
-def churn_examples(daily: DataFrame, churn_days: int) -> DataFrame:
-    """From ``daily_totals``: features from before a cutoff, and who then stayed away.
-
-    The cutoff leaves exactly ``churn_days`` calendar days to observe, so no feature can reveal
-    the label.
+    The cutoff leaves exactly ``churn_days`` calendar days to observe. The features are null for
+    those who first bought in these days.
     """
-    cutoff = daily.select(F.date_sub(F.max("last_purchase"), churn_days - 1)).scalar()
+    cutoff = lines.select(F.date_sub(utc_date(F.max("invoice_date")), churn_days - 1)).scalar()
 
-    def early(name: str) -> Column:
-        return F.when(F.col("last_purchase") < F.col("cutoff"), F.col(name))
+    def early(value: Column) -> Column:
+        return F.when(F.col("invoice_date") < utc_midnight("cutoff"), value)
 
     return (
-        daily.withColumn("cutoff", cutoff)
+        lines.withColumn("cutoff", cutoff)
         .groupBy("customer_id", "cutoff")
         .agg(
-            F.datediff("cutoff", F.max(early("last_purchase"))).alias("recency"),
-            F.sum(early("frequency")).alias("frequency"),
-            rounded_amount(F.sum(early("spend_micros"))).alias("monetary"),
-            (F.max("last_purchase") < F.col("cutoff")).cast("int").alias("is_churned"),
+            F.datediff("cutoff", utc_date(F.max(early(F.col("invoice_date"))))).alias("recency"),
+            F.sum(early(F.isnotnull("invoice_no").cast("int"))).alias("frequency"),
+            rounded_amount(F.sum(early(line_micros()))).alias("monetary"),
+            F.struct(*line_totals()).alias("now"),
         )
-        .filter(F.isnotnull("recency"))
     )
 
 
+def churn_examples(customers: DataFrame) -> DataFrame:
+    """From ``then_and_now``: the features before the cutoff, and who then stayed away.
+
+    No feature can reveal the label, as the two come from different days.
+    """
+    stayed_away = (F.col("now.last_purchase") < F.col("cutoff")).cast("int").alias("is_churned")
+    return customers.filter(F.isnotnull("recency")).select("customer_id", "cutoff", *RFM, stayed_away)
+
+
 def invoice_features(lines: DataFrame) -> DataFrame:
     """Per customer: how many invoices, their mean value and the mean days between them."""
     is_invoice = F.isnotnull("invoice_no")

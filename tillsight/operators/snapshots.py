@@ -7,7 +7,7 @@ month or week of one customer, however much that customer buys.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import every_month, utc_date, week_start
+from tillsight.functions.dates import every_month, month_start, utc_date, week_start
 from tillsight.functions.labels import NO_LABEL, Thresholds, segment_label
 from tillsight.functions.money import rounded_amount
 from tillsight.operators.features import RFM, describe_totals, purchase_totals, report_date
@@ -15,7 +15,7 @@ from tillsight.runtime import materialize
 
 
 def _month() -> Column:
-    return F.trunc(utc_date("invoice_date"), "month").alias("month")
+    return month_start(utc_date("invoice_date")).alias("month")
 
 
 def _totals_over(frame: WindowSpec) -> dict[str, Column]:
@@ -30,9 +30,13 @@ def _previous_label() -> Column:
     return F.lag("segment_label").over(Window.partitionBy("customer_id").orderBy("as_of"))
 
 
-def monthly_snapshots(lines: DataFrame, churn_days: int, limits: Thresholds) -> DataFrame:
-    """Features and label on every first of a month from a customer's first purchase onward."""
-    monthly = materialize(purchase_totals(lines, _month()).drop("line_count"))
+def monthly_totals(lines: DataFrame) -> DataFrame:
+    """Materialized totals per customer and ``month`` with purchases."""
+    return materialize(purchase_totals(lines, _month()).drop("line_count"))
+
+
+def monthly_snapshots(monthly: DataFrame, churn_days: int, limits: Thresholds) -> DataFrame:
+    """From ``monthly_totals``: features and label on each first of a month after a first purchase."""
     by_month = Window.partitionBy("customer_id").orderBy("month")
     # What a month of purchases leaves behind holds until the next such month begins.
     standing = monthly.select(

@@ -10,9 +10,8 @@ from tillsight.functions.labels import segment_label
 from tillsight.operators import features, snapshots
 from tillsight.operators.estimates import feature_quantiles, weekly_customer_counts
 from tillsight.operators.ranking import with_rank
-from tillsight.plans.ingestion import CLEAN_TABLE
-from tillsight.plans.inputs import load_customers, load_lines
-from tillsight.runtime import materialize, run_together
+from tillsight.plans.inputs import CLEAN_TABLE, load_customers, load_lines, load_sales
+from tillsight.runtime import run_together
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.tables import read_table
 from tillsight.sources.workspace import Workspace
@@ -56,7 +55,7 @@ def rfm_from_events(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def invoice_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure customers by whole invoices: how many, how large and how far apart."""
-    return features.invoice_features(load_lines(spark, data_dir))
+    return features.invoice_features(load_sales(spark, data_dir))
 
 
 def monthly_rfm_snapshots(
@@ -88,9 +87,9 @@ def segment_history(
     ``segment_history_before``. The newest month is merged into them to give ``segment_history``.
     """
     workspace = Workspace(spark, out_dir)
-    rows = _load_snapshots(spark, data_dir, settings)
-    labels = materialize(rows.select("customer_id", "as_of", "segment_label"))
-    is_newest = F.col("as_of") == labels.select(F.max("as_of")).scalar()
+    monthly = snapshots.monthly_totals(load_sales(spark, data_dir))
+    labels = snapshots.monthly_snapshots(monthly, settings.churn_days, settings.thresholds)
+    is_newest = F.col("as_of") == features.report_date(monthly)
     before = workspace.write(
         "segment_history_before", snapshots.label_periods(labels.filter(~is_newest))
     )
@@ -108,7 +107,8 @@ def segment_transitions(
 
 def win_back_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank all churned customers of each country by what they have spent."""
-    customers = features.rfm_features_with_country(load_lines(spark, data_dir), settings.churn_days)
+    lines = load_sales(spark, data_dir, "country")
+    customers = features.rfm_features_with_country(lines, settings.churn_days)
     churned = customers.filter(F.col("is_churned") == 1).select(
         "customer_id",
         "country",
@@ -124,7 +124,7 @@ def approx_active_customers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate for every week how many customers bought and how many had not yet churned."""
-    return weekly_customer_counts(load_lines(spark, data_dir), settings.churn_days)
+    return weekly_customer_counts(load_sales(spark, data_dir), settings.churn_days)
 
 
 def approx_rfm_quantiles(
@@ -135,5 +135,5 @@ def approx_rfm_quantiles(
 
 
 def _load_snapshots(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    lines = load_lines(spark, data_dir)
-    return snapshots.monthly_snapshots(lines, settings.churn_days, settings.thresholds)
+    monthly = snapshots.monthly_totals(load_sales(spark, data_dir))
+    return snapshots.monthly_snapshots(monthly, settings.churn_days, settings.thresholds)

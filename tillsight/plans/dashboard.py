@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.centroids import assign
-from tillsight.operators.cleaning import clean_lines
+from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.features import rfm_features
 from tillsight.operators.published_forecasts import newest_per_product
 from tillsight.operators.runs import COMPARED_METRICS, model_ranking, newest_sweep_curves
@@ -40,7 +40,7 @@ def refresh_dashboard_tables(
         return read_table_or_empty(spark, data_dir, table)
 
     def segments() -> DataFrame:
-        customers = rfm_features(clean_lines(read("transactions_raw")), settings.churn_days)
+        customers = rfm_features(clean_sales(read("transactions_raw")), settings.churn_days)
         newest = saved_clusterings(spark, data_dir, settings, newest_only=True)
         return summarize_clusters(assign(customers, newest), settings.thresholds)
 

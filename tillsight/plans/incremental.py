@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import utc_date, utc_midnight
 from tillsight.functions.money import amount
 from tillsight.operators import increments
-from tillsight.operators.cleaning import clean_lines, unreadable_dates, unseen_lines, valid_rows
+from tillsight.operators.cleaning import narrowed, unreadable_dates, valid_rows
 from tillsight.operators.features import FEATURE_COLUMNS
 from tillsight.operators.joins import join_lookup
 from tillsight.operators.series import weekly_totals
@@ -22,7 +22,8 @@ from tillsight.runtime import materialize, run_together, small_frame
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import exports
 from tillsight.sources.batch_tables import BatchTable, KeyedTable
-from tillsight.sources.schemas import CLEAN_LINE, LINE_COLUMNS, TABLES
+from tillsight.sources.line_ledger import LineLedger
+from tillsight.sources.schemas import CLEAN_LINE, NARROW_LINE, TABLES
 from tillsight.sources.tables import read_table
 from tillsight.sources.tracking_folder import folder_runs, read_tracking_files
 from tillsight.sources.workspace import Workspace
@@ -39,15 +40,15 @@ def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     that the table started with.
     """
     workspace = Workspace(spark, out_dir).child("merged_exports")
-    lines = BatchTable(workspace, "lines", f"{CLEAN_LINE}, source_file string")
+    lines = LineLedger(workspace, "lines", CLEAN_LINE, "source_file string")
     merged_files = BatchTable(workspace, "merged_files", "file_name string, landed_at timestamp")
     # The list of files is written last. Until then a batch is not done and will be written again.
     batch = max(merged_files.next_batch(), 1)
 
     def start_table() -> None:
-        if not lines.batches():
-            start = clean_lines(load_raw(spark, data_dir))
-            lines.write(0, start.withColumn("source_file", F.lit(None).cast("string")))
+        if not lines.is_started():
+            no_file = F.lit(None).cast("string").alias("source_file")
+            lines.add(0, valid_rows(load_raw(spark, data_dir)), no_file)
 
     def read_pending() -> tuple[DataFrame, DataFrame]:
         delivered = exports.read_export_files(spark, data_dir).select("file_name", "landed_at")
@@ -59,17 +60,16 @@ def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not pending.isEmpty():
         landed = parsed.filter(F.isnull("reason"))
         first_file = F.min(F.struct("landed_at", "file_name"))["file_name"].alias("source_file")
-        arrived = valid_rows(landed).groupBy(*LINE_COLUMNS).agg(first_file)
         rejects = BatchTable(workspace, "export_rejects", exports.REJECTED_LINE)
         bad_dates = BatchTable(workspace, "unreadable_dates", exports.LANDED_LINE)
         run_together(
             spark,
-            lambda: lines.write(batch, unseen_lines(arrived, lines.read(before=batch))),
+            lambda: lines.add(batch, valid_rows(landed), first_file),
             lambda: rejects.write(batch, exports.rejected_lines(parsed)),
             lambda: bad_dates.write(batch, unreadable_dates(landed)),
         )
         merged_files.write(batch, pending)
-    return lines.read().drop("batch")
+    return lines.read()
 
 
 def upsert_customer_features(
@@ -143,26 +143,25 @@ def _merge_new_loads(
     written last; until then the batch does not count and will be written again.
     """
     spark = workspace.spark
-    counted = BatchTable(workspace, "counted_lines", CLEAN_LINE)
+    counted = LineLedger(workspace, "counted_lines", NARROW_LINE)
     progress = BatchTable(workspace, "progress", "resume_from date")
     last_load = utc_date(F.max("loaded_at"))
     last_day, cutoff = raw.agg(last_load, F.date_sub(last_load, RECENT_DAYS)).first()
 
-    def commit(batch: int, lines: DataFrame, resume_from: date | None) -> None:
-        run_together(
+    def commit(batch: int, rows: DataFrame, resume_from: date | None) -> None:
+        new_lines, _ = run_together(
             spark,
-            lambda: counted.write(batch, lines),
+            lambda: counted.add(batch, narrowed(valid_rows(rows))),
             lambda: progress.write(batch, small_frame(spark, [(resume_from,)], progress.schema)),
         )
-        table.upsert(batch, changes(table.read(before=batch), counted.read_batches([batch])))
+        table.upsert(batch, changes(table.read(before=batch), new_lines))
 
     def loaded_before(day: date | None) -> Column:
         return F.col("loaded_at") < utc_midnight(F.lit(day)) if day else F.lit(False)
 
     if table.next_batch() == 0:
-        commit(0, clean_lines(raw.filter(loaded_before(cutoff))), resume_from=cutoff)
+        commit(0, raw.filter(loaded_before(cutoff)), resume_from=cutoff)
     batch = table.next_batch()
     since = progress.read_batches([batch - 1]).first().resume_from
-    arrived = clean_lines(raw.filter(~loaded_before(since)))
-    commit(batch, unseen_lines(arrived, counted.read(before=batch)), resume_from=last_day)
+    commit(batch, raw.filter(~loaded_before(since)), resume_from=last_day)
     return batch

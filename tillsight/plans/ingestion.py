@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.cleaning import clean_lines, repeated_lines, unreadable_dates
 from tillsight.operators.data_quality import cleaning_outcomes, column_profile, file_manifest
-from tillsight.plans.inputs import load_lines, load_raw
+from tillsight.plans.inputs import CLEAN_TABLE, RAW_TABLE, load_lines, load_raw
 from tillsight.runtime import materialize, run_together
 from tillsight.sources import exports
 from tillsight.sources.clean_csv import read_clean_csv, write_clean_csv
@@ -18,7 +18,6 @@ from tillsight.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 LANDED_TABLE = "landed_lines"
-CLEAN_TABLE = "clean_transactions"
 PREVIEW_ROWS = 5
 
 
@@ -115,7 +114,7 @@ def import_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Their ``data_dir`` is then the folder ``imported_orders`` in ``out_dir``.
     """
     raw = as_raw_rows(_load_order_lines(spark, data_dir))
-    return Workspace(spark, out_dir).child("imported_orders").write("transactions_raw", raw)
+    return Workspace(spark, out_dir).child("imported_orders").write(RAW_TABLE, raw)
 
 
 def _load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.labels import segment_label
 from tillsight.operators.centroids import Clustering, assign
-from tillsight.operators.cleaning import clean_lines
+from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.features import rfm_features
 from tillsight.operators.forests import Forest
 from tillsight.settings import Settings
 from tillsight.sources.saved_models import load_clusterings, load_forests
-from tillsight.sources.tables import read_table
+from tillsight.sources.schemas import DETAIL_COLUMNS
+from tillsight.sources.tables import has_table, read_table
+
+RAW_TABLE = "transactions_raw"
+CLEAN_TABLE = "clean_transactions"
 
 
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw invoice lines."""
-    return read_table(spark, data_dir, "transactions_raw")
+    return read_table(spark, data_dir, RAW_TABLE)
+
+
+def load_sales(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    """The clean lines, with only the named ones of ``stock_code``, ``description``, ``country``.
+
+    A folder without raw lines may hold the clean table instead, as the output of a cleaning job
+    does. Any number of reports can then share one cleaning.
+    """
+    if not has_table(spark, data_dir, RAW_TABLE) and has_table(spark, data_dir, CLEAN_TABLE):
+        return read_table(spark, data_dir, CLEAN_TABLE).drop(*set(DETAIL_COLUMNS) - set(details))
+    return clean_sales(load_raw(spark, data_dir), details)
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean invoice lines."""
-    return clean_lines(load_raw(spark, data_dir))
+    """The clean lines with all their columns."""
+    return load_sales(spark, data_dir, *DETAIL_COLUMNS)
 
 
 def load_customers(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Every customer's current features and ``segment_label``."""
-    features = rfm_features(load_lines(spark, data_dir), settings.churn_days)
+    features = rfm_features(load_sales(spark, data_dir), settings.churn_days)
     return features.withColumn("segment_label", segment_label(settings.thresholds))
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import series
 from tillsight.operators.snapshots import revenue_by_label
-from tillsight.plans.ingestion import CLEAN_TABLE
-from tillsight.plans.inputs import load_lines
+from tillsight.plans.inputs import CLEAN_TABLE, load_lines, load_sales
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.workspace import Workspace
 
@@ -29,30 +28,30 @@ def weekly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def country_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every country a weekly revenue series without gaps, up to the latest sale anywhere."""
-    return series.gapless_weekly_revenue(load_lines(spark, data_dir), "country")
+    return series.gapless_weekly_revenue(load_sales(spark, data_dir, "country"), "country")
 
 
 def segment_weekly_revenue(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split weekly revenue by the label that each buyer held at the start of that month."""
-    return revenue_by_label(load_lines(spark, data_dir), settings.churn_days, settings.thresholds)
+    return revenue_by_label(load_sales(spark, data_dir), settings.churn_days, settings.thresholds)
 
 
 def product_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum units and revenue per product and week, under the product's usual description."""
-    return series.described_product_weeks(load_lines(spark, data_dir))
+    return series.described_product_weeks(load_sales(spark, data_dir, "stock_code", "description"))
 
 
 def demand_calendar_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much more each product sells at weekends and on the first of the month."""
-    return series.calendar_uplift(load_lines(spark, data_dir))
+    return series.calendar_uplift(load_sales(spark, data_dir, "stock_code"))
 
 
 def forecast_date_spine(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Extend each product's weekly revenue by the future days that a forecast has to fill."""
-    weeks = series.product_weeks(load_lines(spark, data_dir))
+    weeks = series.product_weeks(load_sales(spark, data_dir, "stock_code"))
     history = weeks.withColumnsRenamed({"week_start": "ds", "revenue": "y"})
     return series.with_future_days(history, ["stock_code"], settings.forecast_days)

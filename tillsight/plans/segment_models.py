@@ -10,24 +10,17 @@ from pyspark.sql import functions as F
 from tillsight.functions.splits import fold, is_test
 from tillsight.operators import classifiers
 from tillsight.operators.centroids import assign
-from tillsight.operators.cleaning import valid_rows
 from tillsight.operators.evaluation import confusion_matrix, is_correct
 from tillsight.operators.features import (
     RFM,
     churn_examples,
-    daily_totals,
     features_of_totals,
+    then_and_now,
     with_all_features,
 )
 from tillsight.operators.forests import predict_labels
 from tillsight.operators.training_data import in_stable_order
-from tillsight.plans.inputs import (
-    load_customers,
-    load_lines,
-    load_raw,
-    saved_clusterings,
-    saved_forests,
-)
+from tillsight.plans.inputs import load_customers, load_sales, saved_clusterings, saved_forests
 from tillsight.runtime import empty_frame, map_together, materialize, small_frame, union_all
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.run_store import Point, Run, RunStore, now
@@ -116,7 +109,7 @@ def cross_validate_grid(
 
 def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each customer to training or test, and training customers to a fold, by id alone."""
-    ids = valid_rows(load_raw(spark, data_dir)).select("customer_id").distinct()
+    ids = load_sales(spark, data_dir).select("customer_id").distinct()
     split = F.when(is_test("customer_id"), "test").otherwise("train")
     return ids.withColumns({"split": split, "fold": fold("customer_id")})
 
@@ -196,9 +189,9 @@ def cluster_classifier_scoring(
     """
     workspace = Workspace(spark, out_dir)
     newest = saved_clusterings(spark, data_dir, settings, newest_only=True)
-    daily = daily_totals(load_lines(spark, data_dir))
-    older = assign(churn_examples(daily, settings.churn_days), newest).dropna(subset="cluster")
-    training = in_stable_order(materialize(older.select("customer_id", *RFM, "cluster")))
+    customers = materialize(then_and_now(load_sales(spark, data_dir), settings.churn_days))
+    older = assign(customers, newest).dropna(subset="cluster")
+    training = in_stable_order(older.select("customer_id", *RFM, "cluster"))
     if training.isEmpty():
         log.warning("There are no older clustered customers to learn from.")
         schema = "customer_id string, predicted_cluster int, nearest_cluster int"
@@ -208,7 +201,8 @@ def cluster_classifier_scoring(
         training, RFM, "cluster", len(newest[0].centers), CLUSTER_FOREST_DEPTH, settings.seed
     )
     loaded = PipelineModel.load(save_fitted(workspace.models, "cluster_classifier", forest))
-    current = assign(with_all_features(features_of_totals(daily, settings.churn_days)), newest)
+    today = features_of_totals(customers.select("customer_id", "now.*"), settings.churn_days)
+    current = assign(with_all_features(today), newest)
     scores = loaded.transform(current).select(
         "customer_id",
         F.col("prediction").cast("int").alias("predicted_cluster"),

@@ -17,8 +17,16 @@ RAW_LINE = (
 )
 CLEAN_LINE = RAW_LINE.replace("invoice_date string", "invoice_date timestamp")
 
+# Most jobs need these texts only to tell lines apart; a narrow line has their fingerprint instead.
+DETAIL_COLUMNS = ("stock_code", "description", "country")
+NARROW_LINE = (
+    "invoice_no string, quantity int, invoice_date timestamp, unit_price double, "
+    "customer_id string, fingerprint bigint"
+)
+
 TABLES = {
     "transactions_raw": f"{RAW_LINE}, loaded_at timestamp",
+    "clean_transactions": CLEAN_LINE,
     "export_files": "file_name string, landed_at timestamp, content string",
     "forecast_files": "file_name string, stock_code string, issued_on date, content string",
     "tracking_files": "file_path string, content string",

@@ -23,6 +23,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder holds the table of that name."""
+    return folders.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a table, after checking that it has them.
 
@@ -57,7 +62,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, but a missing table gives a warning and no rows."""
-    if folders.exists(spark, table_path(data_dir, name)):
+    if has_table(spark, data_dir, name):
         return read_table(spark, data_dir, name)
     log.warning("There is no %s in %s; going on without it.", name, data_dir)
     return empty_frame(spark, TABLES[name])

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight.runtime import new_shared_folder
-from tillsight.sources import folders
-from tillsight.sources.tables import table_path
+from tillsight.sources.tables import has_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +37,7 @@ class Workspace:
 
     def has(self, table: str) -> bool:
         """Whether anything was written to a table."""
-        return folders.exists(self.spark, table_path(self.root, table))
+        return has_table(self.spark, self.root, table)
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A table written earlier. Given its schema, it may be one without files."""

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import BatchTable
@@ -42,38 +42,40 @@ class StreamJob(ABC):
         self.workspace = Workspace(spark, out_dir).child(self.name)
         self.settings = settings
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """The stream whose new and changed rows make up a batch; by default the arrivals."""
+        return arrivals
+
     @abstractmethod
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries over the arriving rows, by the name of their checkpoint."""
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        """Bring the stored tables up to date with one micro-batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands after the last complete batch."""
 
-    def start(self, inbox: str, **trigger: str | bool) -> list[StreamingQuery]:
+    def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
         """Follow a folder of Parquet files from where the last run stopped.
 
         ``trigger`` is passed to Spark, for example ``processingTime="1 minute"``.
         """
         reader = self.spark.readStream.schema(TABLES[self.table])
-        writers = self.writers(reader.parquet(inbox, recursiveFileLookup=True))
+        writer = (
+            self.transform(reader.parquet(inbox, recursiveFileLookup=True))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", self.workspace.path("checkpoint"))
+            .foreachBatch(self.store_batch)
+        )
         with _state_on_disk(self.spark):
-            return [
-                (writer.trigger(**trigger) if trigger else writer)
-                .option("checkpointLocation", self.workspace.path(f"checkpoints/{name}"))
-                .start()
-                for name, writer in writers.items()
-            ]
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str) -> None:
         """Process what has arrived since the last run, then stop."""
-        queries = self.start(inbox, availableNow=True)
+        query = self.start(inbox, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def backfill(self, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Feed the input table to the job in order of arrival, and return the result.
@@ -91,7 +93,7 @@ class StreamJob(ABC):
 
         for slice_end in _slice_ends(rows, self.arrival_time, batches):
             is_due = arrival <= F.timestamp_micros(F.lit(slice_end))
-            inbox.write(inbox.next_batch(), rows.filter(is_due).hint("rebalance"))
+            inbox.write(inbox.next_batch(), rows.filter(is_due))
             self.catch_up(inbox.path)
             rows = rows.filter(~is_due)
         return self.result()

@@ -8,16 +8,17 @@ from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.functions.labels import segment_label
 from tillsight.operators import increments
 from tillsight.operators.centroids import Clustering, assign
-from tillsight.operators.cleaning import clean_lines, valid_rows
+from tillsight.operators.cleaning import narrowed, valid_rows
 from tillsight.operators.features import RFM
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
+from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.saved_models import load_clusterings
+from tillsight.sources.schemas import NARROW_LINE
 from tillsight.streaming.base import StreamJob
 
 
@@ -30,6 +31,10 @@ class CustomerSegments(StreamJob):
 
     name = "customer_segments_stream"
 
+    @cached_property
+    def counted(self) -> LineLedger:
+        return LineLedger(self.workspace, "counted_lines", NARROW_LINE)
+
     @cached_property
     def customers(self) -> KeyedTable:
         schema = f"{increments.CUSTOMER_STATE}, model_id bigint, cluster int, segment_label string"
@@ -40,10 +45,8 @@ class CustomerSegments(StreamJob):
         model_dir = self.settings.model_dir
         return load_clusterings(self.spark, model_dir, newest_only=True) if model_dir else []
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"customers": clean_lines(arrivals).writeStream.foreachBatch(self.store_batch)}
-
-    def store_batch(self, new_lines: DataFrame, batch: int) -> None:
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        new_lines = self.counted.add(batch, narrowed(valid_rows(rows)))
         stored = self.customers.read(before=batch)
         changed = increments.changed_customers(stored, new_lines, self.settings.churn_days)
         labeled = changed.withColumn("segment_label", segment_label(self.settings.thresholds))
@@ -64,12 +67,10 @@ class ChurnAlerts(StreamJob):
     def spells(self) -> KeyedTable:
         return KeyedTable(self.workspace, "spells", increments.SPELL_STATE, ["customer_id"])
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": valid_rows(arrivals).writeStream.foreachBatch(self.store_batch)}
-
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         stored = self.spells.read(before=batch)
-        self.spells.upsert(batch, increments.changed_spells(stored, rows, self.settings.churn_days))
+        changed = increments.changed_spells(stored, valid_rows(rows), self.settings.churn_days)
+        self.spells.upsert(batch, changed)
 
     def result(self) -> DataFrame:
         return increments.spell_alerts(self.spells.read())

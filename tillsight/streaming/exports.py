@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.operators.data_quality import content_digest, first_deliveries
 from tillsight.operators.joins import join_lookup
@@ -34,12 +33,8 @@ class LandExports(StreamJob):
     def rejects(self) -> BatchTable:
         return BatchTable(self.workspace, "export_rejects", exports.REJECTED_LINE)
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        digested = arrivals.withColumn("digest", content_digest())
-        return {"lines": digested.writeStream.foreachBatch(self.store_batch)}
-
-    def store_batch(self, files: DataFrame, batch: int) -> None:
-        files = materialize(files.withColumn("landed_in", F.lit(batch).cast("bigint")))
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        files = rows.withColumns({"digest": content_digest(), "landed_in": F.lit(batch)})
         known = self.originals.read(before=batch)
         contenders = known.unionByName(files.select(*known.columns))
         firsts = materialize(

@@ -1,76 +1,53 @@
 """Clean, watch and sum invoice lines as they arrive.
 
-Copies of a line may be years apart and no line is too late to count, so there is no watermark:
-Spark's state store remembers each distinct line, spread over all tasks by the whole line. A batch
-costs one lookup per row and never rereads the lines before it.
+Copies of a line may be years apart and no line is too late to count, so no watermark could bound
+what has to be remembered. The lines seen so far are therefore kept in a Parquet ledger, which
+costs a fraction of one entry per line in Spark's state store.
 """
 
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.functions.dates import utc_date
 from tillsight.functions.money import amount, line_micros
-from tillsight.operators.cleaning import RULES, unreadable_dates, valid_rows
+from tillsight.operators.cleaning import RULES, narrowed, unreadable_dates, valid_rows
 from tillsight.operators.data_quality import daily_load_counts
 from tillsight.operators.increments import add_to_sums
 from tillsight.operators.series import line_week
 from tillsight.sources.batch_tables import BatchTable, KeyedTable
-from tillsight.sources.schemas import CLEAN_LINE, LINE_COLUMNS
-from tillsight.sources.tables import table_path
+from tillsight.sources.line_ledger import LineLedger
+from tillsight.sources.schemas import CLEAN_LINE, NARROW_LINE, TABLES
 from tillsight.streaming.base import StreamJob
 
 # A week closes this many days after its Monday; lines that arrive from then on are late.
 WEEK_CLOSES_AFTER_DAYS = 14
 
 
-def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Each clean line once, with ``first_loaded_at``; to be written in update mode.
-
-    ``dropDuplicates`` would keep any one of a batch's copies, not the earliest. An aggregation
-    finds the earliest but emits the line again with each later copy, so only lines that a single
-    batch has seen are let through. In a stream, ``current_timestamp`` is the batch's own time and
-    stays the same when the batch is replayed.
-    """
-    return (
-        valid_rows(arrivals)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*LINE_COLUMNS)
-        .agg(
-            F.min("loaded_at").alias("first_loaded_at"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .filter("is_new")
-        .drop("is_new")
-    )
-
-
 class CleanLines(StreamJob):
     """Appends each clean line once, and sets aside rows with unreadable dates."""
 
     name = "clean_lines_stream"
 
     @cached_property
-    def lines(self) -> BatchTable:
-        return BatchTable(self.workspace, "lines", f"{CLEAN_LINE}, first_loaded_at timestamp")
-
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        new_lines = first_arrivals(arrivals).writeStream.outputMode("update")
-        set_aside = unreadable_dates(arrivals).writeStream.format("parquet")
-        return {
-            "lines": new_lines.foreachBatch(self.store_batch),
-            "quarantine": set_aside.option(
-                "path", table_path(self.workspace.root, "unreadable_dates")
-            ),
-        }
-
-    def store_batch(self, new_lines: DataFrame, batch: int) -> None:
-        self.lines.write(batch, new_lines)
+    def lines(self) -> LineLedger:
+        return LineLedger(self.workspace, "lines", CLEAN_LINE, "first_loaded_at timestamp")
+
+    @cached_property
+    def set_aside(self) -> BatchTable:
+        return BatchTable(self.workspace, "unreadable_dates", TABLES[self.table])
+
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        first_load = F.min("loaded_at").alias("first_loaded_at")
+        run_together(
+            self.spark,
+            lambda: self.lines.add(batch, valid_rows(rows), first_load),
+            lambda: self.set_aside.write(batch, unreadable_dates(rows)),
+        )
 
     def result(self) -> DataFrame:
-        return self.lines.read().drop("batch")
+        return self.lines.read()
 
 
 class LoadMonitor(StreamJob):
@@ -84,12 +61,11 @@ class LoadMonitor(StreamJob):
         schema = ", ".join(["load_date date", *(f"{name} bigint" for name in counts)])
         return KeyedTable(self.workspace, "days", schema, ["load_date"])
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        changed_days = daily_load_counts(arrivals).writeStream.outputMode("update")
-        return {"days": changed_days.foreachBatch(self.store_batch)}
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return daily_load_counts(arrivals)
 
-    def store_batch(self, changed_days: DataFrame, batch: int) -> None:
-        self.days.upsert(batch, changed_days)
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        self.days.upsert(batch, rows)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -100,17 +76,19 @@ class WeeklyRevenue(StreamJob):
 
     name = "weekly_revenue_stream"
 
+    @cached_property
+    def counted(self) -> LineLedger:
+        return LineLedger(self.workspace, "counted_lines", NARROW_LINE, "arrived_on date")
+
     @cached_property
     def weeks(self) -> KeyedTable:
         sums = "line_count bigint, micros double, late_lines bigint, late_micros double"
         return KeyedTable(self.workspace, "weeks", f"week_start date, {sums}", ["week_start"])
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        new_lines = first_arrivals(arrivals).writeStream.outputMode("update")
-        return {"weeks": new_lines.foreachBatch(self.store_batch)}
-
-    def store_batch(self, new_lines: DataFrame, batch: int) -> None:
-        late = F.datediff(utc_date("first_loaded_at"), "week_start") >= WEEK_CLOSES_AFTER_DAYS
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        first_load = utc_date(F.min("loaded_at")).alias("arrived_on")
+        new_lines = self.counted.add(batch, narrowed(valid_rows(rows)), first_load)
+        late = F.datediff("arrived_on", "week_start") >= WEEK_CLOSES_AFTER_DAYS
 
         def micros_where(condition: Column) -> Column:
             return F.zeroifnull(F.sum(F.when(condition, line_micros())))

@@ -3,7 +3,6 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.operators.runs import latest_values
 from tillsight.sources.batch_tables import KeyedTable
@@ -22,12 +21,11 @@ class LatestMetrics(StreamJob):
         schema = "run_id string, metric string, step bigint, logged_at timestamp, value double"
         return KeyedTable(self.workspace, "latest", schema, ["run_id", "metric"])
 
-    def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        changed = latest_values(arrivals).writeStream.outputMode("update")
-        return {"latest": changed.foreachBatch(self.store_batch)}
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return latest_values(arrivals)
 
-    def store_batch(self, changed: DataFrame, batch: int) -> None:
-        self.latest.upsert(batch, changed)
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        self.latest.upsert(batch, rows)
 
     def result(self) -> DataFrame:
         return self.latest.read()
