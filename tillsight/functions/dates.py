@@ -81,5 +81,5 @@ def day_type_counts(first: Column, last: Column) -> dict[str, Column]:
         - weekend_days_within(lead_in)
         - F.size(F.filter(firsts, is_weekend))
     )
-    month_start = F.size(firsts).cast("bigint")
-    return {"month_start": month_start, "weekend": weekend, "weekday": days - weekend - month_start}
+    months = F.size(firsts).cast("bigint")
+    return {"month_start": months, "weekend": weekend, "weekday": days - weekend - months}

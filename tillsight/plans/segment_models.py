@@ -11,13 +11,7 @@ from tillsight.functions.splits import fold, is_test
 from tillsight.operators import classifiers
 from tillsight.operators.centroids import assign
 from tillsight.operators.evaluation import confusion_matrix, is_correct
-from tillsight.operators.features import (
-    RFM,
-    churn_examples,
-    features_of_totals,
-    then_and_now,
-    with_all_features,
-)
+from tillsight.operators.features import RFM, features_of_totals, then_and_now, with_all_features
 from tillsight.operators.forests import predict_labels
 from tillsight.operators.training_data import in_stable_order
 from tillsight.plans.inputs import load_customers, load_sales, saved_clusterings, saved_forests
