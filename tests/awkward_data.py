@@ -121,7 +121,8 @@ def _export_files():
     def line(quantity="2", price="1.5", description="RED CUP", when="2024-05-06 07:08:09"):
         return f"200,CUP,{description},{quantity},{when},{price},21.0,Arland"
 
-    numbers = ("", '"3"', "+3", "-3", "007", " 3", "1.0", "two", "2147483647", "2147483648", "\u0663")
+    around_32_bits = ("2147483647", "2147483648")
+    numbers = ("", '"3"', "+3", "-3", "007", " 3", "1.0", "two", *around_32_bits, "\u0663")
     prices = ("", '""', ".5", "5.", "1e2", "1e999", "NaN", "inf", "1.5d", "0x1", " 1.5", "¤4.20")
     texts = ('"A, ""B"""', 'CUP 9"', '"back\\"', ' "spaced"', '""', "a\rb", '"open', '"a"b', "\x00")
     quoted_long = '"' + LONG_TEXT.replace('"', '""') + '"'

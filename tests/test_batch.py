@@ -64,7 +64,7 @@ def test_full_batch_builds_everything_and_a_second_run_replaces_it(spark, awkwar
 
 
 def test_failed_batch_stops_and_resumes_where_it_failed(spark, small_dir, out_dir):
-    def write_junk_and_fail(workspace):
+    def write_junk_and_fail(workspace, clean):
         workspace.write("weekly_revenue", spark.range(1))
         raise OSError("disk full")
 

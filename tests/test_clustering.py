@@ -180,7 +180,7 @@ def test_large_group_recovers_planted_clusters(spark):
         (planted * 1000.0 + F.hash("id", F.lit(2)) % 100).alias("monetary"),
     )
     models = grouped_kmeans.fit_per_group(customers, "country", 4, seed=42)
-    placed = grouped_kmeans.assign_per_group(customers, models, "country", 4)
+    placed = grouped_kmeans.assign_per_group(customers, models, "country")
     assert placed.select("country", "planted", "cluster").distinct().count() == 8
     assert placed.select("country", "cluster").distinct().count() == 8
 

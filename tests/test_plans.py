@@ -5,7 +5,7 @@ import re
 from tests.helpers import plan_of
 from tillsight.operators.features import purchase_totals
 from tillsight.plans.ingestion import cleaning_audit, raw_column_profile
-from tillsight.plans.inputs import load_clustered_customers, load_lines
+from tillsight.plans.inputs import load_clean, load_clustered_customers
 from tillsight.plans.segment_models import split_customers
 from tillsight.plans.tracking import param_effects
 from tillsight.settings import DEFAULTS
@@ -13,7 +13,7 @@ from tillsight.sources import exports
 
 
 def test_cleaning_filters_at_the_scan_and_shuffles_once(spark, small_dir):
-    plan = plan_of(load_lines(spark, small_dir))
+    plan = plan_of(load_clean(spark, small_dir))
     assert "GreaterThan(quantity,0)" in plan
     assert "loaded_at" not in plan
     assert plan.count("hashpartitioning") == 1
@@ -21,7 +21,7 @@ def test_cleaning_filters_at_the_scan_and_shuffles_once(spark, small_dir):
 
 
 def test_customer_totals_are_combined_before_the_shuffle(spark, small_dir):
-    plan = plan_of(purchase_totals(load_lines(spark, small_dir)))
+    plan = plan_of(purchase_totals(load_clean(spark, small_dir)))
     assert "partial_sum" in plan
     assert "Sort" not in plan
 

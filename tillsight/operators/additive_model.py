@@ -64,21 +64,25 @@ def fit_series(days: np.ndarray, values: np.ndarray, shape: Shape) -> dict:
     )
 
     fitted = {name: weights[owner == name] * size for name in terms}
+    level, slope = fitted["level"][0], fitted["slope"][0] / span
+    bend_slopes = fitted["bends"] / span
     residuals = values - weights @ design * size
     low, high = np.quantile(residuals, [(1 - INTERVAL) / 2, (1 + INTERVAL) / 2], method="weibull")
     # Residuals understate the errors on new dates, the more so the more was fitted.
     understatement = (len(days) + freedom) / max(len(days) - freedom, 1.0)
     return about | {
         "mean_size": size,
-        "level": fitted["level"][0],
-        "slope": fitted["slope"][0] / span,
+        "level": level,
+        "slope": slope,
         "bend_days": bends,
-        "bend_slopes": fitted["bends"] / span,
+        "bend_slopes": bend_slopes,
+        "last_level": level + slope * span + bend_slopes @ (span - bends),
+        "last_slope": slope + bend_slopes.sum(),
         **{name: fitted.get(name) for name in CALENDAR_EFFECTS},
         "margin_below": max(-low, 0.0),
         "margin_above": max(high, 0.0),
         "noise": np.sqrt(residuals.var() * understatement),
-        "slope_variance_per_day": np.square(fitted["bends"] / span).sum() / span,
+        "slope_variance_per_day": np.square(bend_slopes).sum() / span,
     }
 
 

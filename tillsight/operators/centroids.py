@@ -17,7 +17,7 @@ MODEL_SCHEMA = "model_id bigint, divisors array<double>, centers array<array<dou
 
 
 class Clustering(NamedTuple):
-    """Centres in scaled units, and what to divide the features by. A centre's place is its number."""
+    """What to divide the features by, and the centres in those units, numbered by their place."""
 
     model_id: int
     divisors: list[float]
@@ -33,21 +33,17 @@ class ClusterStats(NamedTuple):
     spread: float | None = None
 
 
-def squared_distances(centers: str, most_centers: int) -> Column:
-    """The distance from the row's scaled point to each entry of an array of centres.
+def squared_distances(points: str) -> Column:
+    """The distance from the row's scaled point to each entry of an array of points.
 
-    It is written out term by term, which keeps it in generated code. Entries that are null or
-    beyond the end of the array give null.
+    A loop over the array is many times faster than one term per entry, which would grow into a
+    generated method too large for the JVM to compile.
     """
+    gaps = (f"pow({name} - point[{axis}], 2)" for axis, name in enumerate(SCALED))
+    return F.expr(f"transform({points}, point -> {' + '.join(gaps)})")
 
-    def to_center(place: int) -> str:
-        gaps = (f"({name} - get({centers}, {place})[{axis}])" for axis, name in enumerate(SCALED))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.array(*(F.expr(to_center(place)) for place in range(most_centers)))
-
-
-def with_nearest_center(rows: DataFrame, most_centers: int) -> DataFrame:
+def with_nearest_center(rows: DataFrame) -> DataFrame:
     """Scale each row by its own ``divisors`` and find the nearest of its own ``centers``.
 
     Adds ``cluster`` and ``squared_distance``. Ties take the lowest number, and a row with a
@@ -56,7 +52,7 @@ def with_nearest_center(rows: DataFrame, most_centers: int) -> DataFrame:
     nearest = F.when(F.isnotnull("monetary"), F.array_min("distances"))
     return (
         rows.withColumns(scaled_features())
-        .withColumn("distances", once(squared_distances("centers", most_centers)))
+        .withColumn("distances", once(squared_distances("centers")))
         .withColumn("squared_distance", nearest)
         .withColumn("cluster", F.expr("int(array_position(distances, squared_distance)) - 1"))
         .drop("distances")
@@ -69,7 +65,7 @@ def assign(customers: DataFrame, models: Sequence[Clustering]) -> DataFrame:
     Without any model the customers come back once, with null in the added columns.
     """
     paired = customers.select("*", F.inline_outer(literal_rows(models, MODEL_SCHEMA)))
-    return with_nearest_center(paired, _most_centers(models)).drop("divisors", "centers")
+    return with_nearest_center(paired).drop("divisors", "centers")
 
 
 def cluster_stats(
@@ -125,22 +121,16 @@ def silhouettes(
         f"{MODEL_SCHEMA}, sizes array<bigint>, costs array<double>, "
         "means array<array<double>>, spreads array<double>",
     )
-    width = _most_centers(models)
-    to_others = ", ".join(
-        f"if(cluster = {place}, null, to_means[{place}] + get(spreads, {place}))"
-        for place in range(width)
-    )
-    to_own = "try_divide((to_means[cluster] + spreads[cluster]) * sizes[cluster], sizes[cluster] - 1)"
+    to_members = F.zip_with(squared_distances("means"), "spreads", lambda gap, spread: gap + spread)
+    own = "try_divide(to_members[cluster] * sizes[cluster], sizes[cluster] - 1)"
+    other = "array_min(filter(to_members, (distance, place) -> place != cluster))"
     score = F.expr("zeroifnull(try_divide(other - own, greatest(other, own)))")
     means = (
-        with_nearest_center(customers.select("*", F.inline(described)), width)
-        .withColumn("to_means", once(squared_distances("means", width)))
-        .selectExpr("model_id", f"{to_own} AS own", f"least({to_others}) AS other")
+        with_nearest_center(customers.select("*", F.inline(described)))
+        .withColumn("to_members", to_members)
+        .selectExpr("model_id", f"{own} AS own", f"{other} AS other")
         .groupBy("model_id")
         .agg(F.avg(score))
     )
+    # One row per given model.
     return scores | dict(means.collect())
-
-
-def _most_centers(models: Sequence[Clustering]) -> int:
-    return max((len(model.centers) for model in models), default=1)

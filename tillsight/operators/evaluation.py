@@ -71,8 +71,8 @@ def approximate_auc(scored: DataFrame) -> DataFrame:
     Each class is replaced by a thousand evenly spaced quantiles of its scores. Unlike fixed score
     bins, this keeps its error bound when all scores crowd into a narrow range.
     """
-    ranks = F.expr(f"array({', '.join(f'{(i + 0.5) / SKETCH_POINTS}d' for i in range(SKETCH_POINTS))})")
-    quantiles = F.percentile_approx("churn_probability", ranks, SKETCH_ACCURACY)
+    ranks = ", ".join(f"{(point + 0.5) / SKETCH_POINTS}d" for point in range(SKETCH_POINTS))
+    quantiles = F.percentile_approx("churn_probability", F.expr(f"array({ranks})"), SKETCH_ACCURACY)
 
     def of_class(label: int, value: Column) -> Column:
         return F.when(F.col("is_churned") == label, value).otherwise(0)
@@ -101,7 +101,7 @@ def approximate_auc(scored: DataFrame) -> DataFrame:
 
 
 def gain_curve(scored: DataFrame) -> DataFrame:
-    """Per model and threshold, whom a campaign would contact and how many leavers it would reach."""
+    """Per model and threshold, whom a campaign would contact and the leavers it would reach."""
     steps = _roc_steps(scored)
     # One row per saved model.
     class_sizes = steps.groupBy("model_id").agg(

@@ -118,7 +118,8 @@ def churn_examples(customers: DataFrame) -> DataFrame:
     No feature can reveal the label, as the two come from different days.
     """
     stayed_away = (F.col("now.last_purchase") < F.col("cutoff")).cast("int").alias("is_churned")
-    return customers.filter(F.isnotnull("recency")).select("customer_id", "cutoff", *RFM, stayed_away)
+    known_by_then = customers.filter(F.isnotnull("recency"))
+    return known_by_then.select("customer_id", "cutoff", *RFM, stayed_away)
 
 
 def invoice_features(lines: DataFrame) -> DataFrame:

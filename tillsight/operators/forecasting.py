@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from statistics import NormalDist
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -18,7 +18,6 @@ from tillsight.operators.additive_model import (
     CALENDAR_EFFECTS,
     HARMONICS,
     INTERVAL,
-    MOST_BENDS,
     YEAR_DAYS,
     Shape,
     fit_series,
@@ -35,10 +34,11 @@ DAILY_DEMAND = Shape(
 )
 
 MODEL_SCHEMA = (
-    "first_ds date, last_ds date, points int, skip_reason string, mean_size double, level double, "
-    "slope double, bend_days array<double>, bend_slopes array<double>, yearly_terms array<double>, "
-    "weekday_effects array<double>, month_start_effect array<double>, margin_below double, "
-    "margin_above double, noise double, slope_variance_per_day double"
+    "first_ds date, last_ds date, points int, skip_reason string, mean_size double, "
+    "level double, slope double, bend_days array<double>, bend_slopes array<double>, "
+    "last_level double, last_slope double, "
+    "yearly_terms array<double>, weekday_effects array<double>, month_start_effect array<double>, "
+    "margin_below double, margin_above double, noise double, slope_variance_per_day double"
 )
 
 
@@ -89,11 +89,13 @@ def predict(dated_models: DataFrame) -> DataFrame:
     lopsided errors distort. Beyond it the interval also allows for errors in the coefficients, and
     widens as if the trend went on bending as often and as strongly as before.
     """
-    bends = " + ".join(
-        f"coalesce(get(bend_slopes, {place}) * greatest(elapsed - get(bend_days, {place}), 0), 0)"
-        for place in range(MOST_BENDS)
+    # A term per bend would make a generated method too large for the JVM to compile.
+    bends = (
+        "aggregate(zip_with(bend_slopes, bend_days, (change, day) -> "
+        "change * greatest(elapsed - day, 0)), 0d, (total, term) -> total + term)"
     )
-    harmonics = " + ".join(
+    trend = f"if(ahead > 0, last_level + last_slope * ahead, level + slope * elapsed + {bends})"
+    yearly = " + ".join(
         f"yearly_terms[{place}] * sin({place + 1} * angle)"
         f" + yearly_terms[{place + HARMONICS}] * cos({place + 1} * angle)"
         for place in range(HARMONICS)
@@ -112,12 +114,7 @@ def predict(dated_models: DataFrame) -> DataFrame:
                 "angle": F.unix_date("ds") % YEAR_DAYS * (math.tau / YEAR_DAYS),
             }
         )
-        .withColumns(
-            {
-                "trend": F.expr(f"level + slope * elapsed + {bends}"),
-                "yearly": F.expr(f"coalesce({harmonics}, 0)"),
-            }
-        )
+        .withColumns({"trend": F.expr(trend), "yearly": F.zeroifnull(F.expr(yearly))})
         .withColumn("yhat", F.expr(f"trend + yearly + {day_effects}"))
         .withColumns(
             {

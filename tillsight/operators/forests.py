@@ -56,7 +56,7 @@ def with_probabilities(customers: DataFrame, forests: Sequence[Forest]) -> DataF
 
 
 def predict_labels(customers: DataFrame, forests: Sequence[Forest]) -> DataFrame:
-    """Add each forest's ``predicted_label`` and its ``probability``; ties take the earlier class."""
+    """Add each forest's ``predicted_label`` and ``probability``; ties take the earlier class."""
     best = F.array_max("rounded")
     return (
         with_probabilities(customers, forests)

@@ -43,14 +43,14 @@ def fit_per_group(customers: DataFrame, group: str, k: int, seed: int) -> DataFr
         moving = models.filter(~F.col("settled"))
         if moving.isEmpty():
             break
-        moved = _move_centers(points, moving, group, k)
+        moved = _move_centers(points, moving, group)
         models = materialize(models.filter("settled").unionByName(moved))
     return models.drop("settled")
 
 
-def assign_per_group(customers: DataFrame, models: DataFrame, group: str, k: int) -> DataFrame:
+def assign_per_group(customers: DataFrame, models: DataFrame, group: str) -> DataFrame:
     """Add each customer's ``cluster`` under the model of its own group."""
-    placed = with_nearest_center(join_lookup(customers, models, [group]), k)
+    placed = with_nearest_center(join_lookup(customers, models, [group]))
     return placed.select(*customers.columns, "cluster")
 
 
@@ -66,7 +66,8 @@ def _summary_cell(k: int) -> Column:
         for axis, name in enumerate(RFM)
     )
     grid = (F.floor(F.zeroifnull(F.asinh(value)) * CELLS_PER_DEVIATION) for value in standardized)
-    return F.when(F.col("size") <= SMALL_GROUP, point).otherwise(F.xxhash64(*grid, F.pmod(point, k)))
+    cell = F.xxhash64(*grid, F.pmod(point, k))
+    return F.when(F.col("size") <= SMALL_GROUP, point).otherwise(cell)
 
 
 def _seeds(points: DataFrame, group: str, k: int, seed: int) -> DataFrame:
@@ -85,9 +86,9 @@ def _seeds(points: DataFrame, group: str, k: int, seed: int) -> DataFrame:
     )
 
 
-def _move_centers(points: DataFrame, models: DataFrame, group: str, k: int) -> DataFrame:
+def _move_centers(points: DataFrame, models: DataFrame, group: str) -> DataFrame:
     means = (
-        with_nearest_center(join_lookup(points, models, [group]), k)
+        with_nearest_center(join_lookup(points, models, [group]))
         .groupBy(group, "cluster")
         .agg(
             F.array(*map(F.avg, SCALED)).alias("mean"),

@@ -57,9 +57,10 @@ def _kept_tags(tags: DataFrame) -> DataFrame:
 
 def step_values(metrics: DataFrame) -> DataFrame:
     """One point per run, metric and step: the one logged last, then the largest."""
+    last_logged = F.max(F.struct("logged_at", "value"))
     return (
         metrics.groupBy("run_id", "metric", "step")
-        .agg(F.max(F.struct("logged_at", "value")).alias("point"), F.count("*").alias("write_count"))
+        .agg(last_logged.alias("point"), F.count("*").alias("write_count"))
         .select("run_id", "metric", "step", "point.value", "point.logged_at", "write_count")
     )
 
@@ -146,10 +147,11 @@ def wide_runs(
     found = [row.field for row in by_use.take(most_columns + 1)]
     names = sorted(found[:most_columns])
 
-    columns = [
-        F.col("fields")[name].cast("double" if name.startswith("metrics.") else "string").alias(title)
-        for name, title in zip(names, _distinct_ignoring_case(names))
-    ]
+    def column(name: str, title: str) -> Column:
+        kind = "double" if name.startswith("metrics.") else "string"
+        return F.col("fields")[name].cast(kind).alias(title)
+
+    columns = list(map(column, names, _distinct_ignoring_case(names)))
     if len(found) > most_columns:
         rest = F.map_filter("fields", lambda field, _: ~field.isin(names))
         columns.append(rest.alias("other_fields"))

@@ -143,21 +143,13 @@ def cluster_advice(customers: DataFrame) -> DataFrame:
             *((F.sum(size * F.col(f"avg_{name}")) / F.sum(size)).alias(name) for name in RFM),
         )
     ).scalar()
-    advice = F.coalesce(
-        *(
-            F.when(
-                F.expr(entry.applies),
-                F.struct(F.lit(entry.persona).alias("persona"), F.lit(entry.action).alias("action")),
-            )
-            for entry in PLAYBOOK
-        )
-    )
+    indexes = {f"{name}_index": F.try_divide(f"avg_{name}", f"overall.{name}") for name in RFM}
     return (
         clusters.withColumn("overall", overall)
-        .withColumns({f"{name}_index": F.try_divide(f"avg_{name}", f"overall.{name}") for name in RFM})
+        .withColumns(indexes)
         .withColumn("customer_share", size / F.col("overall.customers"))
         .withColumn("revenue_share", F.col("customer_share") * F.col("monetary_index"))
-        .withColumn("advice", advice)
+        .withColumn("advice", F.coalesce(*map(_where_it_applies, PLAYBOOK)))
         .select(
             "cluster",
             "customer_count",
@@ -172,6 +164,11 @@ def cluster_advice(customers: DataFrame) -> DataFrame:
     )
 
 
+def _where_it_applies(advice: Advice) -> Column:
+    words = F.struct(F.lit(advice.persona).alias("persona"), F.lit(advice.action).alias("action"))
+    return F.when(F.expr(advice.applies), words)
+
+
 def _description() -> Column:
     def level(name: str) -> Column:
         index = F.col(f"{name}_index")

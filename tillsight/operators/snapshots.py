@@ -36,7 +36,7 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 
 
 def monthly_snapshots(monthly: DataFrame, churn_days: int, limits: Thresholds) -> DataFrame:
-    """From ``monthly_totals``: features and label on each first of a month after a first purchase."""
+    """From ``monthly_totals``: features and label on each first of a month as a customer."""
     by_month = Window.partitionBy("customer_id").orderBy("month")
     # What a month of purchases leaves behind holds until the next such month begins.
     standing = monthly.select(

@@ -13,7 +13,7 @@ from tillsight.plans.clustering import CLUSTER_TABLE, store_clusters
 from tillsight.plans.customers import RFM_TABLE, store_features
 from tillsight.plans.forecasts import store_revenue_forecast
 from tillsight.plans.ingestion import LANDED_TABLE, store_clean_lines, store_landed_lines
-from tillsight.plans.inputs import load_raw, saved_clusterings
+from tillsight.plans.inputs import CLEAN_TABLE, load_raw, saved_clusterings
 from tillsight.plans.sales import store_weekly_revenue
 from tillsight.plans.segment_models import store_segment_classifiers
 from tillsight.plans.segments import LABEL_TABLE, SUMMARY_TABLE, store_labels, store_summary
@@ -51,8 +51,8 @@ def full_batch_run(
     stages = [
         Stage("land", lambda: store_landed_lines(workspace, data_dir)),
         Stage("clean", lambda: store_clean_lines(workspace, all_raw_rows())),
-        Stage("features", lambda: store_features(workspace, settings)),
-        Stage("weekly", lambda: store_weekly_revenue(workspace)),
+        Stage("features", from_table(store_features, CLEAN_TABLE)),
+        Stage("weekly", lambda: store_weekly_revenue(workspace, workspace.read(CLEAN_TABLE))),
         Stage("clusters", from_table(store_clusters, RFM_TABLE)),
         Stage("labels", from_table(store_labels, CLUSTER_TABLE)),
         Stage("summary", from_table(store_summary, LABEL_TABLE)),
@@ -77,8 +77,8 @@ def labeling_stages(workspace: Workspace, data_dir: str, settings: Settings) ->
 
     return [
         Stage("clean", lambda: store_clean_lines(workspace, load_raw(spark, data_dir))),
-        Stage("features", lambda: store_features(workspace, settings)),
-        Stage("weekly", lambda: store_weekly_revenue(workspace)),
+        Stage("features", lambda: store_features(workspace, workspace.read(CLEAN_TABLE), settings)),
+        Stage("weekly", lambda: store_weekly_revenue(workspace, workspace.read(CLEAN_TABLE))),
         Stage("labels", labels),
         Stage("summary", lambda: store_summary(workspace, workspace.read(LABEL_TABLE), settings)),
     ]

@@ -16,7 +16,7 @@ from tillsight.operators.forests import Forest, predict_churn
 from tillsight.operators.ranking import with_rank
 from tillsight.operators.training_data import in_stable_order
 from tillsight.plans.customers import CHURN_COLUMNS, CHURN_TABLE
-from tillsight.plans.inputs import load_customers, load_sales, saved_forests
+from tillsight.plans.inputs import load_clean, load_customers, saved_forests
 from tillsight.runtime import materialize, run_together, small_frame
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.run_store import Point, Run, RunStore, now
@@ -120,7 +120,7 @@ def churn_gain_curve(
 
 
 def _load_examples(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return churn_examples(then_and_now(load_sales(spark, data_dir), settings.churn_days))
+    return churn_examples(then_and_now(load_clean(spark, data_dir), settings.churn_days))
 
 
 def _backtest(

@@ -13,7 +13,7 @@ from tillsight.operators.grouped_kmeans import assign_per_group, fit_per_group
 from tillsight.operators.runs import COST, FINAL_SILHOUETTE, SILHOUETTE, SWEEP_RUN
 from tillsight.operators.scaling import SCALED, fit_divisors, scale
 from tillsight.operators.training_data import in_stable_order
-from tillsight.plans.inputs import load_customers, load_sales, saved_clusterings
+from tillsight.plans.inputs import load_clean, load_customers, saved_clusterings
 from tillsight.runtime import run_together, small_frame
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.run_store import Point, Run, RunStore, now
@@ -168,13 +168,13 @@ def cluster_by_country(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Cluster the customers of each country on their own, and save the models of all countries."""
-    lines = load_sales(spark, data_dir, "country")
+    lines = load_clean(spark, data_dir, "country")
     customers = with_all_features(rfm_features_with_country(lines, settings.churn_days))
     models = Workspace(spark, out_dir).models.write(
         "country_clusterings",
         fit_per_group(customers, "country", CLUSTERS_PER_COUNTRY, settings.seed),
     )
-    placed = assign_per_group(customers, models, "country", CLUSTERS_PER_COUNTRY)
+    placed = assign_per_group(customers, models, "country")
     return placed.select("customer_id", "country", "cluster")
 
 

@@ -10,7 +10,7 @@ from tillsight.functions.labels import segment_label
 from tillsight.operators import features, snapshots
 from tillsight.operators.estimates import feature_quantiles, weekly_customer_counts
 from tillsight.operators.ranking import with_rank
-from tillsight.plans.inputs import CLEAN_TABLE, load_customers, load_lines, load_sales
+from tillsight.plans.inputs import load_clean, load_customers
 from tillsight.runtime import run_together
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.tables import read_table
@@ -23,9 +23,9 @@ CHURN_TABLE = "churn_features"
 CHURN_COLUMNS = ("customer_id", "last_purchase", "is_churned")
 
 
-def store_features(workspace: Workspace, settings: Settings) -> DataFrame:
+def store_features(workspace: Workspace, clean: DataFrame, settings: Settings) -> DataFrame:
     """Write the recency, frequency and spend table and the churn table from the clean table."""
-    customers = features.rfm_features(workspace.read(CLEAN_TABLE), settings.churn_days)
+    customers = features.rfm_features(clean, settings.churn_days)
     stored, *_ = run_together(
         workspace.spark,
         lambda: workspace.write(RFM_TABLE, customers),
@@ -40,12 +40,10 @@ def customer_features(
 ) -> DataFrame:
     """Build every customer's recency, frequency, spend and churn flag as of one report date.
 
-    The report date is the first of the month after the latest sale. Writes ``rfm_features`` and
-    ``churn_features`` beside the clean table that they come from.
+    The report date is the first of the month after the latest sale. Reads the clean table, and
+    replaces ``rfm_features`` and ``churn_features``.
     """
-    workspace = Workspace(spark, out_dir)
-    workspace.write(CLEAN_TABLE, load_lines(spark, data_dir))
-    return store_features(workspace, settings)
+    return store_features(Workspace(spark, out_dir), load_clean(spark, data_dir), settings)
 
 
 def rfm_from_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +53,7 @@ def rfm_from_events(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def invoice_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure customers by whole invoices: how many, how large and how far apart."""
-    return features.invoice_features(load_sales(spark, data_dir))
+    return features.invoice_features(load_clean(spark, data_dir))
 
 
 def monthly_rfm_snapshots(
@@ -87,7 +85,7 @@ def segment_history(
     ``segment_history_before``. The newest month is merged into them to give ``segment_history``.
     """
     workspace = Workspace(spark, out_dir)
-    monthly = snapshots.monthly_totals(load_sales(spark, data_dir))
+    monthly = snapshots.monthly_totals(load_clean(spark, data_dir))
     labels = snapshots.monthly_snapshots(monthly, settings.churn_days, settings.thresholds)
     is_newest = F.col("as_of") == features.report_date(monthly)
     before = workspace.write(
@@ -107,7 +105,7 @@ def segment_transitions(
 
 def win_back_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank all churned customers of each country by what they have spent."""
-    lines = load_sales(spark, data_dir, "country")
+    lines = load_clean(spark, data_dir, "country")
     customers = features.rfm_features_with_country(lines, settings.churn_days)
     churned = customers.filter(F.col("is_churned") == 1).select(
         "customer_id",
@@ -124,7 +122,7 @@ def approx_active_customers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate for every week how many customers bought and how many had not yet churned."""
-    return weekly_customer_counts(load_sales(spark, data_dir), settings.churn_days)
+    return weekly_customer_counts(load_clean(spark, data_dir), settings.churn_days)
 
 
 def approx_rfm_quantiles(
@@ -135,5 +133,5 @@ def approx_rfm_quantiles(
 
 
 def _load_snapshots(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    monthly = snapshots.monthly_totals(load_sales(spark, data_dir))
+    monthly = snapshots.monthly_totals(load_clean(spark, data_dir))
     return snapshots.monthly_snapshots(monthly, settings.churn_days, settings.thresholds)

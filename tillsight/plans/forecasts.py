@@ -11,7 +11,7 @@ from tillsight.operators.forecasting import WEEKLY_REVENUE, fit_models
 from tillsight.operators.ordering import plan_orders
 from tillsight.operators.published_forecasts import errors_per_file, newest_per_product
 from tillsight.operators.series import gapless_weekly_revenue, product_days, revenue_per_week
-from tillsight.plans.inputs import load_sales
+from tillsight.plans.inputs import load_clean
 from tillsight.plans.sales import WEEKLY_TABLE
 from tillsight.runtime import materialize, run_together
 from tillsight.settings import DEFAULTS, Settings
@@ -56,7 +56,7 @@ def forecast_revenue(
     as CSV to ``revenue_forecast_csv``.
     """
     workspace = Workspace(spark, out_dir)
-    workspace.write(WEEKLY_TABLE, revenue_per_week(load_sales(spark, data_dir)))
+    workspace.write(WEEKLY_TABLE, revenue_per_week(load_clean(spark, data_dir)))
     return store_revenue_forecast(workspace, settings).orderBy("ds")
 
 
@@ -147,7 +147,7 @@ def latest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each published forecast with the revenue that the product then made."""
     points = forecast_csv.forecast_points(_parse_published(spark, data_dir))
-    return errors_per_file(points, load_sales(spark, data_dir, "stock_code"))
+    return errors_per_file(points, load_clean(spark, data_dir, "stock_code"))
 
 
 def _parse_published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,13 +159,13 @@ def _as_series(weekly: DataFrame) -> DataFrame:
 
 
 def _country_series(spark: SparkSession, data_dir: str, fewest_weeks: int = 1) -> DataFrame:
-    weekly = gapless_weekly_revenue(load_sales(spark, data_dir, "country"), "country")
+    weekly = gapless_weekly_revenue(load_clean(spark, data_dir, "country"), "country")
     series = _as_series(weekly).select("country", "ds", "y")
     return materialize(forecasting.at_least_this_long(series, COUNTRY, fewest_weeks))
 
 
 def _fit_products(workspace: Workspace, data_dir: str) -> DataFrame:
-    daily = product_days(load_sales(workspace.spark, data_dir, "stock_code"))
+    daily = product_days(load_clean(workspace.spark, data_dir, "stock_code"))
     return _save_models(workspace, "product", forecasting.fit_demand_models(daily))
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.cleaning import clean_lines, repeated_lines, unreadable_dates
 from tillsight.operators.data_quality import cleaning_outcomes, column_profile, file_manifest
-from tillsight.plans.inputs import CLEAN_TABLE, RAW_TABLE, load_lines, load_raw
+from tillsight.plans.inputs import CLEAN_TABLE, RAW_TABLE, load_clean, load_raw
 from tillsight.runtime import materialize, run_together
 from tillsight.sources import exports
 from tillsight.sources.clean_csv import read_clean_csv, write_clean_csv
 from tillsight.sources.orders import as_raw_rows, order_lines
-from tillsight.sources.schemas import LINE_COLUMNS
+from tillsight.sources.schemas import DETAIL_COLUMNS, LINE_COLUMNS
 from tillsight.sources.tables import read_tables
 from tillsight.sources.workspace import Workspace
 
@@ -82,7 +82,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean lines to the folder ``clean_csv`` for other tools, and read them back."""
     folder = Workspace(spark, out_dir).path("clean_csv")
-    write_clean_csv(load_lines(spark, data_dir), folder)
+    write_clean_csv(load_clean(spark, data_dir, *DETAIL_COLUMNS), folder)
     return read_clean_csv(spark, folder)
 
 

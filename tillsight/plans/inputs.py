@@ -21,25 +21,20 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_TABLE)
 
 
-def load_sales(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
-    """The clean lines, with only the named ones of ``stock_code``, ``description``, ``country``.
+def load_clean(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    """The clean table, with only the named ones of ``stock_code``, ``description``, ``country``.
 
-    A folder without raw lines may hold the clean table instead, as the output of a cleaning job
-    does. Any number of reports can then share one cleaning.
+    It is read as stored if ``data_dir`` is the output of a cleaning job, so that any number of
+    reports can share one cleaning. Raw lines are cleaned on the way instead.
     """
     if not has_table(spark, data_dir, RAW_TABLE) and has_table(spark, data_dir, CLEAN_TABLE):
         return read_table(spark, data_dir, CLEAN_TABLE).drop(*set(DETAIL_COLUMNS) - set(details))
     return clean_sales(load_raw(spark, data_dir), details)
 
 
-def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines with all their columns."""
-    return load_sales(spark, data_dir, *DETAIL_COLUMNS)
-
-
 def load_customers(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Every customer's current features and ``segment_label``."""
-    features = rfm_features(load_sales(spark, data_dir), settings.churn_days)
+    features = rfm_features(load_clean(spark, data_dir), settings.churn_days)
     return features.withColumn("segment_label", segment_label(settings.thresholds))
 
 

@@ -4,54 +4,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import series
 from tillsight.operators.snapshots import revenue_by_label
-from tillsight.plans.inputs import CLEAN_TABLE, load_lines, load_sales
+from tillsight.plans.inputs import load_clean
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.workspace import Workspace
 
 WEEKLY_TABLE = "weekly_revenue"
 
 
-def store_weekly_revenue(workspace: Workspace) -> DataFrame:
+def store_weekly_revenue(workspace: Workspace, clean: DataFrame) -> DataFrame:
     """Write the weekly series from the clean table."""
-    return workspace.write(WEEKLY_TABLE, series.revenue_per_week(workspace.read(CLEAN_TABLE)))
+    return workspace.write(WEEKLY_TABLE, series.revenue_per_week(clean))
 
 
 def weekly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sum revenue by Monday week, leaving out weeks without sales.
 
-    Writes ``weekly_revenue`` beside the clean table that it comes from.
+    Reads the clean table, and replaces ``weekly_revenue``.
     """
-    workspace = Workspace(spark, out_dir)
-    workspace.write(CLEAN_TABLE, load_lines(spark, data_dir))
-    return store_weekly_revenue(workspace).orderBy("week_start")
+    weeks = store_weekly_revenue(Workspace(spark, out_dir), load_clean(spark, data_dir))
+    return weeks.orderBy("week_start")
 
 
 def country_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every country a weekly revenue series without gaps, up to the latest sale anywhere."""
-    return series.gapless_weekly_revenue(load_sales(spark, data_dir, "country"), "country")
+    return series.gapless_weekly_revenue(load_clean(spark, data_dir, "country"), "country")
 
 
 def segment_weekly_revenue(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split weekly revenue by the label that each buyer held at the start of that month."""
-    return revenue_by_label(load_sales(spark, data_dir), settings.churn_days, settings.thresholds)
+    return revenue_by_label(load_clean(spark, data_dir), settings.churn_days, settings.thresholds)
 
 
 def product_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum units and revenue per product and week, under the product's usual description."""
-    return series.described_product_weeks(load_sales(spark, data_dir, "stock_code", "description"))
+    return series.described_product_weeks(load_clean(spark, data_dir, "stock_code", "description"))
 
 
 def demand_calendar_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much more each product sells at weekends and on the first of the month."""
-    return series.calendar_uplift(load_sales(spark, data_dir, "stock_code"))
+    return series.calendar_uplift(load_clean(spark, data_dir, "stock_code"))
 
 
 def forecast_date_spine(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Extend each product's weekly revenue by the future days that a forecast has to fill."""
-    weeks = series.product_weeks(load_sales(spark, data_dir, "stock_code"))
+    weeks = series.product_weeks(load_clean(spark, data_dir, "stock_code"))
     history = weeks.withColumnsRenamed({"week_start": "ds", "revenue": "y"})
     return series.with_future_days(history, ["stock_code"], settings.forecast_days)

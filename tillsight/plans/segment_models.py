@@ -14,7 +14,7 @@ from tillsight.operators.evaluation import confusion_matrix, is_correct
 from tillsight.operators.features import RFM, features_of_totals, then_and_now, with_all_features
 from tillsight.operators.forests import predict_labels
 from tillsight.operators.training_data import in_stable_order
-from tillsight.plans.inputs import load_customers, load_sales, saved_clusterings, saved_forests
+from tillsight.plans.inputs import load_clean, load_customers, saved_clusterings, saved_forests
 from tillsight.runtime import empty_frame, map_together, materialize, small_frame, union_all
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.run_store import Point, Run, RunStore, now
@@ -103,7 +103,7 @@ def cross_validate_grid(
 
 def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each customer to training or test, and training customers to a fold, by id alone."""
-    ids = load_sales(spark, data_dir).select("customer_id").distinct()
+    ids = load_clean(spark, data_dir).select("customer_id").distinct()
     split = F.when(is_test("customer_id"), "test").otherwise("train")
     return ids.withColumns({"split": split, "fold": fold("customer_id")})
 
@@ -183,7 +183,7 @@ def cluster_classifier_scoring(
     """
     workspace = Workspace(spark, out_dir)
     newest = saved_clusterings(spark, data_dir, settings, newest_only=True)
-    customers = materialize(then_and_now(load_sales(spark, data_dir), settings.churn_days))
+    customers = materialize(then_and_now(load_clean(spark, data_dir), settings.churn_days))
     older = assign(customers, newest).dropna(subset="cluster")
     training = in_stable_order(older.select("customer_id", *RFM, "cluster"))
     if training.isEmpty():

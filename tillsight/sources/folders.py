@@ -31,6 +31,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder, so that all its files appear in their new place at once."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if not file_system.rename(location, new_location):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small file, such as a configuration."""
     file_system, location = _locate(spark, path)

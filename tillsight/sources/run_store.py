@@ -106,9 +106,8 @@ class RunStore:
             rows["tracked_runs"].append(
                 (run.run_id, EXPERIMENT_ID, run.name, "FINISHED", "active", user, *times)
             )
-            rows["run_metrics"] += [
-                (run.run_id, *point, run.ended_at) for point in run.points if point.value is not None
-            ]
+            measured = (point for point in run.points if point.value is not None)
+            rows["run_metrics"] += [(run.run_id, *point, run.ended_at) for point in measured]
             rows["run_params"] += [
                 (run.run_id, name, str(value)) for name, value in run.params.items()
             ]

@@ -38,7 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         column: kind.replace("timestamp_ntz", "timestamp")
         for column, kind in spark.read.parquet(path).dtypes
     }
-    declared = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(TABLES[name])}
+    schema = StructType.fromDDL(TABLES[name])
+    declared = {field.name: field.dataType.simpleString() for field in schema}
     problems = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
         for column, kind in declared.items()
@@ -47,12 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if problems:
         raise SchemaError(f"{path}: {'; '.join(problems)}")
     stored = ", ".join(f"{column} {found[column]}" for column in declared)
-    resized = {
-        column: F.col(column).cast(kind)
-        for column, kind in declared.items()
-        if found[column] != kind
-    }
-    return spark.read.schema(stored).parquet(path).withColumns(resized)
+    typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items())
+    return spark.read.schema(stored).parquet(path).selectExpr(*typed)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

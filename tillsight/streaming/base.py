@@ -4,14 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.settings import DEFAULTS, Settings
-from tillsight.sources.batch_tables import BatchTable
+from tillsight.sources import folders
 from tillsight.sources.schemas import TABLES
-from tillsight.sources.tables import read_table
+from tillsight.sources.tables import read_table, table_path
 from tillsight.sources.workspace import Workspace
 
 BACKFILL_BATCHES = 3
@@ -29,11 +29,13 @@ class StreamJob(ABC):
         name: The job's folder within the output folder.
         table: The input table whose declared schema the arriving rows have.
         arrival_time: The column by which a backfill puts the rows in order.
+        ignored_columns: Columns that the job never reads, so that a backfill need not copy them.
     """
 
     name: str
     table = "transactions_raw"
     arrival_time = "loaded_at"
+    ignored_columns: tuple[str, ...] = ()
 
     def __init__(
         self, spark: SparkSession, out_dir: str | None = None, settings: Settings = DEFAULTS
@@ -80,30 +82,31 @@ class StreamJob(ABC):
     def backfill(self, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Feed the input table to the job in order of arrival, and return the result.
 
-        The rows are delivered to the job's own inbox in slices of about equal size, and the job
-        resumes from its checkpoint for each. A later call delivers only what has arrived since.
+        One pass cuts the rows into slices of about equal size. They enter the job's own inbox one
+        by one, and the job resumes from its checkpoint for each. A later call delivers only what
+        has arrived since.
         """
-        inbox = BatchTable(self.workspace, "inbox", TABLES[self.table])
-        arrival = F.col(self.arrival_time)
-        rows = read_table(self.spark, data_dir, self.table)
-        if inbox.batches():
-            self.catch_up(inbox.path)
-            delivered_until = inbox.read().agg(F.unix_micros(F.max(arrival))).first()[0]
-            rows = rows.filter(arrival > F.timestamp_micros(F.lit(delivered_until)))
-
-        for slice_end in _slice_ends(rows, self.arrival_time, batches):
-            is_due = arrival <= F.timestamp_micros(F.lit(slice_end))
-            inbox.write(inbox.next_batch(), rows.filter(is_due))
-            self.catch_up(inbox.path)
-            rows = rows.filter(~is_due)
+        inbox = self.workspace.path("inbox")
+        arrival = F.unix_micros(self.arrival_time)
+        rows = read_table(self.spark, data_dir, self.table).drop(*self.ignored_columns)
+        if delivered := folders.glob(self.spark, f"{inbox}/until=*"):
+            self.catch_up(inbox)
+            rows = rows.filter(arrival > max(int(path.rpartition("=")[2]) for path in delivered))
+
+        if ends := _slice_ends(rows, arrival, batches):
+            until = F.coalesce(*(F.when(arrival <= end, end) for end in ends))
+            self.workspace.write("backlog", rows.withColumn("until", until), partition_by="until")
+            backlog = table_path(self.workspace.root, "backlog")
+            for end in ends:
+                folders.move(self.spark, f"{backlog}/until={end}", f"{inbox}/until={end}")
+                self.catch_up(inbox)
         return self.result()
 
 
-def _slice_ends(rows: DataFrame, arrival_time: str, slices: int) -> list[int]:
-    """Arrival times, in microseconds, that cut the rows into non-empty slices of similar size."""
-    micros = F.unix_micros(arrival_time)
+def _slice_ends(rows: DataFrame, arrival: Column, slices: int) -> list[int]:
+    """The arrival times that cut the rows into non-empty slices of similar size."""
     shares = [part / slices for part in range(1, slices + 1)]
-    quantiles, last = rows.agg(F.percentile_approx(micros, shares, 100), F.max(micros)).first()
+    quantiles, last = rows.agg(F.percentile_approx(arrival, shares, 100), F.max(arrival)).first()
     return sorted({*quantiles[:-1], last}) if quantiles else []
 
 

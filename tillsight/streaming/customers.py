@@ -18,7 +18,7 @@ from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import KeyedTable
 from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.saved_models import load_clusterings
-from tillsight.sources.schemas import NARROW_LINE
+from tillsight.sources.schemas import DETAIL_COLUMNS, NARROW_LINE
 from tillsight.streaming.base import StreamJob
 
 
@@ -62,6 +62,7 @@ class ChurnAlerts(StreamJob):
     """Opens, closes and withdraws alerts. Only dates matter, so copies need not be recognised."""
 
     name = "churn_alerts_stream"
+    ignored_columns = ("invoice_no", "unit_price", *DETAIL_COLUMNS)
 
     @cached_property
     def spells(self) -> KeyedTable:

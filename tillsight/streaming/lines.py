@@ -19,7 +19,7 @@ from tillsight.operators.series import line_week
 from tillsight.runtime import run_together
 from tillsight.sources.batch_tables import BatchTable, KeyedTable
 from tillsight.sources.line_ledger import LineLedger
-from tillsight.sources.schemas import CLEAN_LINE, NARROW_LINE, TABLES
+from tillsight.sources.schemas import CLEAN_LINE, DETAIL_COLUMNS, NARROW_LINE, TABLES
 from tillsight.streaming.base import StreamJob
 
 # A week closes this many days after its Monday; lines that arrive from then on are late.
@@ -55,6 +55,7 @@ class LoadMonitor(StreamJob):
     """Keeps the counts of good, bad and late rows per day of loading."""
 
     name = "load_monitor_stream"
+    ignored_columns = ("invoice_no", "unit_price", *DETAIL_COLUMNS)
 
     @cached_property
     def days(self) -> KeyedTable:
