@@ -13,9 +13,11 @@ from tests.helpers import assert_same_rows, expected, sale, stored, write_tables
 from tillsight.functions.splits import is_test
 from tillsight.operators import classifiers
 from tillsight.operators.evaluation import approximate_auc, exact_auc
+from tillsight.operators.forests import predict_churn
 from tillsight.plans import churn, segment_models, tracking
 from tillsight.plans.inputs import load_customers
 from tillsight.settings import DEFAULTS, Settings
+from tillsight.sources.saved_models import load_forests
 from tillsight.sources.workspace import Workspace
 
 QUICK = Settings(
@@ -128,6 +130,44 @@ def test_forward_churn_model_keeps_up_with_recency(spark, medium_dir):
     assert rows.auc[0] >= auc_from_all_pairs(rows.assign(churn_probability=rows.recency)) - 0.03
 
 
+@pytest.mark.parametrize(
+    ("winner", "loser"), [("RandomForest", "DecisionTree"), ("DecisionTree", "RandomForest")]
+)
+def test_better_tree_model_is_published_for_scoring(spark, small_dir, out_dir, winner, loser):
+    grids = QUICK.grids | {loser: {"max_depth": [0]}}
+    own = Settings(grids=grids, model_dir=f"{out_dir}/models")
+    segment_models.train_segment_classifiers(spark, small_dir, out_dir, own)
+    customers = load_customers(spark, small_dir, DEFAULTS).dropna()
+    scored, wanted = (
+        rows.filter(~is_test("customer_id")).select("customer_id", "predicted_label")
+        for rows in (
+            segment_models.score_segments(spark, small_dir, settings=own),
+            PipelineModel.load(f"{out_dir}/models/segment_{winner}").transform(customers),
+        )
+    )
+    assert wanted.select("predicted_label").distinct().count() > 2
+    assert_same_rows(scored, wanted)
+
+
+def test_retrained_churn_model_meets_the_saved_ones_and_is_published(spark, medium_dir, out_dir):
+    result = churn.challenge_churn_models(spark, medium_dir, out_dir)
+    tested = stored(spark, out_dir, "forward_churn_test_predictions")
+    retrained = tested.toPandas()
+    earlier = "FROM result WHERE period = 'earlier' AND class_name = '1'"
+    saved = expected(medium_dir, "class_probabilities", earlier).to_pandas().merge(retrained)
+    wanted, new_auc = [], auc_from_all_pairs(retrained)
+    for model_id, rows in saved.groupby("model_id"):
+        auc = auc_from_all_pairs(rows.assign(churn_probability=rows.probability))
+        leavers = int(rows.is_churned.sum())
+        wanted.append((model_id, leavers, len(rows) - leavers, auc, new_auc, new_auc - auc))
+    assert_same_rows(result, wanted)
+
+    published = load_forests(spark, f"{out_dir}/models", "churn")
+    again = predict_churn(tested.withColumnRenamed("churn_probability", "before"), published)
+    rows = again.toPandas()
+    assert len(rows) == len(retrained) and np.allclose(rows.churn_probability, rows.before)
+
+
 def test_cluster_classifier_agrees_with_the_nearest_centre(spark, medium_dir):
     scores = segment_models.cluster_classifier_scoring(spark, medium_dir)
     nearest = "SELECT customer_id, cluster AS nearest_cluster FROM result"

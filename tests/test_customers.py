@@ -11,6 +11,7 @@ from tillsight.functions.labels import Thresholds
 from tillsight.operators import snapshots
 from tillsight.operators.estimates import weekly_customer_counts
 from tillsight.plans import customers
+from tillsight.plans.ingestion import clean_transactions
 from tillsight.plans.segments import label_customers
 from tillsight.settings import Settings
 
@@ -36,6 +37,12 @@ def test_feature_tables_are_replaced_by_a_rerun(spark, small_dir, tmp_path, out_
     assert_same_rows(stored(spark, out_dir, "churn_features"), [("1", date(2024, 3, 4), 0)])
 
 
+def test_features_can_be_built_from_a_stored_clean_table(spark, awkward_dir, out_dir):
+    clean_transactions(spark, awkward_dir, out_dir)
+    from_clean = customers.customer_features(spark, data_dir=out_dir, out_dir=out_dir)
+    assert_same_rows(from_clean, expected(awkward_dir, "customer_features"))
+
+
 def test_settings_move_the_churn_and_label_limits(spark, tmp_path):
     data_dir = write_tables(tmp_path, transactions_raw=[sale()])
     strict = Settings(churn_days=27, thresholds=Thresholds(frequent_from=1, high_spend_from=2))

@@ -149,10 +149,24 @@ def test_planted_weekend_and_month_start_demand_is_forecast(spark):
     days = [MONDAY + timedelta(number) for number in range(800)]
     points = [("a", day, units(day)) for day in days if units(day)]
     models = forecasting.fit_models(small_frame(spark, points, SERIES), KEYS, DAILY_DEMAND)
-    for row in forecasting.forecast_demand(models, 90).collect():
+    for row in forecasting.forecast_daily(models, "stock_code", 90).collect():
         assert (row.history_days, row.yhat) == (800, pytest.approx(units(row.ds), abs=0.1))
 
 
+def test_daily_revenue_forecast_beats_the_mean_on_unseen_days(spark, medium_dir, tmp_path):
+    by_day = "SELECT day AS ds, sum(amount)::DOUBLE AS y FROM result GROUP BY ALL ORDER BY ds"
+    actual = expected(medium_dir, "sales", by_day).to_pandas().set_index("ds").y
+    cutoff = actual.index.max() - timedelta(90)
+    earlier = stored(spark, medium_dir, "transactions_raw").filter(f"invoice_date < '{cutoff}'")
+    earlier.write.parquet(f"{tmp_path}/transactions_raw.parquet")
+    rows = forecasts.forecast_daily_revenue(spark, str(tmp_path)).toPandas()
+    assert_sound(rows)
+    assert set(rows.country.value_counts()) == {90} and rows.ds.nunique() == 90
+    total = rows.groupby("ds").yhat.sum()
+    unseen, seen = actual.reindex(total.index, fill_value=0), actual[actual.index < cutoff]
+    assert np.square(unseen - total).sum() < np.square(unseen - seen.mean()).sum()
+
+
 def test_product_forecasts_follow_recent_sales(spark, medium_dir):
     recent = "FROM result WHERE day > (SELECT max(day) - 365 FROM result)"
     sold = expected(medium_dir, "sales", recent).to_pandas().groupby("stock_code").quantity.sum()

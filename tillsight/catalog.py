@@ -14,6 +14,7 @@ from tillsight.plans import (
     forecasts,
     incremental,
     ingestion,
+    retention,
     sales,
     segment_models,
     segments,
@@ -33,6 +34,7 @@ JOB_MODULES = (
     segments,
     segment_models,
     churn,
+    retention,
     forecasts,
     tracking,
     dashboard,

@@ -2,7 +2,7 @@
 
 import itertools
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from statistics import mean
 from typing import NamedTuple
@@ -34,6 +34,7 @@ CLASSIFIERS = {
     "LogisticRegression": lambda seed: LogisticRegression(family="multinomial"),
     "DecisionTree": lambda seed: DecisionTreeClassifier(seed=seed, maxBins=SPLIT_CANDIDATES),
 }
+TREE_CLASSIFIERS = ("RandomForest", "DecisionTree")
 # A grid names a parameter as MLlib does, in snake case, or by one of these short names.
 PARAMETER_ALIASES = {"min_rows": "minInstancesPerNode"}
 
@@ -115,6 +116,12 @@ def fit_label_models(
         )
 
 
+def labels_and_divisors(model: PipelineModel) -> tuple[list[str], list[float]]:
+    """The class names of one of ``fit_label_models``, and what it divides the features by."""
+    _, scaler, _, naming = model.stages
+    return naming.getLabels(), scaler.std.toArray().tolist()
+
+
 def cross_validate(training: DataFrame, candidates: Sequence[Candidate], seed: int) -> list[Trial]:
     """Judge every candidate on each fold with a scaling and a model fitted on the other folds.
 
@@ -142,7 +149,16 @@ def cross_validate(training: DataFrame, candidates: Sequence[Candidate], seed: i
 def best_trials(trials: Sequence[Trial]) -> list[Trial]:
     """For each kind of classifier its most accurate trial; ties take the earlier one."""
     by_model = itertools.groupby(trials, lambda trial: trial.candidate.model_name)
-    return [max(group, key=lambda trial: trial.mean_accuracy or 0) for _, group in by_model]
+    return [_most_accurate(group) for _, group in by_model]
+
+
+def best_tree_trial(trials: Sequence[Trial]) -> Trial:
+    """The most accurate trial of a tree or forest."""
+    return _most_accurate(each for each in trials if each.candidate.model_name in TREE_CLASSIFIERS)
+
+
+def _most_accurate(trials: Iterable[Trial]) -> Trial:
+    return max(trials, key=lambda trial: trial.mean_accuracy or 0)
 
 
 def fit_forest(

@@ -151,14 +151,14 @@ def forecast_with_history(
     return predict(dates).select(*keys, "ds", "y", *FORECAST_VALUES)
 
 
-def fit_demand_models(product_days: DataFrame) -> DataFrame:
-    """One model per product, of its daily units from its first sale to the table's last day.
+def fit_daily_models(sales_days: DataFrame, key: str) -> DataFrame:
+    """One model per non-null key, such as a product, from its first sale to the table's last day.
 
-    All products together are fitted first. Their calendar pattern is what a product is assumed to
+    The total of all series is fitted first. Its calendar pattern is what a series is assumed to
     follow until its own sales say otherwise, so that slow sellers get their peaks, too. Days
     without sales are filled in inside the fit and never shuffled.
     """
-    daily = materialize(product_days)
+    daily = materialize(sales_days)
     total = daily.groupBy("ds").agg(F.sum("y").alias("y")).withColumn("series", F.lit("total"))
     overall = fit_models(total, ["series"], DAILY_DEMAND).first()
     typical = {
@@ -167,21 +167,21 @@ def fit_demand_models(product_days: DataFrame) -> DataFrame:
         if overall and overall[name]
     }
 
-    sold = daily.filter(F.isnotnull("stock_code"))
+    sold = daily.filter(F.isnotnull(key))
     closing = (
-        sold.groupBy("stock_code")
+        sold.groupBy(key)
         .agg(F.max("ds").alias("last_sale"))
-        .withColumn("ds", daily.select(F.max("ds")).scalar())
+        .withColumn("ds", F.lit(overall.last_ds if overall else None).cast("date"))
         .filter(F.col("last_sale") < F.col("ds"))
     )
-    series = sold.unionByName(closing.select("stock_code", "ds", F.lit(0).alias("y")))
-    return fit_models(series, ["stock_code"], DAILY_DEMAND._replace(typical=typical))
+    series = sold.unionByName(closing.select(key, "ds", F.lit(0).alias("y")))
+    return fit_models(series, [key], DAILY_DEMAND._replace(typical=typical))
 
 
-def forecast_demand(models: DataFrame, days: int) -> DataFrame:
-    """Daily forecasts per product, never below zero."""
+def forecast_daily(models: DataFrame, key: str, days: int) -> DataFrame:
+    """Daily forecasts per key, never below zero."""
     return predict(on_future_dates(models, days)).select(
-        "stock_code",
+        key,
         "ds",
         F.col("points").alias("history_days"),
         *(F.greatest(name, F.lit(0.0)).alias(name) for name in FORECAST_VALUES),

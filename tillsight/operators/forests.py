@@ -14,6 +14,7 @@ from tillsight.runtime import literal_rows, send_with_tasks
 
 PROBABILITY_DECIMALS = 9
 CHURNED_CLASS = "1"
+CHURN_CLASSES = ("0", CHURNED_CLASS)
 
 
 class Forest(NamedTuple):

@@ -86,10 +86,18 @@ def described_product_weeks(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_days(lines: DataFrame) -> DataFrame:
-    """Units (``y``) per product and day (``ds``) with sales, the null product included."""
-    day = utc_date("invoice_date").alias("ds")
-    return lines.groupBy("stock_code", day).agg(F.sum("quantity").alias("y"))
+def daily_units(lines: DataFrame, key: str) -> DataFrame:
+    """Units (``y``) per key, null included, and day (``ds``) with sales."""
+    return _per_day(lines, key, F.sum("quantity"))
+
+
+def daily_revenue(lines: DataFrame, key: str) -> DataFrame:
+    """Like ``daily_units`` for revenue. Lines without a price add nothing."""
+    return _per_day(lines, key, F.zeroifnull(amount(F.sum(line_micros()))))
+
+
+def _per_day(lines: DataFrame, key: str, total: Column) -> DataFrame:
+    return lines.groupBy(key, utc_date("invoice_date").alias("ds")).agg(total.alias("y"))
 
 
 def calendar_uplift(lines: DataFrame) -> DataFrame:

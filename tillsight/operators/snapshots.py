@@ -7,14 +7,16 @@ month or week of one customer, however much that customer buys.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import every_month, month_start, utc_date, week_start
+from tillsight.functions.dates import every_month, month_start, utc_date
 from tillsight.functions.labels import NO_LABEL, Thresholds, segment_label
 from tillsight.functions.money import rounded_amount
 from tillsight.operators.features import RFM, describe_totals, purchase_totals, report_date
+from tillsight.operators.series import line_week
 from tillsight.runtime import materialize
 
 
-def _month() -> Column:
+def line_month() -> Column:
+    """The first day of a line's month, as ``month``."""
     return month_start(utc_date("invoice_date")).alias("month")
 
 
@@ -32,7 +34,7 @@ def _previous_label() -> Column:
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
     """Materialized totals per customer and ``month`` with purchases."""
-    return materialize(purchase_totals(lines, _month()).drop("line_count"))
+    return materialize(purchase_totals(lines, line_month()).drop("line_count"))
 
 
 def monthly_snapshots(monthly: DataFrame, churn_days: int, limits: Thresholds) -> DataFrame:
@@ -87,15 +89,45 @@ def label_transitions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def drift_to_newest(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot and feature, how far its distribution lies from that of the newest snapshot.
+
+    Values are put in bands that double in width. ``drift`` is the share of customers who would
+    have to change band for the two distributions to agree.
+    """
+    value = F.col("value")
+    band = (F.signum(value) * F.floor(F.log2(F.abs(value) + 1))).alias("band")
+    # The windows below see only these few counts per month.
+    bands = (
+        snapshots.select("as_of", *(F.col(name).cast("double") for name in RFM))
+        .unpivot("as_of", list(RFM), "feature", "value")
+        .filter(value.isNotNull())
+        .groupBy("as_of", "feature", band)
+        .agg(F.count("*").alias("customers"), F.sum(value).alias("total"))
+    )
+    share = F.col("customers") / F.sum("customers").over(Window.partitionBy("feature", "as_of"))
+    is_newest = F.col("as_of") == F.max("as_of").over(Window.partitionBy("feature"))
+    share_now = F.max(F.when(F.col("is_newest"), F.col("share")).otherwise(0))
+    return (
+        bands.withColumns({"is_newest": is_newest, "share": share})
+        .withColumn("share_now", share_now.over(Window.partitionBy("feature", "band")))
+        .groupBy("as_of", "feature")
+        .agg(
+            F.sum("customers").alias("customer_count"),
+            (F.sum("total") / F.sum("customers")).alias("mean"),
+            F.sum(F.greatest(F.col("share") - F.col("share_now"), F.lit(0))).alias("drift"),
+        )
+    )
+
+
 def revenue_by_label(lines: DataFrame, churn_days: int, limits: Thresholds) -> DataFrame:
     """Weekly revenue by the label that each buyer held when the month of the purchase began."""
-    week = week_start(utc_date("invoice_date")).alias("week_start")
     earlier_months = (
         Window.partitionBy("customer_id")
         .orderBy(F.unix_date("month"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    purchases = purchase_totals(lines, _month(), week).select(
+    purchases = purchase_totals(lines, line_month(), line_week()).select(
         "customer_id",
         "month",
         "week_start",

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillsight.functions.splits import is_test
 from tillsight.operators.classifiers import fit_forest
 from tillsight.operators.evaluation import approximate_auc, exact_auc, gain_curve
 from tillsight.operators.features import RFM, churn_examples, then_and_now, with_all_features
-from tillsight.operators.forests import Forest, predict_churn
+from tillsight.operators.forests import CHURN_CLASSES, Forest, predict_churn
 from tillsight.operators.ranking import with_rank
 from tillsight.operators.training_data import in_stable_order
 from tillsight.plans.customers import CHURN_COLUMNS, CHURN_TABLE
@@ -20,7 +21,7 @@ from tillsight.plans.inputs import load_clean, load_customers, saved_forests
 from tillsight.runtime import materialize, run_together, small_frame
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.run_store import Point, Run, RunStore, now
-from tillsight.sources.saved_models import save_fitted
+from tillsight.sources.saved_models import publish_trees, save_fitted
 from tillsight.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -29,15 +30,23 @@ FOREST_DEPTH = 5
 
 
 class ChurnModel(NamedTuple):
-    """A kind of churn model: where it is saved, what its runs are called, what it learns from."""
+    """A kind of churn model.
+
+    Attributes:
+        name: Where it is saved.
+        run_name: What its runs are called.
+        features: What it learns from.
+        published: Whether it is offered to the scoring jobs.
+    """
 
     name: str
     run_name: str
     features: Sequence[str]
+    published: bool
 
 
-BY_LAST_PURCHASE = ChurnModel("churn", "Churn_Prediction", ["last_purchase_day"])
-FORWARD = ChurnModel("forward_churn", "Forward_Churn_Prediction", RFM)
+BY_LAST_PURCHASE = ChurnModel("churn", "Churn_Prediction", ["last_purchase_day"], published=False)
+FORWARD = ChurnModel("forward_churn", "Forward_Churn_Prediction", RFM, published=True)
 
 
 def store_churn_model(workspace: Workspace, settings: Settings) -> DataFrame:
@@ -75,12 +84,36 @@ def churn_training_set(
 def train_forward_churn_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn from earlier spending habits who then stayed away, and score the test customers."""
+    """Learn from earlier spending habits who then stayed away, and score the test customers.
+
+    The model is saved under ``models`` and published there for ``score_churn_risk``.
+    """
     examples = materialize(with_all_features(_load_examples(spark, data_dir, settings)))
     tested = _train_and_test(Workspace(spark, out_dir), examples, FORWARD, settings)
     return tested.select("customer_id", "is_churned", "churn_probability", "auc")
 
 
+def challenge_churn_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Retrain the churn model and test every saved one against it, to see if a change would pay.
+
+    All are judged on the same held-out customers. ``gain`` is the AUC that retraining adds.
+    """
+    examples = materialize(with_all_features(_load_examples(spark, data_dir, settings)))
+    forests = saved_forests(spark, data_dir, settings, "churn")
+    retrained, saved = run_together(
+        spark,
+        lambda: _train_and_test(Workspace(spark, out_dir), examples, FORWARD, settings),
+        lambda: exact_auc(predict_churn(examples.filter(is_test("customer_id")), forests)),
+    )
+    return (
+        _for_every_model(saved, forests)
+        .withColumn("retrained_auc", retrained.select(F.max("auc")).scalar())
+        .withColumn("gain", F.col("retrained_auc") - F.col("auc"))
+    )
+
+
 def score_churn_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -157,7 +190,7 @@ def _train_and_test(
     )
     path, area = run_together(
         workspace.spark,
-        lambda: save_fitted(workspace.models, kind.name, model),
+        lambda: _save(workspace.models, kind, model),
         lambda: exact_auc(tested.withColumn("model_id", F.lit(0))).first(),
     )
     auc = area.auc if area else None
@@ -167,3 +200,10 @@ def _train_and_test(
         Run(kind.run_name, started_at, [Point("auc", auc)], params, {"model": path})
     )
     return tested.withColumn("auc", F.lit(auc).cast("double"))
+
+
+def _save(models: Workspace, kind: ChurnModel, model: PipelineModel) -> str:
+    path = save_fitted(models, kind.name, model)
+    if kind.published:
+        publish_trees(models, "churn", kind.name, CHURN_CLASSES)
+    return path

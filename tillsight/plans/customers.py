@@ -1,4 +1,4 @@
-"""Describe customers: their features today, their history, and whom to win back."""
+"""Describe customers: their features today and over time."""
 
 import logging
 from datetime import date
@@ -6,10 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.labels import segment_label
 from tillsight.operators import features, snapshots
 from tillsight.operators.estimates import feature_quantiles, weekly_customer_counts
-from tillsight.operators.ranking import with_rank
 from tillsight.plans.inputs import load_clean, load_customers
 from tillsight.runtime import run_together
 from tillsight.settings import DEFAULTS, Settings
@@ -103,19 +101,12 @@ def segment_transitions(
     return snapshots.label_transitions(_load_snapshots(spark, data_dir, settings))
 
 
-def win_back_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank all churned customers of each country by what they have spent."""
-    lines = load_clean(spark, data_dir, "country")
-    customers = features.rfm_features_with_country(lines, settings.churn_days)
-    churned = customers.filter(F.col("is_churned") == 1).select(
-        "customer_id",
-        "country",
-        "last_purchase",
-        "monetary",
-        segment_label(settings.thresholds).alias("segment_label"),
-    )
-    most_valuable_first = [F.desc_nulls_last("monetary"), F.asc("customer_id")]
-    return with_rank(churned, "country_rank", ["country"], most_valuable_first)
+def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how far each feature has shifted since every past month, from 0 to 1.
+
+    A model that was fitted in a month with much drift is due to be fitted again.
+    """
+    return snapshots.drift_to_newest(_load_snapshots(spark, data_dir, settings))
 
 
 def approx_active_customers(

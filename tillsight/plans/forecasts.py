@@ -10,7 +10,12 @@ from tillsight.operators import forecasting
 from tillsight.operators.forecasting import WEEKLY_REVENUE, fit_models
 from tillsight.operators.ordering import plan_orders
 from tillsight.operators.published_forecasts import errors_per_file, newest_per_product
-from tillsight.operators.series import gapless_weekly_revenue, product_days, revenue_per_week
+from tillsight.operators.series import (
+    daily_revenue,
+    daily_units,
+    gapless_weekly_revenue,
+    revenue_per_week,
+)
 from tillsight.plans.inputs import load_clean
 from tillsight.plans.sales import WEEKLY_TABLE
 from tillsight.runtime import materialize, run_together
@@ -73,6 +78,20 @@ def forecast_country_revenue(
     return workspace.write("country_forecasts", forecasts)
 
 
+def forecast_daily_revenue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Forecast each country's revenue day by day, with the weekday cycle that weekly sums hide.
+
+    Writes ``daily_revenue_forecasts``.
+    """
+    workspace = Workspace(spark, out_dir)
+    daily = daily_revenue(load_clean(spark, data_dir, "country"), "country")
+    models = _save_models(workspace, "daily", forecasting.fit_daily_models(daily, "country"))
+    forecasts = forecasting.forecast_daily(models, "country", settings.forecast_days)
+    return workspace.write("daily_revenue_forecasts", forecasts)
+
+
 def forecast_backtest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -108,7 +127,7 @@ def forecast_product_demand(
     """Forecast each product's daily units with calendar effects; writes ``product_forecasts``."""
     workspace = Workspace(spark, out_dir)
     models = _fit_products(workspace, data_dir)
-    forecasts = forecasting.forecast_demand(models, settings.forecast_days)
+    forecasts = forecasting.forecast_daily(models, "stock_code", settings.forecast_days)
     return workspace.write("product_forecasts", forecasts)
 
 
@@ -121,7 +140,7 @@ def plan_product_orders(
     """
     workspace = Workspace(spark, out_dir)
     models = _fit_products(workspace, data_dir)
-    forecasts = forecasting.forecast_demand(models, settings.forecast_days)
+    forecasts = forecasting.forecast_daily(models, "stock_code", settings.forecast_days)
     products = models.select(
         "stock_code", "noise", F.lit(settings.units_per_box).alias("units_per_box")
     )
@@ -165,8 +184,8 @@ def _country_series(spark: SparkSession, data_dir: str, fewest_weeks: int = 1) -
 
 
 def _fit_products(workspace: Workspace, data_dir: str) -> DataFrame:
-    daily = product_days(load_clean(workspace.spark, data_dir, "stock_code"))
-    return _save_models(workspace, "product", forecasting.fit_demand_models(daily))
+    daily = daily_units(load_clean(workspace.spark, data_dir, "stock_code"), "stock_code")
+    return _save_models(workspace, "product", forecasting.fit_daily_models(daily, "stock_code"))
 
 
 def _save_models(workspace: Workspace, subject: str, models: DataFrame) -> DataFrame:

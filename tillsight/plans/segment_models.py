@@ -15,15 +15,23 @@ from tillsight.operators.features import RFM, features_of_totals, then_and_now,
 from tillsight.operators.forests import predict_labels
 from tillsight.operators.training_data import in_stable_order
 from tillsight.plans.inputs import load_clean, load_customers, saved_clusterings, saved_forests
-from tillsight.runtime import empty_frame, map_together, materialize, small_frame, union_all
+from tillsight.runtime import (
+    empty_frame,
+    map_together,
+    materialize,
+    run_together,
+    small_frame,
+    union_all,
+)
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.run_store import Point, Run, RunStore, now
-from tillsight.sources.saved_models import save_fitted
+from tillsight.sources.saved_models import publish_trees, save_fitted
 from tillsight.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 CLUSTER_FOREST_DEPTH = 10
+PREDICTION_TABLE = "segment_test_predictions"
 PREDICTION_SCHEMA = (
     "model_name string, customer_id string, segment_label string, predicted_label string, "
     "accuracy double"
@@ -38,35 +46,38 @@ def store_segment_classifiers(
     training, test = _split_examples(labeled)
     if training.isEmpty():
         log.warning("There are no training customers, so no segment classifier is fitted.")
-        return workspace.write("segment_test_predictions", empty_frame(spark, PREDICTION_SCHEMA))
+        return workspace.write(PREDICTION_TABLE, empty_frame(spark, PREDICTION_SCHEMA))
 
     candidates = classifiers.list_candidates(settings.grids)
     best = classifiers.best_trials(classifiers.cross_validate(training, candidates, settings.seed))
     winners = [trial.candidate for trial in best]
     models = classifiers.fit_label_models(training, winners, settings.seed)
 
+    def save(trial: classifiers.Trial, model: PipelineModel) -> str:
+        name = f"segment_{trial.candidate.model_name}"
+        path = save_fitted(workspace.models, name, model)
+        if trial is classifiers.best_tree_trial(best):
+            classes, divisors = classifiers.labels_and_divisors(model)
+            publish_trees(workspace.models, "segment", name, classes, divisors)
+        return path
+
     def test_and_save(trial: classifiers.Trial, model: PipelineModel) -> tuple[DataFrame, Run]:
         name = trial.candidate.model_name
-        predicted = materialize(
-            model.transform(test).select(
-                F.lit(name).alias("model_name"), "customer_id", "segment_label", "predicted_label"
-            )
+        (predicted, accuracy), path = run_together(
+            spark, lambda: _test_predictions(name, model, test), lambda: save(trial, model)
         )
-        accuracy = predicted.agg(F.avg(is_correct().cast("int"))).first()[0]
         log.info("%s (%s) has a test accuracy of %s.", name, trial.candidate.setting, accuracy)
-        run = Run(
-            name,
-            started_at,
-            [Point("accuracy", accuracy), Point("cv/accuracy", trial.mean_accuracy)],
-            {"seed": settings.seed, "grids": json.dumps(settings.grids)}
-            | dict(trial.candidate.params),
-            {"model": save_fitted(workspace.models, f"segment_{name}", model)},
-        )
-        return predicted.withColumn("accuracy", F.lit(accuracy).cast("double")), run
+        points = [Point("accuracy", accuracy), Point("cv/accuracy", trial.mean_accuracy)]
+        params = dict(trial.candidate.params, seed=settings.seed, grids=json.dumps(settings.grids))
+        return predicted, Run(name, started_at, points, params, {"model": path})
 
     predictions, runs = zip(*map_together(spark, test_and_save, best, models))
-    RunStore(workspace).record(*runs)
-    return workspace.write("segment_test_predictions", union_all(predictions))
+    stored, _ = run_together(
+        spark,
+        lambda: workspace.write(PREDICTION_TABLE, union_all(predictions)),
+        lambda: RunStore(workspace).record(*runs),
+    )
+    return stored
 
 
 def train_segment_classifiers(
@@ -75,7 +86,8 @@ def train_segment_classifiers(
     """Tune a forest, a logistic regression and a tree on the segment labels, and test them.
 
     Each kind's best setting by three-fold accuracy is refitted on all training customers, saved
-    under ``models`` and recorded as a run. Returns the predictions for the test customers.
+    under ``models`` and recorded as a run. The better of the two tree models is also published
+    there for ``score_segments``. Returns the predictions for the test customers.
     """
     labeled = load_customers(spark, data_dir, settings)
     return store_segment_classifiers(Workspace(spark, out_dir), labeled, settings)
@@ -212,6 +224,19 @@ def _split_examples(labeled: DataFrame) -> tuple[DataFrame, DataFrame]:
     return in_stable_order(examples.filter(~held_out)), examples.filter(held_out)
 
 
+def _test_predictions(
+    name: str, model: PipelineModel, test: DataFrame
+) -> tuple[DataFrame, float | None]:
+    """A model's rows of the prediction table, and its accuracy."""
+    predicted = materialize(
+        model.transform(test).select(
+            F.lit(name).alias("model_name"), "customer_id", "segment_label", "predicted_label"
+        )
+    )
+    accuracy = predicted.agg(F.avg(is_correct().cast("int"))).first()[0]
+    return predicted.withColumn("accuracy", F.lit(accuracy).cast("double")), accuracy
+
+
 def _predict_with_newest(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     forests = saved_forests(spark, data_dir, settings, "segment", newest_only=True)
     return predict_labels(with_all_features(load_customers(spark, data_dir, settings)), forests)

@@ -1,6 +1,7 @@
 """Saved clusterings and forests. They do not grow with the data, which is checked on loading."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tillsight.operators.centroids import Clustering
 from tillsight.operators.forests import Forest
 from tillsight.operators.tree_walk import pack_tree
 from tillsight.runtime import collect_bounded, small_frame
+from tillsight.sources import folders
 from tillsight.sources.run_store import now
 from tillsight.sources.schemas import TABLES
 from tillsight.sources.tables import read_table, read_table_or_empty
@@ -18,6 +20,8 @@ from tillsight.sources.workspace import Workspace
 FIRST_MODEL_ID = 1
 MOST_MODELS = 10_000
 MOST_NODES = 2_000_000
+# A model folder holds one published tree model per task, under these ids.
+PUBLISHED_IDS = {"segment": 1, "churn": 2}
 
 
 def _newest(models: DataFrame) -> DataFrame:
@@ -75,3 +79,39 @@ def save_fitted(models: Workspace, name: str, model: PipelineModel) -> str:
     """Save an MLlib model, replacing an earlier one of that name; returns its path."""
     model.write().overwrite().save(models.path(name))
     return models.path(name)
+
+
+def publish_trees(
+    models: Workspace,
+    task: str,
+    name: str,
+    classes: Sequence[str],
+    divisors: Sequence[float] = (1.0, 1.0, 1.0),
+) -> None:
+    """Make the MLlib tree or forest saved as ``name`` the one that scoring jobs use for a task.
+
+    Its nodes go to ``tree_nodes``, with thresholds multiplied by the ``divisors`` of its scaling.
+    """
+    spark, model_id = models.spark, PUBLISHED_IDS[task]
+    (node_folder,) = folders.glob(spark, f"{models.path(name)}/stages/*Classifier*/data")
+    saved = spark.read.parquet(node_folder)
+    if "treeID" in saved.columns:
+        flat = saved.select("treeID", "nodeData.*")
+    else:
+        flat = saved.withColumn("treeID", F.lit(0))
+
+    feature = F.col("split.featureIndex")
+    threshold = F.get("split.leftCategoriesOrThreshold", 0) * F.get(F.lit(list(divisors)), feature)
+    nodes = flat.select(
+        F.lit(model_id).alias("model_id"),
+        F.col("treeID").alias("tree_no"),
+        F.col("id").alias("node_no"),
+        feature.alias("feature"),
+        F.zeroifnull(threshold).alias("threshold"),
+        F.col("leftChild").alias("left_no"),
+        F.col("rightChild").alias("right_no"),
+        F.col("impurityStats").cast("array<bigint>").alias("class_counts"),
+    )
+    listing = small_frame(spark, [(model_id, task, now(), classes)], TABLES["tree_models"])
+    models.replace_partitions("tree_nodes", nodes, "model_id")
+    models.replace_partitions("tree_models", listing, "model_id")

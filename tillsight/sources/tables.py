@@ -4,7 +4,6 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.runtime import empty_frame, map_together
