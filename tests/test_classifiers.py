@@ -213,8 +213,12 @@ def test_scoring_again_replaces_only_its_own_date(spark, tmp_path, out_dir, job,
     for customer, month in [("a", 3), ("b", 4), ("c", 4)]:
         sales = {"transactions_raw": [sale(customer, f"2024-0{month}-04 10:00:00")]}
         job(spark, write_tables(tmp_path / customer, **awkward_tables() | sales), out_dir)
+    wanted = [("a", date(2024, 4, 1)), ("c", date(2024, 5, 1))]
+    assert_same_rows(stored(spark, out_dir, table).select("customer_id", "as_of"), wanted)
+
+    job(spark, str(tmp_path / "a"), out_dir, as_of=date(2024, 3, 15))
     scores = stored(spark, out_dir, table).select("customer_id", "as_of")
-    assert_same_rows(scores, [("a", date(2024, 4, 1)), ("c", date(2024, 5, 1))])
+    assert_same_rows(scores, [*wanted, ("a", date(2024, 3, 15))])
 
 
 def test_very_deep_saved_tree_is_walked_to_its_end(spark, tmp_path):

@@ -43,6 +43,13 @@ def test_features_can_be_built_from_a_stored_clean_table(spark, awkward_dir, out
     assert_same_rows(from_clean, expected(awkward_dir, "customer_features"))
 
 
+def test_features_for_an_earlier_date_equal_its_snapshot(spark, awkward_dir):
+    then = "SELECT * EXCLUDE (segment_label) FROM result WHERE as_of = '2024-03-01'"
+    features = customers.customer_features(spark, awkward_dir, as_of=date(2024, 3, 1))
+    wanted = expected(awkward_dir, "monthly_rfm_snapshots", then)
+    assert_same_rows(features.drop("last_purchase"), wanted)
+
+
 def test_settings_move_the_churn_and_label_limits(spark, tmp_path):
     data_dir = write_tables(tmp_path, transactions_raw=[sale()])
     strict = Settings(churn_days=27, thresholds=Thresholds(frequent_from=1, high_spend_from=2))

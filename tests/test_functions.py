@@ -5,14 +5,16 @@ from collections import Counter
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.awkward_data import BAD_DATES
 from tests.helpers import assert_same_rows, at
 from tillsight.functions import dates, money, parsing, splits
 from tillsight.functions.labels import Thresholds, churn_flag, segment_label
-from tillsight.runtime import small_frame
+from tillsight.runtime import session_settings, small_frame
 
 
 def test_labels_change_exactly_at_their_limits(spark):
@@ -40,7 +42,18 @@ def test_churn_starts_after_the_given_days(spark):
     assert_same_rows(flags, [(59, 0), (60, 0), (61, 1)])
 
 
-def test_times_are_utc_in_a_session_that_is_not(spark):
+@pytest.fixture(params=["UTC", "America/Los_Angeles", "Europe/London"])
+def any_zone(spark, request):
+    with session_settings(spark, {"spark.sql.session.timeZone": request.param}):
+        yield
+
+
+def test_only_real_times_in_the_one_format_are_read(spark, any_zone):
+    texts = small_frame(spark, zip(BAD_DATES), "text string")
+    assert texts.filter(parsing.parse_utc_time(F.col("text")).isNotNull()).isEmpty()
+
+
+def test_times_are_utc_in_any_session(spark, any_zone):
     texts = ["2024-03-10 02:30:00", "1969-12-31 23:59:59", "0001-01-01 00:00:00"]
     moment = parsing.parse_utc_time(F.col("text"))
     day = dates.utc_date(moment)

@@ -14,7 +14,7 @@ from tests.awkward_data import BAD_DATES, awkward_tables
 from tests.helpers import EXPORT_HEADER, assert_same_rows, expected, sale, stored, write_tables
 from tillsight.plans import ingestion
 from tillsight.plans.customers import customer_features
-from tillsight.runtime import small_frame
+from tillsight.runtime import session_settings, small_frame
 from tillsight.sources import exports
 
 FIELD_TEXT = st.text(st.sampled_from('ab ,"\\\t#é小'), max_size=6)
@@ -51,11 +51,8 @@ def test_folder_of_files_lands_like_the_table_of_files(spark, awkward_dir, tmp_p
     for name, _, content in awkward_tables()["export_files"]:
         (folder / name).write_bytes(content.encode())
     # Tiny blocks make several tasks share each file, as large files would.
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         landed = ingestion.land_export_files(spark, str(tmp_path), out_dir)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(landed, expected(awkward_dir, "land_export_files"))
     rejects = stored(spark, out_dir, "export_rejects")
     assert_same_rows(rejects, expected(awkward_dir, "export_rejects"))

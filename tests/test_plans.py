@@ -4,12 +4,15 @@ import re
 
 from tests.helpers import plan_of
 from tillsight.operators.features import purchase_totals
+from tillsight.operators.joins import keep_matching
 from tillsight.plans.ingestion import cleaning_audit, raw_column_profile
 from tillsight.plans.inputs import load_clean, load_clustered_customers
 from tillsight.plans.segment_models import split_customers
 from tillsight.plans.tracking import param_effects
 from tillsight.settings import DEFAULTS
 from tillsight.sources import exports
+from tillsight.sources.batch_tables import KeyedTable
+from tillsight.sources.workspace import Workspace
 
 
 def test_cleaning_filters_at_the_scan_and_shuffles_once(spark, small_dir):
@@ -53,3 +56,13 @@ def test_run_reports_filter_at_the_scan(spark, small_dir):
     plan = plan_of(param_effects(spark, small_dir))
     assert "EqualTo(metric,accuracy)" in plan
     assert "EqualTo(status,FINISHED)" in plan
+
+
+def test_few_changed_keys_are_picked_before_a_stored_table_is_shuffled(spark):
+    table = KeyedTable(Workspace(spark), "pairs", "key bigint, value bigint", ["key"])
+    for batch in range(2):
+        table.upsert(batch, spark.range(100).selectExpr("id AS key", f"id + {batch} AS value"))
+    picked = keep_matching(table.read(), spark.range(1).toDF("key"))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(picked), re.MULTILINE)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+    assert picked.collect() == [(0, 1)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, largest_task_share, plan_of
 from tillsight.operators.joins import fits_broadcast, join_lookup
 from tillsight.operators.ranking import with_rank, with_running_totals
+from tillsight.runtime import session_settings
 from tillsight.sources.folders import split_lines
 
 
@@ -20,13 +21,13 @@ def skewed(spark):
 @pytest.fixture
 def unmerged_tasks(spark):
     """Keep small shuffles apart, as their sizes would on a cluster."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.shuffle.partitions", "32")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    apart = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with session_settings(spark, apart):
+        yield
 
 
 def test_ranks_span_tasks(skewed, unmerged_tasks):

@@ -1,6 +1,7 @@
 """Streams end with the same tables whatever the batches, and whenever they are stopped."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -115,3 +116,11 @@ def test_running_job_follows_its_inbox(spark, tmp_path, out_dir):
     finally:
         query.stop()
     assert_same_rows(job.result(), [(date(2024, 3, 4), 2, 1, 0, 0, 1, 0)])
+
+
+def test_state_settings_apply_to_the_query_alone(spark, out_dir, deliver):
+    before = spark.conf.getAll
+    deliver(LoadMonitor(spark, out_dir), sale())
+    assert spark.conf.getAll == before
+    offsets = Path(out_dir, LoadMonitor.name, "checkpoint", "offsets", "0")
+    assert "RocksDBStateStoreProvider" in offsets.read_text()

@@ -94,11 +94,12 @@ def test_wide_table_has_a_column_for_every_name(spark, awkward_dir, out_dir):
     assert not any("log-model.history" in name for name in run)
 
 
-def test_names_beyond_the_column_limit_are_kept_in_a_map(spark, awkward_dir):
+def test_names_beyond_the_column_limit_are_kept_as_rows(spark, awkward_dir):
     tracked, metrics, params, tags = read_tables(spark, awkward_dir, *RUN_TABLES)
-    wide = runs.wide_runs(tracked, runs.latest_values(metrics), params, tags, most_columns=1)
-    run = wide.filter("run_id = 'r3'").first()
-    assert (run["metrics.accuracy"], run.other_fields) == (0.9, {"params.max_depth": "5"})
+    fields = runs.run_fields(runs.latest_values(metrics), params, tags)
+    wide, rare = runs.wide_runs(tracked, fields, most_columns=1)
+    assert wide.filter("run_id = 'r3'").first()["metrics.accuracy"] == 0.9
+    assert_same_rows(rare.filter("run_id = 'r3'"), [("r3", "params.max_depth", "5")])
 
 
 def test_missing_dashboard_input_empties_only_its_panels(spark, small_dir, tmp_path, caplog):

@@ -15,6 +15,7 @@ JOB_OPTIONS = {
     "out_dir": {"metavar": "DIR", "help": "where the job keeps its tables and models"},
     "settings": {"metavar": "FILE", "help": "JSON file with settings or tuning grids"},
     "resume": {"action": "store_true", "help": "carry on with a stopped batch"},
+    "as_of": {"type": date.fromisoformat, "metavar": "DATE", "help": "use this report date"},
     "month": {"type": date.fromisoformat, "metavar": "DATE", "help": "replace only this month"},
 }
 

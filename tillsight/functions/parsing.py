@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-DATE_TIME = DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
+DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+DATE_TIME = DATE + r" \d\d:\d\d:\d\d"
 
 # The years 1 to 9999 in milliseconds since 1970.
 EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -50,7 +50,10 @@ def parse_date(text: Column) -> Column:
 
 def parse_utc_time(text: Column) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss``, taken as UTC in any session time zone."""
-    return F.when(matches(text, DATE_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Parsing a zone takes far longer than parsing the time, so a UTC session is spared it.
+    in_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    zoned = F.when(in_utc, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(matches(text, DATE_TIME), zoned.try_cast("timestamp"))
 
 
 def parse_epoch_millis(text: Column) -> Column:

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.splits import FOLDS, fold
 from tillsight.operators.evaluation import is_correct
 from tillsight.operators.features import RFM
-from tillsight.operators.training_data import cached
-from tillsight.runtime import map_together
+from tillsight.runtime import map_together, materialize
 from tillsight.sources.grid_json import Grids
 
 # Trees split only at quantiles. MLlib's default of 32 is too coarse to find the limit of a small
@@ -108,12 +107,12 @@ def fit_label_models(
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_label", labels=indexer.labels
     )
-    with cached(preparation.transform(training).select("features", "label")) as examples:
-        return map_together(
-            training.sparkSession,
-            lambda each: PipelineModel([*scaling, each.estimator(seed).fit(examples), naming]),
-            candidates,
-        )
+    examples = materialize(preparation.transform(training).select("features", "label"))
+    return map_together(
+        training.sparkSession,
+        lambda each: PipelineModel([*scaling, each.estimator(seed).fit(examples), naming]),
+        candidates,
+    )
 
 
 def labels_and_divisors(model: PipelineModel) -> tuple[list[str], list[float]]:

@@ -6,6 +6,8 @@ report date then gives recency and the churn flag. Totals are summed before each
 size of a customer does not matter.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +42,17 @@ def purchase_totals(lines: DataFrame, *split_by: Column | str) -> DataFrame:
     return lines.groupBy("customer_id", *split_by).agg(*line_totals())
 
 
-def report_date(totals: DataFrame) -> Column:
-    """The first of the month after anyone's last purchase, as a scalar subquery.
+def month_after_last_purchase() -> Column:
+    """Aggregates totals to the report date: the first of the month after anyone's last purchase.
 
     It follows the data and not the clock, so old data give the same features on any day.
     """
-    return totals.select(next_month_start(F.max("last_purchase"))).scalar()
+    return next_month_start(F.max("last_purchase"))
+
+
+def report_date(totals: DataFrame) -> Column:
+    """The report date of some totals, as a scalar subquery."""
+    return totals.select(month_after_last_purchase()).scalar()
 
 
 def describe_totals(totals: DataFrame, as_of: Column, churn_days: int) -> DataFrame:
@@ -68,9 +75,13 @@ def features_of_totals(totals: DataFrame, churn_days: int) -> DataFrame:
     return _as_of_report_date(totals, churn_days).select(*FEATURE_COLUMNS)
 
 
-def rfm_features(lines: DataFrame, churn_days: int) -> DataFrame:
-    """The same features from clean lines."""
-    return features_of_totals(purchase_totals(lines), churn_days)
+def rfm_features(lines: DataFrame, churn_days: int, as_of: date | None = None) -> DataFrame:
+    """The same features from clean lines; given ``as_of``, from the lines before that date."""
+    if as_of is None:
+        return features_of_totals(purchase_totals(lines), churn_days)
+    earlier = lines.filter(F.col("invoice_date") < utc_midnight(F.lit(as_of)))
+    described = describe_totals(purchase_totals(earlier), F.lit(as_of), churn_days)
+    return materialize(described.select(*FEATURE_COLUMNS))
 
 
 def rfm_features_with_country(lines: DataFrame, churn_days: int) -> DataFrame:

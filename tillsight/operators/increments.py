@@ -9,10 +9,12 @@ from tillsight.functions.dates import utc_date
 from tillsight.operators.features import (
     describe_totals,
     merged_totals,
+    month_after_last_purchase,
     purchase_totals,
-    report_date,
 )
+from tillsight.operators.joins import keep_matching
 from tillsight.runtime import materialize
+from tillsight.sources.batch_tables import KeyedTable
 
 CUSTOMER_STATE = (
     "customer_id string, last_purchase date, frequency bigint, spend_micros double, "
@@ -31,30 +33,31 @@ def add_to_sums(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> Dat
     return stored.join(fresh, list(keys), "left_semi").unionByName(fresh).groupBy(*keys).agg(*sums)
 
 
-def _affected_customers(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, Column]:
-    """The stored customers that must be rewritten, and the report date from now on.
+def _affected_customers(
+    table: KeyedTable, batch: int, fresh: DataFrame
+) -> tuple[DataFrame, Column]:
+    """The stored customers that a batch must rewrite, and the report date from now on.
 
     These are the customers with fresh purchases, or everyone if the report date moves on.
     """
-    before, after = (
-        stored.agg(F.max("as_of").alias("as_of"))
-        .select("as_of", F.greatest("as_of", report_date(fresh)))
-        .first()
-    )
-    affected = stored.join(fresh, "customer_id", "left_semi") if after == before else stored
+    stored, before = table.read(before=batch), table.highest("as_of", before=batch)
+    after = fresh.agg(F.greatest(F.lit(before), month_after_last_purchase())).first()[0]
+    affected = keep_matching(stored, fresh.select("customer_id")) if after == before else stored
     return affected, F.lit(after).cast("date")
 
 
-def changed_customers(stored: DataFrame, new_lines: DataFrame, churn_days: int) -> DataFrame:
-    """The rows of ``CUSTOMER_STATE`` that change through lines not counted before."""
+def changed_customers(
+    table: KeyedTable, batch: int, new_lines: DataFrame, churn_days: int
+) -> DataFrame:
+    """The rows of a ``CUSTOMER_STATE`` table that change through a batch of uncounted lines."""
     fresh = materialize(purchase_totals(new_lines))
-    affected, as_of = _affected_customers(stored, fresh)
+    affected, as_of = _affected_customers(table, batch, fresh)
     both = affected.select(*fresh.columns).unionByName(fresh)
     return describe_totals(both.groupBy("customer_id").agg(*merged_totals()), as_of, churn_days)
 
 
-def changed_spells(stored: DataFrame, rows: DataFrame, churn_days: int) -> DataFrame:
-    """The rows of ``SPELL_STATE`` that change through further valid rows, repeated or not.
+def changed_spells(table: KeyedTable, batch: int, rows: DataFrame, churn_days: int) -> DataFrame:
+    """The rows of a ``SPELL_STATE`` table that change through a batch of valid rows, new or not.
 
     A spell is a run of purchases with no gap above ``churn_days``. A new date can only lengthen
     spells, join them or start one, so their ends are all that has to be kept. A spell carries an
@@ -62,7 +65,7 @@ def changed_spells(stored: DataFrame, rows: DataFrame, churn_days: int) -> DataF
     """
     days = rows.select("customer_id", utc_date("invoice_date").alias("first_purchase")).distinct()
     fresh = materialize(days).withColumn("last_purchase", F.col("first_purchase"))
-    affected, as_of = _affected_customers(stored, fresh)
+    affected, as_of = _affected_customers(table, batch, fresh)
 
     in_order = Window.partitionBy("customer_id").orderBy("first_purchase", "last_purchase")
     last_so_far = F.max("last_purchase").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

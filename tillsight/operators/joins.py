@@ -19,6 +19,16 @@ def fits_broadcast(frame: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool
     return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit_bytes
 
 
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in all its columns.
+
+    If ``wanted`` is measured to be small, the rows are filtered as they are scanned.
+    """
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, wanted.columns, "left_semi")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from tillsight.operators.centroids import (
 from tillsight.operators.features import RFM
 from tillsight.operators.scaling import SCALED, fit_divisors, scale
 from tillsight.operators.training_data import cached
-from tillsight.runtime import map_together
+from tillsight.runtime import map_together, materialize, run_together
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
@@ -40,19 +40,20 @@ def sweep(customers: DataFrame, k_values: Sequence[int], seed: int) -> dict[int,
     Pass the customers ``in_stable_order`` to get the same fits every time. A fit has fewer than k
     centres only if there are fewer distinct customers; without customers there are no fits.
     """
-    distinct = customers.select(*RFM).distinct().limit(max(k_values)).count()
+    spark = customers.sparkSession
+    # Counting stops at the largest k, which is all that has to be known.
+    count_distinct = customers.select(*RFM).distinct().limit(max(k_values)).count
+    distinct, divisors = run_together(spark, count_distinct, lambda: fit_divisors(customers))
     if distinct == 0:
         return {}
-    divisors = fit_divisors(customers)
-    assembler = VectorAssembler(inputCols=list(SCALED), outputCol="features")
-
-    with cached(assembler.transform(scale(customers, divisors)).select("features")) as points:
-        models = map_together(
-            customers.sparkSession,
-            lambda k: Clustering(k, divisors, _fit_centers(points, min(k, distinct), seed)),
-            sorted(set(k_values)),
-        )
 
+    assembler = VectorAssembler(inputCols=list(SCALED), outputCol="features")
+    points = materialize(assembler.transform(scale(customers, divisors)).select("features"))
+    models = map_together(
+        spark,
+        lambda k: Clustering(k, divisors, _fit_centers(points, min(k, distinct), seed)),
+        sorted(set(k_values)),
+    )
     stats = cluster_stats(customers, models)
     scores = silhouettes(customers, models, stats)
     return {

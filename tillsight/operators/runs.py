@@ -15,7 +15,7 @@ from tillsight.functions.parsing import finite
 from tillsight.operators.elbow import elbow_points
 from tillsight.operators.joins import join_lookup
 from tillsight.operators.ranking import with_rank
-from tillsight.runtime import materialize
+from tillsight.runtime import materialize, union_all
 
 SWEEP_RUN = "Customer_Clustering"
 COST = "WCSS"
@@ -121,45 +121,42 @@ def run_overview(
     )
 
 
-def wide_runs(
-    runs: DataFrame,
-    latest: DataFrame,
-    params: DataFrame,
-    tags: DataFrame,
-    most_columns: int = MOST_WIDE_COLUMNS,
-) -> DataFrame:
-    """Every active run with columns ``metrics.NAME``, ``params.NAME`` and ``tags.NAME``.
-
-    Should there be more names than a table can sensibly have columns, the least used ones are
-    kept as text in the map ``other_fields``.
-    """
+def run_fields(latest: DataFrame, params: DataFrame, tags: DataFrame) -> DataFrame:
+    """One text ``value`` per run and ``field``, such as ``metrics.auc`` or ``params.seed``."""
 
     def entries(rows: DataFrame, name: str) -> DataFrame:
         field = F.concat(F.lit(f"{name}s."), name)
         return rows.select("run_id", field.alias("field"), F.col("value").cast("string"))
 
-    fields = (
-        entries(latest, "metric")
-        .unionByName(entries(params, "param"))
-        .unionByName(entries(_kept_tags(tags), "tag"))
-    )
+    return union_all(map(entries, [latest, params, _kept_tags(tags)], ["metric", "param", "tag"]))
+
+
+def wide_runs(
+    runs: DataFrame, fields: DataFrame, most_columns: int = MOST_WIDE_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
+    """Every active run with one column for each of the ``run_fields``, and the fields left over.
+
+    Fields are left over, least used first, only if there are more than a table can sensibly have
+    columns. They stay one per row, so a run may have any number of them.
+    """
     by_use = fields.groupBy("field").count().orderBy(F.desc("count"), "field")
-    found = [row.field for row in by_use.take(most_columns + 1)]
-    names = sorted(found[:most_columns])
+    names = sorted(row.field for row in by_use.take(most_columns))
+    has_column = F.col("field").isin(names)
 
     def column(name: str, title: str) -> Column:
         kind = "double" if name.startswith("metrics.") else "string"
         return F.col("fields")[name].cast(kind).alias(title)
 
-    columns = list(map(column, names, _distinct_ignoring_case(names)))
-    if len(found) > most_columns:
-        rest = F.map_filter("fields", lambda field, _: ~field.isin(names))
-        columns.append(rest.alias("other_fields"))
-    per_run = fields.groupBy("run_id").agg(
-        F.map_from_entries(F.collect_set(F.struct("field", "value"))).alias("fields")
+    per_run = (
+        fields.filter(has_column)
+        .groupBy("run_id")
+        .agg(F.map_from_entries(F.collect_set(F.struct("field", "value"))).alias("fields"))
     )
     headers = _run_headers(runs)
-    return headers.join(per_run, "run_id", "left").select(*headers.columns, *columns)
+    wide = headers.join(per_run, "run_id", "left").select(
+        *headers.columns, *map(column, names, _distinct_ignoring_case(names))
+    )
+    return wide, fields.filter(~has_column)
 
 
 def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:

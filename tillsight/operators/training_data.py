@@ -25,7 +25,7 @@ def in_stable_order(rows: DataFrame, key: str = "customer_id") -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory while several fits or iterations read them."""
+    """Keep rows in memory while many iterations read them."""
     rows = rows.persist()
     try:
         yield rows

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -115,14 +116,20 @@ def challenge_churn_models(
 
 
 def score_churn_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Score today's customers with the newest saved churn model and rank them, riskiest first.
 
-    The scores replace their report date in ``churn_scores``; other dates stay.
+    The scores replace their report date in ``churn_scores``; other dates stay. Give ``as_of`` to
+    make up for a missed date.
     """
     forests = saved_forests(spark, data_dir, settings, "churn", newest_only=True)
-    scored = predict_churn(with_all_features(load_customers(spark, data_dir, settings)), forests)
+    customers = with_all_features(load_customers(spark, data_dir, settings, as_of))
+    scored = predict_churn(customers, forests)
     scores = materialize(scored.select("customer_id", "as_of", "model_id", "churn_probability"))
     riskiest_first = [F.desc("churn_probability"), F.asc("customer_id")]
     ranked = materialize(with_rank(scores, "risk_rank", ["model_id"], riskiest_first))

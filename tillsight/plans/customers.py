@@ -21,9 +21,11 @@ CHURN_TABLE = "churn_features"
 CHURN_COLUMNS = ("customer_id", "last_purchase", "is_churned")
 
 
-def store_features(workspace: Workspace, clean: DataFrame, settings: Settings) -> DataFrame:
+def store_features(
+    workspace: Workspace, clean: DataFrame, settings: Settings, as_of: date | None = None
+) -> DataFrame:
     """Write the recency, frequency and spend table and the churn table from the clean table."""
-    customers = features.rfm_features(clean, settings.churn_days)
+    customers = features.rfm_features(clean, settings.churn_days, as_of)
     stored, *_ = run_together(
         workspace.spark,
         lambda: workspace.write(RFM_TABLE, customers),
@@ -34,14 +36,18 @@ def store_features(workspace: Workspace, clean: DataFrame, settings: Settings) -
 
 
 def customer_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Build every customer's recency, frequency, spend and churn flag as of one report date.
 
-    The report date is the first of the month after the latest sale. Reads the clean table, and
-    replaces ``rfm_features`` and ``churn_features``.
+    Unless ``as_of`` names another, the report date is the first of the month after the latest sale.
+    Reads the clean table, and replaces ``rfm_features`` and ``churn_features``.
     """
-    return store_features(Workspace(spark, out_dir), load_clean(spark, data_dir), settings)
+    return store_features(Workspace(spark, out_dir), load_clean(spark, data_dir), settings, as_of)
 
 
 def rfm_from_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

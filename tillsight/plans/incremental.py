@@ -81,12 +81,11 @@ def upsert_customer_features(
     """
     workspace = Workspace(spark, out_dir).child("customer_upserts")
     table = KeyedTable(workspace, "customers", increments.CUSTOMER_STATE, ["customer_id"])
-    batch = _merge_new_loads(
-        workspace,
-        load_raw(spark, data_dir),
-        table,
-        lambda stored, lines: increments.changed_customers(stored, lines, settings.churn_days),
-    )
+
+    def changes(batch: int, lines: DataFrame) -> DataFrame:
+        return increments.changed_customers(table, batch, lines, settings.churn_days)
+
+    batch = _merge_new_loads(workspace, load_raw(spark, data_dir), table, changes)
     compared = increments.with_new_line_counts(
         table.read(), table.read(before=batch), "customer_id", grown="updated", same="carried"
     )
@@ -99,12 +98,12 @@ def restate_weekly_revenue(
     """Correct the stored weeks that newly loaded lines belong to, and show before and after."""
     workspace = Workspace(spark, out_dir).child("weekly_restatements")
     table = KeyedTable(workspace, "weeks", WEEK_STATE, ["week_start"])
-    batch = _merge_new_loads(
-        workspace,
-        load_raw(spark, data_dir),
-        table,
-        lambda stored, lines: increments.add_to_sums(stored, weekly_totals(lines), ["week_start"]),
-    )
+
+    def changes(batch: int, lines: DataFrame) -> DataFrame:
+        stored = table.read(before=batch)
+        return increments.add_to_sums(stored, weekly_totals(lines), ["week_start"])
+
+    batch = _merge_new_loads(workspace, load_raw(spark, data_dir), table, changes)
     compared = increments.with_new_line_counts(
         table.read(), table.read(before=batch), "week_start", grown="restated", same="unchanged"
     )
@@ -135,9 +134,9 @@ def _merge_new_loads(
     workspace: Workspace,
     raw: DataFrame,
     table: KeyedTable,
-    changes: Callable[[DataFrame, DataFrame], DataFrame],
+    changes: Callable[[int, DataFrame], DataFrame],
 ) -> int:
-    """Upsert ``changes(stored rows, lines not counted yet)`` and return the batch's number.
+    """Upsert ``changes(batch, lines not counted yet)`` and return the batch's number.
 
     The counted lines are kept so that a copy is recognised however late it comes. The upsert is
     written last; until then the batch does not count and will be written again.
@@ -154,7 +153,7 @@ def _merge_new_loads(
             lambda: counted.add(batch, narrowed(valid_rows(rows))),
             lambda: progress.write(batch, small_frame(spark, [(resume_from,)], progress.schema)),
         )
-        table.upsert(batch, changes(table.read(before=batch), new_lines))
+        table.upsert(batch, changes(batch, new_lines))
 
     def loaded_before(day: date | None) -> Column:
         return F.col("loaded_at") < utc_midnight(F.lit(day)) if day else F.lit(False)

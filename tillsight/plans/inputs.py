@@ -1,5 +1,7 @@
 """The starting points that many jobs share."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.labels import segment_label
@@ -32,9 +34,11 @@ def load_clean(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     return clean_sales(load_raw(spark, data_dir), details)
 
 
-def load_customers(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """Every customer's current features and ``segment_label``."""
-    features = rfm_features(load_clean(spark, data_dir), settings.churn_days)
+def load_customers(
+    spark: SparkSession, data_dir: str, settings: Settings, as_of: date | None = None
+) -> DataFrame:
+    """Every customer's features and ``segment_label``, on the report date unless told another."""
+    features = rfm_features(load_clean(spark, data_dir), settings.churn_days, as_of)
     return features.withColumn("segment_label", segment_label(settings.thresholds))
 
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -138,13 +139,18 @@ def index_segment_labels(
 
 
 def score_segments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Label today's customers with the newest saved segment model.
 
-    The scores replace their report date in ``segment_scores``; other dates stay.
+    The scores replace their report date in ``segment_scores``; other dates stay. Give ``as_of`` to
+    make up for a missed date.
     """
-    predicted = _predict_with_newest(spark, data_dir, settings)
+    predicted = _predict_with_newest(spark, data_dir, settings, as_of)
     scores = materialize(
         predicted.select("customer_id", "as_of", "model_id", "predicted_label", "probability")
     )
@@ -237,6 +243,9 @@ def _test_predictions(
     return predicted.withColumn("accuracy", F.lit(accuracy).cast("double")), accuracy
 
 
-def _predict_with_newest(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+def _predict_with_newest(
+    spark: SparkSession, data_dir: str, settings: Settings, as_of: date | None = None
+) -> DataFrame:
     forests = saved_forests(spark, data_dir, settings, "segment", newest_only=True)
-    return predict_labels(with_all_features(load_customers(spark, data_dir, settings)), forests)
+    customers = with_all_features(load_customers(spark, data_dir, settings, as_of))
+    return predict_labels(customers, forests)

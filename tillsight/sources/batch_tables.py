@@ -6,6 +6,7 @@ A retry writes the same folder again, so nothing is doubled and half a batch is
 
 import re
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,6 +93,10 @@ class KeyedTable:
         changes = self._changes.read_batches(batches)
         return self._newest_per_key(changes) if len(batches) > 1 else changes.drop("batch")
 
+    def highest(self, column: str, before: int | None = None) -> Any:
+        """The largest value of a column that never falls, found without shuffling the table."""
+        return self._changes.read_batches(self._live_batches(before)).agg(F.max(column)).first()[0]
+
     def _live_batches(self, before: int | None) -> list[int]:
         batches = self._changes.batches(before)
         last_full = max((batch for batch in batches if batch % self._full_every == 0), default=0)
@@ -99,9 +104,5 @@ class KeyedTable:
 
     def _newest_per_key(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self._changes.columns if name not in self._keys]
-        return (
-            changes.groupBy(*self._keys)
-            .agg(F.max_by(F.struct(*values), "batch").alias("newest"))
-            .select(*self._keys, "newest.*")
-            .select(*self._changes.columns)
-        )
+        newest = (F.max_by(name, "batch").alias(name) for name in values)
+        return changes.groupBy(*self._keys).agg(*newest).select(*self._changes.columns)

@@ -1,20 +1,22 @@
 """What all streaming jobs share: an inbox, checkpoints, and backfilling from a table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.runtime import session_settings
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import folders
+from tillsight.sources.batch_tables import KeyedTable
 from tillsight.sources.schemas import TABLES
 from tillsight.sources.tables import read_table, table_path
 from tillsight.sources.workspace import Workspace
 
 BACKFILL_BATCHES = 3
+FEWEST_STATE_PARTITIONS = 8
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -48,6 +50,10 @@ class StreamJob(ABC):
         """The stream whose new and changed rows make up a batch; by default the arrivals."""
         return arrivals
 
+    def query_settings(self) -> dict[str, str]:
+        """The session settings that this job's query runs with instead of the session's own."""
+        return {}
+
     @abstractmethod
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         """Bring the stored tables up to date with one micro-batch."""
@@ -68,7 +74,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.workspace.path("checkpoint"))
             .foreachBatch(self.store_batch)
         )
-        with _state_on_disk(self.spark):
+        # A query keeps a copy of the settings that it was started with.
+        with session_settings(self.spark, self.query_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str) -> None:
@@ -103,21 +110,41 @@ class StreamJob(ABC):
         return self.result()
 
 
+class AggregationJob(StreamJob):
+    """A job that keeps one running aggregation in Spark's state store, and upserts its changes.
+
+    Attributes:
+        schema: The columns of the aggregation.
+        keys: The columns that it is grouped by.
+    """
+
+    schema: str
+    keys: tuple[str, ...]
+
+    @cached_property
+    def stored(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "result", self.schema, self.keys)
+
+    def query_settings(self) -> dict[str, str]:
+        """State lies on disk, unless a store was chosen, and has about one partition per core.
+
+        Adaptive execution cannot merge state partitions, and each costs a commit in every batch.
+        """
+        partitions = max(self.spark.sparkContext.defaultParallelism, FEWEST_STATE_PARTITIONS)
+        return {
+            STATE_STORE_SETTING: self.spark.conf.get(STATE_STORE_SETTING, ROCKSDB),
+            "spark.sql.shuffle.partitions": str(partitions),
+        }
+
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        self.stored.upsert(batch, rows)
+
+    def result(self) -> DataFrame:
+        return self.stored.read()
+
+
 def _slice_ends(rows: DataFrame, arrival: Column, slices: int) -> list[int]:
     """The arrival times that cut the rows into non-empty slices of similar size."""
     shares = [part / slices for part in range(1, slices + 1)]
     quantiles, last = rows.agg(F.percentile_approx(arrival, shares, 100), F.max(arrival)).first()
     return sorted({*quantiles[:-1], last}) if quantiles else []
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, which may outgrow memory, unless a store was chosen."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

@@ -47,8 +47,9 @@ class CustomerSegments(StreamJob):
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         new_lines = self.counted.add(batch, narrowed(valid_rows(rows)))
-        stored = self.customers.read(before=batch)
-        changed = increments.changed_customers(stored, new_lines, self.settings.churn_days)
+        changed = increments.changed_customers(
+            self.customers, batch, new_lines, self.settings.churn_days
+        )
         labeled = changed.withColumn("segment_label", segment_label(self.settings.thresholds))
         self.customers.upsert(batch, assign(labeled, self.clusterings))
 
@@ -69,8 +70,9 @@ class ChurnAlerts(StreamJob):
         return KeyedTable(self.workspace, "spells", increments.SPELL_STATE, ["customer_id"])
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        stored = self.spells.read(before=batch)
-        changed = increments.changed_spells(stored, valid_rows(rows), self.settings.churn_days)
+        changed = increments.changed_spells(
+            self.spells, batch, valid_rows(rows), self.settings.churn_days
+        )
         self.spells.upsert(batch, changed)
 
     def result(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.data_quality import content_digest, first_deliveries
-from tillsight.operators.joins import join_lookup
+from tillsight.operators.joins import join_lookup, keep_matching
 from tillsight.runtime import materialize, run_together
 from tillsight.sources import exports
 from tillsight.sources.batch_tables import BatchTable, KeyedTable
@@ -40,7 +40,7 @@ class LandExports(StreamJob):
         firsts = materialize(
             first_deliveries(contenders, "landed_in").filter(F.col("landed_in") == batch)
         )
-        to_land = files.join(firsts, ["digest", "landed_at", "file_name"], "left_semi")
+        to_land = keep_matching(files, firsts.select("digest", "landed_at", "file_name"))
         parsed = materialize(exports.parse_export_lines(exports.lines_of(to_land)))
         run_together(
             self.spark,

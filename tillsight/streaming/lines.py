@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import utc_date
 from tillsight.functions.money import amount, line_micros
-from tillsight.operators.cleaning import RULES, narrowed, unreadable_dates, valid_rows
+from tillsight.operators.cleaning import narrowed, unreadable_dates, valid_rows
 from tillsight.operators.data_quality import daily_load_counts
 from tillsight.operators.increments import add_to_sums
 from tillsight.operators.series import line_week
@@ -20,7 +20,7 @@ from tillsight.runtime import run_together
 from tillsight.sources.batch_tables import BatchTable, KeyedTable
 from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.schemas import CLEAN_LINE, DETAIL_COLUMNS, NARROW_LINE, TABLES
-from tillsight.streaming.base import StreamJob
+from tillsight.streaming.base import AggregationJob, StreamJob
 
 # A week closes this many days after its Monday; lines that arrive from then on are late.
 WEEK_CLOSES_AFTER_DAYS = 14
@@ -51,27 +51,20 @@ class CleanLines(StreamJob):
         return self.lines.read()
 
 
-class LoadMonitor(StreamJob):
+class LoadMonitor(AggregationJob):
     """Keeps the counts of good, bad and late rows per day of loading."""
 
     name = "load_monitor_stream"
     ignored_columns = ("invoice_no", "unit_price", *DETAIL_COLUMNS)
-
-    @cached_property
-    def days(self) -> KeyedTable:
-        counts = ("row_count", *RULES, "valid_rows", "late_rows")
-        schema = ", ".join(["load_date date", *(f"{name} bigint" for name in counts)])
-        return KeyedTable(self.workspace, "days", schema, ["load_date"])
+    schema = (
+        "load_date date, row_count bigint, bad_quantity bigint, no_customer bigint, "
+        "bad_date bigint, valid_rows bigint, late_rows bigint"
+    )
+    keys = ("load_date",)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return daily_load_counts(arrivals)
 
-    def store_batch(self, rows: DataFrame, batch: int) -> None:
-        self.days.upsert(batch, rows)
-
-    def result(self) -> DataFrame:
-        return self.days.read()
-
 
 class WeeklyRevenue(StreamJob):
     """Keeps weekly revenue, with whatever arrives after a week has closed counted apart."""

@@ -1,35 +1,23 @@
 """Follow the metrics of runs while they are being logged."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.runs import latest_values
-from tillsight.sources.batch_tables import KeyedTable
-from tillsight.streaming.base import StreamJob
+from tillsight.streaming.base import AggregationJob
 
 
-class LatestMetrics(StreamJob):
+class LatestMetrics(AggregationJob):
     """Keeps the point with the highest step per run and metric, in whatever order points come."""
 
     name = "latest_metrics_stream"
     table = "run_metrics"
     arrival_time = "logged_at"
-
-    @cached_property
-    def latest(self) -> KeyedTable:
-        schema = "run_id string, metric string, step bigint, logged_at timestamp, value double"
-        return KeyedTable(self.workspace, "latest", schema, ["run_id", "metric"])
+    schema = "run_id string, metric string, step bigint, logged_at timestamp, value double"
+    keys = ("run_id", "metric")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return latest_values(arrivals)
 
-    def store_batch(self, rows: DataFrame, batch: int) -> None:
-        self.latest.upsert(batch, rows)
-
-    def result(self) -> DataFrame:
-        return self.latest.read()
-
 
 def stream_latest_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
