@@ -18,12 +18,12 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and with daylight saving, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 

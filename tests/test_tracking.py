@@ -12,7 +12,10 @@ from tests.helpers import assert_same_rows, expected, run_sql, stored, write_tab
 from tillsight.operators import runs
 from tillsight.plans import tracking
 from tillsight.plans.dashboard import refresh_dashboard_tables
+from tillsight.sources.run_store import Run, RunStore, now
 from tillsight.sources.tables import read_tables
+from tillsight.sources.tracking_folder import read_tracking_files
+from tillsight.sources.workspace import Workspace
 
 RUN_TABLES = ("tracked_runs", "run_metrics", "run_params", "run_tags")
 
@@ -47,6 +50,36 @@ def test_nested_folder_migrates_like_the_table_of_files(spark, awkward_dir, tmp_
     )
 
 
+def test_only_grids_are_read_among_the_artifacts_in_a_folder(spark, tmp_path):
+    artifacts = tmp_path / "tracking_files" / "0" / "run" / "artifacts"
+    artifacts.mkdir(parents=True)
+    for name in ("config.json", "config.json.old", "model.bin"):
+        (artifacts / name).write_text("{}")
+    files = read_tracking_files(spark, str(tmp_path))
+    assert_same_rows(files.select("rest"), [("artifacts/config.json",)])
+
+
+def test_migrated_and_recorded_runs_are_listed_by_experiment(spark, tmp_path, out_dir):
+    finished_run = "name: of a run\nstatus: 3\nlifecycle_stage: active\n"
+    files = [
+        ("7/meta.yaml", "name: 'Spring: trial'\r\nlifecycle_stage: active\n"),
+        ("8/meta.yaml", "lifecycle_stage: deleted\nname: Old\n"),
+        *((f"{number}/run{number}/meta.yaml", finished_run) for number in (7, 8, 9)),
+        ("meta.yaml", "name: stray"),
+    ]
+    tracking.migrate_tracking_store(spark, write_tables(tmp_path, tracking_files=files), out_dir)
+    for run_id in ("earlier", "later"):
+        RunStore(Workspace(spark, out_dir)).record(Run("Trial", now(), run_id=run_id))
+    assert_same_rows(
+        tracking.list_experiments(spark, f"{out_dir}/run_store"),
+        [
+            ("0", "Default", 2, 2, "later"),
+            ("7", "Spring: trial", 1, 1, "run7"),
+            ("9", "9", 1, 1, "run9"),
+        ],
+    )
+
+
 def test_missing_store_is_skipped_with_a_warning(spark, tmp_path, out_dir, caplog):
     assert tracking.migrate_tracking_store(spark, str(tmp_path), out_dir).count() == 0
     assert "no runs to migrate" in caplog.text

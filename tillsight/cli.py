@@ -47,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillsight").setLevel(logging.INFO)
 
     spark = build_session(master)
+    # At its default level, Spark's own log would bury the job's.
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
     if settings_file := options.pop("settings", None):
         options["settings"] = read_settings(spark, settings_file)
     result = job(spark, **options)

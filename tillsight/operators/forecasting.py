@@ -22,7 +22,7 @@ from tillsight.operators.additive_model import (
     Shape,
     fit_series,
 )
-from tillsight.runtime import materialize, send_with_tasks
+from tillsight.runtime import materialize, send_with_tasks, spread
 from tillsight.sources.forecast_csv import FORECAST_VALUES
 
 WEEKLY_REVENUE = Shape(
@@ -47,7 +47,6 @@ def fit_models(series: DataFrame, keys: Sequence[str], shape: Shape) -> DataFram
 
     A series must hold each date once, which bounds a task's group by the calendar.
     """
-    spark = series.sparkSession
     key_fields = [StructField(key, series.schema[key].dataType) for key in keys]
     schema = StructType(key_fields + StructType.fromDDL(MODEL_SCHEMA).fields)
     arrow_schema = to_arrow_schema(schema)
@@ -60,15 +59,9 @@ def fit_models(series: DataFrame, keys: Sequence[str], shape: Shape) -> DataFram
         identity = {key: points[key][0].as_py() for key in keys}
         return pa.Table.from_pylist([identity | model], arrow_schema)
 
-    # Series are small in bytes but costly to fit, so adaptive execution must not merge the tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        series.filter(F.isnotnull("y"))
-        .select(*keys, F.unix_date("ds").alias("day"), F.col("y").cast("double"))
-        .repartition(tasks, *keys)
-        .groupBy(*keys)
-        .applyInArrow(fit, schema)
-    )
+    day, value = F.unix_date("ds").alias("day"), F.col("y").cast("double")
+    known = series.filter(F.isnotnull("y")).select(*keys, day, value)
+    return spread(known, *keys).groupBy(*keys).applyInArrow(fit, schema)
 
 
 def fitted(models: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.runtime import send_with_tasks
+from tillsight.runtime import send_with_tasks, spread
 from tillsight.sources.grid_json import grids_or_problem
 
 POINTS_PER_CHUNK = 10_000
@@ -40,13 +40,14 @@ def grid_points(parsed: DataFrame) -> DataFrame:
 
     last = F.col("last_index")
     chunk_end = F.least(F.col("chunk_start") + (POINTS_PER_CHUNK - 1), last)
-    partitions = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    chunks = (
         parsed.select("file_path", F.inline("models"))
         .withColumn("last_index", combinations(F.col("choices")) - 1)
         .filter(last >= 0)
         .withColumn("chunk_start", F.explode(F.sequence(F.lit(0), last, F.lit(POINTS_PER_CHUNK))))
-        .repartition(partitions, "file_path", "model_name", "chunk_start")
+    )
+    return (
+        spread(chunks, "file_path", "model_name", "chunk_start")
         .withColumn("index", F.explode(F.sequence("chunk_start", chunk_end)))
         .select(
             "file_path",

@@ -16,7 +16,7 @@ from tillsight.operators.joins import join_lookup, join_null_safe
 from tillsight.operators.kmeans import MAX_ITERATIONS
 from tillsight.operators.scaling import SCALED, deviations, scaled_features
 from tillsight.operators.seeding import seed_centers
-from tillsight.runtime import materialize, send_with_tasks
+from tillsight.runtime import materialize, send_with_tasks, spread
 
 # Groups up to this size are their own summary; larger ones are summarised on a grid.
 SMALL_GROUP = 2048
@@ -77,13 +77,13 @@ def _seeds(points: DataFrame, group: str, k: int, seed: int) -> DataFrame:
     def centers_of(means: pd.Series, weights: pd.Series) -> list:
         return seed_centers(np.stack(means), weights.to_numpy(float), k, MAX_ITERATIONS, seed)
 
-    return (
+    summaries = (
         points.withColumns(scaled_features())
         .groupBy(group, _summary_cell(k).alias("cell"))
         .agg(F.array(*map(F.avg, SCALED)).alias("mean"), F.count("*").alias("weight"))
-        .groupBy(group)
-        .agg(centers_of("mean", "weight").alias("centers"))
     )
+    centers = centers_of("mean", "weight").alias("centers")
+    return spread(summaries, group).groupBy(group).agg(centers)
 
 
 def _move_centers(points: DataFrame, models: DataFrame, group: str) -> DataFrame:

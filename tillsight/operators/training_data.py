@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from tillsight.runtime import materialize
 
-ROWS_PER_PARTITION = 50_000
-PARTITION_RANGE = (2, 20_000)
+SMALLEST_PARTITION = 4000
+LARGEST_PARTITION = 2_000_000
 
 
 def in_stable_order(rows: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -18,11 +18,15 @@ def in_stable_order(rows: DataFrame, key: str = "customer_id") -> DataFrame:
     MLlib draws its random numbers per partition and in row order, so its seed alone does not make
     a fit repeatable. The rows are counted first, so they should be cheap to read.
     """
-    fewest, most = PARTITION_RANGE
-    partitions = min(max(math.ceil(rows.count() / ROWS_PER_PARTITION), fewest), most)
+    partitions = _partitions_for(rows.count())
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
+def _partitions_for(rows: int) -> int:
+    """Partitions grow in size as well as number, as a fit runs a task on each many times over."""
+    return math.ceil(max(2, math.sqrt(rows / SMALLEST_PARTITION), rows / LARGEST_PARTITION))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory while many iterations read them."""

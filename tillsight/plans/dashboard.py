@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.centroids import assign
-from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.features import rfm_features
 from tillsight.operators.published_forecasts import newest_per_product
 from tillsight.operators.runs import COMPARED_METRICS, model_ranking, newest_sweep_curves
 from tillsight.operators.segments import summarize_clusters
 from tillsight.plans.forecasts import FORECAST_FOLDER
-from tillsight.plans.inputs import saved_clusterings
+from tillsight.plans.inputs import CLEAN_TABLE, has_lines, load_clean, saved_clusterings
 from tillsight.plans.segments import SUMMARY_TABLE
 from tillsight.runtime import map_together, materialize, run_together, union_all
 from tillsight.settings import DEFAULTS, Settings
@@ -40,7 +39,8 @@ def refresh_dashboard_tables(
         return read_table_or_empty(spark, data_dir, table)
 
     def segments() -> DataFrame:
-        customers = rfm_features(clean_sales(read("transactions_raw")), settings.churn_days)
+        lines = load_clean(spark, data_dir) if has_lines(spark, data_dir) else read(CLEAN_TABLE)
+        customers = rfm_features(lines, settings.churn_days)
         newest = saved_clusterings(spark, data_dir, settings, newest_only=True)
         return summarize_clusters(assign(customers, newest), settings.thresholds)
 

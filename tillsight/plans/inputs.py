@@ -23,6 +23,11 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_TABLE)
 
 
+def has_lines(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder holds invoice lines, raw or clean."""
+    return has_table(spark, data_dir, RAW_TABLE) or has_table(spark, data_dir, CLEAN_TABLE)
+
+
 def load_clean(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     """The clean table, with only the named ones of ``stock_code``, ``description``, ``country``.
 

@@ -37,6 +37,7 @@ def migrate_tracking_store(
         return facts.filter(F.col("kind") == kind).selectExpr("run_id", f"name AS {kind}", *values)
 
     tables = {
+        "experiments": tracking_folder.folder_experiments(files),
         "tracked_runs": tracking_folder.folder_runs(files),
         "run_metrics": of_kind("metric", "value", "step", "logged_at"),
         "run_params": of_kind("param", "text_value AS value"),

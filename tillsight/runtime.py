@@ -47,6 +47,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are few in bytes but costly to process, so that no tasks are merged."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(tasks, *keys)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a frame that is meant to be small; fail rather than cut it short if it is not."""
     rows = frame.limit(limit + 1).collect()

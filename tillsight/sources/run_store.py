@@ -16,8 +16,10 @@ from tillsight.sources.tables import table_path
 from tillsight.sources.workspace import Workspace
 
 EXPERIMENT_ID = "0"
+EXPERIMENT_NAME = "Default"
 # What identifies a row of each table, so that adding it again changes nothing.
 ROW_IDENTITY = {
+    "experiments": ["experiment_id"],
     "tracked_runs": ["run_id"],
     "run_metrics": ["run_id", "metric", "step", "logged_at"],
     "run_params": ["run_id", "param"],
@@ -52,14 +54,14 @@ class Run:
 
 
 class RunStore:
-    """The run, metric, parameter and tag tables in the ``run_store`` folder of a workspace."""
+    """The experiment, run, metric, parameter and tag tables in a workspace's ``run_store``."""
 
     def __init__(self, workspace: Workspace):
         self.spark = workspace.spark
         self.folder = workspace.child("run_store")
 
     def read(self, table: str) -> DataFrame:
-        """One of the four tables; empty if nothing was written to it."""
+        """One of the tables; empty if nothing was written to it."""
         if not self.folder.has(table):
             return empty_frame(self.spark, TABLES[table])
         return self.folder.read(table, TABLES[table])
@@ -70,7 +72,7 @@ class RunStore:
             self.folder.write(table, rows)
 
     def start_empty(self) -> None:
-        """Write the four tables anew, without rows."""
+        """Write all tables anew, without rows."""
         map_together(
             self.spark,
             lambda table: self.folder.write(table, empty_frame(self.spark, TABLES[table])),
@@ -88,7 +90,7 @@ class RunStore:
             new = rows[table]
             if self.folder.has(table):
                 stored = self.read(table)
-                if run_ids is not None:
+                if run_ids is not None and "run_id" in stored.columns:
                     stored = stored.filter(F.col("run_id").isin(run_ids))
                 new = new.join(stored, ROW_IDENTITY[table], "left_anti").select(*new.columns)
             self.folder.append(table, new)
@@ -101,6 +103,7 @@ class RunStore:
         """Store finished runs. Recording a run again adds nothing."""
         user = self.spark.sparkContext.sparkUser()
         rows = {table: [] for table in ROW_IDENTITY}
+        rows["experiments"].append((EXPERIMENT_ID, EXPERIMENT_NAME, "active"))
         for run in runs:
             times = (run.started_at, run.ended_at)
             rows["tracked_runs"].append(

@@ -1,7 +1,7 @@
 """The folder form of the run store: small text files under ``experiment_id/run_id/``.
 
 A run has a ``meta.yaml`` of flat ``name: text`` lines, one file per parameter and tag, and one
-file per metric with lines of ``milliseconds value step``.
+file per metric with lines of ``milliseconds value step``. An experiment may have a ``meta.yaml``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,31 +17,33 @@ FACT_COLUMNS = (*RUN_KEY, "kind", "name", "text_value", "value", "step", "logged
 
 META_FILE = "meta.yaml"
 GRID_FILE = "artifacts/config.json"
+OTHER_ARTIFACT = rf"/tracking_files/[^/]+/[^/]+/(?!{GRID_FILE}\z)artifacts/"
 META_FIELDS = ("run_name", "status", "lifecycle_stage", "user_id", "start_time", "end_time")
 # The run states that meta.yaml numbers from 1.
 STATUS_NAMES = ("RUNNING", "SCHEDULED", "FINISHED", "FAILED", "KILLED")
 
 
 def read_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per file of a run: ``file_path``, its three parts and ``content``.
+    """One row per file: ``file_path``, its three parts and ``content``.
 
     The files are taken from the folder ``tracking_files`` if the input has one, and otherwise
-    from the table of that name. ``rest`` is the path within the run.
+    from the table of that name. ``rest`` is the path within the run, and null outside runs.
     """
     folder = f"{data_dir}/tracking_files"
     if folders.exists(spark, folder):
         below_folder = F.substr(F.col("path"), F.lit(len(folders.qualified(spark, folder)) + 2))
         found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-        # Opening the many small files is the main cost, so it is paid once.
+        # Opening files is the main cost, so it is paid once, and not at all for bulky artifacts.
+        needed = found.filter(~F.col("_metadata.file_path").rlike(OTHER_ARTIFACT))
         files = materialize(
-            found.select(below_folder.alias("file_path"), F.col("content").cast("string"))
+            needed.select(below_folder.alias("file_path"), F.col("content").cast("string"))
         )
     else:
         files = read_table_or_empty(spark, data_dir, "tracking_files")
     parts = F.split("file_path", "/", 3)
     return files.withColumns(
         {name: F.get(parts, place) for place, name in enumerate([*RUN_KEY, "rest"])}
-    ).filter(F.col("rest").isNotNull())
+    )
 
 
 def grid_files(files: DataFrame) -> DataFrame:
@@ -116,6 +118,21 @@ def folder_runs(files: DataFrame) -> DataFrame:
     )
 
 
+def folder_experiments(files: DataFrame) -> DataFrame:
+    """The experiments as rows of ``experiments``. One without a name is called by its id."""
+    own_meta = F.when(F.isnull("rest") & (F.col("run_id") == META_FILE), F.col("content"))
+
+    def field(name: str, default: Column) -> Column:
+        text = F.max(F.regexp_extract(own_meta, rf"(?m)^{name}: ('?)(.*)\1$", 2))
+        return F.coalesce(F.nullif(text, F.lit("")), default).alias(name)
+
+    return (
+        files.filter(F.isnotnull("run_id"))
+        .groupBy("experiment_id")
+        .agg(field("name", F.col("experiment_id")), field("lifecycle_stage", F.lit("active")))
+    )
+
+
 def _intact_meta_files(files: DataFrame) -> DataFrame:
     has_status = F.col("content").rlike(r"(?:\A|\n)status: ")
     return files.filter((F.col("rest") == META_FILE) & has_status)
