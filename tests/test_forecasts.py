@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, expected, sale, stored, write_tables
 from tillsight.operators import forecasting
 from tillsight.operators.forecasting import DAILY_DEMAND, WEEKLY_REVENUE
-from tillsight.operators.ordering import peak_start, plan_orders
+from tillsight.operators.ordering import peak_start, plan_orders, with_stock
 from tillsight.plans import forecasts, tracking
 from tillsight.runtime import small_frame
 from tillsight.sources.forecast_csv import read_forecast_csv
+from tillsight.sources.schemas import TABLES
 
 SERIES = "stock_code string, ds date, y double"
 KEYS = ["stock_code"]
@@ -206,15 +207,28 @@ def test_peak_start_equals_walking_back_through_the_calendar(spark):
     assert_same_rows(starts, [(day, walk_back(day)) for day in days])
 
 
-def test_leftovers_count_towards_the_next_order(spark):
+def orders_for_three_a_day(spark, stock):
+    """The plan, from a Thursday on, for a steady seller and an idle one in usual boxes of ten."""
     days = [date(2024, 7, 18) + timedelta(number) for number in range(23)]
     daily = [(code, day, units) for code, units in [("a", 3.0), ("idle", 0.0)] for day in days]
-    products = [("a", 10, 0.0), ("idle", 10, 0.0)]
-    orders = plan_orders(
+    products = small_frame(spark, [("a", 0.0), ("idle", 0.0)], "stock_code string, noise double")
+    return plan_orders(
         small_frame(spark, daily, "stock_code string, ds date, yhat double"),
-        small_frame(spark, products, "stock_code string, units_per_box int, noise double"),
+        with_stock(products, small_frame(spark, stock, TABLES["product_stock"]), usual_box=10),
         service_level=0.9,
     )
+
+
+def test_stock_on_hand_is_sold_before_more_is_ordered(spark):
+    orders = orders_for_three_a_day(spark, [("a", 20, 30), ("a", 0, 14), ("idle", None, None)])
+    assert_same_rows(
+        orders.filter("boxes > 0").select("deliver_on", "units_per_box", "boxes", "expected_left"),
+        [(date(2024, 7, 31), 20, 1, 16.0), (date(2024, 8, 2), 20, 1, 15.0)],
+    )
+
+
+def test_leftovers_count_towards_the_next_order(spark):
+    orders = orders_for_three_a_day(spark, stock=[])
     assert_same_rows(
         orders.filter("boxes > 0").select("deliver_on", "peak", "boxes", "expected_left"),
         [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.runtime import materialize
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_PART = 1_000_000
 # Only the largest keys are split. Any other key holds at most one row in this many.
 SPLIT_KEYS = 10_000

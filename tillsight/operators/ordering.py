@@ -22,15 +22,28 @@ def peak_start(day: Column) -> Column:
     return F.when(touching, F.least(saturday, first)).otherwise(F.greatest(saturday, first))
 
 
+def with_stock(products: DataFrame, stock: DataFrame, usual_box: int) -> DataFrame:
+    """Add each product's ``units_per_box`` and its units ``on_hand``, summed over its stock rows.
+
+    A product without usable figures comes in the usual box and has nothing on hand.
+    """
+    box = F.col("units_per_box")
+    known = stock.groupBy("stock_code").agg(
+        F.min(F.when(box > 0, box)).alias("units_per_box"), F.sum("on_hand").alias("on_hand")
+    )
+    defaults = {"units_per_box": usual_box, "on_hand": 0}
+    return products.join(known, "stock_code", "left").fillna(defaults)
+
+
 def plan_orders(forecasts: DataFrame, products: DataFrame, service_level: float) -> DataFrame:
     """One order per product and peak, due the day before and lasting until the next peak.
 
     ``forecasts`` holds ``yhat`` per ``stock_code`` and ``ds``. ``products`` holds each product's
-    ``units_per_box`` and ``noise``, the deviation of its daily forecast errors.
+    ``units_per_box``, ``on_hand`` and ``noise``, the deviation of its daily forecast errors.
 
     Stock is topped up to the expected demand plus enough safety stock to last with probability
-    ``service_level``. It starts at zero, and what is expected to be left over counts towards the
-    next order, so a slow seller does not get a new box every week.
+    ``service_level``. What is expected to be left over counts towards the next order, so a slow
+    seller does not get a new box every week.
     """
     peak = F.concat_ws(
         "_and_",
@@ -46,16 +59,20 @@ def plan_orders(forecasts: DataFrame, products: DataFrame, service_level: float)
             peak.alias("peak"),
             F.sum("yhat").alias("expected_units"),
         )
-        .filter(F.col("first_forecast") == F.col("covers_from"))
     )
 
+    # It is too late to order for a period under way, which can only sell what is on hand.
+    is_ahead = F.col("first_forecast") == F.col("covers_from")
+    demand, on_hand = F.col("expected_units"), F.col("on_hand")
+    sales = F.when(is_ahead, demand).otherwise(F.least(demand, on_hand))
     in_order = Window.partitionBy("stock_code").orderBy("covers_from")
-    box, ordered, sold = F.col("units_per_box"), F.col("boxes_so_far"), F.col("sold_so_far")
+    box, ordered, short = F.col("units_per_box"), F.col("boxes_so_far"), F.col("short_so_far")
     safety = F.col("noise") * F.sqrt("days") * NormalDist().inv_cdf(service_level)
-    needed = F.greatest(F.ceil((sold + safety - NEGLIGIBLE_UNITS) / box), F.lit(0))
+    needed = F.greatest(F.ceil((short + safety - NEGLIGIBLE_UNITS) / box), F.lit(0))
     return (
         periods.join(products, "stock_code")
-        .withColumn("sold_so_far", F.sum("expected_units").over(in_order))
+        .withColumn("short_so_far", F.sum(sales).over(in_order) - on_hand)
+        .filter(is_ahead)
         .withColumn("boxes_so_far", F.max(needed).over(in_order))
         .select(
             "stock_code",
@@ -67,6 +84,6 @@ def plan_orders(forecasts: DataFrame, products: DataFrame, service_level: float)
             safety.alias("safety_units"),
             "units_per_box",
             (ordered - F.lag(ordered, 1, 0).over(in_order)).alias("boxes"),
-            F.greatest(ordered * box - sold, F.lit(0.0)).alias("expected_left"),
+            F.greatest(ordered * box - short, F.lit(0.0)).alias("expected_left"),
         )
     )

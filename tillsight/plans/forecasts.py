@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import forecasting
 from tillsight.operators.forecasting import WEEKLY_REVENUE, fit_models
-from tillsight.operators.ordering import plan_orders
+from tillsight.operators.ordering import plan_orders, with_stock
 from tillsight.operators.published_forecasts import errors_per_file, newest_per_product
 from tillsight.operators.series import (
     daily_revenue,
@@ -23,7 +23,7 @@ from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import forecast_csv
 from tillsight.sources.forecast_csv import FORECAST_VALUES
 from tillsight.sources.run_store import Point, Run, RunStore, now
-from tillsight.sources.tables import read_table, table_path
+from tillsight.sources.tables import read_table, read_table_or_empty, table_path
 from tillsight.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -136,14 +136,14 @@ def plan_product_orders(
 ) -> DataFrame:
     """Plan how many boxes of each product to order before every weekend and first of the month.
 
-    Box size and safety stock follow the settings. Writes ``order_plan``.
+    Box sizes and opening stock come from ``product_stock``, where the input has that table, and
+    the safety stock follows the settings. Writes ``order_plan``.
     """
     workspace = Workspace(spark, out_dir)
     models = _fit_products(workspace, data_dir)
     forecasts = forecasting.forecast_daily(models, "stock_code", settings.forecast_days)
-    products = models.select(
-        "stock_code", "noise", F.lit(settings.units_per_box).alias("units_per_box")
-    )
+    stock = read_table_or_empty(spark, data_dir, "product_stock")
+    products = with_stock(models.select("stock_code", "noise"), stock, settings.units_per_box)
     return workspace.write("order_plan", plan_orders(forecasts, products, settings.service_level))
 
 

@@ -28,7 +28,7 @@ class Settings:
         grids: The settings to try for each segment classifier.
         forecast_days: How far daily forecasts reach.
         forecast_weeks: How far weekly forecasts reach, and how many weeks a backtest holds out.
-        units_per_box: How many units of a product are ordered at a time.
+        units_per_box: How many units are ordered at a time, for products without a known box.
         service_level: The wanted probability that an order lasts until the next one.
         model_dir: The folder of the saved models, if they do not lie beside the input tables.
     """

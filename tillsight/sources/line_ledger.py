@@ -11,7 +11,8 @@ from tillsight.runtime import materialize
 from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.workspace import Workspace
 
-BROADCAST_TIMES = BROADCAST_BYTES // 8
+# A row that holds one time takes 16 bytes.
+BROADCAST_TIMES = BROADCAST_BYTES // 16
 
 
 class LineLedger:

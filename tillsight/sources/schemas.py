@@ -29,6 +29,7 @@ TABLES = {
     "clean_transactions": CLEAN_LINE,
     "export_files": "file_name string, landed_at timestamp, content string",
     "forecast_files": "file_name string, stock_code string, issued_on date, content string",
+    "product_stock": "stock_code string, units_per_box int, on_hand bigint",
     "tracking_files": "file_path string, content string",
     "experiments": "experiment_id string, name string, lifecycle_stage string",
     "tracked_runs": (
