@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import every_month, month_start, utc_date
 from tillsight.functions.labels import NO_LABEL, Thresholds, segment_label
 from tillsight.functions.money import rounded_amount
-from tillsight.operators.features import RFM, describe_totals, purchase_totals, report_date
+from tillsight.operators.features import (
+    RFM,
+    describe_totals,
+    merged_totals,
+    purchase_totals,
+    report_date,
+)
 from tillsight.operators.series import line_week
 from tillsight.runtime import materialize
 
@@ -34,7 +40,7 @@ def _previous_label() -> Column:
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
     """Materialized totals per customer and ``month`` with purchases."""
-    return materialize(purchase_totals(lines, line_month()).drop("line_count"))
+    return materialize(purchase_totals(lines, line_month()))
 
 
 def monthly_snapshots(monthly: DataFrame, churn_days: int, limits: Thresholds) -> DataFrame:
@@ -48,7 +54,17 @@ def monthly_snapshots(monthly: DataFrame, churn_days: int, limits: Thresholds) -
         *(total.alias(name) for name, total in _totals_over(by_month).items()),
     )
     as_of = F.explode(every_month("holds_from", "holds_until"))
-    return describe_totals(standing, as_of, churn_days).select(
+    return _snapshots(standing, as_of, churn_days, limits)
+
+
+def newest_snapshot(monthly: DataFrame, churn_days: int, limits: Thresholds) -> DataFrame:
+    """The last month of ``monthly_snapshots``, without building the others."""
+    totals = monthly.groupBy("customer_id").agg(*merged_totals())
+    return _snapshots(totals, report_date(monthly), churn_days, limits)
+
+
+def _snapshots(totals: DataFrame, as_of: Column, churn_days: int, limits: Thresholds) -> DataFrame:
+    return describe_totals(totals, as_of, churn_days).select(
         "customer_id", "as_of", *RFM, "is_churned", segment_label(limits).alias("segment_label")
     )
 

@@ -91,13 +91,10 @@ def segment_history(
     workspace = Workspace(spark, out_dir)
     monthly = snapshots.monthly_totals(load_clean(spark, data_dir))
     labels = snapshots.monthly_snapshots(monthly, settings.churn_days, settings.thresholds)
-    is_newest = F.col("as_of") == features.report_date(monthly)
-    before = workspace.write(
-        "segment_history_before", snapshots.label_periods(labels.filter(~is_newest))
-    )
-    return workspace.write(
-        "segment_history", snapshots.extend_label_periods(before, labels.filter(is_newest))
-    )
+    earlier = labels.filter(F.col("as_of") < features.report_date(monthly))
+    before = workspace.write("segment_history_before", snapshots.label_periods(earlier))
+    newest = snapshots.newest_snapshot(monthly, settings.churn_days, settings.thresholds)
+    return workspace.write("segment_history", snapshots.extend_label_periods(before, newest))
 
 
 def segment_transitions(

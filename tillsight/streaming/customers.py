@@ -25,8 +25,8 @@ from tillsight.streaming.base import StreamJob
 class CustomerSegments(StreamJob):
     """Keeps features, label and cluster per customer.
 
-    Clusters come from the newest clustering that ``settings.model_dir`` held when the job was
-    first used; without that setting they are null.
+    Clusters come from the newest clustering in ``settings.model_dir``, and are null without one. A
+    restart picks up a newer clustering, which then applies to each customer who is rewritten.
     """
 
     name = "customer_segments_stream"
