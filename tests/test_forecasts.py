@@ -130,6 +130,22 @@ def test_backtest_is_blind_to_the_held_out_weeks(spark, medium_dir, tmp_path, ou
     assert_same_rows(forecasts.forecast_backtest(spark, str(tmp_path)).drop("y"), result.drop("y"))
 
 
+def test_lost_week_and_one_off_order_are_the_only_outliers(spark, tmp_path):
+    prices = 1000 + 2 * np.arange(156) + np.random.default_rng(1).uniform(-100, 100, 156)
+    prices[100] += 1500
+    sales = [
+        sale(when=f"{MONDAY + timedelta(weeks=week)} 10:00:00", unit_price=price, country=country)
+        for week in range(156)
+        for country, price in [("Arland", prices[week]), ("Steady", 5.0)]
+        if (country, week) != ("Arland", 40)
+    ]
+    outliers = forecasts.revenue_outliers(spark, write_tables(tmp_path, transactions_raw=sales))
+    assert_same_rows(
+        outliers.select("country", "ds", F.col("surprise") > 0),
+        [("Arland", MONDAY + timedelta(weeks=week), week == 100) for week in (40, 100)],
+    )
+
+
 def test_planted_bend_and_season_are_carried_forward(spark):
     def truth(week):
         season = 200 * math.sin(math.tau * week * 7 / 365.25)

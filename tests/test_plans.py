@@ -8,6 +8,7 @@ from tillsight.operators.joins import keep_matching
 from tillsight.plans.ingestion import cleaning_audit, raw_column_profile
 from tillsight.plans.inputs import load_clean, load_clustered_customers
 from tillsight.plans.segment_models import split_customers
+from tillsight.plans.segments import cluster_top_products
 from tillsight.plans.tracking import param_effects
 from tillsight.settings import DEFAULTS
 from tillsight.sources import exports
@@ -66,3 +67,7 @@ def test_few_changed_keys_are_picked_before_a_stored_table_is_shuffled(spark):
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(picked), re.MULTILINE)
     assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
     assert picked.collect() == [(0, 1)]
+
+
+def test_top_products_are_cut_off_before_the_shuffle(spark, small_dir):
+    assert "row_number(), 10, Partial" in plan_of(cluster_top_products(spark, small_dir))

@@ -26,23 +26,25 @@ class Thresholds:
     low_spend_below: float = 1000
 
 
-def segment_label(limits: Thresholds, prefix: str = "") -> Column:
-    """The label for the columns ``recency``, ``frequency`` and ``monetary``.
-
-    ``prefix`` points the rules at other columns, such as a cluster's ``avg_`` values. Whoever
-    matches no rule or lacks a value is ``Standard``.
+def segment_label(
+    limits: Thresholds,
+    recency: str = "recency",
+    frequency: str = "frequency",
+    monetary: str = "monetary",
+) -> Column:
+    """The label for the features in the named columns.
+
+    Whoever matches no rule or lacks a value is ``Standard``.
     """
-    recency, frequency, monetary = (
-        F.col(prefix + name) for name in ("recency", "frequency", "monetary")
-    )
-    recent = recency < limits.recent_below
-    big_buyer = (frequency >= limits.frequent_from) & (monetary >= limits.high_spend_from)
-    small_buyer = (frequency < limits.occasional_below) & (monetary < limits.low_spend_below)
+    days, lines, spend = F.col(recency), F.col(frequency), F.col(monetary)
+    recent = days < limits.recent_below
+    big_buyer = (lines >= limits.frequent_from) & (spend >= limits.high_spend_from)
+    small_buyer = (lines < limits.occasional_below) & (spend < limits.low_spend_below)
     return (
         F.when(big_buyer & recent, CHAMPION)
         .when(big_buyer & ~recent, LOYAL)
         .when(small_buyer & recent, NEW_CUSTOMER)
-        .when(small_buyer & (recency >= limits.lapsed_from), AT_RISK)
+        .when(small_buyer & (days >= limits.lapsed_from), AT_RISK)
         .otherwise(STANDARD)
     )
 

@@ -33,9 +33,13 @@ def _typed(rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_customer_and_date(raw: DataFrame) -> DataFrame:
+    return _typed(raw.filter(_has_customer())).filter(F.isnotnull("invoice_date"))
+
+
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The rows that pass every rule, typed, with repeats and any further columns kept."""
-    return _typed(raw.filter(_has_quantity() & _has_customer())).filter(F.isnotnull("invoice_date"))
+    return _with_customer_and_date(raw.filter(_has_quantity()))
 
 
 def judged_rows(raw: DataFrame) -> DataFrame:
@@ -76,7 +80,16 @@ def clean_sales(raw: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     """One row per clean line, with only the given ones of its ``DETAIL_COLUMNS``."""
     if set(details) >= set(DETAIL_COLUMNS):
         return clean_lines(raw)
-    return narrowed(valid_rows(raw).select(*LINE_COLUMNS), details).distinct().drop("fingerprint")
+    return _each_line_once(valid_rows(raw), details)
+
+
+def clean_sales_and_returns(raw: DataFrame) -> DataFrame:
+    """Like ``clean_sales``, but with the lines of negative quantity as well."""
+    return _each_line_once(_with_customer_and_date(raw.filter(F.col("quantity") != 0)))
+
+
+def _each_line_once(rows: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    return narrowed(rows.select(*LINE_COLUMNS), details).distinct().drop("fingerprint")
 
 
 def repeated_lines(raw: DataFrame) -> DataFrame:

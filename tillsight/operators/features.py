@@ -95,6 +95,23 @@ def rfm_features_with_country(lines: DataFrame, churn_days: int) -> DataFrame:
     return _as_of_report_date(totals, churn_days).select(*FEATURE_COLUMNS, "country")
 
 
+def rfm_features_with_returns(lines: DataFrame, churn_days: int) -> DataFrame:
+    """From sales and returns: the same features, ``returned_lines`` and the ``net_monetary``."""
+
+    def if_sold(value: Column) -> Column:
+        return F.when(F.col("quantity") > 0, value)
+
+    totals = lines.groupBy("customer_id").agg(
+        utc_date(F.max(if_sold(F.col("invoice_date")))).alias("last_purchase"),
+        F.count(if_sold(F.col("invoice_no"))).alias("frequency"),
+        F.sum(if_sold(line_micros())).alias("spend_micros"),
+        F.count_if(F.col("quantity") < 0).alias("returned_lines"),
+        rounded_amount(F.sum(line_micros())).alias("net_monetary"),
+    )
+    buyers = _as_of_report_date(totals.filter(F.isnotnull("last_purchase")), churn_days)
+    return buyers.select(*FEATURE_COLUMNS, "returned_lines", "net_monetary")
+
+
 def with_all_features(customers: DataFrame) -> DataFrame:
     """The customers that models can handle: those with at least one priced line."""
     return customers.filter(F.isnotnull("monetary"))

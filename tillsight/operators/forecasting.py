@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from tillsight.functions.parsing import once
 from tillsight.operators.additive_model import (
     CALENDAR_EFFECTS,
     HARMONICS,
@@ -199,6 +200,26 @@ def with_holdout(series: DataFrame, keys: Sequence[str], points: int) -> DataFra
     )
 
 
+def outliers(series: DataFrame, keys: Sequence[str], shape: Shape) -> DataFrame:
+    """The points that miss their interval by more than its width, with the signed ``surprise``.
+
+    A spike bends the yearly cycle, which makes the same week of other years look odd. The points
+    are therefore judged by a second fit, which leaves out those that were far from the first.
+    """
+    lower, upper = F.col("yhat_lower"), F.col("yhat_upper")
+    # A perfect fit has no interval to speak of, and its rounding errors must not count.
+    leeway = upper - lower + F.col("mean_size") * 1e-6
+    is_usual = F.col("y").between(lower - leeway, upper + leeway)
+
+    def beside_fit_to(points: DataFrame) -> DataFrame:
+        compared = predict(on_dates_of(series, fit_models(points, keys, shape), keys))
+        return compared.withColumn("is_usual", once(is_usual))
+
+    usual = beside_fit_to(series).filter("is_usual")
+    unusual = beside_fit_to(usual).filter(~F.col("is_usual"))
+    return unusual.select(*keys, "ds", "y", "yhat", F.expr("y - yhat AS surprise"))
+
+
 def forecast_errors(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, how far ``yhat`` was from ``y`` and how often the interval held it."""
     actual = F.col("y")

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.labels import CHAMPION, Thresholds, segment_label
 from tillsight.operators.features import RFM
+from tillsight.operators.joins import join_lookup
 from tillsight.runtime import materialize
 
+MEANS = tuple(f"avg_{name}" for name in RFM)
+
 # A cluster stands out in a feature if its mean is this many times above or below the overall mean.
 STANDS_OUT = 1.5
 EXCEPTIONAL = 5.0
@@ -73,7 +76,7 @@ def _clustered(customers: DataFrame) -> DataFrame:
 
 
 def _feature_means() -> list[Column]:
-    return [F.avg(name).alias(f"avg_{name}") for name in RFM]
+    return [F.avg(name).alias(mean) for name, mean in zip(RFM, MEANS)]
 
 
 def summarize_clusters(customers: DataFrame, limits: Thresholds) -> DataFrame:
@@ -82,7 +85,7 @@ def summarize_clusters(customers: DataFrame, limits: Thresholds) -> DataFrame:
         _clustered(customers)
         .groupBy("cluster")
         .agg(*_feature_means(), F.count("*").alias("customer_count"))
-        .withColumn("segment_label", segment_label(limits, prefix="avg_"))
+        .withColumn("segment_label", segment_label(limits, *MEANS))
     )
 
 
@@ -98,7 +101,7 @@ def label_agreement(customers: DataFrame, limits: Thresholds) -> DataFrame:
         .select(
             "cluster",
             "segment_label",
-            segment_label(limits, prefix="avg_").alias("cluster_label"),
+            segment_label(limits, *MEANS).alias("cluster_label"),
             "customer_count",
             (F.col("customer_count") / size).alias("share"),
         )
@@ -125,6 +128,31 @@ def reward_tiers(customers: DataFrame) -> DataFrame:
     )
 
 
+def typical_products(customers: DataFrame, lines: DataFrame, top: int) -> DataFrame:
+    """Per cluster, the ``top`` products whose reach there most exceeds their reach overall.
+
+    Reach is the share of customers who ever bought a product, so one bulk buyer cannot sway it.
+    """
+    members = _clustered(customers).select("customer_id", "cluster")
+    # One row per cluster of one model.
+    sizes = materialize(members.groupBy("cluster").agg(F.count("*").alias("size")))
+    bought = materialize(lines.select("customer_id", "stock_code").dropna().distinct())
+    all_buyers = F.sum("buyers").over(Window.partitionBy("stock_code"))
+    # Spark applies the limit on this rank before the shuffle, so no task gets a whole cluster.
+    by_lead = Window.partitionBy("cluster").orderBy(F.expr("overall_reach - reach"), "stock_code")
+    return (
+        join_lookup(bought, members, ["customer_id"])
+        .groupBy("cluster", "stock_code")
+        .agg(F.count("*").alias("buyers"))
+        .join(F.broadcast(sizes), "cluster")
+        .withColumn("reach", F.col("buyers") / F.col("size"))
+        .withColumn("overall_reach", all_buyers / sizes.select(F.sum("size")).scalar())
+        .withColumn("position", F.row_number().over(by_lead))
+        .filter(F.col("position") <= top)
+        .drop("size")
+    )
+
+
 def cluster_advice(customers: DataFrame) -> DataFrame:
     """Each cluster's profile against all clustered customers, in words, with a proposed action."""
     clusters = materialize(
@@ -155,7 +183,7 @@ def cluster_advice(customers: DataFrame) -> DataFrame:
             "customer_count",
             "customer_share",
             "revenue_share",
-            *(f"avg_{name}" for name in RFM),
+            *MEANS,
             "churned_share",
             "advice.persona",
             _description().alias("description"),

@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.labels import segment_label
 from tillsight.operators import features, snapshots
+from tillsight.operators.cleaning import clean_sales_and_returns
 from tillsight.operators.estimates import feature_quantiles, weekly_customer_counts
-from tillsight.plans.inputs import load_clean, load_customers
+from tillsight.plans.inputs import load_clean, load_customers, load_raw
 from tillsight.runtime import run_together
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.tables import read_table
@@ -60,6 +62,25 @@ def invoice_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.invoice_features(load_clean(spark, data_dir))
 
 
+def net_customer_spend(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Take returns off each customer's spend, and show the label that the rest would earn.
+
+    Cleaning drops a return but not its sale, so a cancelled bulk order can make a champion.
+    """
+    lines = clean_sales_and_returns(load_raw(spark, data_dir))
+    customers = features.rfm_features_with_returns(lines, settings.churn_days)
+    return customers.select(
+        "customer_id",
+        "monetary",
+        "returned_lines",
+        "net_monetary",
+        segment_label(settings.thresholds).alias("segment_label"),
+        segment_label(settings.thresholds, monetary="net_monetary").alias("net_label"),
+    )
+
+
 def monthly_rfm_snapshots(
     spark: SparkSession,
     data_dir: str,

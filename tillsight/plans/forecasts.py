@@ -121,6 +121,14 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the weeks in which a country's revenue lies far from its trend and season.
+
+    They point to loads that went missing and to one-off orders that will not recur.
+    """
+    return forecasting.outliers(_country_series(spark, data_dir), COUNTRY, WEEKLY_REVENUE)
+
+
 def forecast_product_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tillsight.functions.labels import segment_label
 from tillsight.operators import segments
 from tillsight.operators.features import RFM
-from tillsight.plans.inputs import load_clustered_customers
+from tillsight.plans.inputs import load_clean, load_clustered_customers
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.workspace import Workspace
 
 LABEL_TABLE = "labeled_customers"
 SUMMARY_TABLE = "segment_summary"
+PRODUCTS_PER_CLUSTER = 10
 
 
 def store_labels(workspace: Workspace, clustered: DataFrame, settings: Settings) -> DataFrame:
@@ -69,3 +70,12 @@ def propose_cluster_actions(
 ) -> DataFrame:
     """Describe each cluster in words against the average customer, and propose what to do."""
     return segments.cluster_advice(load_clustered_customers(spark, data_dir, settings))
+
+
+def cluster_top_products(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Name the ten products that most set each cluster apart, to build its offers around."""
+    clustered = load_clustered_customers(spark, data_dir, settings)
+    lines = load_clean(spark, data_dir, "stock_code")
+    return segments.typical_products(clustered, lines, PRODUCTS_PER_CLUSTER)
