@@ -23,6 +23,11 @@ MONTH_START_FROM_DAYS = 61
 
 CALENDAR_EFFECTS = ("yearly_terms", "weekday_effects", "month_start_effect")
 
+# The sines and then the cosines of the year's harmonics, which repeat after four years of days.
+WAVE_DAYS = int(4 * YEAR_DAYS)
+WAVE_ANGLES = np.outer(np.arange(1, HARMONICS + 1), np.arange(WAVE_DAYS)) * 2 * np.pi / YEAR_DAYS
+YEARLY_WAVES = np.vstack([np.sin(WAVE_ANGLES), np.cos(WAVE_ANGLES)])
+
 
 class Shape(NamedTuple):
     """What a model may contain. All sizes are in multiples of the series' mean size.
@@ -45,7 +50,9 @@ class Shape(NamedTuple):
 
 
 def fit_series(days: np.ndarray, values: np.ndarray, shape: Shape) -> dict:
-    """The coefficients for values on ascending days since 1970, in their own unit and per day."""
+    """The coefficients for values on days since 1970, in their own unit and per day."""
+    order = days.argsort()
+    days, values = days[order], values[order]
     if shape.daily:
         values = np.bincount(days - days[0], weights=values)
         days = days[0] + np.arange(len(values))
@@ -103,8 +110,7 @@ def _terms(days: np.ndarray, bends: np.ndarray, shape: Shape) -> dict[str, np.nd
         "bends": np.maximum(elapsed / span - bends[:, None] / span, 0),
     }
     if span >= shape.yearly_from_days:
-        waves = np.tile(np.exp(2j * np.pi / YEAR_DAYS * days), (HARMONICS, 1)).cumprod(axis=0)
-        terms["yearly_terms"] = np.vstack([waves.imag, waves.real])
+        terms["yearly_terms"] = YEARLY_WAVES.take(days % WAVE_DAYS, axis=1)
     if shape.daily and span >= WEEKDAYS_FROM_DAYS:
         # Weekdays count from Monday; day 0 was a Thursday.
         terms["weekday_effects"] = (days + 3) % 7 == np.arange(7)[:, None]

@@ -5,7 +5,7 @@ plain column expressions over those rows, so a saved model table is all that is
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
 import pyarrow as pa
@@ -46,23 +46,32 @@ MODEL_SCHEMA = (
 def fit_models(series: DataFrame, keys: Sequence[str], shape: Shape) -> DataFrame:
     """One row per series: its coefficients, or a ``skip_reason`` if it is too short.
 
-    A series must hold each date once, which bounds a task's group by the calendar.
+    A series must hold each date once. That bounds it by the calendar, so it can reach Python as one
+    row, which costs far less than one Arrow table per series.
     """
     key_fields = [StructField(key, series.schema[key].dataType) for key in keys]
     schema = StructType(key_fields + StructType.fromDDL(MODEL_SCHEMA).fields)
     arrow_schema = to_arrow_schema(schema)
     send_with_tasks(fit_series.__module__)
 
-    def fit(points: pa.Table) -> pa.Table:
-        days, values = points["day"].to_numpy(), points["y"].to_numpy()
-        order = days.argsort()
-        model = fit_series(days[order], values[order], shape)
-        identity = {key: points[key][0].as_py() for key in keys}
-        return pa.Table.from_pylist([identity | model], arrow_schema)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.select(keys).to_pylist(), batch["days"], batch["values"])
+            models = [
+                identity | fit_series(days.values.to_numpy(), values.values.to_numpy(), shape)
+                for identity, days, values in rows
+            ]
+            yield pa.RecordBatch.from_pylist(models, arrow_schema)
 
-    day, value = F.unix_date("ds").alias("day"), F.col("y").cast("double")
-    known = series.filter(F.isnotnull("y")).select(*keys, day, value)
-    return spread(known, *keys).groupBy(*keys).applyInArrow(fit, schema)
+    return (
+        spread(series.filter(F.isnotnull("y")), *keys)
+        .groupBy(*keys)
+        .agg(
+            F.collect_list(F.unix_date("ds")).alias("days"),
+            F.collect_list(F.col("y").cast("double")).alias("values"),
+        )
+        .mapInArrow(fit, schema)
+    )
 
 
 def fitted(models: DataFrame) -> DataFrame:
