@@ -110,6 +110,7 @@ def test_command_line_runs_a_job_with_settings(spark, small_dir, tmp_path, out_d
     assert_same_rows(saved, stored(spark, out_dir, "rfm_features"))
 
 
-def test_command_line_lists_every_job():
-    listing = cli.build_parser().format_help()
-    assert all(name in listing for name in all_jobs())
+def test_command_line_and_readme_list_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    for listing in (cli.build_parser().format_help(), readme):
+        assert [name for name in all_jobs() if name not in listing] == []

@@ -15,6 +15,7 @@ from tillsight.plans import forecasts, tracking
 from tillsight.runtime import small_frame
 from tillsight.sources.forecast_csv import read_forecast_csv
 from tillsight.sources.schemas import TABLES
+from tillsight.sources.workspace import Workspace
 
 SERIES = "stock_code string, ds date, y double"
 KEYS = ["stock_code"]
@@ -62,7 +63,7 @@ def test_revenue_forecast_fits_and_is_published(spark, medium_dir, out_dir):
     assert history.y.min() < future.yhat.mean() < history.y.max()
     assert (future.yhat_upper - future.yhat_lower).round(6).is_monotonic_increasing
 
-    assert_same_rows(read_forecast_csv(spark, f"{out_dir}/revenue_forecast_csv"), result.drop("y"))
+    assert_same_rows(read_forecast_csv(Workspace(spark, out_dir)), result.drop("y"))
     assert tracking.run_table(spark, f"{out_dir}/run_store").first().model_type
     saved = stored(spark, f"{out_dir}/models", "revenue_forecast_models")
     from_saved = forecasting.predict(forecasting.on_future_dates(saved, 90))

@@ -46,6 +46,13 @@ def test_default_workspace_lies_in_the_checkpoint_folder(spark):
     assert Workspace(spark).root != Workspace(spark).root
 
 
+def test_checkpoints_go_to_the_named_folder_even_if_another_was_in_use(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert runtime.materialize(spark.range(3)).count() == 3
+    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+    assert not list(tmp_path.rglob("part-*"))
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None

@@ -24,7 +24,6 @@ from tillsight.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 CLUSTER_TABLE = "customer_clusters"
-CLUSTERS_PER_COUNTRY = 4
 CENTER_SCHEMA = (
     "cluster int, center_recency double, center_frequency double, center_monetary double, "
     "customer_count bigint, wcss double"
@@ -172,7 +171,7 @@ def cluster_by_country(
     customers = with_all_features(rfm_features_with_country(lines, settings.churn_days))
     models = Workspace(spark, out_dir).models.write(
         "country_clusterings",
-        fit_per_group(customers, "country", CLUSTERS_PER_COUNTRY, settings.seed),
+        fit_per_group(customers, "country", settings.clusters_per_country, settings.seed),
     )
     placed = assign_per_group(customers, models, "country")
     return placed.select("customer_id", "country", "cluster")

@@ -11,7 +11,6 @@ from tillsight.operators.features import rfm_features
 from tillsight.operators.published_forecasts import newest_per_product
 from tillsight.operators.runs import COMPARED_METRICS, model_ranking, newest_sweep_curves
 from tillsight.operators.segments import summarize_clusters
-from tillsight.plans.forecasts import FORECAST_FOLDER
 from tillsight.plans.inputs import CLEAN_TABLE, has_lines, load_clean, saved_clusterings
 from tillsight.plans.segments import SUMMARY_TABLE
 from tillsight.runtime import map_together, materialize, run_together, union_all
@@ -57,8 +56,7 @@ def batch_dashboard_tables(
     batch = Workspace(spark, data_dir)
 
     def forecasts() -> DataFrame:
-        total = read_forecast_csv(spark, batch.path(FORECAST_FOLDER))
-        return total.withColumn("stock_code", F.lit(ONLY_SERIES))
+        return read_forecast_csv(batch).withColumn("stock_code", F.lit(ONLY_SERIES))
 
     workspace = Workspace(spark, out_dir)
     return _publish(workspace, lambda: batch.read(SUMMARY_TABLE), forecasts, RunStore(batch).read)

@@ -28,7 +28,6 @@ from tillsight.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-FORECAST_FOLDER = "revenue_forecast_csv"
 # Two years are needed to tell the yearly cycle from the trend.
 SEASONAL_WEEKS = 104
 ERROR_MEASURES = ("mae", "rmse", "mape", "coverage")
@@ -46,7 +45,7 @@ def store_revenue_forecast(workspace: Workspace, settings: Settings) -> DataFram
     forecast = workspace.write("revenue_forecast", predicted.drop("series"))
     run_together(
         workspace.spark,
-        lambda: forecast_csv.write_forecast_csv(forecast, workspace.path(FORECAST_FOLDER)),
+        lambda: forecast_csv.write_forecast_csv(workspace, forecast),
         lambda: _record_forecast_run(workspace, forecast, started_at, settings),
     )
     return forecast

@@ -81,9 +81,9 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean lines to the folder ``clean_csv`` for other tools, and read them back."""
-    folder = Workspace(spark, out_dir).path("clean_csv")
-    write_clean_csv(load_clean(spark, data_dir, *DETAIL_COLUMNS), folder)
-    return read_clean_csv(spark, folder)
+    workspace = Workspace(spark, out_dir)
+    write_clean_csv(workspace, load_clean(spark, data_dir, *DETAIL_COLUMNS))
+    return read_clean_csv(workspace)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

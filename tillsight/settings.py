@@ -24,8 +24,10 @@ class Settings:
         churn_days: A customer has churned after more than this many days without a purchase.
         thresholds: The limits of the marketing labels.
         k_values: The numbers of clusters to try.
+        clusters_per_country: The number of clusters where each country has its own.
         seed: The seed of every model fit.
         grids: The settings to try for each segment classifier.
+        week_open_days: A line is late if it arrives this many days or more after its Monday.
         forecast_days: How far daily forecasts reach.
         forecast_weeks: How far weekly forecasts reach, and how many weeks a backtest holds out.
         units_per_box: How many units are ordered at a time, for products without a known box.
@@ -36,8 +38,10 @@ class Settings:
     churn_days: int = 60
     thresholds: Thresholds = Thresholds()
     k_values: tuple[int, ...] = tuple(range(2, 11))
+    clusters_per_country: int = 4
     seed: int = 42
     grids: Grids = field(default_factory=default_grids)
+    week_open_days: int = 14
     forecast_days: int = 90
     forecast_weeks: int = 13
     units_per_box: int = 12
@@ -45,7 +49,8 @@ class Settings:
     model_dir: str | None = None
 
     def __post_init__(self) -> None:
-        for name in ("churn_days", "forecast_days", "forecast_weeks", "units_per_box"):
+        counts = {setting.name for setting in fields(self) if setting.type is int} - {"seed"}
+        for name in sorted(counts):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1.")
         if not 0.5 <= self.service_level < 1:

@@ -2,10 +2,12 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillsight.sources.schemas import CLEAN_LINE, LINE_COLUMNS
+from tillsight.sources.workspace import Workspace
 
+FOLDER = "clean_csv"
 # Line breaks inside fields make a file unsplittable, so files are kept small enough for one task.
 LINES_PER_FILE = 1_000_000
 
@@ -21,14 +23,14 @@ DIALECT = {
 }
 
 
-def write_clean_csv(lines: DataFrame, folder: str) -> None:
-    """Replace a folder by CSV files with headers. Null is an empty field, empty text is ``""``."""
+def write_clean_csv(workspace: Workspace, lines: DataFrame) -> None:
+    """Replace the workspace's CSV files. Null is an empty field, and empty text is ``""``."""
     writer = lines.select(*LINE_COLUMNS).write.options(**DIALECT, maxRecordsPerFile=LINES_PER_FILE)
-    writer.csv(folder, mode="overwrite")
+    writer.csv(workspace.path(FOLDER), mode="overwrite")
 
 
-def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read such a folder back; a line that does not fit the schema is an error."""
+def read_clean_csv(workspace: Workspace) -> DataFrame:
+    """Read the files back; a line that does not fit the schema is an error."""
+    reader = workspace.spark.read.schema(CLEAN_LINE).options(**DIALECT, mode="FAILFAST")
     # Empty fields are always null. Naming a null value that cannot occur keeps "" as empty text.
-    reader = spark.read.schema(CLEAN_LINE).options(**DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.csv(folder, multiLine=True, mode="FAILFAST")
+    return reader.csv(workspace.path(FOLDER), multiLine=True, nullValue=uuid.uuid4().hex)

@@ -1,24 +1,28 @@
 """Forecasts as CSV: a date, the forecast value and the two ends of its interval."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import once, parse_date, parse_decimal
 from tillsight.sources.folders import split_lines
+from tillsight.sources.workspace import Workspace
 
+FOLDER = "revenue_forecast_csv"
 FORECAST_SCHEMA = "ds date, yhat double, yhat_lower double, yhat_upper double"
 FORECAST_VALUES = ("yhat", "yhat_lower", "yhat_upper")
 FORECAST_COLUMNS = ("ds", *FORECAST_VALUES)
 
 
-def write_forecast_csv(forecast: DataFrame, folder: str) -> None:
-    """Replace a folder by the forecast of one series, in date order and with a header."""
-    forecast.select(*FORECAST_COLUMNS).orderBy("ds").write.csv(folder, "overwrite", header=True)
+def write_forecast_csv(workspace: Workspace, forecast: DataFrame) -> None:
+    """Replace the workspace's revenue forecast by one series, in date order and with a header."""
+    in_order = forecast.select(*FORECAST_COLUMNS).orderBy("ds")
+    in_order.write.csv(workspace.path(FOLDER), mode="overwrite", header=True)
 
 
-def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_forecast_csv(workspace: Workspace) -> DataFrame:
     """Read what ``write_forecast_csv`` wrote."""
-    return spark.read.csv(path, FORECAST_SCHEMA, header=True, mode="FAILFAST")
+    reader = workspace.spark.read.schema(FORECAST_SCHEMA)
+    return reader.csv(workspace.path(FOLDER), header=True, mode="FAILFAST")
 
 
 def parse_forecast_lines(files: DataFrame) -> DataFrame:

@@ -17,14 +17,12 @@ from tillsight.operators.data_quality import daily_load_counts
 from tillsight.operators.increments import add_to_sums
 from tillsight.operators.series import line_week
 from tillsight.runtime import run_together
+from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.batch_tables import BatchTable, KeyedTable
 from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.schemas import CLEAN_LINE, DETAIL_COLUMNS, NARROW_LINE, TABLES
 from tillsight.streaming.base import AggregationJob, StreamJob
 
-# A week closes this many days after its Monday; lines that arrive from then on are late.
-WEEK_CLOSES_AFTER_DAYS = 14
-
 
 class CleanLines(StreamJob):
     """Appends each clean line once, and sets aside rows with unreadable dates."""
@@ -83,7 +81,7 @@ class WeeklyRevenue(StreamJob):
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         first_load = utc_date(F.min("loaded_at")).alias("arrived_on")
         new_lines = self.counted.add(batch, narrowed(valid_rows(rows)), first_load)
-        late = F.datediff("arrived_on", "week_start") >= WEEK_CLOSES_AFTER_DAYS
+        late = F.datediff("arrived_on", "week_start") >= self.settings.week_open_days
 
         def micros_where(condition: Column) -> Column:
             return F.zeroifnull(F.sum(F.when(condition, line_micros())))
@@ -125,7 +123,7 @@ def stream_load_monitor(
 
 
 def stream_weekly_revenue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep weekly revenue current; a closed week's figure stays fixed and late lines show apart."""
-    return WeeklyRevenue(spark, out_dir).backfill(data_dir)
+    return WeeklyRevenue(spark, out_dir, settings).backfill(data_dir)
