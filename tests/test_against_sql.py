@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_same_rows, expected
@@ -10,11 +12,27 @@ JOBS = all_jobs()
 JOBS_WITH_A_ROW_PER_MODEL = ["cluster_cost", "segment_model_accuracy", "churn_model_auc"]
 
 
+@pytest.fixture(scope="module")
+def running_jobs(spark, request):
+    """The selected jobs by name and data. They mostly wait for Spark, so several run at once."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(jobs_with_sql()))
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(JOBS[name](spark, data_dir), expected(data_dir, name))
+def test_job_matches_its_sql(running_jobs, request, data, name):
+    wanted = expected(request.getfixturevalue(data), name)
+    assert_same_rows(running_jobs[name, data].result(), wanted)
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_A_ROW_PER_MODEL)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ FEWEST_STATE_PARTITIONS = 8
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A query keeps a copy of the settings that it was started with, so queries start one at a time.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that turns arriving rows into stored tables, exactly once.
@@ -74,8 +78,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.workspace.path("checkpoint"))
             .foreachBatch(self.store_batch)
         )
-        # A query keeps a copy of the settings that it was started with.
-        with session_settings(self.spark, self.query_settings()):
+        with _STARTING, session_settings(self.spark, self.query_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str) -> None:
