@@ -37,7 +37,9 @@ COUNTRY = ["country"]
 def store_revenue_forecast(workspace: Workspace, settings: Settings) -> DataFrame:
     """Fit the stored weekly series; save the model, record the run and write the CSV."""
     started_at = now()
-    total = _as_series(workspace.read(WEEKLY_TABLE)).withColumn("series", F.lit("total"))
+    weeks = _as_series(workspace.read(WEEKLY_TABLE))
+    # Were the constant key left in the plan, the optimizer would make a product of the join on it.
+    total = materialize(weeks.withColumn("series", F.lit("total")))
     model = _save_models(workspace, "revenue", fit_models(total, ["series"], WEEKLY_REVENUE))
     predicted = forecasting.forecast_with_history(
         total, model, ["series"], settings.forecast_days, step_days=1
