@@ -44,6 +44,8 @@ FLOW_TAGS = HEADINGS | frozenset(
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 3, 1 / 6, 1 / 9)
 CHARS_PER_POINT = 100
 MIN_PARAGRAPH_CHARS = 25
+# An element that calls itself an article, by tag or by name, has its points raised and multiplied.
+HEAD_START = 5
 ARTICLE_TAG_FACTOR = 3.0
 ARTICLE_NAME_FACTOR = 1.5
 SIBLING_SHARE = 0.2
@@ -74,7 +76,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    elements, texts = parse(html.removeprefix("﻿"))
+    elements, texts = parse(html.removeprefix("\ufeff"))
     blocks = _visible_blocks(elements, texts)
     density = _link_densities(elements, blocks)
     scores = _scores(blocks, density)
@@ -184,14 +186,15 @@ def _scores(blocks: list[_Block], density: dict[Element, float]) -> dict[Element
             points[ancestor] += earned * share
             if not (ancestor := ancestor.parent):
                 break
-    return {each: total * _favour(each) * (1 - density[each]) for each, total in points.items()}
+    return {each: _favoured(each, total) * (1 - density[each]) for each, total in points.items()}
 
 
-def _favour(element: Element) -> float:
+def _favoured(element: Element, points: float) -> float:
     if element.tag == "article" or element.attributes.get("itemprop") == "articleBody":
-        return ARTICLE_TAG_FACTOR
-    named = element.tag == "main" or not _names(element).isdisjoint(ARTICLE_NAMES)
-    return ARTICLE_NAME_FACTOR if named else 1.0
+        return (points + HEAD_START) * ARTICLE_TAG_FACTOR
+    if element.tag == "main" or not _names(element).isdisjoint(ARTICLE_NAMES):
+        return (points + HEAD_START) * ARTICLE_NAME_FACTOR
+    return points
 
 
 def _whole_article(best: Element, blocks: list[_Block]) -> Element:
