@@ -26,14 +26,18 @@ LAYOUTS = {
         <div class="post">{P[0]}<div class="ad-slot">{prose(8)}</div>{P[1]}{P[2]}{P[3]}
         <form><label>Your address, please</label><input></form></div>
         <div id="sidebar">{CHATTER}</div></div>""",
-    "nameless_divs": f"<div><ul>{LINKS}</ul></div><div>{ALL}<ul>{LINKS}</ul></div><div>Imprint</div>",
-    "split_in_siblings": f"<div><div>{P[0]}{P[1]}</div><div>{LINKS}</div>{P[2]}<div>{P[3]}</div></div>",
+    "nameless_divs": f"""<div><ul>{LINKS}</ul></div><div>{ALL}<ul>{LINKS}</ul></div>
+        <div>Imprint</div>""",
+    "siblings": f"<div><div>{P[0]}{P[1]}</div><div>{LINKS}</div>{P[2]}<div>{P[3]}</div></div>",
     "wrapped_siblings": f"<div><div>{P[0]}{P[1]}{P[2]}</div></div><div><div>{P[3]}</div></div>",
-    "sections": f"<article><section>{P[0]}</section><section>{P[1]}</section><div>{P[2]}{P[3]}</div>",
+    "sections": f"""<article><section>{P[0]}</section><section>{P[1]}</section>
+        <div>{P[2]}{P[3]}</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{'<br><br>'.join(BODY)}<tr><td>Imprint</table>",
     "unclosed": f"<DIV><P><b>{BODY[0]}<P>{BODY[1]}</i><p>{BODY[2]}<p>{BODY[3]}</div><footer>Bye",
-    "hidden": f"""<script>x = "</p>"</script><style>p {{}}</style><!-- {ALL} --><div title="a>b">{ALL}
-        <p hidden>No</p><p style="display: none">No</p><noscript>No</noscript><svg/></div>""",
+    "hidden": f"""<script>x = "</p>"</script><style>p {{}}</style><!-- {ALL} -->
+        <div title="a>b">{ALL}<p hidden>No</p><p style="display: none">No</p>
+        <noscript>No</noscript><svg/></div>""",
+    "divs_for_paragraphs": f"<div>{ALL.replace('p>', 'div>')}</div><div>{prose(9, 10)}</div>",
     "bare": ALL,
 }
 
@@ -57,9 +61,9 @@ def test_a_tiny_article_beats_its_surroundings():
     assert main_text(page) == "Hi\nYes."
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>", "</p>", "<a href='", "<!--", "<li><ul>", "<", "&"])
+@pytest.mark.parametrize("unit", ["<div>", "<b>", "</p>", "<a href='", "<!--", "<li><ul>", "<&"])
 def test_absurd_markup_takes_linear_time(unit):
-    assert main_text(P[0] + unit * 50_000).startswith(BODY[0])
+    assert main_text(f"{P[0]}<p><button>{unit * 50_000}").startswith(BODY[0])
 
 
 @settings(deadline=None)
@@ -71,8 +75,8 @@ def test_any_markup_gives_trimmed_lines(pieces):
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "<nav>Menu</nav>"), (3, ALL * 2000), (4, P[0]), (4, P[0])]
-    pages = with_clashes(frame(spark, rows, "page_id long, html string")).withColumn("text", F.lit(1))
-    found = extract_main_text(pages).select("page_id", "text").collect()
+    pages = with_clashes(frame(spark, rows, "page_id long, html string"))
+    found = extract_main_text(pages.withColumn("text", F.lit(1)))["page_id", "text"].collect()
     wanted = [(1, ""), (2, ""), (None, ""), (3, "\n".join(BODY * 2000)), (4, BODY[0]), (4, BODY[0])]
     assert sorted(map(tuple, found), key=repr) == sorted(wanted, key=repr)
     assert extract_main_text(pages.limit(0)).isEmpty()

@@ -19,17 +19,18 @@ from tillsight.llm.html_tree import BLOCK_TAGS, HEADINGS, Element, Text, parse
 
 # What surrounds an article, by tag, by ARIA role, and by the words of a class or id.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    commentlist comments consent cookie cookies discussion disqus foot footer gdpr masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    commentlist comments consent cookie cookies copyright disclaimer discussion disqus foot footer
+    gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply respond share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 # Words that make a name describe a state or a topic, as in "has-sidebar", and not the element.
@@ -70,7 +71,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     stands alone, so repeated rows give repeated results and no rows give no rows. Other columns are
     kept, nulls included, but for one named ``text``, which is replaced.
     """
-    extract = batched(pages.sparkSession, lambda html: main_text(html.decode(errors="replace")), "string")
+    spark = pages.sparkSession
+    extract = batched(spark, lambda html: main_text(html.decode(errors="replace")), "string")
     return pages.withColumn("text", extract(utf8("html"))).drop("html")
 
 
@@ -93,26 +95,15 @@ def main_text(html: str) -> str:
 
 def _visible_blocks(elements: list[Element], texts: list[Text]) -> list[_Block]:
     """The blocks of text outside all furniture, each with the block element that holds it."""
-    wrappers = set()
-    for element in reversed(elements):
-        if element in wrappers or element.tag == "main" or element.attributes.get("role") == "main":
-            wrappers.update((element, element.parent))
-    titled = _wrappers_of_titled_text(elements)
-
-    hidden, linked, in_article, holder = set(), set(), set(), {None: elements[0]}
+    linked, holder = set(), {None: elements[0]}
     for element in elements:
         holder[element] = element if element.tag in BLOCK_TAGS else holder[element.parent]
         if element.parent in linked or (element.tag == "a" and "href" in element.attributes):
             linked.add(element)
-        if element.parent in in_article or element.tag in ("article", "main"):
-            in_article.add(element)
-        if element.parent in hidden or (
-            element not in wrappers and _is_furniture(element, element in in_article, element in titled)
-        ):
-            hidden.add(element)
 
-    blocks = []
-    for _, line in groupby((each for each in texts if each.element not in hidden), attrgetter("line")):
+    furniture, blocks = _furniture(elements), []
+    visible = (each for each in texts if each.element not in furniture)
+    for _, line in groupby(visible, attrgetter("line")):
         parts = list(line)
         if text := " ".join("".join(part.text for part in parts).split()):
             links = "".join(part.text for part in parts if part.element in linked)
@@ -120,34 +111,48 @@ def _visible_blocks(elements: list[Element], texts: list[Text]) -> list[_Block]:
     return blocks
 
 
-def _wrappers_of_titled_text(elements: list[Element]) -> set[Element]:
-    """The elements that hold a main heading and several paragraphs, as a page's layout does."""
-    titles, paragraphs = set(), Counter()
-    for element in reversed(elements):
-        paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
-        if element.tag == "h1" or element in titles:
-            titles.add(element.parent)
-    return {element for element in titles if paragraphs[element] > 1}
+def _furniture(elements: list[Element]) -> set[Element]:
+    """The elements that surround the article or are not shown, with all that is inside them."""
+    layout, furniture, in_article = _layout(elements), set(), set()
+    for element in elements:
+        if element.parent in in_article or element.tag in ("article", "main"):
+            in_article.add(element)
+        if element.parent in furniture or (
+            element not in layout and _is_furniture(element, element in in_article)
+        ):
+            furniture.add(element)
+    return furniture
 
 
-def _is_furniture(element: Element, in_article: bool, holds_titled_text: bool) -> bool:
-    attributes = element.attributes
-    if element.tag in ("html", "body"):
-        return False
-    if element.tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
-        return True
-    if attributes and (
-        "hidden" in attributes
+def _layout(elements: list[Element]) -> set[Element]:
+    """The elements that frame the page, whatever they are called.
+
+    They hold its body or its main part, or else a main heading together with several paragraphs.
+    """
+    frames, titled, paragraphs = set(), set(), Counter()
+    for element in reversed(elements):
+        paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
+        if element.tag == "h1" or element in titled:
+            titled.add(element.parent)
+        is_main = "main" in (element.tag, element.attributes.get("role"))
+        if is_main or element.tag in ("html", "body") or element in frames:
+            frames.update((element, element.parent))
+    titled = (each for each in titled if each and each.tag in ("div", "form", "section", "article"))
+    return frames | {element for element in titled if paragraphs[element] > 1}
+
+
+def _is_furniture(element: Element, in_article: bool) -> bool:
+    attributes, names = element.attributes, _names(element)
+    is_header = element.tag == "header" or ("header" in names and names.isdisjoint(ARTICLE_NAMES))
+    return (
+        element.tag in FURNITURE_TAGS
+        or attributes.get("role") in FURNITURE_ROLES
+        or not names.isdisjoint(FURNITURE_NAMES)
+        or (is_header and not in_article)
+        or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or _INVISIBLE.search(attributes.get("style", ""))
-    ):
-        return True
-    names = _names(element)
-    heads_the_site = not in_article and (
-        element.tag == "header" or ("header" in names and names.isdisjoint(ARTICLE_NAMES))
+        or bool(_INVISIBLE.search(attributes.get("style", "")))
     )
-    suspect = heads_the_site or element.tag == "form" or not names.isdisjoint(FURNITURE_NAMES)
-    return suspect and not holds_titled_text
 
 
 def _names(element: Element) -> set[str]:
@@ -174,12 +179,16 @@ def _link_densities(elements: list[Element], blocks: list[_Block]) -> dict[Eleme
 
 
 def _scores(blocks: list[_Block], density: dict[Element, float]) -> dict[Element, float]:
+    parts = Counter(block.element for block in blocks) + Counter(each.parent for each in density)
     points = Counter()
     for block in blocks:
         earned = len(block.text) / CHARS_PER_POINT
         if len(block.text) >= MIN_PARAGRAPH_CHARS:
             earned += 1 + sum(map(block.text.count, ",，、،"))
         ancestor = block.element
+        # A div around nothing but one block is a paragraph in all but name.
+        if ancestor.tag == "div" and parts[ancestor] == 1 and not _is_named_article(ancestor):
+            ancestor = ancestor.parent
         while ancestor.tag in FLOW_TAGS:
             ancestor = ancestor.parent
         for share in ANCESTOR_SHARES:
@@ -192,9 +201,11 @@ def _scores(blocks: list[_Block], density: dict[Element, float]) -> dict[Element
 def _favoured(element: Element, points: float) -> float:
     if element.tag == "article" or element.attributes.get("itemprop") == "articleBody":
         return (points + HEAD_START) * ARTICLE_TAG_FACTOR
-    if element.tag == "main" or not _names(element).isdisjoint(ARTICLE_NAMES):
-        return (points + HEAD_START) * ARTICLE_NAME_FACTOR
-    return points
+    return (points + HEAD_START) * ARTICLE_NAME_FACTOR if _is_named_article(element) else points
+
+
+def _is_named_article(element: Element) -> bool:
+    return element.tag == "main" or not _names(element).isdisjoint(ARTICLE_NAMES)
 
 
 def _whole_article(best: Element, blocks: list[_Block]) -> Element:
@@ -207,8 +218,10 @@ def _whole_article(best: Element, blocks: list[_Block]) -> Element:
     numbers = [block.element.number for block in blocks]
     before = max((number for number in numbers if number < best.number), default=-1)
     after = min((number for number in numbers if number > best.last_inside), default=float("inf"))
-    while best.tag != "main" and best.parent and before < best.parent.number <= best.parent.last_inside < after:
-        best = best.parent
+    while (wrapper := best.parent) and before < wrapper.number and wrapper.last_inside < after:
+        if best.tag == "main":
+            break
+        best = wrapper
     return best
 
 

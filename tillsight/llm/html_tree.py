@@ -1,8 +1,8 @@
 """Read HTML, however broken, into a tree of elements and its blocks of text."""
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -14,7 +14,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 
 # A start tag that ends an open element without its end tag, unless one of the last lies between.
@@ -29,7 +29,8 @@ _IMPLIED_ENDS = {
 }
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
-    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*)>?""",
+    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)
+      (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -67,10 +68,10 @@ def parse(html: str) -> tuple[list[Element], list[Text]]:
             texts.append(Text(unescape(text), tree.stack[-1], line))
         line += tag in BLOCK_TAGS
         if closing:
-            tree.close({tag}, ())
+            tree.close({tag})
         elif tag and tag not in VOID_TAGS and tag not in RAW_TAGS:
             tree.open(tag, attributes)
-    tree.close({""}, ())
+    tree.close({""})
     return tree.elements, texts
 
 
@@ -93,32 +94,30 @@ class _OpenElements:
     def __init__(self):
         self.elements = [Element("", {}, None, 0)]
         self.stack = self.elements.copy()
-        self.open_tags = Counter([""])
+        self.depths = defaultdict(list, {"": [0]})
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self.close({"p"}, {"button", "td", "th"})
         if (tag == "p" or tag in HEADINGS) and self.stack[-1].tag in HEADINGS:
-            self.close(HEADINGS, ())
+            self.close(HEADINGS)
         if tag in _IMPLIED_ENDS:
             self.close(*_IMPLIED_ENDS[tag])
         values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
         self.elements.append(Element(tag, values, self.stack[-1], len(self.elements)))
+        self.depths[tag].append(len(self.stack))
         self.stack.append(self.elements[-1])
-        self.open_tags[tag] += 1
-        if attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
-            self.close({tag}, ())
+        if attributes.endswith(('"/', "'/", " /")) or attributes == "/":
+            self.close({tag})
 
-    def close(self, tags, barriers) -> None:
+    def close(self, tags: Iterable[str], barriers: Iterable[str] = ()) -> None:
         """End the innermost open element with one of the tags, unless a barrier lies within it."""
-        if not any(self.open_tags[tag] for tag in tags):
-            return
-        depth = len(self.stack) - 1
-        while self.stack[depth].tag not in tags:
-            if self.stack[depth].tag in barriers:
-                return
-            depth -= 1
-        for element in self.stack[depth:]:
-            element.last_inside = len(self.elements) - 1
-            self.open_tags[element.tag] -= 1
-        del self.stack[depth:]
+        depth = self._innermost(tags)
+        if depth >= 0 and depth > self._innermost(barriers):
+            for element in self.stack[depth:]:
+                element.last_inside = len(self.elements) - 1
+                self.depths[element.tag].pop()
+            del self.stack[depth:]
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([self.depths[tag][-1] for tag in tags if self.depths[tag]], default=-1)
