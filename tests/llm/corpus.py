@@ -16,7 +16,7 @@ CLASHING = (
 ).split()
 STOP_WORDS = {
     "en": "the of and to a in is that for it with as was on be at by this from or an are not but",
-    "de": "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch es aus",
+    "de": "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch es",
 }
 
 

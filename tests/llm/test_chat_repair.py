@@ -27,8 +27,8 @@ def least_cost(roles, chat=ChatFormat()):
         for role in LEGAL_TURNS[last]:
             heapq.heappush(waiting, (cost + chat.insert_cost, done, role))
         if done < len(roles):
-            ways = [(0, role) for role in LEGAL_TURNS[last]] + [(chat.merge_cost, last)] * bool(last)
-            for extra, role in ways:
+            merges = [(chat.merge_cost, last)] if last != START else []
+            for extra, role in [(0, role) for role in LEGAL_TURNS[last]] + merges:
                 extra += chat.relabel_cost * (role != roles[done])
                 heapq.heappush(waiting, (cost + extra, done + 1, role))
 
@@ -54,7 +54,11 @@ def messages(parts):
 
 
 def assert_cheapest_and_whole(spark, conversations, chat=ChatFormat(), **options):
-    rows = [(n, at, role, f"t{at}") for n, roles in enumerate(conversations) for at, role in enumerate(roles)]
+    rows = [
+        (number, at, role, f"t{at}")
+        for number, roles in enumerate(conversations)
+        for at, role in enumerate(roles)
+    ]
     found = repaired(spark, rows, chat=chat, **options)
     for number, roles in enumerate(conversations):
         parts = found[number]
@@ -72,7 +76,8 @@ def assert_cheapest_and_whole(spark, conversations, chat=ChatFormat(), **options
 @pytest.mark.parametrize("chat", [ChatFormat(), ChatFormat(merge_cost=5, relabel_cost=1.5)])
 def test_all_short_conversations(spark, chat):
     roles = ["system", "user", "assistant", "tool", "narrator"]
-    assert_cheapest_and_whole(spark, [c for n in range(1, 5) for c in product(roles, repeat=n)], chat)
+    conversations = [each for length in range(1, 5) for each in product(roles, repeat=length)]
+    assert_cheapest_and_whole(spark, conversations, chat)
 
 
 def test_long_conversations_are_repaired_as_if_whole(spark):

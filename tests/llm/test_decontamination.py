@@ -31,7 +31,8 @@ def overlap_by_brute_force(rows, items, window=13):
                 if (gram := tuple(doc[at : at + size])) in owners:
                     hit.update(range(at, at + size))
                     found |= owners[gram] - {None}
-        results.append((doc_id, len(doc), sorted(hit), sorted(found), 0 < len(doc) <= 20 * len(hit)))
+        contaminated = 0 < len(doc) <= 20 * len(hit)
+        results.append((doc_id, len(doc), sorted(hit), sorted(found), contaminated))
     return results
 
 
@@ -40,8 +41,9 @@ def benchmark(spark, items):
 
 
 def assert_like_brute_force(spark, rows, items, **options):
+    overlap = benchmark_overlap(documents(spark, rows), benchmark(spark, items), **options)
     found = []
-    for row in benchmark_overlap(documents(spark, rows), benchmark(spark, items), **options).collect():
+    for row in overlap.collect():
         hit = [at for start, end in row.spans for at in range(start, end)]
         assert row.n_hit == len(hit)
         found.append((row.doc_id, row.n_words, hit, row.item_ids, row.contaminated))

@@ -23,7 +23,7 @@ def scanned(spark, files):
 
 
 def test_cosines_equal_plain_arithmetic(spark):
-    templates = [("A", "use it freely use it well"), ("A", "take it"), ("B", "never use it"), ("C", None)]
+    templates = [("A", "use it freely use it well"), ("A", "take it"), ("B", "never use it")]
     notices = list(enumerate(["use it freely", "never never use it today", "it", "unrelated"]))
 
     def terms(text):
@@ -32,7 +32,7 @@ def test_cosines_equal_plain_arithmetic(spark):
 
     def vector(text):
         def idf(term):
-            having = {name for name, each in templates[:3] if term in terms(each)}
+            having = {name for name, each in templates if term in terms(each)}
             return math.log(3 / (1 + len(having))) + 1
 
         weights = {term: (1 + math.log(count)) * idf(term) for term, count in terms(text).items()}
@@ -43,17 +43,18 @@ def test_cosines_equal_plain_arithmetic(spark):
 
     found = best_templates(
         frame(spark, notices, "notice int, text string"),
-        frame(spark, templates, "license string, text string"),
+        frame(spark, [*templates, ("C", None)], "license string, text string"),
     ).collect()
     assert sorted(row.notice for row in found) == [0, 1, 2]
     for row in found:
-        best, name = max((cosine(notices[row.notice][1], text), name) for name, text in templates[:3])
+        best, name = max((cosine(notices[row.notice][1], text), name) for name, text in templates)
         assert (row.license, row.similarity) == (name, pytest.approx(best))
 
 
 def test_every_licence_is_recognised_in_a_comment_and_by_its_tag(spark, full_texts):
     def commented(text):
-        lines = ["Copyright (c) 2021 Made-Up Widgets Ltd. All rights reserved.", "", *textwrap.wrap(text, 72)]
+        holder = "Copyright (c) 2021 Made-Up Widgets Ltd. All rights reserved."
+        lines = [holder, "", *textwrap.wrap(text, 72)]
         return "".join(f" * {line}\r\n" for line in lines) + prose(1).replace(". ", "\n")
 
     headers = [(name, "header.c", commented(text)) for name, text in full_texts.items()]

@@ -84,7 +84,8 @@ def test_no_documents(spark):
 
 
 def test_report_on_the_sample_corpus(spark, medium_dir):
-    sizes = {row.doc_id: len(words(row.text)) for row in jobs.read(spark, medium_dir, "documents").collect()}
+    docs = jobs.read(spark, medium_dir, "documents").collect()
+    sizes = {row.doc_id: len(words(row.text)) for row in docs}
     report = jobs.source_mix(spark, medium_dir).collect()
     assert {row.doc_id: row.size for row in report} == sizes
     targets = {row.source: row.target for row in report}

@@ -77,7 +77,10 @@ def test_counts_of_odd_rows(verdicts):
 
 
 def test_what_is_not_judged_has_no_distance(verdicts):
-    judged_by = {row.doc_id: (row.char_distance is not None, row.word_distance is not None) for row in verdicts}
+    judged_by = {
+        row.doc_id: (row.char_distance is not None, row.word_distance is not None)
+        for row in verdicts
+    }
     assert judged_by[100] == judged_by[111] == (False, False)
     assert judged_by[109] == judged_by[110] == (True, False)
 
@@ -97,5 +100,5 @@ def test_report_on_the_sample_corpus(spark, medium_dir):
     quality = dict(jobs.read(spark, medium_dir, "labels").select("doc_id", "quality").collect())
     report = jobs.quality_verdicts(spark, medium_dir).collect()
     assert {row.doc_id: row[1:7] for row in report} == {n: plain_counts(texts[n]) for n in texts}
-    right = [row.kept == quality[row.doc_id] for row in report if row.doc_id in quality and not row.base_failed]
-    assert sum(right) >= 0.98 * len(right)
+    labelled = [row for row in report if row.doc_id in quality and not row.base_failed]
+    assert sum(row.kept == quality[row.doc_id] for row in labelled) >= 0.98 * len(labelled)

@@ -10,20 +10,21 @@ from tests.llm.corpus import frame, with_clashes
 from tillsight.llm.revisits import resolve_revisits
 from tillsight.llm.warc import canonical_url, parse_records, read_warc
 
+NEW_YEAR = datetime(2024, 1, 1)
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
 
 def record(name, kind, url, second, status, http=(), warc=(), payload=b""):
     block = "\r\n".join([f"HTTP/1.1 {status} Fine", *http, "", ""]).encode() + payload
-    when = "never" if second is None else f"{datetime(2024, 1, 1) + timedelta(seconds=second):%FT%TZ}"
+    when = "never" if second is None else f"{NEW_YEAR + timedelta(seconds=second):%FT%TZ}"
     fields = [f"WARC-Type: {kind}", f"WARC-Target-URI: {url}", f"WARC-Date: {when}", *warc]
     fields += [f"WARC-Record-ID: {name}"] * bool(name) + [f"Content-Length: {len(block)}"]
     return "\r\n".join(["WARC/1.1", *fields, "", ""]).encode() + block
 
 
-def response(name, host, second, *http, **more):
+def response(name, host, second, *http, status=200, **more):
     more.setdefault("payload", (name or "nameless").encode())
-    return record(name, "response", f"http://{host}/", second, more.pop("status", 200), http, **more)
+    return record(name, "response", f"http://{host}/", second, status, http, **more)
 
 
 def revisit(name, host, second, *http, warc=()):
@@ -42,9 +43,9 @@ def test_latest_earlier_response_across_periods(spark):
         for n in range(500)
     ]
     records = [(response if full else revisit)(*capture) for *capture, full in captures]
-    wanted = {}
+    responses, wanted = [capture[:3] for capture in captures if capture[3]], {}
     for name, host, second, full in captures:
-        earlier = [(at, other) for other, site, at, ok in captures if ok and site == host and at < second]
+        earlier = [(at, other) for other, site, at in responses if site == host and at < second]
         if not full:
             wanted[name] = max(earlier)[1].encode() if earlier else None
     found = resolved(spark, records, period_seconds=10)
@@ -54,7 +55,8 @@ def test_latest_earlier_response_across_periods(spark):
 def test_outcomes_of_odd_records(spark):
     binary = bytes(range(256)) * 8000 + b"\r\n\r\nend"
     date = "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
-    first = response("a", "a", 1, 'ETag: "1"', date, warc=["WARC-Payload-Digest: sha1:AA"], payload=binary)
+    digest = "WARC-Payload-Digest: sha1:AA"
+    first = response("a", "a", 1, 'ETag: "1"', date, warc=[digest], payload=binary)
     records = [
         first,
         first,
@@ -93,14 +95,14 @@ def test_outcomes_of_odd_records(spark):
 
 
 def test_only_permitted_headers_are_refreshed(spark):
-    stored = ["Content-Length: 1", "Cache-Control: a", "Cache-Control: b", "Link: x,\r\n y", "Age: 5"]
-    fresh = ["Content-Length: 0", "CACHE-CONTROL: c", "Connection: close", "Expires: 12:30"]
+    stored = ["Content-Length: 1", "Vary: a", "Vary: b", "Link: x,\r\n y", "Age: 5"]
+    fresh = ["Content-Length: 0", "VARY: c", "Connection: close", "Expires: 12:30"]
     (row,) = resolved(spark, [response("a", "a", 1, *stored), revisit("b", "a", 2, *fresh)])
     assert row.headers == [
         ("content-length", "1"),
         ("link", "x, y"),
         ("age", "5"),
-        ("cache-control", "c"),
+        ("vary", "c"),
         ("expires", "12:30"),
     ]
 
@@ -130,4 +132,5 @@ def test_files_give_their_records_back(spark, tmp_path):
     found = {}
     for path, each in read_warc(spark, str(tmp_path)).collect():
         found.setdefault(path.rpartition("/")[2], []).append(each)
-    assert found == {"plain.warc": records, "packed.warc.gz": records, "cut.warc": [records[0], None]}
+    assert found["plain.warc"] == found["packed.warc.gz"] == records
+    assert found["cut.warc"] == [records[0], None]

@@ -113,4 +113,5 @@ def test_report_on_the_sample_corpus(spark, small_dir):
         for doc_id, gone, kept in kept_by_brute_force(rows, 35)
     ]
     assert any(gone for _, _, gone, _ in wanted)
-    assert sorted(jobs.repeated_passages(spark, small_dir).drop("spans").collect()) == sorted(wanted)
+    report = jobs.repeated_passages(spark, small_dir).drop("spans")
+    assert sorted(report.collect()) == sorted(wanted)

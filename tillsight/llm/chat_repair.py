@@ -32,6 +32,11 @@ LEGAL_TURNS = {
 }
 ROLE_ALIASES = {"human": "user", "bot": "assistant", "gpt": "assistant", "function": "tool"}
 
+_REPAIRED = (
+    "roles array<string>, cost double, n_merged int, n_relabelled int, n_inserted int, text string"
+)
+_BORDERS = "array<struct<entry:int,exit:int,part:long,is_last:boolean>>"
+
 # An edit is its action and the role of the message that it makes or extends.
 Edit = tuple[str, str]
 Way = tuple[float, tuple[Edit, ...]]
@@ -73,16 +78,11 @@ def repair_conversations(
     spark, automaton = turns.sparkSession, Automaton(chat)
     matrix = batched(spark, automaton.cost_matrix, "array<double>")
     parts = store(_parts(turns, part_turns).withColumn("costs", matrix("turns.role")))
-    repair = batched(
-        spark,
-        automaton.repair,
-        "roles array<string>, cost double, n_merged int, n_relabelled int, n_inserted int, text string",
-    )
-    repaired = repair("turns.role", "turns.text", "entry", "exit", "is_last")
+    repair = batched(spark, automaton.repair, _REPAIRED)
     return (
         parts.join(_borders(parts.drop("turns"), automaton, fan_in), ["conversation", "place"])
-        .select("conversation.conv_id", "part", F.size("turns").alias("n_turns"), repaired.alias("it"))
-        .select("conv_id", "part", "n_turns", "it.*")
+        .withColumn("repaired", repair("turns.role", "turns.text", "entry", "exit", "is_last"))
+        .select("conversation.conv_id", "part", F.size("turns").alias("n_turns"), "repaired.*")
     )
 
 
@@ -240,7 +240,8 @@ def _borders(stretches: DataFrame, automaton: Automaton, fan_in: int) -> DataFra
         )
     else:
         turn, slot, bits = F.col("place.turn"), F.col("place.slot"), fan_in.bit_length() - 1
-        wider = _place(turn, F.shiftright(slot, bits)) if slots else _place(F.shiftright(turn, bits), slot)
+        # The parts of a tie must be joined before neighbouring turns are, to stay in order.
+        wider = _place(turn if slots else F.shiftright(turn, bits), F.shiftright(slot, bits))
         product = batched(spark, automaton.product, "array<double>")
         groups = store(
             stretches.groupBy("conversation", wider.alias("wider"))
@@ -251,9 +252,7 @@ def _borders(stretches: DataFrame, automaton: Automaton, fan_in: int) -> DataFra
         outer = _borders(groups.drop("members"), automaton, fan_in)
         groups = groups.join(outer, ["conversation", "place"])
 
-    divide = batched(
-        spark, partial(_divide, automaton), "array<struct<entry:int,exit:int,part:long,is_last:boolean>>"
-    )
+    divide = batched(spark, partial(_divide, automaton), _BORDERS)
     inner = divide("members.costs", "members.n_parts", "entry", "exit", "part", "is_last")
     return (
         groups.select("conversation", F.col("members.place").alias("place"), inner.alias("inner"))

@@ -74,7 +74,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document shares with the benchmark, and a digest of the items found."""
-    overlap = benchmark_overlap(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    docs = read(spark, data_dir, "documents")
+    overlap = benchmark_overlap(docs, read(spark, data_dir, "benchmark"))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return overlap.select(
         "doc_id",
@@ -88,7 +89,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, in hexadecimal, and the least id in its group of near copies."""
+    """Every document's fingerprint, in hexadecimal, and the least id among its near copies."""
     groups = near_copy_groups(read(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 

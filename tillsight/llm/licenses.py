@@ -61,7 +61,7 @@ def scan_licenses(
     those further up. Among several matches the best counts, then the least licence and path.
 
     Null and empty texts have no notice; long ones are searched whole. A null ``repo`` is a
-    repository like any other. A file with a null ``path`` neither inherits nor hands down, and empty
+    repository like any other. A file with a null ``path`` neither inherits nor hands down. Empty
     and ``.`` steps of a path are ignored. Repeated rows get equal results. No rows give no rows.
     """
     if templates is None:
@@ -118,13 +118,15 @@ def scan_licenses(
 
 
 def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """For each distinct ``notice, text``, the ``license`` and ``similarity`` of the nearest template.
+    """For each ``notice, text``, the ``license`` and ``similarity`` of the nearest template.
 
     Terms are words and pairs of words. A term weighs ``1 + ln(count)`` times its inverse frequency
-    among the licences; one that no licence has weighs most. A notice that shares no term gets no row.
+    among the licences; one that none has weighs most. A notice that shares no term gets no row.
     """
     templates = templates.dropna(subset=["license", "text"]).select(
-        "license", F.xxhash64("license", "text").alias("template"), _tokens(F.lower("text")).alias("text")
+        "license",
+        F.xxhash64("license", "text").alias("template"),
+        _tokens(F.lower("text")).alias("text"),
     )
     counted = store(_term_frequencies(templates.distinct(), "license", "template"))
     licences = counted.select("license").distinct().count()
@@ -161,7 +163,7 @@ def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    """The distinct legal passages of a text as tokens; of a licence file, its whole text as well."""
+    """The distinct legal passages of a text as tokens; of a licence file, also all of it."""
 
     def is_legal(part: Column) -> Column:
         return F.exists(F.array(*map(F.lit, LEGAL_WORDS)), lambda word: part.contains(word))
@@ -195,7 +197,8 @@ def _tokens(lower: Column) -> Column:
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(one_to(F.size(words) - 1), lambda at: F.array_join(F.slice(words, at, 2), " "))
+        starts = one_to(F.size(words) - 1)
+        pairs = F.transform(starts, lambda at: F.array_join(F.slice(words, at, 2), " "))
         return F.concat(words, pairs)
 
     terms = texts.select(*keys, F.explode(let(F.split("text", " "), with_pairs)).alias("term"))
@@ -213,12 +216,12 @@ def _inherited(judged: DataFrame) -> DataFrame:
         .groupBy(F.col("directory").alias("ancestor"))
         .agg(F.min("own").alias("declared"))
     )
-    steps = F.col("directory.steps")
+    repo, steps = F.col("directory.repo"), F.col("directory.steps")
     ancestors = (
         judged.select("directory")
         .distinct()
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size(steps))))
-        .withColumn("ancestor", _directory(F.col("directory.repo"), F.slice(steps, 1, F.col("depth"))))
+        .withColumn("ancestor", _directory(repo, F.slice(steps, 1, F.col("depth"))))
     )
     return store(
         ancestors.join(declared, "ancestor")

@@ -28,6 +28,8 @@ BUCKET_BITS = 10
 # A plan has one row for each source and budget, and is broadcast. More are refused, not cut.
 MAX_PLAN_ROWS = 100_000
 
+_BOUNDARY = "source string, budget double, coarse long, wanted double"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -123,7 +125,8 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
         for source, target in source_targets(sizes, weights, budget, recipe.max_epochs).items()
     }
     parts = {goal: divmod(target, sizes[goal[0]] or 1) for goal, target in targets.items()}
-    thresholds = _thresholds(sized, {goal: float(rest) for goal, (_, rest) in parts.items() if rest})
+    rests = {goal: float(rest) for goal, (_, rest) in parts.items() if rest}
+    thresholds = _thresholds(sized, rests)
     return small_frame(
         sized.sparkSession,
         [
@@ -140,9 +143,7 @@ def _thresholds(sized: DataFrame, wanted: Mapping[tuple, float]) -> dict[tuple,
     boundaries, bits = [(*goal, 0, words) for goal, words in wanted.items()], TICKET_BITS
     running = F.sum("words").over(Window.partitionBy("source", "budget").orderBy("bucket"))
     while boundaries:
-        open_buckets = small_frame(
-            sized.sparkSession, boundaries, "source string, budget double, coarse long, wanted double"
-        )
+        open_buckets = small_frame(sized.sparkSession, boundaries, _BOUNDARY)
         bucketed = sized.filter(F.col("size") > 0).withColumns(
             {
                 "coarse": F.shiftright("ticket", bits),

@@ -136,7 +136,11 @@ def ngrams_of(hash_bits: int, text: bytes) -> np.ndarray:
 
 
 def dual_coordinate_descent(
-    rows: list[np.ndarray], vectors: list[np.ndarray], signs: list[int], size: int, training: Training
+    rows: list[np.ndarray],
+    vectors: list[np.ndarray],
+    signs: list[int],
+    size: int,
+    training: Training,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise hinge loss, for sparse vectors with values at ``rows``.
 
@@ -173,10 +177,10 @@ def _log_count_ratios(examples: DataFrame, training: Training) -> np.ndarray:
     good, bad = (counts[name].to_numpy() for name in ("good", "bad"))
     ratios = np.zeros(1 << training.hash_bits, np.float32)
     if good.any() and bad.any():
-        # Smoothing in proportion to the classes' sizes leaves an n-gram without evidence at zero.
-        prior = good.sum() / (good.sum() + bad.sum())
-        good, bad = good + 2 * training.smoothing * prior, bad + 2 * training.smoothing * (1 - prior)
-        ratios[counts["ngram"].to_numpy()] = np.log(good / prior) - np.log(bad / (1 - prior))
+        # The classes are scaled to one size first, so that smoothing favours neither.
+        even = (good.sum() + bad.sum()) / 2
+        good, bad = (each * (even / each.sum()) + training.smoothing for each in (good, bad))
+        ratios[counts["ngram"].to_numpy()] = np.log(good / bad)
     return ratios
 
 

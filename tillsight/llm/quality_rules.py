@@ -3,7 +3,7 @@
 Each text gives two histograms: of its character classes, and of its language's commonest words,
 with one more bin for all other words. Both are compared with the language's reference by
 Jensen-Shannon distance. The references come from the corpus itself: the mean histogram of a
-language, taken a second time over the texts near the first mean, so that junk does not set the norm.
+language, taken a second time over the texts near the first mean, so that junk sets no norm.
 
 A short text lies far from any reference by chance alone. The limits therefore grow as texts get
 shorter, and below a minimum length a histogram is not judged at all.
@@ -56,10 +56,10 @@ class Rules:
 def judge_texts(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per row of ``doc_id, text, lang``: its counts, its two distances and whether it is ``kept``.
 
-    The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines``
-    (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in triples that the
-    text holds twice). ``base_failed`` marks texts that are too short or repetitive; they are not
-    kept and shape no reference. ``reason`` names the first rule that failed.
+    The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
+    ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
+    triples that the text holds twice). ``base_failed`` marks texts that are too short or
+    repetitive; they are not kept and shape no reference. ``reason`` names the first rule broken.
 
     Null and empty texts count zero throughout and fail as too short; long ones count whole. Rows
     with a null ``lang`` may be in any language, so only their characters are judged, against each

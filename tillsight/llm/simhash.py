@@ -58,7 +58,8 @@ class SimHash:
     @property
     def budgets(self) -> list[int]:
         """The differences allowed in the first one, two and more segments of a chain."""
-        return [(length + 1) * self.max_distance // self.segments for length in range(self.segments)]
+        lengths = range(1, self.segments + 1)
+        return [length * self.max_distance // self.segments for length in lengths]
 
 
 def near_copy_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
@@ -126,28 +127,26 @@ def link_fingerprints(prints: DataFrame, method: SimHash = SimHash()) -> DataFra
 
 
 def _bounded_buckets(prints: DataFrame, method: SimHash) -> tuple[DataFrame, list[list[int]]]:
-    """Every fingerprint in its buckets, and the chains that their ``chain`` column points into."""
+    """Every fingerprint in its buckets, and the chains that their ``chain`` column points into.
+
+    Each level has one ring for every chain of the level before; ``path`` numbers a level's chains.
+    """
     settled, chains = [], []
     crowded_members, agreed = prints.withColumn("path", F.lit(0)), [0]
     while True:
-        level = [chain for bits in agreed for chain in _chains_around(bits, method.segments)]
+        level = [chain for mask in agreed for chain in _chains_around(mask, method.segments)]
         agreed = [chain[method.budgets.count(0) - 1] for chain in level]
         masks = F.lit(np.array(agreed, np.uint64).view(np.int64))
         first = F.col("path") * method.segments
-        members = crowded_members.select(
-            "node",
-            "fingerprint",
-            F.explode(F.sequence(first, first + method.segments - 1)).alias("path"),
-        ).withColumns(
-            {
-                "chain": F.col("path") + len(chains),
-                "bucket": F.xxhash64(
-                    F.col("path") + len(chains), F.col("fingerprint").bitwiseAND(masks[F.col("path")])
-                ),
-            }
+        bits = F.col("fingerprint").bitwiseAND(masks[F.col("path")])
+        members = (
+            crowded_members.select("node", "fingerprint", "path")
+            .withColumn("path", F.explode(F.sequence(first, first + method.segments - 1)))
+            .withColumn("chain", F.col("path") + len(chains))
+            .withColumn("bucket", F.xxhash64("chain", bits))
         )
         chains += level
-        if 64 - max(bits.bit_count() for bits in agreed) < method.segments:
+        if 64 - max(mask.bit_count() for mask in agreed) < method.segments:
             break
         sizes = members.groupBy("bucket").count()
         crowded = store(sizes.filter(F.col("count") > method.max_bucket).select("bucket"))

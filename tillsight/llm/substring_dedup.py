@@ -29,6 +29,7 @@ from tillsight.runtime import spread, union_all
 # The most windows in one passage. A shard's search takes as many steps as its longest passage.
 PASSAGE_WINDOWS = 256
 
+_CUT = "text binary, n_removed long, spans array<struct<start:int,end:int>>"
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
@@ -64,9 +65,7 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataF
     """
     found = _repeated_ranges(docs, search)
     ranges = store(found.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("ranges")))
-    cut = batched(
-        docs.sparkSession, _cut, "text binary, n_removed long, spans array<struct<start:int,end:int>>"
-    )
+    cut = batched(docs.sparkSession, _cut, _CUT)
     affected_text = utf8(F.when(F.col("ranges").isNotNull(), F.col("document.text")))
     return (
         docs.select(document_key(docs).alias("key"), F.struct("*").alias("document"))
@@ -90,10 +89,8 @@ def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", length)
-    untouched = F.col("n_removed") == 0
-    survivor = (
-        F.when(untouched, F.array("document")).when(F.col("kept_text") != "", F.array(shortened))
-    )
+    untouched, has_words = F.col("n_removed") == 0, F.col("kept_text") != ""
+    survivor = F.when(untouched, F.array("document")).when(has_words, F.array(shortened))
     # A filter in place of this generator would be pushed down and run the cut a second time.
     return cut_repeats(docs, search).select(F.inline(survivor))
 
@@ -164,7 +161,9 @@ def _routes(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     anchors = store(
         runs.groupBy("anchor")
         .agg(
-            F.count("*").alias("count"), F.max("recurs").alias("recurs"), F.min(place).alias("place")
+            F.count("*").alias("count"),
+            F.max("recurs").alias("recurs"),
+            F.min(place).alias("place"),
         )
         .filter((F.col("count") > 1) | F.col("recurs"))
         .select("anchor", "place", F.pow(2, doublings).cast("long").alias("parts"))
@@ -210,7 +209,8 @@ def _excerpts(window: int, text: bytes, routes: list[list[int]]) -> list[tuple]:
     offsets, excerpts = _word_offsets(text), []
     for first, end, home, parts in stretches:
         stop = end + window - 1
-        excerpts.append((home, parts > 1, first, stop - first, text[offsets[first] : offsets[stop]]))
+        words = text[offsets[first] : offsets[stop]]
+        excerpts.append((home, parts > 1, first, stop - first, words))
     return excerpts
 
 
