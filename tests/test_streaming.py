@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import BAD_DATES, awkward_tables
-from tests.helpers import assert_same_rows, expected, sale, write_rows
+from tests.helpers import EXPORT_HEADER, assert_same_rows, at, expected, sale, write_rows
 from tillsight.settings import Settings
 from tillsight.streaming.customers import ChurnAlerts, CustomerSegments
 from tillsight.streaming.exports import LandExports
@@ -59,6 +59,36 @@ def test_batch_that_was_stored_but_not_acknowledged_is_not_doubled(
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_later_backfill_takes_rows_of_equal_and_older_stamps(spark, tmp_path, out_dir, name):
+    stamp, older = "2024-06-01 12:00:00", "2024-05-01 12:00:00"
+    export = f"{EXPORT_HEADER}\n1,A,MUG,2,2024-03-04 10:00:00,2.5,7,"
+    first, *later = {
+        "transactions_raw": [
+            sale("1", loaded=stamp),
+            sale("1", loaded=stamp),
+            sale("2", "2024-01-01 10:00:00", loaded=stamp),
+            sale("3", loaded=older),
+        ],
+        "export_files": [
+            (f"{letter}.csv", at(when), export + letter)
+            for letter, when in zip("abc", [stamp, stamp, older])
+        ],
+        "run_metrics": [
+            ("r", "loss", 0.5, 1, at(stamp)),
+            ("r", "auc", 0.9, 1, at(stamp)),
+            ("r", "loss", 0.4, 2, at(older)),
+        ],
+    }[STREAMS[name].table]
+    data_dir = str(tmp_path)
+    write_rows(f"{data_dir}/cluster_models.parquet", "cluster_models", [])
+    for rows in ([first], [first, *later]):
+        job = STREAMS[name](spark, out_dir)
+        write_rows(f"{data_dir}/{job.table}.parquet", job.table, rows)
+        result = job.backfill(data_dir, batches=1)
+    assert_same_rows(result, expected(data_dir, name))
+
+
 def test_unreadable_dates_are_set_aside_once(spark, awkward_dir, out_dir):
     job = CleanLines(spark, out_dir)
     for _ in range(2):

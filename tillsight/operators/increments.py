@@ -120,3 +120,19 @@ def with_new_line_counts(
     change = F.when(F.isnull("previous"), "inserted").when(new_lines > 0, grown).otherwise(same)
     compared = current.join(previous.select(key, F.struct("*").alias("previous")), key, "left")
     return compared.withColumns({"new_lines": new_lines, "change": change})
+
+
+def rows_beyond(rows: DataFrame, known: DataFrame, day: Column) -> DataFrame:
+    """The rows that ``known`` lacks. A row that is there twice and known once is returned once.
+
+    The two are first compared by a count and a checksum per day, so that only the rows of the days
+    that differ are shuffled.
+    """
+
+    def per_day(table: DataFrame) -> DataFrame:
+        checksum = F.sum(F.xxhash64(*table.columns).cast("decimal(20)"))
+        return table.groupBy(day.alias("_day")).agg(F.count("*"), checksum)
+
+    changed = materialize(per_day(rows).subtract(per_day(known)).select("_day"))
+    ours, theirs = (keep_matching(each.withColumn("_day", day), changed) for each in (rows, known))
+    return ours.drop("_day").exceptAll(theirs.drop("_day"))

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.runtime import session_settings
+from tillsight.functions.dates import utc_date
+from tillsight.operators.increments import rows_beyond
+from tillsight.runtime import materialize, session_settings
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import folders
 from tillsight.sources.batch_tables import KeyedTable
@@ -93,22 +95,23 @@ class StreamJob(ABC):
         """Feed the input table to the job in order of arrival, and return the result.
 
         One pass cuts the rows into slices of about equal size. They enter the job's own inbox one
-        by one, and the job resumes from its checkpoint for each. A later call delivers only what
-        has arrived since.
+        by one, and the job resumes from its checkpoint for each. A later call delivers exactly the
+        rows that the inbox lacks, however they are stamped, further copies of a row included.
         """
         inbox = self.workspace.path("inbox")
         arrival = F.unix_micros(self.arrival_time)
         rows = read_table(self.spark, data_dir, self.table).drop(*self.ignored_columns)
-        if delivered := folders.glob(self.spark, f"{inbox}/until=*"):
+        if slices := folders.glob(self.spark, f"{inbox}/slice=*"):
             self.catch_up(inbox)
-            rows = rows.filter(arrival > max(int(path.rpartition("=")[2]) for path in delivered))
+            delivered = self.spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+            rows = materialize(rows_beyond(rows, delivered, utc_date(self.arrival_time)))
 
-        if ends := _slice_ends(rows, arrival, batches):
-            until = F.coalesce(*(F.when(arrival <= end, end) for end in ends))
-            self.workspace.write("backlog", rows.withColumn("until", until), partition_by="until")
+        if ends := dict(enumerate(_slice_ends(rows, arrival, batches), start=len(slices))):
+            number = F.coalesce(*(F.when(arrival <= end, each) for each, end in ends.items()))
+            self.workspace.write("backlog", rows.withColumn("slice", number), partition_by="slice")
             backlog = table_path(self.workspace.root, "backlog")
-            for end in ends:
-                folders.move(self.spark, f"{backlog}/until={end}", f"{inbox}/until={end}")
+            for each in ends:
+                folders.move(self.spark, f"{backlog}/slice={each}", f"{inbox}/slice={each}")
                 self.catch_up(inbox)
         return self.result()
 
