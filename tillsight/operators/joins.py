@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.runtime import materialize
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+SMALLEST_ROW_BYTES = 16
 ROWS_PER_PART = 1_000_000
 # Only the largest keys are split. Any other key holds at most one row in this many.
 SPLIT_KEYS = 10_000
@@ -15,6 +16,8 @@ SPLIT_KEYS = 10_000
 
 def fits_broadcast(frame: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure whether a frame, best a materialized one, is small enough to broadcast."""
+    if frame.count() * SMALLEST_ROW_BYTES > limit_bytes:
+        return False
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
     return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit_bytes
 

@@ -5,7 +5,9 @@ A retry writes the same folder again, so nothing is doubled and half a batch is
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import chain
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,13 +20,19 @@ from tillsight.sources.workspace import Workspace
 
 
 class BatchTable:
-    """An append-only table. Rows are read with the number of their ``batch``."""
+    """An append-only table. Rows are read with the number of their ``batch``.
 
-    def __init__(self, workspace: Workspace, name: str, schema: str):
+    With ``partition_by``, each batch has a subfolder for each value of that column.
+    """
+
+    def __init__(
+        self, workspace: Workspace, name: str, schema: str, partition_by: str | None = None
+    ):
         self.spark = workspace.spark
         self.path = workspace.path(name)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self.partition_by = partition_by
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -40,7 +48,7 @@ class BatchTable:
         """Store one batch, replacing an earlier try at it."""
         writer = rows.select(*self.columns).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
+        writer.parquet(self._folder(batch), mode="overwrite", partitionBy=self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before a given one."""
@@ -48,11 +56,22 @@ class BatchTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
+        return self._read_folders([self._folder(batch) for batch in batches])
+
+    def read_partitions(self, batches: Sequence[int], values: Collection) -> DataFrame:
+        """The rows of some batches with the given partition values. No other file is listed."""
+        wanted = {f"{self.partition_by}={value}" for value in values}
+        found = (folders.glob(self.spark, f"{self._folder(batch)}/*=*") for batch in batches)
+        return self._read_folders([path for path in chain(*found) if basename(path) in wanted])
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
-        if not batches:
+        if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
 
 class KeyedTable:

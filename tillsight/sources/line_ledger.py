@@ -6,29 +6,37 @@ from pyspark.sql.types import StructType
 
 from tillsight.functions.dates import month_start, utc_date
 from tillsight.operators.cleaning import unseen_lines
-from tillsight.operators.joins import BROADCAST_BYTES
+from tillsight.operators.joins import BROADCAST_BYTES, SMALLEST_ROW_BYTES
 from tillsight.runtime import materialize
 from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.workspace import Workspace
 
-# A row that holds one time takes 16 bytes.
-BROADCAST_TIMES = BROADCAST_BYTES // 16
+BROADCAST_TIMES = BROADCAST_BYTES // SMALLEST_ROW_BYTES
 
 
 class LineLedger:
     """The lines taken in so far, batch by batch.
 
-    A copy has the sale time of its original. Files are therefore sorted by that time, so that a
-    new batch skips the months it has no line in, and shuffles only lines sold at its own times.
+    A copy has the sale time of its original. The ledger is therefore partitioned by month of sale:
+    a new batch opens only the months that it has lines in, and shuffles only the lines sold at its
+    own times.
+
+    It also compacts itself. Every ``fan_in``-th batch takes over the lines of the batches since the
+    last such one, every ``fan_in``-th of those takes over theirs, and so on. The folders in use
+    thus grow only with the logarithm of the number of batches; the others may be expired.
 
     Args:
         identity: The schema of the columns in which copies agree.
         notes: The schema of each further column, such as where a line first came from.
     """
 
-    def __init__(self, workspace: Workspace, name: str, identity: str, *notes: str):
-        self._table = BatchTable(workspace, name, ", ".join([identity, *notes, "sale_month date"]))
+    def __init__(
+        self, workspace: Workspace, name: str, identity: str, *notes: str, fan_in: int = 8
+    ):
+        schema = ", ".join([identity, *notes, "added_in bigint", "sale_month date"])
+        self._table = BatchTable(workspace, name, schema, partition_by="sale_month")
         self._identity = StructType.fromDDL(identity).names
+        self._fan_in = fan_in
 
     def is_started(self) -> bool:
         """Whether any batch is complete."""
@@ -39,29 +47,51 @@ class LineLedger:
 
         ``notes`` are aggregates over a line's copies. A retried batch replaces itself.
         """
-        stored = self._table.read(before=batch)
-        if self._table.batches(before=batch):
-            stored = sold_at_times_of(rows, stored)
-        new = unseen_lines(rows, stored.select(*self._identity), *notes)
-        in_order = new.sortWithinPartitions("invoice_date").withColumn("sale_month", _sale_month())
-        self._table.write(batch, in_order)
-        return self._table.read_batches([batch]).drop("sale_month", "batch")
-
-    def read(self) -> DataFrame:
-        """All lines."""
-        return self._table.read().drop("sale_month", "batch")
-
-
-def sold_at_times_of(
-    rows: DataFrame, stored: DataFrame, broadcast_times: int = BROADCAST_TIMES
-) -> DataFrame:
-    """The stored lines with the rows' sale times, or their months if the times are too many."""
-    times = materialize(rows.select("invoice_date").distinct())
-    count, months = times.agg(F.count("*"), F.collect_set(_sale_month())).first()
-    in_months = stored.filter(F.col("sale_month").isin(months))
-    if count > broadcast_times:
-        return in_months
-    return in_months.join(F.broadcast(times), "invoice_date", "left_semi")
+        earlier = self._batches_in_use(batch)
+        stored = self.possible_originals(rows, batch).select(*self._identity)
+        new = unseen_lines(rows, stored, *notes).withColumns(
+            {"added_in": F.lit(batch).cast("bigint"), "sale_month": _sale_month()}
+        )
+        taken_over = [each for each in earlier if each >= self._first_held_by(batch)]
+        held = new.unionByName(self._table.read_batches(taken_over).drop("batch"))
+        # Rebalancing gives each month as few files as its size allows.
+        by_month = held.hint("rebalance", "sale_month")
+        self._table.write(batch, by_month.sortWithinPartitions("sale_month", "invoice_date"))
+        return _lines(self._table.read_batches([batch]).filter(F.col("added_in") == batch))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All lines, or those added before a given batch."""
+        return _lines(self._table.read_batches(self._batches_in_use(before)))
+
+    def possible_originals(
+        self, rows: DataFrame, before: int, broadcast_times: int = BROADCAST_TIMES
+    ) -> DataFrame:
+        """The stored lines with the rows' sale times, or their months if the times are too many."""
+        if not (batches := self._batches_in_use(before)):
+            return self.read(before)
+        times = materialize(rows.select("invoice_date").distinct())
+        count, months = times.agg(F.count("*"), F.collect_set(_sale_month())).first()
+        in_months = _lines(self._table.read_partitions(batches, months))
+        if count > broadcast_times:
+            return in_months
+        return in_months.join(F.broadcast(times), "invoice_date", "left_semi")
+
+    def _batches_in_use(self, before: int | None) -> list[int]:
+        in_use = []
+        for batch in reversed(self._table.batches(before)):
+            if not in_use or batch < self._first_held_by(in_use[-1]):
+                in_use.append(batch)
+        return in_use
+
+    def _first_held_by(self, batch: int) -> int:
+        span = 1
+        while (batch + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return batch + 1 - span
+
+
+def _lines(stored: DataFrame) -> DataFrame:
+    return stored.drop("added_in", "sale_month", "batch")
 
 
 def _sale_month() -> Column:
