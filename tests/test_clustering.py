@@ -1,5 +1,7 @@
 """Clustering jobs against brute force in NumPy."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from tillsight.operators import grouped_kmeans, kmeans
 from tillsight.operators.elbow import elbow_points
 from tillsight.operators.segments import cluster_advice
 from tillsight.plans import clustering, segments, tracking
-from tillsight.runtime import small_frame
+from tillsight.plans.segments import propose_cluster_actions
+from tillsight.runtime import small_frame, union_all
 from tillsight.settings import Settings
 
 RFM = ["recency", "frequency", "monetary"]
@@ -185,6 +188,39 @@ def test_large_group_recovers_planted_clusters(spark):
     assert placed.select("country", "cluster").distinct().count() == 8
 
 
+def test_close_points_beside_an_outlier_get_their_clusters_at_any_size(spark):
+    spend = F.when(F.col("id") == 0, 1e6).otherwise(20.0 + F.col("id") % 3)
+    customers = union_all(
+        spark.range(size).withColumns(
+            {"country": F.lit(size), "recency": F.lit(5), "frequency": F.lit(1), "monetary": spend}
+        )
+        for size in (3, 2001, 2101, 50_000)
+    )
+    # With one cell for all but the outlier, the summary offers only two seeds.
+    with patch.object(grouped_kmeans, "_summary_cell", return_value=F.col("monetary") > 100):
+        models = grouped_kmeans.fit_per_group(customers, "country", 4, seed=42)
+    placed = grouped_kmeans.assign_per_group(customers, models, "country")
+    used = placed.groupBy("country").agg(F.count_distinct("cluster"))
+    assert_same_rows(used, [(3, 3), (2001, 4), (2101, 4), (50_000, 4)])
+
+
+def test_scaling_is_saved(spark, small_dir, out_dir):
+    clustering.scale_rfm_features(spark, small_dir, out_dir)
+    saved = dict(stored(spark, f"{out_dir}/models", "feature_scaling").collect())
+    customers = expected(small_dir, "customer_features").to_pandas().dropna(subset="monetary")
+    assert saved == pytest.approx(customers[RFM].std().to_dict())
+
+
+def test_every_cluster_in_use_gets_an_action(spark, medium_dir):
+    advice = propose_cluster_actions(spark, medium_dir)
+    sizes = expected(medium_dir, "segment_summary", "SELECT cluster, customer_count FROM result")
+    assert_same_rows(advice.select("cluster", "customer_count"), sizes)
+    rows = advice.toPandas()
+    assert (rows.customer_share.sum(), rows.revenue_share.sum()) == pytest.approx((1, 1))
+    assert rows[["persona", "description", "action"]].notna().all(axis=None)
+    assert rows.action[rows.avg_recency.idxmax()] != rows.action[rows.avg_monetary.idxmax()]
+
+
 @pytest.mark.parametrize("job", [clustering.cluster_customers, clustering.cluster_by_country])
 def test_single_customer_forms_cluster_zero(spark, tmp_path, job):
     data_dir = write_tables(tmp_path, transactions_raw=[sale()])

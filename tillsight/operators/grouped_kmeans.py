@@ -2,9 +2,12 @@
 
 All groups are fitted together and their models stay in a table. Each group is seeded from a
 summary of bounded size, then polished by Lloyd's iterations over all its customers, which are
-never gathered in one task.
+never gathered in one task. A group that has too few centres gains its farthest customer as one.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,34 +21,42 @@ from tillsight.operators.scaling import SCALED, deviations, scaled_features
 from tillsight.operators.seeding import seed_centers
 from tillsight.runtime import materialize, send_with_tasks, spread
 
-# Groups up to this size are their own summary; larger ones are summarised on a grid.
-SMALL_GROUP = 2048
+# Of the iterations that a fit may take, so many run on the summary and the rest on the customers.
+SUMMARY_ITERATIONS = 10
 CELLS_PER_DEVIATION = 4
 # A group is settled once moving its centres lowers its cost by less than this share.
 SETTLED_GAIN = 0.002
 
 
 def fit_per_group(customers: DataFrame, group: str, k: int, seed: int) -> DataFrame:
-    """One row per value of ``group``, null included, with its ``divisors`` and ``centers``."""
+    """One row per value of ``group``, null included, with its ``divisors`` and ``centers``.
+
+    A group has fewer than k centres only if it has fewer distinct customers.
+    """
     points = customers.select(group, *RFM)
     scaling = materialize(
-        points.groupBy(group).agg(
-            deviations(), F.array(*map(F.avg, RFM)).alias("origin"), F.count("*").alias("size")
-        )
+        points.groupBy(group).agg(deviations(), F.array(*map(F.avg, RFM)).alias("origin"))
     )
     seeds = _seeds(join_lookup(points, scaling, [group]), group, k, seed)
     models = materialize(
         join_null_safe(scaling, seeds, [group]).select(
-            group, "divisors", "centers", F.lit(False).alias("settled")
+            group, "divisors", "centers", F.lit("moving").alias("state")
         )
     )
-    for _ in range(MAX_ITERATIONS):
-        moving = models.filter(~F.col("settled"))
-        if moving.isEmpty():
+
+    def advance(models: DataFrame, state: str, step: Callable[..., DataFrame]) -> DataFrame:
+        concerned = F.col("state") == state
+        if models.filter(concerned).isEmpty():
+            return models
+        stepped = step(points, models.filter(concerned), group)
+        return materialize(models.filter(~concerned).unionByName(stepped))
+
+    for _ in range(MAX_ITERATIONS - SUMMARY_ITERATIONS):
+        moved = advance(models, "moving", partial(_move_centers, k=k))
+        if moved is models:
             break
-        moved = _move_centers(points, moving, group)
-        models = materialize(models.filter("settled").unionByName(moved))
-    return models.drop("settled")
+        models = advance(moved, "short", _add_farthest)
+    return models.drop("state")
 
 
 def assign_per_group(customers: DataFrame, models: DataFrame, group: str) -> DataFrame:
@@ -58,16 +69,14 @@ def _summary_cell(k: int) -> Column:
     """Which entry of its group's summary a point belongs to.
 
     Cells widen with the distance from the mean, so even a trillion points span little more than
-    a hundred per axis. Each is cut in k parts, so that a tight group still offers k seeds.
+    a hundred per axis. Each is cut in k parts, so that a tight group offers several seeds.
     """
-    point = F.xxhash64(*RFM)
     standardized = (
         F.try_divide(F.col(name) - F.col("origin")[axis], F.col("divisors")[axis])
         for axis, name in enumerate(RFM)
     )
     grid = (F.floor(F.zeroifnull(F.asinh(value)) * CELLS_PER_DEVIATION) for value in standardized)
-    cell = F.xxhash64(*grid, F.pmod(point, k))
-    return F.when(F.col("size") <= SMALL_GROUP, point).otherwise(cell)
+    return F.xxhash64(*grid, F.pmod(F.xxhash64(*RFM), k))
 
 
 def _seeds(points: DataFrame, group: str, k: int, seed: int) -> DataFrame:
@@ -75,7 +84,7 @@ def _seeds(points: DataFrame, group: str, k: int, seed: int) -> DataFrame:
 
     @F.pandas_udf("array<array<double>>")
     def centers_of(means: pd.Series, weights: pd.Series) -> list:
-        return seed_centers(np.stack(means), weights.to_numpy(float), k, MAX_ITERATIONS, seed)
+        return seed_centers(np.stack(means), weights.to_numpy(float), k, SUMMARY_ITERATIONS, seed)
 
     summaries = (
         points.withColumns(scaled_features())
@@ -86,7 +95,8 @@ def _seeds(points: DataFrame, group: str, k: int, seed: int) -> DataFrame:
     return spread(summaries, group).groupBy(group).agg(centers)
 
 
-def _move_centers(points: DataFrame, models: DataFrame, group: str) -> DataFrame:
+def _move_centers(points: DataFrame, models: DataFrame, group: str, k: int) -> DataFrame:
+    """One iteration. Centres that attract nobody go, which may leave a group ``short``."""
     means = (
         with_nearest_center(join_lookup(points, models, [group]))
         .groupBy(group, "cluster")
@@ -94,19 +104,38 @@ def _move_centers(points: DataFrame, models: DataFrame, group: str) -> DataFrame
             F.array(*map(F.avg, SCALED)).alias("mean"),
             F.sum("squared_distance").alias("old_cost"),
             (F.count("*") * sum(map(F.var_pop, SCALED))).alias("new_cost"),
+            (F.array(*map(F.min, SCALED)) != F.array(*map(F.max, SCALED))).alias("divisible"),
         )
         .groupBy(group)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("means"),
+            F.sort_array(F.collect_list(F.struct("cluster", "mean")))["mean"].alias("means"),
             F.sum(F.col("old_cost") - F.col("new_cost")).alias("gain"),
             F.sum("old_cost").alias("cost"),
+            F.bool_or("divisible").alias("divisible"),
         )
     )
-    centers = F.transform(
-        "centers", lambda center, place: F.coalesce(F.try_element_at("means", place), center)
+    state = (
+        F.when((F.size("means") < k) & F.col("divisible"), "short")
+        # A perfect fit costs nothing but rounding noise, which must not keep it moving.
+        .when(F.col("gain") <= F.col("cost") * SETTLED_GAIN + 1e-12, "settled")
+        .otherwise("moving")
     )
-    # A perfect fit costs nothing but rounding noise, which must not keep it moving.
-    settled = F.col("gain") <= F.col("cost") * SETTLED_GAIN + 1e-12
     return join_null_safe(models, means, [group]).select(
-        group, "divisors", centers.alias("centers"), settled.alias("settled")
+        group, "divisors", F.col("means").alias("centers"), state.alias("state")
+    )
+
+
+def _add_farthest(points: DataFrame, models: DataFrame, group: str) -> DataFrame:
+    """Give each group one more centre: the customer who lies farthest from those it has."""
+    candidate = F.struct("squared_distance", F.array(*SCALED).alias("point"))
+    farthest = (
+        with_nearest_center(join_lookup(points, models, [group]))
+        .groupBy(group)
+        .agg(F.max(candidate)["point"].alias("point"))
+    )
+    return join_null_safe(models, farthest, [group]).select(
+        group,
+        "divisors",
+        F.array_append("centers", F.col("point")).alias("centers"),
+        F.lit("moving").alias("state"),
     )

@@ -18,7 +18,7 @@ from tillsight.operators.centroids import (
 from tillsight.operators.features import RFM
 from tillsight.operators.scaling import SCALED, fit_divisors, scale
 from tillsight.operators.training_data import cached
-from tillsight.runtime import map_together, materialize, run_together
+from tillsight.runtime import map_together, run_together
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
@@ -48,12 +48,13 @@ def sweep(customers: DataFrame, k_values: Sequence[int], seed: int) -> dict[int,
         return {}
 
     assembler = VectorAssembler(inputCols=list(SCALED), outputCol="features")
-    points = materialize(assembler.transform(scale(customers, divisors)).select("features"))
-    models = map_together(
-        spark,
-        lambda k: Clustering(k, divisors, _fit_centers(points, min(k, distinct), seed)),
-        sorted(set(k_values)),
-    )
+    # Were the points not cached here, each fit would cache a copy of its own.
+    with cached(assembler.transform(scale(customers, divisors)).select("features")) as points:
+        models = map_together(
+            spark,
+            lambda k: Clustering(k, divisors, _fit_centers(points, min(k, distinct), seed)),
+            sorted(set(k_values)),
+        )
     stats = cluster_stats(customers, models)
     scores = silhouettes(customers, models, stats)
     return {
