@@ -3,25 +3,85 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.runtime import send_with_tasks, spread
-from tillsight.sources.grid_json import grids_or_problem
+from tillsight.functions.parsing import finite, matches, once
+from tillsight.runtime import spread
 
 POINTS_PER_CHUNK = 10_000
-PARSED_GRIDS = (
-    "models array<struct<model_name string, params array<string>, choices array<array<double>>>>, "
-    "problem string"
-)
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WITHIN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_TEXT = rf'("{_WITHIN_QUOTES}"\s*:)|("){_WITHIN_QUOTES}(")'
+_SOUND_ESCAPE = r"(?i)\\ud[89ab]..\\ud[c-f]..|\\[^u]"
+_SURROGATE = r"(?i)\\ud[89a-f]"
+_NUMBER_LIST = r"\[[-+0-9.eE,\s]*+\]"
 
 
 def parse_grid_files(files: DataFrame) -> DataFrame:
     """Per ``file_path``, its ``models`` or the ``problem`` that makes it unreadable.
 
-    Spark's JSON functions accept trailing junk and keep repeated names, so the files go through
-    the same small reader as the training configuration.
+    A file is opened level by level, each value staying JSON text until its turn. That way a name
+    given twice takes its last value, whatever the earlier one was.
+    """
+
+    def numbers(text: Column) -> Column:
+        values = F.from_json(F.when(matches(text, _NUMBER_LIST), text), "array<double>")
+        return F.array_sort(F.array_distinct(F.transform(values, lambda each: finite(each) + 0.0)))
+
+    def model(name: Column, grid: Column) -> Column:
+        choices = F.transform(grid["value"], numbers)
+        return F.struct(
+            name.alias("model_name"), grid["key"].alias("params"), choices.alias("choices")
+        )
+
+    def is_unsound(values: Column) -> Column:
+        return values.isNull() | F.exists(values, F.isnull)
+
+    grids = F.transform(
+        "members.value", lambda text: _members(F.from_json(text, "map<string,string>", _STRICT))
+    )
+    problem = (
+        F.when(F.isnull("members"), "Expected one JSON object.")
+        .when(F.regexp_replace("json", _SOUND_ESCAPE, "").rlike(_SURROGATE), "Invalid Unicode.")
+        .when(~F.forall("members.value", _is_object), "A model is no object.")
+        .when(F.exists(F.flatten("models.choices"), is_unsound), "Expected lists of numbers.")
+    )
+    return (
+        # Texts are emptied, since one level down they could pass for objects or lists.
+        files.withColumn("json", F.regexp_replace("content", _NAME_OR_TEXT, "$1$2$3"))
+        .withColumn("members", once(_members(_sole_object(F.col("json")))))
+        .withColumn("models", once(F.zip_with("members.key", grids, model)))
+        .withColumn("problem", problem)
+        .withColumn("models", F.when(F.isnull("problem"), F.col("models")))
+        .select("file_path", "models", "problem")
+    )
+
+
+def _is_object(text: Column) -> Column:
+    return F.ifnull(text.startswith("{"), F.lit(False))
+
+
+def _sole_object(text: Column) -> Column:
+    """A JSON object as a map of JSON texts; null if anything follows it.
+
+    Spark stops reading after the first value. The text is therefore put in a list, before a marker
+    that is reached only if nothing lies between them.
     """
-    send_with_tasks(grids_or_problem.__module__)
-    parse = F.udf(grids_or_problem, PARSED_GRIDS, useArrow=True)
-    return files.select("file_path", parse("content").alias("grids")).select("file_path", "grids.*")
+    marker = F.md5(text)
+    listed = F.format_string('[%s,{"%s":0}]', text, marker)
+    objects = F.from_json(listed, "array<map<string,string>>", _STRICT)
+    return F.when(F.map_contains_key(F.get(objects, 1), marker), F.get(objects, 0))
+
+
+def _members(parsed: Column) -> Column:
+    """The entries of a parsed object, sorted by ``key``; of those with one key only the last."""
+    entries = F.reverse(F.map_entries(parsed))
+    return F.transform(
+        F.array(entries),
+        lambda last_first: F.transform(
+            F.array_sort(F.array_distinct(last_first["key"])),
+            lambda key: F.get(last_first, F.array_position(last_first["key"], key).cast("int") - 1),
+        ),
+    )[0]
 
 
 def grid_points(parsed: DataFrame) -> DataFrame:

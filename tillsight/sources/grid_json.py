@@ -18,19 +18,6 @@ def parse_grids(text: str) -> Grids:
     }
 
 
-def grids_or_problem(text: str) -> dict:
-    """One file's grids as a list of ``models``, or the ``problem`` that makes it unreadable."""
-    try:
-        grids = parse_grids(text)
-    except (ValueError, RecursionError) as error:
-        return {"models": None, "problem": str(error)}
-    models = [
-        {"model_name": model, "params": list(grid), "choices": list(grid.values())}
-        for model, grid in grids.items()
-    ]
-    return {"models": models, "problem": None}
-
-
 def _members(value: object) -> list[tuple[str, object]]:
     if not isinstance(value, dict):
         raise ValueError("Expected an object of models, each an object of parameters.")
