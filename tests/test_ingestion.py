@@ -3,6 +3,7 @@
 import csv
 import io
 import logging
+import os
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tests.awkward_data import BAD_DATES, awkward_tables
-from tests.helpers import EXPORT_HEADER, assert_same_rows, expected, sale, stored, write_tables
+from tests.helpers import EXPORT_HEADER, assert_same_rows, at, expected, sale, stored, write_tables
 from tillsight.plans import ingestion
 from tillsight.plans.customers import customer_features
 from tillsight.runtime import session_settings, small_frame
@@ -44,18 +45,32 @@ def test_missing_raw_table_is_an_error(spark, tmp_path):
         ingestion.clean_transactions(spark, str(tmp_path))
 
 
-def test_folder_of_files_lands_like_the_table_of_files(spark, awkward_dir, tmp_path, out_dir):
+def test_folder_of_files_lands_like_the_table_of_files(spark, tmp_path, out_dir):
+    long_file = "".join(f"{n},A,MUG,{n},day,2.5,7,Arland\n" for n in range(200))
+    swapped = "\n".join(long_file.split("\n")[:-1][::-1]) + "\n"
+    contents = ["", "", "\n", long_file, long_file, swapped, "a\r\nb", "a\rb\n", "a\nb\n"]
+    files = awkward_tables()["export_files"] + [
+        (f"more {n}+%.CSV", at(f"2024-04-{20 - n}"), text) for n, text in enumerate(contents)
+    ]
+    as_table = write_tables(tmp_path / "table", export_files=files)
     folder = tmp_path / "export_files"
     folder.mkdir()
     (folder / "notes.txt").write_text("not an export")
-    for name, _, content in awkward_tables()["export_files"]:
+    (folder / "empty.txt").touch()
+    for name, landed_at, content in files:
         (folder / name).write_bytes(content.encode())
-    # Tiny blocks make several tasks share each file, as large files would.
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        os.utime(folder / name, (landed_at.timestamp(), landed_at.timestamp()))
+    # Tiny blocks make several tasks share each file, as large files would. None may be one cell.
+    limits = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.sources.binaryFile.maxLength": "1",
+    }
+    with session_settings(spark, limits):
         landed = ingestion.land_export_files(spark, str(tmp_path), out_dir)
-    assert_same_rows(landed, expected(awkward_dir, "land_export_files"))
-    rejects = stored(spark, out_dir, "export_rejects")
-    assert_same_rows(rejects, expected(awkward_dir, "export_rejects"))
+        manifest = ingestion.export_file_manifest(spark, str(tmp_path)).toArrow()
+    assert_same_rows(landed, expected(as_table, "land_export_files"))
+    assert_same_rows(stored(spark, out_dir, "export_rejects"), expected(as_table, "export_rejects"))
+    assert_same_rows(manifest, expected(as_table, "export_file_manifest"))
 
 
 @pytest.mark.parametrize("folder_exists", [True, False])

@@ -4,6 +4,7 @@ import re
 
 from tests.helpers import plan_of
 from tillsight.operators.features import purchase_totals
+from tillsight.operators.grids import parse_grid_files
 from tillsight.operators.joins import keep_matching
 from tillsight.plans.ingestion import cleaning_audit, raw_column_profile
 from tillsight.plans.inputs import load_clean, load_clustered_customers
@@ -13,6 +14,7 @@ from tillsight.plans.tracking import param_effects
 from tillsight.settings import DEFAULTS
 from tillsight.sources import exports
 from tillsight.sources.batch_tables import KeyedTable
+from tillsight.sources.tables import read_table
 from tillsight.sources.workspace import Workspace
 
 
@@ -47,6 +49,19 @@ def test_export_lines_are_parsed_once_and_without_python(spark, small_dir):
     assert "Python" not in plan
 
 
+def test_good_lines_of_a_folder_are_read_once_and_not_shuffled(spark, tmp_path):
+    (tmp_path / "export_files").mkdir()
+    (tmp_path / "export_files" / "a.csv").write_text("1,A,MUG,2,day,2.5,7,Arland")
+    parsed = exports.parse_export_lines(exports.read_export_lines(spark, str(tmp_path)))
+    plan = plan_of(exports.landed_lines(parsed))
+    assert plan.count("ReadSchema") == 1
+    assert "Exchange" not in plan
+
+
+def test_grids_are_parsed_without_python(spark, small_dir):
+    assert "Python" not in plan_of(parse_grid_files(read_table(spark, small_dir, "tracking_files")))
+
+
 def test_assigning_clusters_needs_neither_a_join_nor_python(spark, small_dir):
     plan = plan_of(load_clustered_customers(spark, small_dir, DEFAULTS))
     assert "Join" not in plan

@@ -109,11 +109,6 @@ def daily_load_counts(raw: DataFrame, late_after_seconds: int = SECONDS_PER_DAY)
     )
 
 
-def content_digest() -> Column:
-    """A stand-in for a file's ``content``, so that comparing files does not shuffle them."""
-    return F.sha2("content", 256)
-
-
 def first_deliveries(files: DataFrame, *tie_breakers: str) -> DataFrame:
     """For each ``digest``, the file that landed first; ties take the smallest name."""
     first = F.min(F.struct("landed_at", "file_name", *tie_breakers))
@@ -121,15 +116,8 @@ def first_deliveries(files: DataFrame, *tie_breakers: str) -> DataFrame:
 
 
 def file_manifest(files: DataFrame, parsed_lines: DataFrame) -> DataFrame:
-    """Each file's size, its landed and rejected lines, and the earlier file that it repeats."""
-    described = materialize(
-        files.select(
-            "file_name",
-            "landed_at",
-            F.octet_length("content").cast("bigint").alias("size_bytes"),
-            content_digest().alias("digest"),
-        )
-    )
+    """Each file's size, its landed and rejected lines, and the earlier file with its ``digest``."""
+    described = materialize(files)
     originals = first_deliveries(described).select("digest", F.col("file_name").alias("original"))
     counts = parsed_lines.groupBy("file_name").agg(
         F.count("*").alias("lines"), F.count("reason").alias("rejected")

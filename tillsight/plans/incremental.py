@@ -15,7 +15,7 @@ from tillsight.functions.money import amount
 from tillsight.operators import increments
 from tillsight.operators.cleaning import narrowed, unreadable_dates, valid_rows
 from tillsight.operators.features import FEATURE_COLUMNS
-from tillsight.operators.joins import join_lookup
+from tillsight.operators.joins import join_lookup, keep_matching
 from tillsight.operators.series import weekly_totals
 from tillsight.plans.inputs import load_raw
 from tillsight.runtime import materialize, run_together, small_frame
@@ -33,43 +33,65 @@ RECENT_DAYS = 90
 WEEK_STATE = "week_start date, line_count bigint, micros double"
 
 
-def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the lines of newly delivered exports to the clean table, unless it has them already.
+class MergedLines:
+    """The clean table that starts from the raw lines, as batch 0, and then takes in exports."""
 
-    ``source_file`` names the first delivery that held an added line, and is null for the lines
-    that the table started with.
-    """
-    workspace = Workspace(spark, out_dir).child("merged_exports")
-    lines = LineLedger(workspace, "lines", CLEAN_LINE, "source_file string")
-    merged_files = BatchTable(workspace, "merged_files", "file_name string, landed_at timestamp")
-    # The list of files is written last. Until then a batch is not done and will be written again.
-    batch = max(merged_files.next_batch(), 1)
-
-    def start_table() -> None:
-        if not lines.is_started():
-            no_file = F.lit(None).cast("string").alias("source_file")
-            lines.add(0, valid_rows(load_raw(spark, data_dir)), no_file)
-
-    def read_pending() -> tuple[DataFrame, DataFrame]:
-        delivered = exports.read_export_files(spark, data_dir).select("file_name", "landed_at")
-        files = materialize(delivered.join(merged_files.read(), "file_name", "left_anti"))
-        text = join_lookup(exports.read_export_lines(spark, data_dir), files, ["file_name"])
-        return files, materialize(exports.parse_export_lines(text))
-
-    (pending, parsed), _ = run_together(spark, read_pending, start_table)
-    if not pending.isEmpty():
-        landed = parsed.filter(F.isnull("reason"))
+    def __init__(self, parent: Workspace):
+        self.workspace = parent.child("merged_exports")
+        self.lines = LineLedger(self.workspace, "lines", CLEAN_LINE, "source_file string")
+        listing = "file_name string, landed_at timestamp"
+        self.merged_files = BatchTable(self.workspace, "merged_files", listing)
+
+    def last_batch(self) -> int:
+        """The number of the last merge that is done, or 0."""
+        return max(self.merged_files.batches(), default=0)
+
+    def merge(self, data_dir: str) -> None:
+        """Start the table if need be, and add one batch for the files not merged yet, if any."""
+        spark = self.workspace.spark
+
+        def start_table() -> None:
+            if not self.lines.is_started():
+                no_file = F.lit(None).cast("string").alias("source_file")
+                self.lines.add(0, valid_rows(load_raw(spark, data_dir)), no_file)
+
+        def find_pending() -> DataFrame:
+            delivered = exports.list_export_files(spark, data_dir)
+            return materialize(delivered.join(self.merged_files.read(), "file_name", "left_anti"))
+
+        pending, _ = run_together(spark, find_pending, start_table)
+        if pending.isEmpty():
+            return
+        batch = self.last_batch() + 1
+        text = join_lookup(exports.read_export_lines(spark, data_dir), pending, ["file_name"])
+        landed = materialize(exports.parse_export_lines(text).filter(F.isnull("reason")))
         first_file = F.min(F.struct("landed_at", "file_name"))["file_name"].alias("source_file")
-        rejects = BatchTable(workspace, "export_rejects", exports.REJECTED_LINE)
-        bad_dates = BatchTable(workspace, "unreadable_dates", exports.LANDED_LINE)
+        rejects = BatchTable(self.workspace, "export_rejects", exports.REJECTED_LINE)
+        bad_dates = BatchTable(self.workspace, "unreadable_dates", exports.LANDED_LINE)
+
+        def store_rejects() -> None:
+            rejected = exports.read_rejected_lines(spark, data_dir)
+            rejects.write(batch, keep_matching(rejected, pending.select("file_name")))
+
         run_together(
             spark,
-            lambda: lines.add(batch, valid_rows(landed), first_file),
-            lambda: rejects.write(batch, exports.rejected_lines(parsed)),
+            lambda: self.lines.add(batch, valid_rows(landed), first_file),
             lambda: bad_dates.write(batch, unreadable_dates(landed)),
+            store_rejects,
         )
-        merged_files.write(batch, pending)
-    return lines.read()
+        # The list of files is written last. Until then a batch is not done and is written again.
+        self.merged_files.write(batch, pending)
+
+
+def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the lines of newly delivered exports to the clean table, unless it has them already.
+
+    ``source_file`` names the first delivery that held an added line, and is null for the lines
+    that the table started with.
+    """
+    merged = MergedLines(Workspace(spark, out_dir))
+    merged.merge(data_dir)
+    return merged.lines.read()
 
 
 def upsert_customer_features(

@@ -18,20 +18,22 @@ from tillsight.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 LANDED_TABLE = "landed_lines"
+REJECT_TABLE = "export_rejects"
+BAD_DATE_TABLE = "unreadable_dates"
 PREVIEW_ROWS = 5
 
 
 def store_landed_lines(workspace: Workspace, data_dir: str) -> DataFrame:
-    """Parse the exports once, and write their good and their malformed lines."""
+    """Write the good lines of the exports as they are parsed, and the malformed ones apart."""
     spark = workspace.spark
-    parsed = materialize(exports.parse_export_lines(exports.read_export_lines(spark, data_dir)))
-    if parsed.isEmpty():
-        log.warning("There are no export lines to land in %s.", data_dir)
+    parsed = exports.parse_export_lines(exports.read_export_lines(spark, data_dir))
     landed, _ = run_together(
         spark,
         lambda: workspace.write(LANDED_TABLE, exports.landed_lines(parsed)),
-        lambda: workspace.quarantine("export_rejects", exports.rejected_lines(parsed)),
+        lambda: workspace.quarantine(REJECT_TABLE, exports.read_rejected_lines(spark, data_dir)),
     )
+    if landed.isEmpty():
+        log.warning("There are no export lines to land in %s.", data_dir)
     return landed
 
 
@@ -41,7 +43,7 @@ def store_clean_lines(workspace: Workspace, raw: DataFrame) -> DataFrame:
         workspace.spark,
         lambda: workspace.write(CLEAN_TABLE, clean_lines(raw)),
         raw.count,
-        lambda: workspace.quarantine("unreadable_dates", unreadable_dates(raw)),
+        lambda: workspace.quarantine(BAD_DATE_TABLE, unreadable_dates(raw)),
     )
     kept = clean.count()
     log.info("Read %d rows, dropped %d and kept %d.", read, read - kept, kept)
@@ -60,14 +62,14 @@ def land_export_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def export_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List each malformed export line with its place and fault, for the sender to fix."""
-    parsed = exports.parse_export_lines(exports.read_export_lines(spark, data_dir))
-    return Workspace(spark, out_dir).write("export_rejects", exports.rejected_lines(parsed))
+    rejected = exports.read_rejected_lines(spark, data_dir)
+    return Workspace(spark, out_dir).write(REJECT_TABLE, rejected)
 
 
 def export_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivered file, and name the earlier file that it repeats, if any."""
     parsed = exports.parse_export_lines(exports.read_export_lines(spark, data_dir))
-    return file_manifest(exports.read_export_files(spark, data_dir), parsed)
+    return file_manifest(exports.describe_export_files(spark, data_dir), parsed)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

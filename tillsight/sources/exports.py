@@ -16,32 +16,56 @@ from tillsight.sources.tables import read_table_or_empty
 LANDED_LINE = f"file_name string, {RAW_LINE}"
 REJECTED_LINE = "file_name string, line_no bigint, line_text string, reason string"
 
-FILE_PATTERN = "*.[cC][sS][vV]"
+FILE_SUFFIX = ".csv"
 # Any line that holds the first two column titles is a header.
 HEADER_MARK = "InvoiceNo,StockCode"
 # A quoted field with doubled inner quotes, or a bare one. Possessive, so length is no problem.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 WELL_FORMED_LINE = ",".join([FIELD] * len(LINE_COLUMNS))
+# A line whose numbers are this short cannot be rejected, and need not be parsed to know that.
+PLAINLY_GOOD_LINE = ",".join(
+    {"quantity": r"-?\d{1,9}", "unit_price": r"-?\d{1,15}(?:\.\d++)?"}.get(name, FIELD)
+    for name in LINE_COLUMNS
+)
 
 
-def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivered file: ``file_name``, ``landed_at`` and ``content``."""
-    folder = f"{data_dir}/export_files"
-    if not folders.exists(spark, folder):
-        return read_table_or_empty(spark, data_dir, "export_files")
-    return spark.read.load(folder, format="binaryFile", pathGlobFilter=FILE_PATTERN).select(
-        folders.source_file_name().alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string"),
-    )
+def list_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivered file, empty ones included: ``file_name`` and ``landed_at``."""
+    if folder := _export_folder(spark, data_dir):
+        return _listed(spark, folder).drop("size_bytes")
+    return _export_table(spark, data_dir).drop("content")
+
+
+def describe_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``list_export_files`` with ``size_bytes``, and a ``digest`` that equal files share."""
+    if folder := _export_folder(spark, data_dir):
+        digests = folders.line_digests(spark, folder, FILE_SUFFIX)
+        files = _listed(spark, folder).join(digests, "file_name", "left")
+        return files.withColumn("digest", F.concat_ws(":", "size_bytes", "digest"))
+    measures = {"size_bytes": F.octet_length("content").cast("bigint"), "digest": content_digest()}
+    return _export_table(spark, data_dir).withColumns(measures).drop("content")
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per text line of the delivered files: ``file_name``, ``line_no``, ``line_text``."""
-    folder = f"{data_dir}/export_files"
-    if folders.exists(spark, folder):
-        return folders.read_lines(spark, folder, FILE_PATTERN)
-    return lines_of(read_export_files(spark, data_dir))
+    """One row per text line of the delivered files, with ``file_name`` and ``line_text``."""
+    if folder := _export_folder(spark, data_dir):
+        return folders.read_lines(spark, folder, FILE_SUFFIX).drop("block")
+    return lines_of(_export_table(spark, data_dir)).drop("line_no")
+
+
+def read_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``rejected_lines`` of the delivered files. Only doubtful lines are parsed."""
+    doubtful = ~matches(F.col("line_text"), PLAINLY_GOOD_LINE)
+    if folder := _export_folder(spark, data_dir):
+        lines = folders.numbered(folders.read_lines(spark, folder, FILE_SUFFIX), doubtful)
+    else:
+        lines = lines_of(_export_table(spark, data_dir)).filter(doubtful)
+    return rejected_lines(parse_export_lines(lines))
+
+
+def content_digest() -> Column:
+    """A stand-in for a file's ``content``, so that comparing files does not shuffle them."""
+    return F.sha2("content", 256)
 
 
 def lines_of(files: DataFrame) -> DataFrame:
@@ -94,3 +118,17 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line_text", "reason"
     )
+
+
+def _export_folder(spark: SparkSession, data_dir: str) -> str | None:
+    folder = f"{data_dir}/export_files"
+    return folder if folders.exists(spark, folder) else None
+
+
+def _export_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table_or_empty(spark, data_dir, "export_files")
+
+
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    files = folders.list_files(spark, folder, FILE_SUFFIX)
+    return files.withColumnRenamed("modified_at", "landed_at")

@@ -1,12 +1,23 @@
 """Look at folders and text files on any file system that Spark is configured for."""
 
+import hashlib
+import re
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsight.runtime import materialize, small_frame
+
 LINE_END = r"\r?\n"
 LINES_PER_CHUNK = 1024
 
+_SCHEME = "^[^/]*/+"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,6 +30,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with anything in it that Spark's readers see."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _locate(spark, path)
@@ -50,10 +73,74 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def put_file(spark: SparkSession, path: str, content: bytes, is_own: bool = False) -> None:
+    """Make a small file appear whole. It replaces only one that ``is_own``, made by this run."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if is_own:
+        file_system.delete(location, False)
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        if not file_system.exists(location):
+            raise OSError(f"Could not write {path}.")
+
+
 def source_file_name() -> Column:
     """The plain name of the file that a row was read from."""
-    # The name is percent-encoded, and url_decode would also turn a plus into a space.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return _decoded(F.col("_metadata.file_name"))
+
+
+def _decoded(address: Column) -> Column:
+    # The address is percent-encoded, and url_decode would also turn a plus into a space.
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
+def read_files(spark: SparkSession, folder: str, recursive: bool) -> tuple[DataFrame, DataFrame]:
+    """A folder's files as Spark's ``binaryFile`` rows, and the empty files, which those omit.
+
+    Both have the ``file_path`` below the folder. The empty ones are what is in Spark's own listing
+    but not among the rows; no file is opened to find them.
+    """
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=recursive)
+    jvm = spark._jvm
+    addresses = spark._jsparkSession.createDataset(
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
+        jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+
+    def below_folder(path: Column) -> Column:
+        root = re.sub(_SCHEME, "", qualified(spark, folder))
+        bare = F.regexp_replace(path, _SCHEME, "")
+        return F.substr(bare, F.lit(len(root) + 2)).alias("file_path")
+
+    files = files.select("*", "_metadata", below_folder(F.col("path")))
+    listed = DataFrame(addresses.toDF(), spark).select(below_folder(_decoded(F.col("value"))))
+    return files, listed.join(files, "file_path", "left_anti")
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``file_name``, ``modified_at`` and ``size_bytes`` of the files with a suffix, in any case."""
+    wanted = F.lower("file_path").endswith(suffix)
+    files, empty = (each.filter(wanted) for each in read_files(spark, folder, recursive=False))
+
+    def modified(path: str) -> int:
+        file_system, location = _locate(spark, f"{folder}/{path}")
+        return file_system.getFileStatus(location).getModificationTime()
+
+    # These names come from the listing, which Spark keeps in this process anyway.
+    times = [(row.file_path, modified(row.file_path)) for row in empty.collect()]
+    empty = small_frame(spark, times, "file_path string, millis bigint")
+    name = F.substring_index("file_path", "/", -1)
+    return (
+        files.select(name, "modificationTime", "length")
+        .union(empty.select(name, F.timestamp_millis("millis"), F.lit(0)))
+        .toDF("file_name", "modified_at", "size_bytes")
+    )
 
 
 def split_lines(files: DataFrame, file_key: str) -> DataFrame:
@@ -70,27 +157,72 @@ def split_lines(files: DataFrame, file_key: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """One row per text line in a folder: ``file_name``, ``line_no`` and ``line_text``.
+def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """One row per text line of the files with a suffix: ``file_name``, ``block``, ``line_text``.
 
-    Large files are read in blocks by many tasks. A line's number is its place in its block plus
-    the sizes of the file's earlier blocks.
+    Large files are read in blocks by many tasks, and nothing is shuffled.
     """
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=name_pattern).select(
-        source_file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    lines = _raw_lines(spark, folder, suffix)
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
+def numbered(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The few wanted rows of ``read_lines``, with their ``line_no`` in place of the ``block``.
+
+    A line's number is its place in its block plus the sizes of the file's earlier blocks. The other
+    lines are only counted, in the task that reads them.
+    """
+    line = F.when(wanted, F.struct("read_order", "line_text")).alias("line")
+    counted = materialize(
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .groupBy("file_name", "block", line)
+        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first"))
     )
     earlier_blocks = (
         Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
+    offset = F.zeroifnull(F.sum("lines").over(earlier_blocks)) - F.col("first") + 1
     offsets = (
-        lines.groupBy("file_name", "block")
-        .count()
-        .withColumn("lines_before", F.zeroifnull(F.sum("count").over(earlier_blocks)))
+        counted.groupBy("file_name", "block")
+        .agg(F.sum("lines").alias("lines"), F.min("first").alias("first"))
+        .select("file_name", "block", offset.alias("offset"))
     )
-    place = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("read_order"))
-    return lines.join(offsets, ["file_name", "block"]).select(
-        "file_name", (F.col("lines_before") + place).alias("line_no"), "line_text"
+    line_no = (F.col("offset") + F.col("line.read_order")).alias("line_no")
+    return (
+        counted.filter(F.isnotnull("line"))
+        .join(offsets, ["file_name", "block"])
+        .select("file_name", line_no, "line.line_text")
+    )
+
+
+def line_digests(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """A ``digest`` per ``file_name`` on which files of one size agree only if they are equal.
+
+    Such files are cut into the same blocks, and each block is hashed by the task that reads it.
+    """
+
+    def hash_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = defaultdict(hashlib.sha256)
+        for batch in batches:
+            for name, block, line in zip(*(column.to_pylist() for column in batch.columns)):
+                blocks[name, block].update(line + b"\n")
+        if rows := [(*place, digest.hexdigest()) for place, digest in blocks.items()]:
+            yield pa.record_batch(list(map(list, zip(*rows))), ["file_name", "block", "digest"])
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "digest")))["digest"]
+    return (
+        _raw_lines(spark, folder, suffix)
+        .withColumn("line_text", F.col("line_text").cast("binary"))
+        .mapInArrow(hash_blocks, "file_name string, block bigint, digest string")
+        .groupBy("file_name")
+        .agg(F.sha2(F.array_join(in_order, ""), 256).alias("digest"))
+    )
+
+
+def _raw_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in suffix)
+    return spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{any_case}").select(
+        source_file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
     )

@@ -23,8 +23,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a folder holds the table of that name."""
-    return folders.exists(spark, table_path(data_dir, name))
+    """Whether a folder holds the table of that name, and not just its empty shell."""
+    return folders.has_data(spark, table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

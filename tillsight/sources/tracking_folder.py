@@ -17,7 +17,7 @@ FACT_COLUMNS = (*RUN_KEY, "kind", "name", "text_value", "value", "step", "logged
 
 META_FILE = "meta.yaml"
 GRID_FILE = "artifacts/config.json"
-OTHER_ARTIFACT = rf"/tracking_files/[^/]+/[^/]+/(?!{GRID_FILE}\z)artifacts/"
+OTHER_ARTIFACT = rf"[^/]+/[^/]+/(?!{GRID_FILE}\z)artifacts/"
 META_FIELDS = ("run_name", "status", "lifecycle_stage", "user_id", "start_time", "end_time")
 # The run states that meta.yaml numbers from 1.
 STATUS_NAMES = ("RUNNING", "SCHEDULED", "FINISHED", "FAILED", "KILLED")
@@ -31,13 +31,12 @@ def read_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = f"{data_dir}/tracking_files"
     if folders.exists(spark, folder):
-        below_folder = F.substr(F.col("path"), F.lit(len(folders.qualified(spark, folder)) + 2))
-        found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+        found, empty = folders.read_files(spark, folder, recursive=True)
         # Opening files is the main cost, so it is paid once, and not at all for bulky artifacts.
-        needed = found.filter(~F.col("_metadata.file_path").rlike(OTHER_ARTIFACT))
-        files = materialize(
-            needed.select(below_folder.alias("file_path"), F.col("content").cast("string"))
-        )
+        bulky = F.col("_metadata.file_path").rlike(f"/tracking_files/{OTHER_ARTIFACT}")
+        empty = empty.filter(~F.col("file_path").rlike(f"^{OTHER_ARTIFACT}"))
+        texts = found.filter(~bulky).select("file_path", F.col("content").cast("string"))
+        files = materialize(texts.union(empty.withColumn("content", F.lit(""))))
     else:
         files = read_table_or_empty(spark, data_dir, "tracking_files")
     parts = F.split("file_path", "/", 3)

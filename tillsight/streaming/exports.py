@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.data_quality import content_digest, first_deliveries
+from tillsight.operators.data_quality import first_deliveries
 from tillsight.operators.joins import join_lookup, keep_matching
 from tillsight.runtime import materialize, run_together
 from tillsight.sources import exports
@@ -34,7 +34,7 @@ class LandExports(StreamJob):
         return BatchTable(self.workspace, "export_rejects", exports.REJECTED_LINE)
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        files = rows.withColumns({"digest": content_digest(), "landed_in": F.lit(batch)})
+        files = rows.withColumns({"digest": exports.content_digest(), "landed_in": F.lit(batch)})
         known = self.originals.read(before=batch)
         contenders = known.unionByName(files.select(*known.columns))
         firsts = materialize(
