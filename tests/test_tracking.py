@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
 from tests.helpers import assert_same_rows, expected, run_sql, stored, write_tables
-from tillsight.operators import runs
 from tillsight.plans import tracking
 from tillsight.plans.dashboard import refresh_dashboard_tables
 from tillsight.sources.run_store import Run, RunStore, now
@@ -42,12 +41,9 @@ def test_nested_folder_migrates_like_the_table_of_files(spark, awkward_dir, tmp_
         file = data_dir / "tracking_files" / path
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(content)
-    # Spark does not read files of zero bytes, so an empty parameter gives no row here.
-    not_empty = "FROM result WHERE NOT (kind = 'param' AND text_value = '')"
-    assert_same_rows(
-        tracking.migrate_tracking_store(spark, str(data_dir)),
-        expected(awkward_dir, "migrate_tracking_store", not_empty),
-    )
+    migrated = tracking.migrate_tracking_store(spark, str(data_dir))
+    assert_same_rows(migrated, expected(awkward_dir, "migrate_tracking_store"))
+    assert not migrated.filter("kind = 'param' AND text_value = ''").isEmpty()
 
 
 def test_only_grids_are_read_among_the_artifacts_in_a_folder(spark, tmp_path):
@@ -55,6 +51,7 @@ def test_only_grids_are_read_among_the_artifacts_in_a_folder(spark, tmp_path):
     artifacts.mkdir(parents=True)
     for name in ("config.json", "config.json.old", "model.bin"):
         (artifacts / name).write_text("{}")
+    (artifacts / "empty.bin").touch()
     files = read_tracking_files(spark, str(tmp_path))
     assert_same_rows(files.select("rest"), [("artifacts/config.json",)])
 
@@ -127,12 +124,14 @@ def test_wide_table_has_a_column_for_every_name(spark, awkward_dir, out_dir):
     assert not any("log-model.history" in name for name in run)
 
 
-def test_names_beyond_the_column_limit_are_kept_as_rows(spark, awkward_dir):
-    tracked, metrics, params, tags = read_tables(spark, awkward_dir, *RUN_TABLES)
-    fields = runs.run_fields(runs.latest_values(metrics), params, tags)
-    wide, rare = runs.wide_runs(tracked, fields, most_columns=1)
-    assert wide.filter("run_id = 'r3'").first()["metrics.accuracy"] == 0.9
-    assert_same_rows(rare.filter("run_id = 'r3'"), [("r3", "params.max_depth", "5")])
+def test_wide_table_has_no_limit_on_its_columns(spark, tmp_path, out_dir):
+    tables = dict.fromkeys(RUN_TABLES, []) | {
+        "tracked_runs": awkward_tables()["tracked_runs"],
+        "run_params": [("r1", f"p{number}", str(number)) for number in range(1005)],
+    }
+    tracking.run_table(spark, write_tables(tmp_path, **tables), out_dir)
+    run = stored(spark, out_dir, "runs_wide").filter("run_id = 'r1'").first()
+    assert [run[f"params.p{number}"] for number in range(1005)] == list(map(str, range(1005)))
 
 
 def test_missing_dashboard_input_empties_only_its_panels(spark, small_dir, tmp_path, caplog):

@@ -34,13 +34,13 @@ OVERVIEW_METRICS = {
 OVERVIEW_PARAMS = {"optimal_k": "optimal_k", "model_type": "model_type"}
 # Tags with this in their name hold long machine-written JSON and are left out of reports.
 BULKY_TAG = "log-model.history"
+MODEL_TAG = "artifact.model"
 # Readable model names, by lower-case run name.
 MODEL_LABELS = {
     "logisticregression": "Logistic Regression",
     "decisiontree": "Decision Tree",
     "randomforest": "Random Forest",
 }
-MOST_WIDE_COLUMNS = 1000
 
 
 def _active(rows: DataFrame) -> DataFrame:
@@ -55,6 +55,13 @@ def _kept_tags(tags: DataFrame) -> DataFrame:
     return tags.filter(~F.col("tag").contains(BULKY_TAG))
 
 
+def newest_finished(runs: DataFrame) -> DataFrame:
+    """Of each experiment's finished runs with one name, the one that started last."""
+    finished = _active(runs).filter(F.col("status") == "FINISHED")
+    newest = finished.groupBy("experiment_id", "run_name").agg(_newest_run_id().alias("run_id"))
+    return runs.join(newest, "run_id", "left_semi")
+
+
 def step_values(metrics: DataFrame) -> DataFrame:
     """One point per run, metric and step: the one logged last, then the largest."""
     last_logged = F.max(F.struct("logged_at", "value"))
@@ -131,32 +138,32 @@ def run_fields(latest: DataFrame, params: DataFrame, tags: DataFrame) -> DataFra
     return union_all(map(entries, [latest, params, _kept_tags(tags)], ["metric", "param", "tag"]))
 
 
-def wide_runs(
-    runs: DataFrame, fields: DataFrame, most_columns: int = MOST_WIDE_COLUMNS
-) -> tuple[DataFrame, DataFrame]:
-    """Every active run with one column for each of the ``run_fields``, and the fields left over.
-
-    Fields are left over, least used first, only if there are more than a table can sensibly have
-    columns. They stay one per row, so a run may have any number of them.
-    """
-    by_use = fields.groupBy("field").count().orderBy(F.desc("count"), "field")
-    names = sorted(row.field for row in by_use.take(most_columns))
-    has_column = F.col("field").isin(names)
+def wide_runs(runs: DataFrame, fields: DataFrame) -> DataFrame:
+    """Every active run with one column for each of the ``run_fields``."""
+    names = sorted(row.field for row in fields.select("field").distinct().collect())
 
     def column(name: str, title: str) -> Column:
         kind = "double" if name.startswith("metrics.") else "string"
         return F.col("fields")[name].cast(kind).alias(title)
 
-    per_run = (
-        fields.filter(has_column)
-        .groupBy("run_id")
-        .agg(F.map_from_entries(F.collect_set(F.struct("field", "value"))).alias("fields"))
-    )
+    entries = F.map_from_entries(F.collect_set(F.struct("field", "value")))
+    per_run = fields.groupBy("run_id").agg(entries.alias("fields"))
     headers = _run_headers(runs)
-    wide = headers.join(per_run, "run_id", "left").select(
+    return headers.join(per_run, "run_id", "left").select(
         *headers.columns, *map(column, names, _distinct_ignoring_case(names))
     )
-    return wide, fields.filter(~has_column)
+
+
+def run_outcomes(runs: DataFrame, metrics: DataFrame, tags: DataFrame) -> DataFrame:
+    """Every run with whether it ``has_ended`` and ``has_model``, and its main ``score``."""
+    main = latest_values(metrics.filter(F.col("metric").isin(FINAL_SILHOUETTE, *COMPARED_METRICS)))
+    scores = main.groupBy("run_id").agg(F.max("value").alias("score"))
+    models = tags.filter(F.col("tag") == MODEL_TAG).select("run_id", F.col("value").alias("model"))
+    return (
+        runs.join(scores, "run_id", "left")
+        .join(models, "run_id", "left")
+        .withColumns({"has_ended": F.isnotnull("end_time"), "has_model": F.isnotnull("model")})
+    )
 
 
 def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import runs
 from tillsight.operators.grids import grid_points, parse_grid_files
-from tillsight.runtime import map_together, materialize, run_together
+from tillsight.runtime import materialize, run_together
 from tillsight.sources import tracking_folder
 from tillsight.sources.run_store import RunStore
 from tillsight.sources.tables import read_table, read_tables
@@ -68,15 +68,14 @@ def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the active runs with their main metrics, parameters and tags.
 
-    Also writes ``runs_wide``, which has a column for every metric, parameter and tag found. Any
-    beyond a thousand columns go to ``rare_run_fields``.
+    Also writes ``runs_wide``, which has a column for every metric, parameter and tag found.
     """
     tracked, metrics, params, tags = read_tables(
         spark, data_dir, "tracked_runs", "run_metrics", "run_params", "run_tags"
     )
     latest = materialize(runs.latest_values(metrics))
-    tables = runs.wide_runs(tracked, runs.run_fields(latest, params, tags))
-    map_together(spark, Workspace(spark, out_dir).write, ["runs_wide", "rare_run_fields"], tables)
+    wide = runs.wide_runs(tracked, runs.run_fields(latest, params, tags))
+    Workspace(spark, out_dir).write("runs_wide", wide)
     return runs.run_overview(tracked, latest, params, tags)
 
 
