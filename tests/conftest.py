@@ -30,16 +30,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """About six thousand lines of some hundred customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """About sixty thousand lines of more than a thousand customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,9 @@ from tillsight.operators import snapshots
 from tillsight.operators.estimates import weekly_customer_counts
 from tillsight.plans import customers
 from tillsight.plans.ingestion import clean_transactions
+from tillsight.plans.inputs import CLEAN_DIR_SETTING
 from tillsight.plans.segments import label_customers
+from tillsight.runtime import session_settings
 from tillsight.settings import Settings
 
 EXACT_WEEKLY_COUNTS = """
@@ -37,6 +39,15 @@ def test_feature_tables_are_replaced_by_a_rerun(spark, small_dir, tmp_path, out_
     assert_same_rows(stored(spark, out_dir, "churn_features"), [("1", date(2024, 3, 4), 0)])
 
 
+def test_clean_table_is_read_if_named_or_beside_the_raw_one(spark, small_dir, tmp_path):
+    data_dir = write_tables(tmp_path, transactions_raw=[sale("cleaned")])
+    clean_transactions(spark, data_dir, data_dir)
+    write_tables(tmp_path, transactions_raw=[sale("raw")])
+    assert_same_rows(customers.customer_features(spark, data_dir)[["customer_id"]], [("cleaned",)])
+    with session_settings(spark, {CLEAN_DIR_SETTING: data_dir}):
+        assert_same_rows(label_customers(spark, small_dir)[["customer_id"]], [("cleaned",)])
+
+
 def test_features_can_be_built_from_a_stored_clean_table(spark, awkward_dir, out_dir):
     clean_transactions(spark, awkward_dir, out_dir)
     from_clean = customers.customer_features(spark, data_dir=out_dir, out_dir=out_dir)

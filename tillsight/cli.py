@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from tillsight.catalog import all_jobs
+from tillsight.plans.inputs import CLEAN_DIR_SETTING
 from tillsight.session import build_session
 from tillsight.settings import read_settings
 
@@ -33,6 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option, details in JOB_OPTIONS.items():
             if option in inspect.signature(job).parameters:
                 command.add_argument(f"--{option.replace('_', '-')}", **details)
+        command.add_argument("--clean-dir", metavar="DIR", help="read the clean table stored here")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         command.add_argument("--master", help="the Spark master, if not set by spark-submit")
@@ -49,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(master)
     # At its default level, Spark's own log would bury the job's.
     spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
+    if clean_dir := options.pop("clean_dir"):
+        spark.conf.set(CLEAN_DIR_SETTING, clean_dir)
     if settings_file := options.pop("settings", None):
         options["settings"] = read_settings(spark, settings_file)
     result = job(spark, **options)

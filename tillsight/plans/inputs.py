@@ -16,6 +16,8 @@ from tillsight.sources.tables import has_table, read_table
 
 RAW_TABLE = "transactions_raw"
 CLEAN_TABLE = "clean_transactions"
+# The session setting that names the output folder of a cleaning job for all reports to read.
+CLEAN_DIR_SETTING = "spark.tillsight.cleanDir"
 
 
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,18 +26,19 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def has_lines(spark: SparkSession, data_dir: str) -> bool:
-    """Whether a folder holds invoice lines, raw or clean."""
-    return has_table(spark, data_dir, RAW_TABLE) or has_table(spark, data_dir, CLEAN_TABLE)
+    """Whether there are invoice lines, raw or clean, for ``load_clean`` to read."""
+    return bool(_clean_dir(spark, data_dir)) or has_table(spark, data_dir, RAW_TABLE)
 
 
 def load_clean(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     """The clean table, with only the named ones of ``stock_code``, ``description``, ``country``.
 
-    It is read as stored if ``data_dir`` is the output of a cleaning job, so that any number of
-    reports can share one cleaning. Raw lines are cleaned on the way instead.
+    It is read as stored, so that any number of reports can share one cleaning, from the folder that
+    ``spark.tillsight.cleanDir`` names or else from ``data_dir``. If neither gives one, the raw
+    lines are cleaned on the way.
     """
-    if not has_table(spark, data_dir, RAW_TABLE) and has_table(spark, data_dir, CLEAN_TABLE):
-        return read_table(spark, data_dir, CLEAN_TABLE).drop(*set(DETAIL_COLUMNS) - set(details))
+    if folder := _clean_dir(spark, data_dir):
+        return read_table(spark, folder, CLEAN_TABLE).drop(*set(DETAIL_COLUMNS) - set(details))
     return clean_sales(load_raw(spark, data_dir), details)
 
 
@@ -65,3 +68,8 @@ def load_clustered_customers(spark: SparkSession, data_dir: str, settings: Setti
     """``load_customers`` with the ``cluster``, if any, under the newest saved clustering."""
     newest = saved_clusterings(spark, data_dir, settings, newest_only=True)
     return assign(load_customers(spark, data_dir, settings), newest)
+
+
+def _clean_dir(spark: SparkSession, data_dir: str) -> str | None:
+    named = spark.conf.get(CLEAN_DIR_SETTING, None)
+    return named or (data_dir if has_table(spark, data_dir, CLEAN_TABLE) else None)
