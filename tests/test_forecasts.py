@@ -1,6 +1,7 @@
 """Forecasts: fit against least squares, recovery of planted effects, and held-out accuracy."""
 
 import math
+import shutil
 from datetime import date, timedelta
 
 import numpy as np
@@ -61,7 +62,11 @@ def test_revenue_forecast_fits_and_is_published(spark, medium_dir, out_dir):
     assert np.square(history.y - history.yhat).sum() <= 1.001 * error_of_line_and_year(history)
     assert 0.75 <= coverage(history) <= 0.85
     assert history.y.min() < future.yhat.mean() < history.y.max()
-    assert (future.yhat_upper - future.yhat_lower).round(6).is_monotonic_increasing
+    widths = (rows.yhat_upper - rows.yhat_lower).round(6)
+    for day in future.index:
+        later_and_no_lower = future[(future.index > day) & (future.yhat >= future.yhat[day])]
+        assert (widths[later_and_no_lower.index] >= widths[day]).all()
+        assert widths[day] >= widths[history.index].max()
 
     assert_same_rows(read_forecast_csv(Workspace(spark, out_dir)), result.drop("y"))
     assert tracking.run_table(spark, f"{out_dir}/run_store").first().model_type
@@ -83,6 +88,58 @@ def test_short_history_gives_a_tame_forecast_or_none(spark, tmp_path, weeks, row
     assert forecast.yhat.between(85, 115).all()
 
 
+def test_thirty_weeks_get_a_yearly_cycle_that_stays_tame(spark, tmp_path, out_dir):
+    prices = 1000 + np.random.default_rng(2).normal(0, 150, 30)
+    sales = [
+        sale(when=f"{MONDAY + timedelta(weeks=week)} 10:00:00", unit_price=price)
+        for week, price in enumerate(prices)
+    ]
+    data_dir = write_tables(tmp_path, transactions_raw=sales)
+    forecast = forecasts.forecast_revenue(spark, data_dir, out_dir).toPandas()
+    terms = stored(spark, f"{out_dir}/models", "revenue_forecast_models").first().yearly_terms
+    assert len(terms) == 20 and all(terms)
+    assert forecast.yhat.between(prices.min(), prices.max()).all()
+
+
+def test_country_models_are_saved_and_short_series_reported(spark, tmp_path, out_dir):
+    days = {"Arland": ["01-01", "01-08", "01-15"], "Newland": ["01-15"]}
+    sales = [sale(when=f"2024-{day} 10:00:00", country=name) for name in days for day in days[name]]
+    data_dir = write_tables(tmp_path, transactions_raw=sales)
+    future = forecasts.forecast_country_revenue(spark, data_dir, out_dir).filter("y IS NULL")
+    saved = stored(spark, f"{out_dir}/models", "country_forecast_models")
+    from_saved = forecasting.predict(forecasting.on_future_dates(saved, 13, 7))
+    assert_same_rows(from_saved.select(future.drop("y").columns), future.drop("y"))
+    too_short = stored(spark, out_dir, "country_series_too_short")
+    assert_same_rows(too_short, [("Newland", 1, "fewer than two dates")])
+
+
+def noisy_seasonal_series(count):
+    """Three years of weekly values that triple towards each autumn, with noise in proportion."""
+    weeks, rng = np.arange(156), np.random.default_rng(3)
+    level = 1000 + 3 * weeks + 2500 * np.exp(-np.square((weeks % 52 - 44) / 6))
+    values = level * rng.lognormal(0, 0.25, (count, 156))
+    return [
+        (str(number), MONDAY + timedelta(weeks=week), value)
+        for (number, week), value in np.ndenumerate(values)
+    ]
+
+
+def test_intervals_hold_in_the_busy_season(spark):
+    series = small_frame(spark, noisy_seasonal_series(30), SERIES)
+    seen = F.col("ds") < MONDAY + timedelta(weeks=143)
+    models = forecasting.fit_models(series.filter(seen), KEYS, WEEKLY_REVENUE)
+    unseen = forecasting.predict(forecasting.on_dates_of(series.filter(~seen), models, KEYS))
+    assert 0.7 < coverage(unseen.toPandas()) < 0.9
+
+
+def test_lost_and_half_lost_weeks_stand_out_from_a_noisy_season(spark):
+    shares = {MONDAY + timedelta(weeks=51): 0, MONDAY + timedelta(weeks=96): 0.1}
+    points = [(key, day, y * shares.get(day, 1)) for key, day, y in noisy_seasonal_series(10)]
+    found = forecasting.outliers(small_frame(spark, points, SERIES), KEYS, WEEKLY_REVENUE).collect()
+    assert sum(row.ds in shares and row.surprise < 0 for row in found) == 20
+    assert len(found) <= 25
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])
 def test_every_country_is_forecast_thirteen_weeks_ahead(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -123,7 +180,7 @@ def test_backtest_is_blind_to_the_held_out_weeks(spark, medium_dir, tmp_path, ou
     assert (rows.y - rows.yhat).abs().sum() < (rows.y - rows.baseline).abs().sum()
     errors = stored(spark, out_dir, "backtest_errors").toPandas()
     assert errors.coverage.mean() == pytest.approx(coverage(rows))
-    assert 0.65 < coverage(rows) < 0.95
+    assert 0.7 < coverage(rows) < 0.9
 
     tripled = F.expr(f"unit_price * if(invoice_date >= '{rows.ds.min()}', 3, 1)")
     changed = stored(spark, medium_dir, "transactions_raw").withColumn("unit_price", tripled)
@@ -206,6 +263,8 @@ def test_product_series_run_to_the_last_day_and_short_ones_are_reported(spark, t
         result.groupBy("stock_code", "history_days").agg(F.min("ds"), F.count("*")),
         [("OLD", 31, date(2024, 2, 1), 90), ("TWO_DAYS", 2, date(2024, 2, 1), 90)],
     )
+    saved = stored(spark, f"{out_dir}/models", "product_forecast_models")
+    assert_same_rows(forecasting.forecast_daily(saved, "stock_code", 90), result)
     too_short = stored(spark, out_dir, "product_series_too_short")
     assert_same_rows(too_short, [("NEW", 1, "fewer than two dates")])
 
@@ -257,8 +316,26 @@ def test_leftovers_count_towards_the_next_order(spark):
     )
 
 
-def test_planned_stock_covers_demand_and_safety_stock(spark, small_dir):
-    plan = forecasts.plan_product_orders(spark, small_dir).toPandas().sort_values("deliver_on")
+def test_stock_rows_with_odd_codes_and_counts(spark):
+    products = small_frame(spark, zip(["MUG", "CUP", "cup", "JUG"]), "stock_code string")
+    stock = [("mug ", 6, 40), ("cup", 4, 9), ("JUG", -1, -5), ("UNSOLD", 2, 2)]
+    assert_same_rows(
+        with_stock(products, small_frame(spark, stock, TABLES["product_stock"]), usual_box=10),
+        [("MUG", 6, 40), ("CUP", 10, 0), ("cup", 4, 9), ("JUG", 10, 0)],
+    )
+
+
+def test_every_order_lasts_until_the_next_peak(spark, small_dir):
+    plan = forecasts.plan_product_orders(spark, small_dir)
+    last_sale = expected(small_dir, "sales", "SELECT max(day) FROM result")[0][0].as_py()
+    ends = [row.covers_to for row in plan.select("covers_to").distinct().collect()]
+    assert all(end.weekday() == 4 or (end + timedelta(1)).day == 1 for end in ends)
+    assert max(ends) >= last_sale + timedelta(90)
+
+
+def test_planned_stock_covers_demand_and_safety_stock(spark, small_dir, tmp_path):
+    shutil.copy(f"{small_dir}/transactions_raw.parquet", tmp_path)
+    plan = forecasts.plan_product_orders(spark, str(tmp_path)).toPandas().sort_values("deliver_on")
     surplus = plan.boxes * plan.units_per_box - plan.expected_units
     left = surplus.groupby(plan.stock_code).cumsum()
     assert plan.boxes.min() == 0 < plan.boxes.max()

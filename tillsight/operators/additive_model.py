@@ -20,6 +20,10 @@ TOLERANCE = 1e-3
 # Daily effects are fitted once the history has shown them twice.
 WEEKDAYS_FROM_DAYS = 13
 MONTH_START_FROM_DAYS = 61
+# From the first to the last of a year's weeks. The less of that a history covers, the nearer its
+# yearly terms are held to zero, down to this size.
+WHOLE_YEAR_DAYS = 51 * 7
+UNSEEN_YEAR_PRIOR = 0.01
 
 CALENDAR_EFFECTS = ("yearly_terms", "weekday_effects", "month_start_effect")
 
@@ -67,7 +71,7 @@ def fit_series(days: np.ndarray, values: np.ndarray, shape: Shape) -> dict:
     owner = np.repeat(list(terms), [len(rows) for rows in terms.values()])
     size = np.abs(values).mean() or 1.0
     weights, freedom = _most_probable(
-        design, values / size, *_priors(owner, span / YEAR_DAYS, shape), owner == "bends"
+        design, values / size, *_priors(owner, span, shape), owner == "bends"
     )
 
     fitted = {name: weights[owner == name] * size for name in terms}
@@ -77,6 +81,8 @@ def fit_series(days: np.ndarray, values: np.ndarray, shape: Shape) -> dict:
     low, high = np.quantile(residuals, [(1 - INTERVAL) / 2, (1 + INTERVAL) / 2], method="weibull")
     # Residuals understate the errors on new dates, the more so the more was fitted.
     understatement = (len(days) + freedom) / max(len(days) - freedom, 1.0)
+    noise = np.sqrt(residuals.var() * understatement)
+    levels = np.maximum(np.abs(values - residuals), size)
     return about | {
         "mean_size": size,
         "level": level,
@@ -88,7 +94,8 @@ def fit_series(days: np.ndarray, values: np.ndarray, shape: Shape) -> dict:
         **{name: fitted.get(name) for name in CALENDAR_EFFECTS},
         "margin_below": max(-low, 0.0),
         "margin_above": max(high, 0.0),
-        "noise": np.sqrt(residuals.var() * understatement),
+        "noise": noise,
+        "relative_noise": noise / np.sqrt(np.square(levels).mean()),
         "slope_variance_per_day": np.square(bend_slopes).sum() / span,
     }
 
@@ -120,15 +127,17 @@ def _terms(days: np.ndarray, bends: np.ndarray, shape: Shape) -> dict[str, np.nd
     return terms
 
 
-def _priors(owner: np.ndarray, years: float, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+def _priors(owner: np.ndarray, span: float, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
     """For each coefficient, its expected value and how far it may lie from that."""
-    expected = np.zeros(len(owner))
+    years, expected = span / YEAR_DAYS, np.zeros(len(owner))
     for name in shape.typical.keys() & set(owner):
         expected[owner == name] = shape.typical[name]
     leeway = np.full(len(owner), shape.calendar_prior)
     leeway[owner == "level"] = np.inf
     leeway[owner == "slope"] = shape.growth_prior * years
     leeway[owner == "bends"] = shape.bend_prior * min(years, 1.0)
+    if (unseen := 1 - span / WHOLE_YEAR_DAYS) > 0:
+        leeway[owner == "yearly_terms"] = min(UNSEEN_YEAR_PRIOR / unseen, shape.calendar_prior)
     return expected, leeway
 
 

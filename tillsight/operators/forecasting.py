@@ -19,6 +19,7 @@ from tillsight.operators.additive_model import (
     CALENDAR_EFFECTS,
     HARMONICS,
     INTERVAL,
+    WHOLE_YEAR_DAYS,
     YEAR_DAYS,
     Shape,
     fit_series,
@@ -27,8 +28,13 @@ from tillsight.runtime import materialize, send_with_tasks, spread
 from tillsight.sources.forecast_csv import FORECAST_VALUES
 
 WEEKLY_REVENUE = Shape(
-    daily=False, yearly_from_days=51 * 7, growth_prior=12.0, bend_prior=0.12, calendar_prior=25.0
+    daily=False,
+    yearly_from_days=WHOLE_YEAR_DAYS,
+    growth_prior=12.0,
+    bend_prior=0.12,
+    calendar_prior=25.0,
 )
+TOTAL_REVENUE = WEEKLY_REVENUE._replace(yearly_from_days=0)
 # Most products sell on few days, so their trends and calendar effects are given far less leeway.
 DAILY_DEMAND = Shape(
     daily=True, yearly_from_days=365, growth_prior=0.5, bend_prior=0.25, calendar_prior=0.1
@@ -39,8 +45,11 @@ MODEL_SCHEMA = (
     "level double, slope double, bend_days array<double>, bend_slopes array<double>, "
     "last_level double, last_slope double, "
     "yearly_terms array<double>, weekday_effects array<double>, month_start_effect array<double>, "
-    "margin_below double, margin_above double, noise double, slope_variance_per_day double"
+    "margin_below double, margin_above double, noise double, relative_noise double, "
+    "slope_variance_per_day double"
 )
+# Outliers are judged by ratio, but values below this share of a series' mean are all alike.
+NEGLIGIBLE_SHARE = 0.05
 
 
 def fit_models(series: DataFrame, keys: Sequence[str], shape: Shape) -> DataFrame:
@@ -89,8 +98,9 @@ def predict(dated_models: DataFrame) -> DataFrame:
     """Add ``trend``, ``yearly``, ``yhat`` and its interval to rows that hold a model and a ``ds``.
 
     Within the history the interval is the middle 80% of the residuals, which neither outliers nor
-    lopsided errors distort. Beyond it the interval also allows for errors in the coefficients, and
-    widens as if the trend went on bending as often and as strongly as before.
+    lopsided errors distort. Beyond it the interval also allows for errors in the coefficients,
+    grows in proportion where the forecast exceeds the series' mean size, and widens as if the trend
+    went on bending as often and as strongly as before.
     """
     # A term per bend would make a generated method too large for the JVM to compile.
     bends = (
@@ -107,7 +117,8 @@ def predict(dated_models: DataFrame) -> DataFrame:
         "zeroifnull(weekday_effects[weekday(ds)])"
         " + zeroifnull(if(dayofmonth(ds) = 1, month_start_effect[0], 0))"
     )
-    error = F.expr("sqrt(noise * noise + slope_variance_per_day * ahead * ahead * ahead / 3)")
+    noise = "relative_noise * greatest(abs(yhat), mean_size)"
+    error = F.expr(f"sqrt(pow({noise}, 2) + slope_variance_per_day * pow(ahead, 3) / 3)")
     future_margin = F.when(F.col("ahead") > 0, error * NormalDist().inv_cdf((1 + INTERVAL) / 2))
     return (
         dated_models.withColumns(
@@ -212,21 +223,34 @@ def with_holdout(series: DataFrame, keys: Sequence[str], points: int) -> DataFra
 def outliers(series: DataFrame, keys: Sequence[str], shape: Shape) -> DataFrame:
     """The points that miss their interval by more than its width, with the signed ``surprise``.
 
-    A spike bends the yearly cycle, which makes the same week of other years look odd. The points
-    are therefore judged by a second fit, which leaves out those that were far from the first.
+    Series are fitted on a logarithmic scale. There a week with a tenth of its revenue is as far off
+    as one with ten times, and a busy season is no noisier than a quiet one. An odd point bends the
+    fit towards itself, so a first fit only names suspects, and a second without them judges them.
     """
+    unit = F.avg(F.abs("y")).over(Window.partitionBy(*keys)) * NEGLIGIBLE_SHARE
+    logarithms = materialize(
+        series.select(*keys, "ds", F.col("y").alias("actual"), unit.alias("unit")).withColumn(
+            "y", F.asinh(F.try_divide("actual", "unit"))
+        )
+    )
     lower, upper = F.col("yhat_lower"), F.col("yhat_upper")
     # A perfect fit has no interval to speak of, and its rounding errors must not count.
-    leeway = upper - lower + F.col("mean_size") * 1e-6
-    is_usual = F.col("y").between(lower - leeway, upper + leeway)
+    widths_off = F.greatest(lower - F.col("y"), F.col("y") - upper) / (upper - lower + 1e-5)
 
-    def beside_fit_to(points: DataFrame) -> DataFrame:
-        compared = predict(on_dates_of(series, fit_models(points, keys, shape), keys))
-        return compared.withColumn("is_usual", once(is_usual))
+    def judged(points: DataFrame, basis: DataFrame) -> DataFrame:
+        compared = predict(on_dates_of(points, fit_models(basis, keys, shape), keys))
+        return compared.select(*points.columns, "yhat", once(widths_off).alias("widths_off"))
 
-    usual = beside_fit_to(series).filter("is_usual")
-    unusual = beside_fit_to(usual).filter(~F.col("is_usual"))
-    return unusual.select(*keys, "ds", "y", "yhat", F.expr("y - yhat AS surprise"))
+    first = materialize(judged(logarithms, logarithms))
+    is_suspect = F.col("widths_off") > 0.5
+    second = judged(first.filter(is_suspect).select(logarithms.columns), first.filter(~is_suspect))
+    return second.filter(F.col("widths_off") > 1).selectExpr(
+        *keys,
+        "ds",
+        "actual AS y",
+        "sinh(yhat) * unit AS yhat",
+        "actual - sinh(yhat) * unit AS surprise",
+    )
 
 
 def forecast_errors(compared: DataFrame, keys: Sequence[str]) -> DataFrame:

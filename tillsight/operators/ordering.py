@@ -9,6 +9,7 @@ from tillsight.functions.dates import is_weekend
 
 # Less than half a unit of need rounds to nothing, so dormant products are not restocked.
 NEGLIGIBLE_UNITS = 0.5
+LONGEST_PERIOD_DAYS = 7
 
 
 def peak_start(day: Column) -> Column:
@@ -25,11 +26,19 @@ def peak_start(day: Column) -> Column:
 def with_stock(products: DataFrame, stock: DataFrame, usual_box: int) -> DataFrame:
     """Add each product's ``units_per_box`` and its units ``on_hand``, summed over its stock rows.
 
-    A product without usable figures comes in the usual box and has nothing on hand.
+    A stock row whose code is no product's is tried again in capitals and without outer spaces. A
+    product without usable figures comes in the usual box, and a negative count means none on hand.
     """
+    listed = products.select("stock_code", F.col("stock_code").alias("exact"))
+    code = F.coalesce("exact", F.upper(F.trim("stock_code"))).alias("stock_code")
     box = F.col("units_per_box")
-    known = stock.groupBy("stock_code").agg(
-        F.min(F.when(box > 0, box)).alias("units_per_box"), F.sum("on_hand").alias("on_hand")
+    known = (
+        stock.join(listed, "stock_code", "left")
+        .groupBy(code)
+        .agg(
+            F.min(F.when(box > 0, box)).alias("units_per_box"),
+            F.sum(F.greatest("on_hand", F.lit(0))).alias("on_hand"),
+        )
     )
     defaults = {"units_per_box": usual_box, "on_hand": 0}
     return products.join(known, "stock_code", "left").fillna(defaults)
@@ -43,7 +52,7 @@ def plan_orders(forecasts: DataFrame, products: DataFrame, service_level: float)
 
     Stock is topped up to the expected demand plus enough safety stock to last with probability
     ``service_level``. What is expected to be left over counts towards the next order, so a slow
-    seller does not get a new box every week.
+    seller does not get a new box every week. A period that outlasts the forecasts gets no order.
     """
     peak = F.concat_ws(
         "_and_",
@@ -59,6 +68,7 @@ def plan_orders(forecasts: DataFrame, products: DataFrame, service_level: float)
             peak.alias("peak"),
             F.sum("yhat").alias("expected_units"),
         )
+        .filter(peak_start(F.date_add("covers_to", 1)) > F.col("covers_to"))
     )
 
     # It is too late to order for a period under way, which can only sell what is on hand.

@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import rounded_amount
 from tillsight.operators.forecasting import forecast_errors
+from tillsight.operators.joins import keep_matching
 from tillsight.operators.series import weekly_totals
 from tillsight.runtime import materialize
+from tillsight.sources.forecast_csv import FORECAST_VALUES, forecast_points, parse_forecast_lines
 
 
-def newest_per_product(points: DataFrame) -> DataFrame:
-    """The points of each product's most recently issued file; ties take the largest file name."""
-    points = materialize(points)
-    newest = points.groupBy("stock_code").agg(
-        F.max(F.struct("issued_on", "file_name"))["file_name"].alias("file_name")
-    )
-    # Joining on the file, not the product, spreads a product that has very many files.
-    return points.join(newest, "file_name", "left_semi").select(
-        "stock_code", "ds", "file_name", "yhat", "yhat_lower", "yhat_upper"
+def newest_per_product(files: DataFrame) -> DataFrame:
+    """The points of each product's most recently issued readable file; ties take the largest name.
+
+    Each product's newest file is tried first. Its older ones are parsed only if that has no point.
+    """
+    first_choice = materialize(_points_of(_of_newest_files(files)))
+    unserved = materialize(files.select("stock_code").subtract(first_choice.select("stock_code")))
+    second_choice = _of_newest_files(materialize(_points_of(keep_matching(files, unserved))))
+    return first_choice.unionByName(second_choice).select(
+        "stock_code", "ds", "file_name", *FORECAST_VALUES
     )
 
 
@@ -31,3 +34,13 @@ def errors_per_file(points: DataFrame, lines: DataFrame) -> DataFrame:
     due = points.filter((F.weekday("ds") == 0) & (F.col("ds") > F.col("issued_on")) & has_ended)
     compared = due.join(actuals, ["stock_code", "ds"], "left").fillna({"y": 0.0})
     return forecast_errors(compared, ["file_name", "stock_code"])
+
+
+def _points_of(files: DataFrame) -> DataFrame:
+    return forecast_points(parse_forecast_lines(files))
+
+
+def _of_newest_files(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("issued_on", "file_name"))["file_name"].alias("file_name")
+    # Matching on the file, not the product, spreads a product that has very many files.
+    return keep_matching(rows, materialize(rows.groupBy("stock_code").agg(newest)[["file_name"]]))

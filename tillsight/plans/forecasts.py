@@ -1,14 +1,13 @@
 """Forecast revenue and demand, test the forecasts, and serve those published earlier."""
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import forecasting
-from tillsight.operators.forecasting import WEEKLY_REVENUE, fit_models
-from tillsight.operators.ordering import plan_orders, with_stock
+from tillsight.operators.forecasting import TOTAL_REVENUE, WEEKLY_REVENUE, fit_models
+from tillsight.operators.ordering import LONGEST_PERIOD_DAYS, plan_orders, with_stock
 from tillsight.operators.published_forecasts import errors_per_file, newest_per_product
 from tillsight.operators.series import (
     daily_revenue,
@@ -22,7 +21,7 @@ from tillsight.runtime import materialize, run_together
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import forecast_csv
 from tillsight.sources.forecast_csv import FORECAST_VALUES
-from tillsight.sources.run_store import Point, Run, RunStore, now
+from tillsight.sources.run_store import Point, RunStore
 from tillsight.sources.tables import read_table, read_table_or_empty, table_path
 from tillsight.sources.workspace import Workspace
 
@@ -36,20 +35,24 @@ COUNTRY = ["country"]
 
 def store_revenue_forecast(workspace: Workspace, settings: Settings) -> DataFrame:
     """Fit the stored weekly series; save the model, record the run and write the CSV."""
-    started_at = now()
-    weeks = _as_series(workspace.read(WEEKLY_TABLE))
-    # Were the constant key left in the plan, the optimizer would make a product of the join on it.
-    total = materialize(weeks.withColumn("series", F.lit("total")))
-    model = _save_models(workspace, "revenue", fit_models(total, ["series"], WEEKLY_REVENUE))
-    predicted = forecasting.forecast_with_history(
-        total, model, ["series"], settings.forecast_days, step_days=1
-    )
-    forecast = workspace.write("revenue_forecast", predicted.drop("series"))
-    run_together(
-        workspace.spark,
-        lambda: forecast_csv.write_forecast_csv(workspace, forecast),
-        lambda: _record_forecast_run(workspace, forecast, started_at, settings),
-    )
+    params = {"model_type": "AdditiveTrendSeason", "periods": settings.forecast_days}
+    with RunStore(workspace).tracking("Revenue_Forecast", **params) as run:
+        weeks = _as_series(workspace.read(WEEKLY_TABLE))
+        # Were the constant key left in the plan, the optimizer would make the join on it a product.
+        total = materialize(weeks.withColumn("series", F.lit("total")))
+        model = _save_models(workspace, "revenue", fit_models(total, ["series"], TOTAL_REVENUE))
+        run.artifacts["model"] = table_path(workspace.models.root, "revenue_forecast_models")
+        predicted = forecasting.forecast_with_history(
+            total, model, ["series"], settings.forecast_days, step_days=1
+        )
+        forecast = workspace.write("revenue_forecast", predicted.drop("series"))
+        fit_errors, _ = run_together(
+            workspace.spark,
+            forecasting.forecast_errors(forecast, []).first,
+            lambda: forecast_csv.write_forecast_csv(workspace, forecast),
+        )
+        log.info("The revenue forecast fits its history with %s.", fit_errors.asDict())
+        run.points += [Point(f"fit/{name}", fit_errors[name]) for name in ERROR_MEASURES]
     return forecast
 
 
@@ -150,7 +153,9 @@ def plan_product_orders(
     """
     workspace = Workspace(spark, out_dir)
     models = _fit_products(workspace, data_dir)
-    forecasts = forecasting.forecast_daily(models, "stock_code", settings.forecast_days)
+    # The last period may begin on the last day of the horizon, and needs a forecast to its end.
+    days = settings.forecast_days + LONGEST_PERIOD_DAYS - 1
+    forecasts = forecasting.forecast_daily(models, "stock_code", days)
     stock = read_table_or_empty(spark, data_dir, "product_stock")
     products = with_stock(models.select("stock_code", "noise"), stock, settings.units_per_box)
     return workspace.write("order_plan", plan_orders(forecasts, products, settings.service_level))
@@ -168,8 +173,8 @@ def read_forecast_files(
 
 def latest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve each product's most recent readable forecast; writes ``latest_forecasts``."""
-    points = forecast_csv.forecast_points(_parse_published(spark, data_dir))
-    return Workspace(spark, out_dir).write("latest_forecasts", newest_per_product(points))
+    newest = newest_per_product(read_table(spark, data_dir, "forecast_files"))
+    return Workspace(spark, out_dir).write("latest_forecasts", newest)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,18 +207,3 @@ def _save_models(workspace: Workspace, subject: str, models: DataFrame) -> DataF
     saved = workspace.models.write(f"{subject}_forecast_models", models)
     workspace.quarantine(f"{subject}_series_too_short", forecasting.skipped(saved))
     return saved
-
-
-def _record_forecast_run(
-    workspace: Workspace, forecast: DataFrame, started_at: datetime, settings: Settings
-) -> None:
-    fit_errors = forecasting.forecast_errors(forecast, []).first()
-    log.info("The revenue forecast fits its history with %s.", fit_errors.asDict())
-    run = Run(
-        "Revenue_Forecast",
-        started_at,
-        [Point(f"fit/{name}", fit_errors[name]) for name in ERROR_MEASURES],
-        {"model_type": "AdditiveTrendSeason", "periods": settings.forecast_days},
-        {"model": table_path(workspace.models.root, "revenue_forecast_models")},
-    )
-    RunStore(workspace).record(run)

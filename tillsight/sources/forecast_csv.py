@@ -1,12 +1,17 @@
 """Forecasts as CSV: a date, the forecast value and the two ends of its interval."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import once, parse_date, parse_decimal
-from tillsight.sources.folders import split_lines
+from tillsight.runtime import empty_frame
+from tillsight.sources.folders import has_data, split_lines
 from tillsight.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 FOLDER = "revenue_forecast_csv"
 FORECAST_SCHEMA = "ds date, yhat double, yhat_lower double, yhat_upper double"
 FORECAST_VALUES = ("yhat", "yhat_lower", "yhat_upper")
@@ -20,7 +25,10 @@ def write_forecast_csv(workspace: Workspace, forecast: DataFrame) -> None:
 
 
 def read_forecast_csv(workspace: Workspace) -> DataFrame:
-    """Read what ``write_forecast_csv`` wrote."""
+    """Read what ``write_forecast_csv`` wrote; if that is missing, warn and give no rows."""
+    if not has_data(workspace.spark, workspace.path(FOLDER)):
+        log.warning("There is no %s in %s; going on without it.", FOLDER, workspace.root)
+        return empty_frame(workspace.spark, FORECAST_SCHEMA)
     reader = workspace.spark.read.schema(FORECAST_SCHEMA)
     return reader.csv(workspace.path(FOLDER), header=True, mode="FAILFAST")
 
