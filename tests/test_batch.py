@@ -1,6 +1,8 @@
 """Whole batches, their restart, and the command line."""
 
 import json
+import shutil
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,9 +14,11 @@ from tillsight import cli
 from tillsight.catalog import all_jobs
 from tillsight.plain_sql import jobs_with_sql
 from tillsight.plans import batch
-from tillsight.plans.dashboard import batch_dashboard_tables
+from tillsight.plans.dashboard import batch_dashboard_tables, serve_batch_dashboard
 from tillsight.plans.stages import StageFailed
+from tillsight.plans.tracking import run_table
 from tillsight.settings import Settings
+from tillsight.sources.saved_models import load_forests
 
 QUICK = Settings(
     k_values=(2, 4, 6),
@@ -28,29 +32,48 @@ TOTALS = """
     FROM result
     GROUP BY customer_id
 """
-# These list settings or stages, and so have rows even when the tables have none.
-ROWS_WITHOUT_INPUT = {"cross_validate_grid": 27, "labeling_batch_run": 5}
+# These list settings, stages or runs, and so have rows even when the tables have none.
+ROWS_WITHOUT_INPUT = {"cross_validate_grid": 27, "labeling_batch_run": 5, "training_batch_run": 1}
 
 
-def test_full_batch_builds_everything_and_a_second_run_replaces_it(spark, awkward_dir, out_dir):
+@pytest.fixture(scope="module")
+def finished_batch(spark, awkward_dir, tmp_path_factory):
+    """The folder of a full batch, and the points of its dashboard."""
+    folder = str(tmp_path_factory.mktemp("batch"))
+    return folder, batch_dashboard_tables(spark, awkward_dir, folder, QUICK).toPandas()
+
+
+@pytest.fixture
+def batch_dir(finished_batch, out_dir):
+    """A copy of that folder, without the dashboard."""
+    shutil.copytree(finished_batch[0], out_dir, ignore=shutil.ignore_patterns("batch_dashboard"))
+    return out_dir
+
+
+def files_in_use(folder):
+    files = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
+    return {path for path in files if not any(part[0] in "._" for part in path.parts)}
+
+
+def test_full_batch_builds_everything_and_a_second_run_replaces_it(spark, awkward_dir, batch_dir):
     def data_files():
-        return set(Path(out_dir).rglob("part-*"))
+        return {path for path in files_in_use(batch_dir) if path.name.startswith(("part-", "run-"))}
 
-    first = rows_of(batch.full_batch_run(spark, awkward_dir, out_dir, QUICK))
+    first = rows_of(stored(spark, batch_dir, "customer_overview"))
     first_files = data_files()
-    customers = batch.full_batch_run(spark, awkward_dir, out_dir, QUICK)
+    customers = batch.full_batch_run(spark, awkward_dir, batch_dir, QUICK)
     assert_same_rows(customers, first)
     assert first_files & data_files() == set()
 
     totals = expected(awkward_dir, "merge_new_exports", TOTALS)
     assert_same_rows(customers.select(totals.column_names), totals)
     assert customers.filter("(cluster IS NULL) != (monetary IS NULL)").isEmpty()
-    summary = stored(spark, out_dir, "segment_summary")
+    summary = stored(spark, batch_dir, "segment_summary")
     assert_same_rows(
         customers.dropna().groupBy("cluster", "cluster_label").count(),
         rows_of(summary.select("cluster", "segment_label", "customer_count")),
     )
-    assert {path.stem for path in Path(out_dir, "models").iterdir()} >= {
+    assert {path.stem for path in Path(batch_dir, "models").iterdir()} >= {
         "cluster_models",
         "segment_RandomForest",
         "segment_LogisticRegression",
@@ -58,9 +81,76 @@ def test_full_batch_builds_everything_and_a_second_run_replaces_it(spark, awkwar
         "churn",
         "revenue_forecast_models",
     }
-    assert stored(spark, f"{out_dir}/run_store", "tracked_runs").count() == 7
-    panels = batch_dashboard_tables(spark, out_dir).agg(F.count_distinct("panel"))
-    assert panels.first() == (6,)
+    assert stored(spark, f"{batch_dir}/run_store", "tracked_runs").count() == 7
+
+
+def test_batch_that_fails_at_once_leaves_no_earlier_output(spark, awkward_dir, batch_dir):
+    unrelated = {Path("notes.txt"), Path("models", "forward_churn")}
+    for path in unrelated:
+        Path(batch_dir, path).write_text("mine")
+    with patch.object(batch, "store_landed_lines", side_effect=OSError), pytest.raises(StageFailed):
+        batch.full_batch_run(spark, awkward_dir, batch_dir, QUICK)
+    left = {path for path in files_in_use(batch_dir) if path.parts[0] != "stage_log.parquet"}
+    assert left == unrelated
+    assert len(list(Path(batch_dir).glob("_retired/*/models/churn"))) == 1
+
+
+def test_batch_that_fits_nothing_leaves_no_earlier_model(spark, empty_dir, batch_dir):
+    batch.full_batch_run(spark, empty_dir, batch_dir, QUICK)
+    models = {path.parts[1] for path in files_in_use(batch_dir) if path.parts[0] == "models"}
+    assert models == {"revenue_forecast_models.parquet"}
+    assert load_forests(spark, f"{batch_dir}/models", "segment") == []
+
+
+def test_dashboard_shows_what_the_batch_wrote(spark, finished_batch):
+    folder, points = finished_batch
+    panels = {name: rows.set_index("x") for name, rows in points.groupby("panel")}
+    customers = stored(spark, folder, "customer_overview").dropna().toPandas()
+    sizes, spend = panels["segment_size"], panels["segment_spend"]
+    assert len(panels) == 9 and not points.duplicated(["panel", "x"]).any()
+    assert sizes.y.sum() == len(customers)
+    assert (sizes.y * spend.y).sum() == pytest.approx(customers.monetary.sum())
+    assert dict(sizes.label) == dict(zip(customers.cluster.map(str), customers.cluster_label))
+    assert (points.label.notna() == points.panel.str.startswith("segment_")).all()
+    assert set(panels["wcss"].index) == {"2", "4", "6"}
+    classifiers = {"Random Forest", "Logistic Regression", "Decision Tree"}
+    assert set(panels["accuracy"].index) == classifiers
+    assert set(panels["auc"].index) == {"Churn_Prediction"}
+    forecast = stored(spark, folder, "revenue_forecast").collect()
+    assert dict(panels["forecast"].y) == {str(row.ds): row.yhat for row in forecast}
+    assert stored(spark, f"{folder}/batch_dashboard", "runs").count() == 7
+
+
+def test_missing_batch_output_empties_only_its_panels(spark, finished_batch, tmp_path, caplog):
+    folder, points = finished_batch
+    assert serve_batch_dashboard(spark, str(tmp_path)).isEmpty()
+    assert "There is no revenue_forecast_csv" in caplog.text
+    shutil.copytree(f"{folder}/segment_summary.parquet", tmp_path / "segment_summary.parquet")
+    segments = points[points.panel.str.startswith("segment_")].itertuples(index=False, name=None)
+    assert_same_rows(serve_batch_dashboard(spark, str(tmp_path)), list(segments))
+
+
+def test_failed_fit_stays_visible_beside_its_retry(spark, small_dir, out_dir):
+    impossible = replace(QUICK, grids=QUICK.grids | {"DecisionTree": {"max_depth": [-1]}})
+    with pytest.raises(StageFailed, match="classifiers"):
+        batch.training_batch_run(spark, small_dir, out_dir, impossible)
+    first = run_table(spark, f"{out_dir}/run_store").collect()
+    assert [run.run_name for run in first if run.status != "FINISHED"] == ["DecisionTree"]
+
+    fits = batch.training_batch_run(spark, small_dir, out_dir, QUICK, resume=True)
+    scored = [(1, "Customer_Clustering_Final"), (2, "DecisionTree"), (2, "Churn_Prediction")]
+    scored += [(n, name) for n in (1, 2) for name in ("RandomForest", "LogisticRegression")]
+    assert_same_rows(
+        fits.withColumn("score", F.isnotnull("score")),
+        [
+            *((*run, "FINISHED", True, True, True) for run in scored),
+            (1, "Customer_Clustering", "FINISHED", True, False, False),
+            (1, "DecisionTree", "FAILED", True, False, False),
+            (2, "Revenue_Forecast", "FINISHED", True, True, False),
+        ],
+    )
+    later = run_table(spark, f"{out_dir}/run_store").collect()
+    assert all(run in later for run in first)
 
 
 def test_failed_batch_stops_and_resumes_where_it_failed(spark, small_dir, out_dir):
@@ -91,9 +181,7 @@ def test_failed_batch_stops_and_resumes_where_it_failed(spark, small_dir, out_di
         assert_same_rows(stored(spark, out_dir, table), wanted)
 
 
-@pytest.mark.parametrize(
-    "name", sorted(all_jobs().keys() - jobs_with_sql() - {"batch_dashboard_tables"})
-)
+@pytest.mark.parametrize("name", sorted(all_jobs().keys() - jobs_with_sql()))
 def test_model_jobs_bear_empty_tables(spark, empty_dir, name):
     assert all_jobs()[name](spark, empty_dir).count() == ROWS_WITHOUT_INPUT.get(name, 0)
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -176,6 +177,23 @@ def test_cluster_classifier_agrees_with_the_nearest_centre(spark, medium_dir):
     assert scores.filter("predicted_cluster = nearest_cluster").count() >= 0.95 * scores.count()
 
 
+def test_saved_cluster_classifier_scores_like_the_fitted_one(spark, small_dir, out_dir):
+    with patch.object(segment_models, "save_fitted", wraps=segment_models.save_fitted) as saving:
+        scores = segment_models.cluster_classifier_scoring(spark, small_dir, out_dir)
+    today = load_customers(spark, small_dir, DEFAULTS).dropna(subset="monetary")
+    fitted = saving.call_args.args[2]
+    for model in (fitted, PipelineModel.load(f"{out_dir}/models/cluster_classifier")):
+        direct = model.transform(today).withColumn("predicted_cluster", F.expr("int(prediction)"))
+        assert_same_rows(scores.drop("nearest_cluster"), direct["customer_id", "predicted_cluster"])
+
+
+def test_label_order_is_saved(spark, small_dir, out_dir):
+    segment_models.index_segment_labels(spark, small_dir, out_dir)
+    order = "SELECT DISTINCT * EXCLUDE (customer_id) FROM result"
+    saved = stored(spark, f"{out_dir}/models", "label_order")
+    assert_same_rows(saved, expected(small_dir, "index_segment_labels", order))
+
+
 def test_models_bear_one_training_customer_and_one_class(spark, tmp_path):
     # Customer 1 falls in the training part and customer 3 in the test part.
     data_dir = write_tables(tmp_path, transactions_raw=[sale("1"), sale("3")])

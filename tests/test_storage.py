@@ -14,6 +14,7 @@ from tillsight.functions.labels import Thresholds
 from tillsight.runtime import small_frame
 from tillsight.settings import DEFAULTS, parse_settings, read_settings
 from tillsight.sources.batch_tables import BatchTable, KeyedTable
+from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.run_store import Point, Run, RunStore, now
 from tillsight.sources.tables import SchemaError, read_table
 from tillsight.sources.workspace import Workspace
@@ -92,6 +93,42 @@ def test_keyed_table_keeps_the_newest_rows_across_compaction(spark, out_dir):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
+def test_ledger_opens_only_the_months_of_a_batch_and_compacts_itself(spark, out_dir):
+    line = "invoice_no string, invoice_date timestamp"
+    ledger = LineLedger(Workspace(spark, out_dir), "lines", line, fan_in=2)
+
+    def lines(invoices, months):
+        rows = [(str(n), f"2024-0{month}-15T10:00:00Z") for n in invoices for month in months]
+        return small_frame(spark, rows, line)
+
+    files_in_use = []
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6, 7]:
+        added = ledger.add(batch, lines(range(batch + 1), [1, 2, 3]))
+        assert_same_rows(added, lines([batch], [1, 2, 3]))
+        files_in_use.append(len(ledger.read().inputFiles()))
+    assert files_in_use == [3, 3, 6, 3, 3, 6, 6, 9, 3]
+    assert_same_rows(ledger.read(), lines(range(8), [1, 2, 3]))
+    opened = ledger.possible_originals(lines([9], [2]), before=7).inputFiles()
+    assert [Path(file).parent.name for file in opened] == ["sale_month=2024-02-01"] * 3
+
+
+def test_run_is_visible_while_it_runs_and_after_it_failed(spark, out_dir):
+    store = RunStore(Workspace(spark, out_dir))
+
+    def states():
+        return store.read("tracked_runs").selectExpr("run_name", "status", "end_time IS NOT NULL")
+
+    with store.tracking("First"):
+        assert_same_rows(states(), [("First", "RUNNING", False)])
+    with pytest.raises(MemoryError), store.tracking("Second", depth=5) as run:
+        run.points.append(Point("loss", 0.5))
+        raise MemoryError
+    assert_same_rows(states(), [("First", "FINISHED", True), ("Second", "FAILED", True)])
+    assert_same_rows(store.read("run_metrics")["run_id", "value"], [(run.run_id, 0.5)])
+    assert_same_rows(store.read("run_params"), [(run.run_id, "depth", "5")])
+    assert store.read("experiments").count() == 1
+
+
 def test_recording_a_run_twice_adds_nothing(spark, out_dir):
     store = RunStore(Workspace(spark, out_dir))
     points = [Point("auc", float("nan"), 3), Point("absent", None)]

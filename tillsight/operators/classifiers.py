@@ -7,7 +7,7 @@ from fractions import Fraction
 from statistics import mean
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -74,12 +74,32 @@ class Trial(NamedTuple):
         return float(mean(shares)) if shares else None
 
 
-def list_candidates(grids: Grids) -> list[Candidate]:
+class Examples(NamedTuple):
+    """Training rows as MLlib wants them, and the steps that lead to them and back to labels."""
+
+    rows: DataFrame
+    scaling: Sequence[Transformer]
+    naming: IndexToString
+
+    def fit(self, candidate: Candidate, seed: int) -> PipelineModel:
+        """A model from raw features to ``predicted_label``, which can be saved and used alone."""
+        return PipelineModel([*self.scaling, candidate.estimator(seed).fit(self.rows), self.naming])
+
+
+class Fold(NamedTuple):
+    """The rows that validate and how many they are, and the other rows unless either are none."""
+
+    validation: DataFrame
+    size: int
+    rest: Examples | None
+
+
+def list_candidates(grids: Grids, model_names: Iterable[str] = CLASSIFIERS) -> list[Candidate]:
     """Every combination in the grids, smaller numbers first. No grid means MLlib's defaults."""
     if unknown := grids.keys() - CLASSIFIERS.keys():
         raise ValueError(f"Unknown classifiers: {', '.join(sorted(unknown))}.")
     found = []
-    for model_name in CLASSIFIERS:
+    for model_name in model_names:
         grid = grids.get(model_name, {})
         if not all(grid.values()):
             raise ValueError(f"The grid of {model_name} has a parameter without values.")
@@ -89,13 +109,8 @@ def list_candidates(grids: Grids) -> list[Candidate]:
     return found
 
 
-def fit_label_models(
-    training: DataFrame, candidates: Sequence[Candidate], seed: int
-) -> list[PipelineModel]:
-    """Fit the candidates side by side on one scaling of the training rows.
-
-    Each model leads from raw features to ``predicted_label``, so it can be saved and used alone.
-    """
+def prepare(training: DataFrame) -> Examples:
+    """Number the labels and scale the features, once for any number of fits."""
     preparation = Pipeline(
         stages=[
             StringIndexer(inputCol="segment_label", outputCol="label"),
@@ -107,42 +122,50 @@ def fit_label_models(
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_label", labels=indexer.labels
     )
-    examples = materialize(preparation.transform(training).select("features", "label"))
-    return map_together(
-        training.sparkSession,
-        lambda each: PipelineModel([*scaling, each.estimator(seed).fit(examples), naming]),
-        candidates,
-    )
+    rows = materialize(preparation.transform(training).select("features", "label"))
+    return Examples(rows, scaling, naming)
+
+
+def prepare_folds(training: DataFrame) -> list[Fold]:
+    """Each fold with the other folds' rows, which are scaled without it."""
+
+    def one(number: int) -> Fold:
+        in_fold = fold("customer_id") == number
+        validation, rest = training.filter(in_fold), training.filter(~in_fold)
+        size = validation.count()
+        return Fold(validation, size, None if size == 0 or rest.isEmpty() else prepare(rest))
+
+    return map_together(training.sparkSession, one, range(FOLDS))
 
 
 def labels_and_divisors(model: PipelineModel) -> tuple[list[str], list[float]]:
-    """The class names of one of ``fit_label_models``, and what it divides the features by."""
+    """The class names of a model from ``Examples.fit``, and what it divides the features by."""
     _, scaler, _, naming = model.stages
     return naming.getLabels(), scaler.std.toArray().tolist()
 
 
-def cross_validate(training: DataFrame, candidates: Sequence[Candidate], seed: int) -> list[Trial]:
-    """Judge every candidate on each fold with a scaling and a model fitted on the other folds.
+def cross_validate(
+    folds: Sequence[Fold], candidates: Sequence[Candidate], seed: int
+) -> list[Trial]:
+    """Judge every candidate on each fold with a model fitted on the other folds.
 
     Unlike MLlib's ``CrossValidator``, this reports single folds, bears empty ones, runs the folds
-    side by side and prepares each fold once for all candidates.
+    side by side and scores all candidates in one pass over a fold.
     """
-    spark = training.sparkSession
-
-    def validate(fold_no: int) -> list[tuple[int, int]]:
-        in_fold = fold("customer_id") == fold_no
-        validation, rest = training.filter(in_fold), training.filter(~in_fold)
-        rows = validation.count()
-        if rows == 0 or rest.isEmpty():
-            return [(rows, 0)] * len(candidates)
-        return map_together(
-            spark,
-            lambda model: (rows, model.transform(validation).filter(is_correct()).count()),
-            fit_label_models(rest, candidates, seed),
-        )
-
-    by_fold = map_together(spark, validate, range(FOLDS))
-    return [Trial(candidate, folds) for candidate, *folds in zip(candidates, *by_fold)]
+    spark = folds[0].validation.sparkSession
+
+    def validate(each: Fold) -> list[tuple[int, int]]:
+        if each.rest is None:
+            return [(each.size, 0)] * len(candidates)
+        scored = each.validation
+        models = map_together(spark, lambda candidate: each.rest.fit(candidate, seed), candidates)
+        verdicts = [f"correct_{number}" for number in range(len(models))]
+        for verdict, model in zip(verdicts, models):
+            scored = model.transform(scored).select(*scored.columns, is_correct().alias(verdict))
+        return [(each.size, right) for right in scored.agg(*map(F.count_if, verdicts)).first()]
+
+    by_fold = map_together(spark, validate, folds)
+    return [Trial(candidate, counts) for candidate, *counts in zip(candidates, *by_fold)]
 
 
 def best_trials(trials: Sequence[Trial]) -> list[Trial]:

@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.labels import segment_label
 from tillsight.operators.centroids import assign
+from tillsight.operators.classifiers import CLASSIFIERS
 from tillsight.operators.features import RFM
+from tillsight.operators.runs import run_outcomes
 from tillsight.plans.churn import store_churn_model
 from tillsight.plans.clustering import CLUSTER_TABLE, store_clusters
-from tillsight.plans.customers import RFM_TABLE, store_features
+from tillsight.plans.customers import CHURN_TABLE, RFM_TABLE, store_features
 from tillsight.plans.forecasts import store_revenue_forecast
-from tillsight.plans.ingestion import LANDED_TABLE, store_clean_lines, store_landed_lines
+from tillsight.plans.ingestion import (
+    BAD_DATE_TABLE,
+    LANDED_TABLE,
+    REJECT_TABLE,
+    store_clean_lines,
+    store_landed_lines,
+)
 from tillsight.plans.inputs import CLEAN_TABLE, load_raw, saved_clusterings
-from tillsight.plans.sales import store_weekly_revenue
-from tillsight.plans.segment_models import store_segment_classifiers
+from tillsight.plans.sales import WEEKLY_TABLE, store_weekly_revenue
+from tillsight.plans.segment_models import PREDICTION_TABLE, store_segment_classifiers
 from tillsight.plans.segments import LABEL_TABLE, SUMMARY_TABLE, store_labels, store_summary
-from tillsight.plans.stages import Stage, run_stages
+from tillsight.plans.stages import Stage, attempt_at, run_stages
 from tillsight.settings import DEFAULTS, Settings
-from tillsight.sources.run_store import RunStore
+from tillsight.sources import forecast_csv, run_store
+from tillsight.sources.saved_models import published_folders
 from tillsight.sources.workspace import Workspace
 
 CUSTOMER_TABLE = "customer_overview"
@@ -36,8 +45,9 @@ def full_batch_run(
 ) -> DataFrame:
     """Run everything from raw lines and exports to clusters, classifiers and the forecast.
 
-    Each table, model and run record of an earlier batch in ``out_dir`` is replaced. The batch stops
-    at the first failing stage, and ``resume`` carries on from there. Returns ``customer_overview``.
+    Each table, model and run record of an earlier batch in ``out_dir`` is first moved to the folder
+    ``_retired``; other files stay. The batch stops at the first failing stage, and ``resume``
+    carries on from there. Returns ``customer_overview``.
     """
     workspace = Workspace(spark, out_dir)
 
@@ -45,28 +55,37 @@ def full_batch_run(
         landed = workspace.read(LANDED_TABLE)
         return load_raw(spark, data_dir).unionByName(landed, allowMissingColumns=True)
 
-    def from_table(step: Step, table: str) -> Callable[[], DataFrame]:
-        return lambda: step(workspace, workspace.read(table), settings)
-
-    stages = [
-        Stage("land", lambda: store_landed_lines(workspace, data_dir)),
-        Stage("clean", lambda: store_clean_lines(workspace, all_raw_rows())),
-        Stage("features", from_table(store_features, CLEAN_TABLE)),
-        Stage("weekly", lambda: store_weekly_revenue(workspace, workspace.read(CLEAN_TABLE))),
-        Stage("clusters", from_table(store_clusters, RFM_TABLE)),
-        Stage("labels", from_table(store_labels, CLUSTER_TABLE)),
-        Stage("summary", from_table(store_summary, LABEL_TABLE)),
-        Stage("overview", from_table(_store_overview, CLUSTER_TABLE)),
-        Stage("classifiers", from_table(store_segment_classifiers, LABEL_TABLE)),
-        Stage("churn", lambda: store_churn_model(workspace, settings)),
-        Stage("forecast", lambda: store_revenue_forecast(workspace, settings)),
-    ]
+    land = Stage(
+        "land", lambda: store_landed_lines(workspace, data_dir), [LANDED_TABLE, REJECT_TABLE]
+    )
     if not resume:
-        RunStore(workspace).start_empty()
-    run_stages(workspace, stages, resume)
+        workspace.retire([run_store.FOLDER])
+    run_stages(workspace, [land, *_stages(workspace, all_raw_rows, settings).values()], resume)
     return workspace.read(CUSTOMER_TABLE)
 
 
+def training_batch_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    resume: bool = False,
+) -> DataFrame:
+    """Refit all models on the raw lines alone, and list every recorded fit with its outcome.
+
+    The store is only added to, so a fit that failed stays visible beside its retry under
+    ``resume``. Fits from before the batch's first attempt are listed as attempt 0.
+    """
+    workspace = Workspace(spark, out_dir)
+    stages = _stages(workspace, lambda: load_raw(spark, data_dir), settings)
+    run_stages(workspace, list(stages.values()), resume)
+    tables = map(run_store.RunStore(workspace).read, ["tracked_runs", "run_metrics", "run_tags"])
+    attempt = attempt_at(workspace, F.col("start_time")).alias("attempt")
+    return run_outcomes(*tables).select(
+        attempt, "run_name", "status", "has_ended", "has_model", "score"
+    )
+
+
 def labeling_stages(workspace: Workspace, data_dir: str, settings: Settings) -> list[Stage]:
     """The stages from raw lines to labels and their summary under the newest saved clustering."""
     spark = workspace.spark
@@ -75,13 +94,9 @@ def labeling_stages(workspace: Workspace, data_dir: str, settings: Settings) ->
         newest = saved_clusterings(spark, data_dir, settings, newest_only=True)
         return store_labels(workspace, assign(workspace.read(RFM_TABLE), newest), settings)
 
-    return [
-        Stage("clean", lambda: store_clean_lines(workspace, load_raw(spark, data_dir))),
-        Stage("features", lambda: store_features(workspace, workspace.read(CLEAN_TABLE), settings)),
-        Stage("weekly", lambda: store_weekly_revenue(workspace, workspace.read(CLEAN_TABLE))),
-        Stage("labels", labels),
-        Stage("summary", lambda: store_summary(workspace, workspace.read(LABEL_TABLE), settings)),
-    ]
+    stages = _stages(workspace, lambda: load_raw(spark, data_dir), settings)
+    stages["labels"] = stages["labels"]._replace(run=labels)
+    return [stages[name] for name in ("clean", "features", "weekly", "labels", "summary")]
 
 
 def labeling_batch_run(
@@ -100,6 +115,57 @@ def labeling_batch_run(
     return run_stages(workspace, labeling_stages(workspace, data_dir, settings), resume)
 
 
+def _stages(
+    workspace: Workspace, raw_rows: Callable[[], DataFrame], settings: Settings
+) -> dict[str, Stage]:
+    """The stages from raw rows to all models, by name and in order."""
+
+    def from_table(step: Step, table: str) -> Callable[[], DataFrame]:
+        return lambda: step(workspace, workspace.read(table), settings)
+
+    stages = [
+        Stage(
+            "clean", lambda: store_clean_lines(workspace, raw_rows()), [CLEAN_TABLE, BAD_DATE_TABLE]
+        ),
+        Stage("features", from_table(store_features, CLEAN_TABLE), [RFM_TABLE, CHURN_TABLE]),
+        Stage(
+            "weekly",
+            lambda: store_weekly_revenue(workspace, workspace.read(CLEAN_TABLE)),
+            [WEEKLY_TABLE],
+        ),
+        Stage(
+            "clusters",
+            from_table(store_clusters, RFM_TABLE),
+            [CLUSTER_TABLE, "elbow_curve", "models/cluster_models"],
+        ),
+        Stage("labels", from_table(store_labels, CLUSTER_TABLE), [LABEL_TABLE]),
+        Stage("summary", from_table(store_summary, LABEL_TABLE), [SUMMARY_TABLE]),
+        Stage("overview", from_table(_store_overview, CLUSTER_TABLE), [CUSTOMER_TABLE]),
+        Stage(
+            "classifiers",
+            from_table(store_segment_classifiers, LABEL_TABLE),
+            [PREDICTION_TABLE],
+            [
+                *(f"models/segment_{name}" for name in CLASSIFIERS),
+                *(f"models/{folder}" for folder in published_folders("segment")),
+            ],
+        ),
+        Stage(
+            "churn",
+            lambda: store_churn_model(workspace, settings),
+            ["churn_test_predictions"],
+            ["models/churn"],
+        ),
+        Stage(
+            "forecast",
+            lambda: store_revenue_forecast(workspace, settings),
+            ["revenue_forecast", "revenue_series_too_short", "models/revenue_forecast_models"],
+            [forecast_csv.FOLDER],
+        ),
+    ]
+    return {stage.name: stage for stage in stages}
+
+
 def _store_overview(workspace: Workspace, clustered: DataFrame, settings: Settings) -> DataFrame:
     # One row per cluster of the chosen fit.
     cluster_labels = workspace.read(SUMMARY_TABLE).select(

@@ -21,7 +21,7 @@ from tillsight.plans.customers import CHURN_COLUMNS, CHURN_TABLE
 from tillsight.plans.inputs import load_clean, load_customers, saved_forests
 from tillsight.runtime import materialize, run_together, small_frame
 from tillsight.settings import DEFAULTS, Settings
-from tillsight.sources.run_store import Point, Run, RunStore, now
+from tillsight.sources.run_store import Point, RunStore
 from tillsight.sources.saved_models import publish_trees, save_fitted
 from tillsight.sources.workspace import Workspace
 
@@ -181,7 +181,6 @@ def _train_and_test(
     workspace: Workspace, examples: DataFrame, kind: ChurnModel, settings: Settings
 ) -> DataFrame:
     """The test examples with ``churn_probability`` and ``auc``; the model is saved and recorded."""
-    started_at = now()
     held_out = is_test("customer_id")
     training = in_stable_order(examples.filter(~held_out))
     if training.isEmpty():
@@ -189,23 +188,22 @@ def _train_and_test(
         unknown = F.lit(None).cast("double")
         return training.withColumns({"churn_probability": unknown, "auc": unknown})
 
-    model = fit_forest(training, kind.features, "is_churned", 2, FOREST_DEPTH, settings.seed)
-    probability = vector_to_array(F.col("probability"))[1].alias("churn_probability")
-    tested = workspace.write(
-        f"{kind.name}_test_predictions",
-        model.transform(examples.filter(held_out)).select(*examples.columns, probability),
-    )
-    path, area = run_together(
-        workspace.spark,
-        lambda: _save(workspace.models, kind, model),
-        lambda: exact_auc(tested.withColumn("model_id", F.lit(0))).first(),
-    )
-    auc = area.auc if area else None
-    log.info("%s has a test AUC of %s.", kind.run_name, auc)
     params = {"churn_days": settings.churn_days, "seed": settings.seed}
-    RunStore(workspace).record(
-        Run(kind.run_name, started_at, [Point("auc", auc)], params, {"model": path})
-    )
+    with RunStore(workspace).tracking(kind.run_name, **params) as run:
+        model = fit_forest(training, kind.features, "is_churned", 2, FOREST_DEPTH, settings.seed)
+        probability = vector_to_array(F.col("probability"))[1].alias("churn_probability")
+        tested = workspace.write(
+            f"{kind.name}_test_predictions",
+            model.transform(examples.filter(held_out)).select(*examples.columns, probability),
+        )
+        run.artifacts["model"], area = run_together(
+            workspace.spark,
+            lambda: _save(workspace.models, kind, model),
+            lambda: exact_auc(tested.withColumn("model_id", F.lit(0))).first(),
+        )
+        auc = area.auc if area else None
+        log.info("%s has a test AUC of %s.", kind.run_name, auc)
+        run.points.append(Point("auc", auc))
     return tested.withColumn("auc", F.lit(auc).cast("double"))
 
 

@@ -16,7 +16,7 @@ from tillsight.operators.training_data import in_stable_order
 from tillsight.plans.inputs import load_clean, load_customers, saved_clusterings
 from tillsight.runtime import run_together, small_frame
 from tillsight.settings import DEFAULTS, Settings
-from tillsight.sources.run_store import Point, Run, RunStore, now
+from tillsight.sources.run_store import Point, Run, RunStore
 from tillsight.sources.saved_models import add_clustering, save_clustering
 from tillsight.sources.tables import read_table_or_empty, table_path
 from tillsight.sources.workspace import Workspace
@@ -35,36 +35,30 @@ def store_clusters(workspace: Workspace, customers: DataFrame, settings: Setting
 
     Returns all customers with their ``cluster``, the ``chosen_k`` and the sweep's ``costs``.
     """
-    spark, started_at = workspace.spark, now()
-    fits = _sweep(customers, settings)
+    spark = workspace.spark
+    fits = _tracked_sweep(workspace, customers, settings)
     curve = small_frame(
         spark,
         [(SWEEP_RUN, k, fit.wcss, fit.silhouette) for k, fit in fits.items()],
         "sweep string, k int, cost double, silhouette double",
     )
-    chosen_k = elbow_points(curve, "sweep").first().elbow_k if fits else None
-    log.info("The elbow of the cost curve lies at k = %s.", chosen_k)
-
-    def save_model_and_runs() -> None:
-        model_id = save_clustering(workspace.models, fits[chosen_k].model)
-        final_run = Run(
-            f"{SWEEP_RUN}_Final",
-            started_at,
-            [Point(FINAL_SILHOUETTE, fits[chosen_k].silhouette)],
-            {"optimal_k": chosen_k},
-            {"model": _model_location(workspace.models.root, model_id)},
-        )
-        RunStore(workspace).record(_sweep_run(fits, started_at, settings), final_run)
 
-    placed = centroids.assign(customers, [fits[chosen_k].model] if fits else []).select(
-        *customers.columns, *SCALED, "cluster"
-    )
-    clustered, *_ = run_together(
+    def choose_and_save() -> int:
+        with RunStore(workspace).tracking(f"{SWEEP_RUN}_Final") as run:
+            k = run.params["optimal_k"] = elbow_points(curve, "sweep").first().elbow_k
+            log.info("The elbow of the cost curve lies at k = %d.", k)
+            run.points.append(Point(FINAL_SILHOUETTE, fits[k].silhouette))
+            model_id = save_clustering(workspace.models, fits[k].model)
+            run.artifacts["model"] = _model_location(workspace.models.root, model_id)
+        return k
+
+    chosen_k, _ = run_together(
         spark,
-        lambda: workspace.write(CLUSTER_TABLE, placed),
+        lambda: choose_and_save() if fits else None,
         lambda: workspace.write("elbow_curve", curve.drop("sweep")),
-        *([save_model_and_runs] if fits else []),
     )
+    placed = centroids.assign(customers, [fits[chosen_k].model] if fits else [])
+    clustered = workspace.write(CLUSTER_TABLE, placed[[*customers.columns, *SCALED, "cluster"]])
     costs = F.lit([fit.wcss for fit in fits.values()]).cast("array<double>")
     return clustered.withColumns({"chosen_k": F.lit(chosen_k).cast("int"), "costs": costs})
 
@@ -101,9 +95,8 @@ def kmeans_sweep(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit a clustering for each k, report all centres, and record cost and silhouette by k."""
-    started_at = now()
-    fits = _sweep(load_customers(spark, data_dir, settings), settings)
-    RunStore(Workspace(spark, out_dir)).record(_sweep_run(fits, started_at, settings))
+    customers = load_customers(spark, data_dir, settings)
+    fits = _tracked_sweep(Workspace(spark, out_dir), customers, settings)
     rows = [
         (k, cluster, *center, stats.customer_count, fit.wcss, fit.silhouette)
         for k, fit in fits.items()
@@ -216,15 +209,15 @@ def log_evaluation_runs(
     return store.read("run_metrics")
 
 
-def _sweep(customers: DataFrame, settings: Settings) -> dict[int, kmeans.Fit]:
-    points = in_stable_order(with_all_features(customers).select("customer_id", *RFM))
-    return kmeans.sweep(points, settings.k_values, settings.seed)
-
-
-def _sweep_run(fits: dict[int, kmeans.Fit], started_at: datetime, settings: Settings) -> Run:
-    costs = [Point(COST, fit.wcss, k) for k, fit in fits.items()]
-    scores = [Point(SILHOUETTE, fit.silhouette, k) for k, fit in fits.items()]
-    return Run(SWEEP_RUN, started_at, costs + scores, {"seed": settings.seed})
+def _tracked_sweep(
+    workspace: Workspace, customers: DataFrame, settings: Settings
+) -> dict[int, kmeans.Fit]:
+    with RunStore(workspace).tracking(SWEEP_RUN, seed=settings.seed) as run:
+        points = in_stable_order(with_all_features(customers).select("customer_id", *RFM))
+        fits = kmeans.sweep(points, settings.k_values, settings.seed)
+        for k, fit in fits.items():
+            run.points += [Point(COST, fit.wcss, k), Point(SILHOUETTE, fit.silhouette, k)]
+    return fits
 
 
 def _model_location(model_dir: str, model_id: int) -> str:

@@ -1,28 +1,37 @@
 """The tables behind the dashboard: one per panel, with the panel's rows and its chart points."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.parsing import finite
+from tillsight.operators import runs
 from tillsight.operators.centroids import assign
 from tillsight.operators.features import rfm_features
 from tillsight.operators.published_forecasts import newest_per_product
-from tillsight.operators.runs import COMPARED_METRICS, model_ranking, newest_sweep_curves
 from tillsight.operators.segments import summarize_clusters
+from tillsight.plans.batch import full_batch_run
 from tillsight.plans.inputs import CLEAN_TABLE, has_lines, load_clean, saved_clusterings
 from tillsight.plans.segments import SUMMARY_TABLE
 from tillsight.runtime import map_together, materialize, run_together, union_all
 from tillsight.settings import DEFAULTS, Settings
-from tillsight.sources.forecast_csv import forecast_points, parse_forecast_lines, read_forecast_csv
-from tillsight.sources.run_store import RunStore
+from tillsight.sources import run_store
+from tillsight.sources.forecast_csv import read_forecast_csv
 from tillsight.sources.tables import read_table_or_empty
 from tillsight.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 ONLY_SERIES = "all"
+# The panels of a batch's segments, by the column of the summary that each shows.
+SEGMENT_PANELS = {
+    "segment_size": "customer_count",
+    "segment_recency": "avg_recency",
+    "segment_frequency": "avg_frequency",
+    "segment_spend": "avg_monetary",
+}
 
 
 def refresh_dashboard_tables(
@@ -37,66 +46,94 @@ def refresh_dashboard_tables(
     def read(table: str) -> DataFrame:
         return read_table_or_empty(spark, data_dir, table)
 
-    def segments() -> DataFrame:
+    def summarize() -> DataFrame:
         lines = load_clean(spark, data_dir) if has_lines(spark, data_dir) else read(CLEAN_TABLE)
         customers = rfm_features(lines, settings.churn_days)
         newest = saved_clusterings(spark, data_dir, settings, newest_only=True)
         return summarize_clusters(assign(customers, newest), settings.thresholds)
 
-    def forecasts() -> DataFrame:
-        return newest_per_product(forecast_points(parse_forecast_lines(read("forecast_files"))))
-
-    return _publish(Workspace(spark, out_dir), segments, forecasts, read)
+    tracked, metrics = read("tracked_runs"), read("run_metrics")
+    segments, forecasts, curves, ranking = run_together(
+        spark,
+        summarize,
+        lambda: newest_per_product(read("forecast_files")),
+        lambda: materialize(runs.newest_sweep_curves(tracked, metrics)),
+        lambda: materialize(runs.model_ranking(tracked, metrics)),
+    )
+    experiment = F.col("experiment_id")
+    panels = {
+        "segment_spend": _charted(segments, "cluster", "avg_monetary", series=F.lit(ONLY_SERIES)),
+        "forecast": _charted(forecasts, "ds", "yhat", series=F.col("stock_code")),
+        **_run_panels(curves, ranking, "run_id", series=experiment),
+    }
+    return _publish(Workspace(spark, out_dir).child("dashboard"), panels, "series", "x", "y")
 
 
-def batch_dashboard_tables(
+def serve_batch_dashboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the same panels from the output folder of a full batch, given as ``data_dir``."""
-    batch = Workspace(spark, data_dir)
-
-    def forecasts() -> DataFrame:
-        return read_forecast_csv(batch).withColumn("stock_code", F.lit(ONLY_SERIES))
-
-    workspace = Workspace(spark, out_dir)
-    return _publish(workspace, lambda: batch.read(SUMMARY_TABLE), forecasts, RunStore(batch).read)
-
+    """Publish the panels of a finished batch, whose output folder is ``data_dir``.
 
-def _publish(
-    workspace: Workspace,
-    build_segments: Callable[[], DataFrame],
-    build_forecasts: Callable[[], DataFrame],
-    read_run_table: Callable[[str], DataFrame],
-) -> DataFrame:
-    spark, folder = workspace.spark, workspace.child("dashboard")
-    runs, metrics = read_run_table("tracked_runs"), read_run_table("run_metrics")
-    segments, forecasts, curves, ranking = run_together(
+    Only its summary, forecast CSV and run store are read, and a missing one empties just its own
+    panels. They go to the folder ``batch_dashboard``, with the wide table of the batch's ``runs``.
+    Returns all chart points; those of the segments carry their cluster's ``label``.
+    """
+    batch, folder = Workspace(spark, data_dir), Workspace(spark, out_dir).child("batch_dashboard")
+    tracked, metrics, params, tags = map_together(
         spark,
-        build_segments,
-        build_forecasts,
-        lambda: materialize(newest_sweep_curves(runs, metrics)),
-        lambda: materialize(model_ranking(runs, metrics)),
+        lambda table: read_table_or_empty(spark, batch.path(run_store.FOLDER), table),
+        ["tracked_runs", "run_metrics", "run_params", "run_tags"],
     )
-    experiment = F.col("experiment_id")
+    fields = runs.run_fields(runs.latest_values(metrics), params, tags)
+    segments, curves, scores, _ = run_together(
+        spark,
+        lambda: read_table_or_empty(spark, data_dir, SUMMARY_TABLE),
+        lambda: materialize(runs.newest_sweep_curves(tracked, metrics)),
+        lambda: materialize(
+            runs.model_scores(runs.newest_finished(tracked), metrics, runs.COMPARED_METRICS)
+        ),
+        lambda: folder.write("runs", runs.wide_runs(tracked, fields)),
+    )
+    no_label = F.lit(None).cast("string")
     panels = {
-        "segment_spend": _charted(segments, F.lit(ONLY_SERIES), "cluster", "avg_monetary"),
-        "forecast": _charted(forecasts, F.col("stock_code"), "ds", "yhat"),
-        "wcss": _charted(curves, experiment, "k", "wcss"),
-        "silhouette": _charted(curves, experiment, "k", "silhouette"),
-    } | {
-        metric: _charted(ranking.filter(F.col("metric") == metric), experiment, "run_id", "score")
-        for metric in COMPARED_METRICS
+        **{
+            panel: _charted(segments, "cluster", column, label=F.col("segment_label"))
+            for panel, column in SEGMENT_PANELS.items()
+        },
+        "forecast": _charted(read_forecast_csv(batch), "ds", "yhat", label=no_label),
+        **_run_panels(curves, scores, "model_label", label=no_label),
+    }
+    return _publish(folder, panels, "x", "y", "label")
+
+
+def batch_dashboard_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the full batch, then serve the dashboard from what it wrote; returns the chart points."""
+    folder = Workspace(spark, out_dir).root
+    full_batch_run(spark, data_dir, folder, settings)
+    return serve_batch_dashboard(spark, folder, folder)
+
+
+def _run_panels(
+    curves: DataFrame, scores: DataFrame, score_x: str, **about: Column
+) -> dict[str, DataFrame]:
+    return {name: _charted(curves, "k", name, **about) for name in ("wcss", "silhouette")} | {
+        metric: _charted(scores.filter(F.col("metric") == metric), score_x, "score", **about)
+        for metric in runs.COMPARED_METRICS
     }
 
+
+def _charted(rows: DataFrame, x: str, y: str, **about: Column) -> DataFrame:
+    point = {"x": F.col(x).cast("string"), "y": finite(F.col(y).cast("double"))}
+    return rows.withColumns(about | point).filter(F.isnotnull("y"))
+
+
+def _publish(folder: Workspace, panels: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     def publish(panel: str) -> DataFrame:
         rows = folder.write(panel, panels[panel])
         if rows.isEmpty():
             log.warning("The panel %s has nothing to show.", panel)
-        return rows.select(F.lit(panel).alias("panel"), "series", "x", "y")
-
-    return union_all(map_together(spark, publish, panels))
-
+        return rows.select(F.lit(panel).alias("panel"), *columns)
 
-def _charted(rows: DataFrame, series: Column, x: str, y: str) -> DataFrame:
-    point = {"series": series, "x": F.col(x).cast("string"), "y": F.col(y)}
-    return rows.filter(F.isnotnull(y)).withColumns(point)
+    return union_all(map_together(folder.spark, publish, panels))

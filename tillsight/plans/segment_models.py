@@ -25,7 +25,7 @@ from tillsight.runtime import (
     union_all,
 )
 from tillsight.settings import DEFAULTS, Settings
-from tillsight.sources.run_store import Point, Run, RunStore, now
+from tillsight.sources.run_store import Point, RunStore
 from tillsight.sources.saved_models import publish_trees, save_fitted
 from tillsight.sources.workspace import Workspace
 
@@ -42,41 +42,46 @@ PREDICTION_SCHEMA = (
 def store_segment_classifiers(
     workspace: Workspace, labeled: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Tune, refit, test, save and record each kind of classifier; write the test predictions."""
-    spark, started_at = workspace.spark, now()
+    """Tune, refit, test and save each kind of classifier; write the test predictions.
+
+    Each kind is a run of its own. If one fails, the others finish before the error is raised.
+    """
+    spark = workspace.spark
     training, test = _split_examples(labeled)
     if training.isEmpty():
         log.warning("There are no training customers, so no segment classifier is fitted.")
         return workspace.write(PREDICTION_TABLE, empty_frame(spark, PREDICTION_SCHEMA))
 
-    candidates = classifiers.list_candidates(settings.grids)
-    best = classifiers.best_trials(classifiers.cross_validate(training, candidates, settings.seed))
-    winners = [trial.candidate for trial in best]
-    models = classifiers.fit_label_models(training, winners, settings.seed)
-
-    def save(trial: classifiers.Trial, model: PipelineModel) -> str:
-        name = f"segment_{trial.candidate.model_name}"
-        path = save_fitted(workspace.models, name, model)
-        if trial is classifiers.best_tree_trial(best):
-            classes, divisors = classifiers.labels_and_divisors(model)
-            publish_trees(workspace.models, "segment", name, classes, divisors)
-        return path
-
-    def test_and_save(trial: classifiers.Trial, model: PipelineModel) -> tuple[DataFrame, Run]:
-        name = trial.candidate.model_name
-        (predicted, accuracy), path = run_together(
-            spark, lambda: _test_predictions(name, model, test), lambda: save(trial, model)
-        )
-        log.info("%s (%s) has a test accuracy of %s.", name, trial.candidate.setting, accuracy)
-        points = [Point("accuracy", accuracy), Point("cv/accuracy", trial.mean_accuracy)]
-        params = dict(trial.candidate.params, seed=settings.seed, grids=json.dumps(settings.grids))
-        return predicted, Run(name, started_at, points, params, {"model": path})
-
-    predictions, runs = zip(*map_together(spark, test_and_save, best, models))
+    folds, everyone = run_together(
+        spark, lambda: classifiers.prepare_folds(training), lambda: classifiers.prepare(training)
+    )
+    params = {"seed": settings.seed, "grids": json.dumps(settings.grids)}
+
+    def train(name: str) -> tuple[classifiers.Trial, PipelineModel, DataFrame]:
+        with RunStore(workspace).tracking(name, **params) as run:
+            candidates = classifiers.list_candidates(settings.grids, [name])
+            trials = classifiers.cross_validate(folds, candidates, settings.seed)
+            (best,) = classifiers.best_trials(trials)
+            run.params.update(best.candidate.params)
+            run.points.append(Point("cv/accuracy", best.mean_accuracy))
+            model = everyone.fit(best.candidate, settings.seed)
+            (predicted, accuracy), run.artifacts["model"] = run_together(
+                spark,
+                lambda: _test_predictions(name, model, test),
+                lambda: save_fitted(workspace.models, f"segment_{name}", model),
+            )
+            log.info("%s (%s) has a test accuracy of %s.", name, best.candidate.setting, accuracy)
+            run.points.append(Point("accuracy", accuracy))
+        return best, model, predicted
+
+    trials, models, predictions = zip(*map_together(spark, train, classifiers.CLASSIFIERS))
+    tree = classifiers.best_tree_trial(trials)
+    saved_as = f"segment_{tree.candidate.model_name}"
+    classes, divisors = classifiers.labels_and_divisors(models[trials.index(tree)])
     stored, _ = run_together(
         spark,
         lambda: workspace.write(PREDICTION_TABLE, union_all(predictions)),
-        lambda: RunStore(workspace).record(*runs),
+        lambda: publish_trees(workspace.models, "segment", saved_as, classes, divisors),
     )
     return stored
 
@@ -100,7 +105,8 @@ def cross_validate_grid(
     """Report every configured classifier setting fold by fold, and mark each kind's best."""
     training, _ = _split_examples(load_customers(spark, data_dir, settings))
     candidates = classifiers.list_candidates(settings.grids)
-    trials = classifiers.cross_validate(training, candidates, settings.seed)
+    folds = classifiers.prepare_folds(training)
+    trials = classifiers.cross_validate(folds, candidates, settings.seed)
     best = classifiers.best_trials(trials)
     rows = [
         (each.model_name, each.setting, number, *counts, trial.mean_accuracy, trial in best)

@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.runtime import small_frame
@@ -21,10 +21,20 @@ STAGE_LOG_SCHEMA = (
 
 
 class Stage(NamedTuple):
-    """A step that replaces its own outputs and returns the main table that it wrote."""
+    """A step that replaces its own outputs and returns the main table that it wrote.
+
+    The outputs are the ``tables`` and other ``folders`` that it may write within the workspace.
+    """
 
     name: str
     run: Callable[[], DataFrame]
+    tables: Sequence[str] = ()
+    folders: Sequence[str] = ()
+
+    @property
+    def outputs(self) -> list[str]:
+        """The paths of all its outputs within the workspace."""
+        return [*(f"{table}.parquet" for table in self.tables), *self.folders]
 
 
 class StageFailed(RuntimeError):
@@ -35,7 +45,8 @@ def run_stages(workspace: Workspace, stages: Sequence[Stage], resume: bool) -> D
     """Run the stages until one fails; returns in which attempt each finished, with its row count.
 
     A stage counts as finished only once ``stage_log`` says so, never because its files exist. With
-    ``resume``, finished stages are skipped; otherwise the record starts anew.
+    ``resume``, finished stages are skipped. Otherwise the record starts anew and the outputs of all
+    stages are retired first, so that none is left over if a stage fails or has nothing to write.
     """
     attempt, finished = 1, []
     if resume and workspace.has(STAGE_LOG):
@@ -55,6 +66,8 @@ def run_stages(workspace: Workspace, stages: Sequence[Stage], resume: bool) -> D
 
     begin = workspace.append if resume else workspace.write
     begin(STAGE_LOG, entry("attempt_started"))
+    if not finished:
+        workspace.retire(output for stage in stages for output in stage.outputs)
     for position, stage in enumerate(stages, start=1):
         if stage.name in finished:
             log.info("Stage %s is skipped: it finished in an earlier attempt.", stage.name)
@@ -76,3 +89,10 @@ def run_stages(workspace: Workspace, stages: Sequence[Stage], resume: bool) -> D
         .filter(F.col("event") == "finished")
         .select("stage", "position", F.col("attempt").alias("finished_in_attempt"), "row_count")
     )
+
+
+def attempt_at(workspace: Workspace, moment: Column) -> Column:
+    """The number of the attempt that was under way at a moment; 0 before the first."""
+    starts = workspace.read(STAGE_LOG, STAGE_LOG_SCHEMA).filter(F.col("event") == "attempt_started")
+    times = starts.agg(F.collect_list(F.unix_micros("logged_at"))).first()[0]
+    return F.size(F.filter(F.lit(times), lambda start: start <= F.unix_micros(moment)))

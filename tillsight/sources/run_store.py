@@ -1,13 +1,18 @@
 """Record model runs in the tables that the run reports read."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillsight.runtime import empty_frame, map_together, small_frame
 from tillsight.sources import folders
@@ -15,6 +20,7 @@ from tillsight.sources.schemas import TABLES
 from tillsight.sources.tables import table_path
 from tillsight.sources.workspace import Workspace
 
+FOLDER = "run_store"
 EXPERIMENT_ID = "0"
 EXPERIMENT_NAME = "Default"
 # What identifies a row of each table, so that adding it again changes nothing.
@@ -42,15 +48,16 @@ class Point(NamedTuple):
 
 @dataclass
 class Run:
-    """What a finished model run leaves behind. ``artifacts`` maps a name to a path."""
+    """What a model run leaves behind. ``artifacts`` maps a name to a path."""
 
     name: str
     started_at: datetime
     points: list[Point] = field(default_factory=list)
-    params: Mapping[str, object] = field(default_factory=dict)
-    artifacts: Mapping[str, str] = field(default_factory=dict)
-    ended_at: datetime = field(default_factory=now)
+    params: dict[str, object] = field(default_factory=dict)
+    artifacts: dict[str, str] = field(default_factory=dict)
+    ended_at: datetime | None = field(default_factory=now)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    status: str = "FINISHED"
 
 
 class RunStore:
@@ -58,7 +65,7 @@ class RunStore:
 
     def __init__(self, workspace: Workspace):
         self.spark = workspace.spark
-        self.folder = workspace.child("run_store")
+        self.folder = workspace.child(FOLDER)
 
     def read(self, table: str) -> DataFrame:
         """One of the tables; empty if nothing was written to it."""
@@ -71,14 +78,6 @@ class RunStore:
         if not folders.exists(self.spark, f"{table_path(self.folder.root, table)}/_SUCCESS"):
             self.folder.write(table, rows)
 
-    def start_empty(self) -> None:
-        """Write all tables anew, without rows."""
-        map_together(
-            self.spark,
-            lambda table: self.folder.write(table, empty_frame(self.spark, TABLES[table])),
-            ROW_IDENTITY,
-        )
-
     def add(self, rows: Mapping[str, DataFrame], run_ids: list[str] | None = None) -> None:
         """Append to each named table the rows that it does not hold yet.
 
@@ -100,14 +99,60 @@ class RunStore:
             append_new("tracked_runs")
 
     def record(self, *runs: Run) -> None:
-        """Store finished runs. Recording a run again adds nothing."""
+        """Store runs that have ended. Recording a run again adds nothing."""
+        rows = self._rows_of(*runs)
+        frames = {table: small_frame(self.spark, rows[table], TABLES[table]) for table in rows}
+        self.add(frames, [run.run_id for run in runs])
+
+    @contextmanager
+    def tracking(self, name: str, **params: object) -> Iterator[Run]:
+        """Store a new run as RUNNING for the length of a block, and then as FINISHED or FAILED.
+
+        Whatever the block has added to the run by its end is kept, also if it raises. The run has
+        one small file of its own in each table, so closing it touches no other run.
+        """
+        run = Run(name, now(), params=params, ended_at=None, status="RUNNING")
+        self._list_experiment()
+        self._put_files(run)
+        try:
+            yield run
+            run.status = "FINISHED"
+        except BaseException:
+            run.status = "FAILED"
+            raise
+        finally:
+            run.ended_at = now()
+            self._put_files(run)
+
+    def _list_experiment(self) -> None:
+        name, table = f"experiment-{EXPERIMENT_ID}", "experiments"
+        if not folders.exists(self.spark, self._file(table, name)):
+            if self.read(table).filter(F.col("experiment_id") == EXPERIMENT_ID).isEmpty():
+                self._put_file(table, name, self._rows_of()[table], is_own=False)
+
+    def _put_files(self, run: Run) -> None:
+        rows = self._rows_of(run)
+        for table in ("run_metrics", "run_params", "run_tags", "tracked_runs"):
+            self._put_file(table, f"run-{run.run_id}", rows[table], is_own=True)
+
+    def _put_file(self, table: str, name: str, rows: list[tuple], is_own: bool) -> None:
+        schema = to_arrow_schema(StructType.fromDDL(TABLES[table]))
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist(records, schema), content)
+        folders.put_file(self.spark, self._file(table, name), bytes(content.getvalue()), is_own)
+
+    def _file(self, table: str, name: str) -> str:
+        return f"{table_path(self.folder.root, table)}/{name}.parquet"
+
+    def _rows_of(self, *runs: Run) -> dict[str, list[tuple]]:
         user = self.spark.sparkContext.sparkUser()
         rows = {table: [] for table in ROW_IDENTITY}
         rows["experiments"].append((EXPERIMENT_ID, EXPERIMENT_NAME, "active"))
         for run in runs:
             times = (run.started_at, run.ended_at)
             rows["tracked_runs"].append(
-                (run.run_id, EXPERIMENT_ID, run.name, "FINISHED", "active", user, *times)
+                (run.run_id, EXPERIMENT_ID, run.name, run.status, "active", user, *times)
             )
             measured = (point for point in run.points if point.value is not None)
             rows["run_metrics"] += [(run.run_id, *point, run.ended_at) for point in measured]
@@ -117,5 +162,4 @@ class RunStore:
             rows["run_tags"] += [
                 (run.run_id, f"artifact.{name}", path) for name, path in run.artifacts.items()
             ]
-        frames = {table: small_frame(self.spark, rows[table], TABLES[table]) for table in rows}
-        self.add(frames, [run.run_id for run in runs])
+        return rows

@@ -81,6 +81,12 @@ def save_fitted(models: Workspace, name: str, model: PipelineModel) -> str:
     return models.path(name)
 
 
+def published_folders(task: str) -> list[str]:
+    """Where ``publish_trees`` puts the model of a task within a model folder."""
+    tables = ("tree_models", "tree_nodes")
+    return [f"{table}.parquet/model_id={PUBLISHED_IDS[task]}" for table in tables]
+
+
 def publish_trees(
     models: Workspace,
     task: str,

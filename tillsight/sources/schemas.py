@@ -27,6 +27,10 @@ NARROW_LINE = (
 TABLES = {
     "transactions_raw": f"{RAW_LINE}, loaded_at timestamp",
     "clean_transactions": CLEAN_LINE,
+    "segment_summary": (
+        "cluster int, customer_count bigint, avg_recency double, avg_frequency double, "
+        "avg_monetary double, segment_label string"
+    ),
     "export_files": "file_name string, landed_at timestamp, content string",
     "forecast_files": "file_name string, stock_code string, issued_on date, content string",
     "product_stock": "stock_code string, units_per_box int, on_hand bigint",

@@ -1,15 +1,21 @@
 """The folder that a job writes its tables and models to."""
 
 import logging
+from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillsight.runtime import new_shared_folder
+from tillsight.sources import folders
 from tillsight.sources.tables import has_table, table_path
 
 log = logging.getLogger(__name__)
 
+# Spark's readers skip a folder whose name begins with an underscore.
+RETIRED = "_retired"
+
 
 class Workspace:
     """Named Parquet tables under one root, laid out like the input tables.
@@ -65,6 +71,17 @@ class Workspace:
         """Add rows to a table without touching its files."""
         rows.write.parquet(table_path(self.root, table), mode="append")
 
+    def retire(self, names: Iterable[str]) -> None:
+        """Take the named folders out of use by moving them to a dated folder in ``_retired``.
+
+        Nothing is deleted: they can be brought back until whoever runs the jobs expires them.
+        """
+        archive = self.path(f"{RETIRED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
+        for name in names:
+            if folders.exists(self.spark, self.path(name)):
+                folders.move(self.spark, self.path(name), f"{archive}/{name}")
+                log.info("The earlier %s is now in %s.", name, archive)
+
     def _read_like(self, table: str, rows: DataFrame) -> DataFrame:
         stored = self.read(table, rows.schema)
         return stored.select(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
