@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillsight.plans import (
+    assessment,
     batch,
     churn,
     clustering,
@@ -39,6 +40,7 @@ JOB_MODULES = (
     tracking,
     dashboard,
     incremental,
+    assessment,
     export_streams,
     line_streams,
     customer_streams,

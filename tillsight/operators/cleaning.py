@@ -83,9 +83,9 @@ def clean_sales(raw: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     return _each_line_once(valid_rows(raw), details)
 
 
-def clean_sales_and_returns(raw: DataFrame) -> DataFrame:
+def clean_sales_and_returns(raw: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     """Like ``clean_sales``, but with the lines of negative quantity as well."""
-    return _each_line_once(_with_customer_and_date(raw.filter(F.col("quantity") != 0)))
+    return _each_line_once(_with_customer_and_date(raw.filter(F.col("quantity") != 0)), details)
 
 
 def _each_line_once(rows: DataFrame, details: Sequence[str] = ()) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import series
+from tillsight.operators import returns, series
+from tillsight.operators.cleaning import clean_sales_and_returns
 from tillsight.operators.snapshots import revenue_by_label
-from tillsight.plans.inputs import load_clean
+from tillsight.plans.inputs import load_clean, load_raw
+from tillsight.runtime import materialize
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources.workspace import Workspace
 
@@ -25,6 +27,19 @@ def weekly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return weeks.orderBy("week_start")
 
 
+def net_weekly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sum revenue by week after returns, each booked in the week of the sale that it cancels.
+
+    Returns that find no sale are shown in their own week and never subtracted. Replaces
+    ``net_weekly_revenue``, and ``return_matches`` with every pair of a return and a sale.
+    """
+    workspace = Workspace(spark, out_dir)
+    lines = materialize(clean_sales_and_returns(load_raw(spark, data_dir), ["stock_code"]))
+    matches = workspace.write("return_matches", returns.match_returns(lines))
+    weeks = workspace.write("net_weekly_revenue", returns.net_revenue_per_week(lines, matches))
+    return weeks.orderBy("week_start")
+
+
 def country_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every country a weekly revenue series without gaps, up to the latest sale anywhere."""
     return series.gapless_weekly_revenue(load_clean(spark, data_dir, "country"), "country")
