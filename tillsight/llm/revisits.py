@@ -90,21 +90,24 @@ def resolve_revisits(
             F.when(usable, F.col("original.identity")).alias("identity"),
         )
     )
-    return _with_payloads(resolved, records.select(_identity().alias("identity"), "payload"))
+    payloads = records.filter(is_full).select(_identity(), "payload")
+    return _with_payloads(resolved, _each_once(payloads, captures))
 
 
 def _identity() -> Column:
     """Tells responses apart even where their record ids are missing or not unique."""
-    return F.struct("record_id", F.xxhash64("payload").alias("checksum"))
+    return F.struct("record_id", F.xxhash64("payload").alias("checksum")).alias("identity")
 
 
 def _validators() -> dict[str, Callable[[str], Column]]:
     """How to read each validator from the columns with a given prefix, the strongest first."""
-    algorithms = [F.lower(F.substring_index(f"{each}payload_digest", ":", 1)) for each in ("", "original.")]
+    ours, theirs = (
+        F.lower(F.substring_index(digest, ":", 1))
+        for digest in ("payload_digest", "original.payload_digest")
+    )
+    same_algorithm = ours == theirs
     return {
-        "payload_digest": lambda prefix: F.when(
-            algorithms[0] == algorithms[1], F.lower(f"{prefix}payload_digest")
-        ),
+        "payload_digest": lambda prefix: F.when(same_algorithm, F.lower(f"{prefix}payload_digest")),
         "etag": lambda prefix: F.regexp_replace(
             header_value(F.col(f"{prefix}headers"), "etag"), "^W/", ""
         ),
@@ -127,17 +130,18 @@ def _latest_earlier(captures: DataFrame, period_seconds: int) -> DataFrame:
     )
 
     def latest_before(order: str, *within: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        per_url = Window.partitionBy("canonical_url", *within).orderBy(order)
+        earlier = per_url.rowsBetween(Window.unboundedPreceding, -1)
         return F.last("response", ignorenulls=True).over(earlier)
 
     carried = store(
         instants.groupBy("canonical_url", "period")
         .agg(F.max("response").alias("response"))
-        .select("canonical_url", "period", latest_before("period", "canonical_url").alias("carried"))
+        .select("canonical_url", "period", latest_before("period").alias("carried"))
         .dropna(subset="carried")
     )
     return store(
-        instants.withColumn("recent", latest_before("captured_at", "canonical_url", "period"))
+        instants.withColumn("recent", latest_before("captured_at", "period"))
         .filter("is_revisit")
         .join(carried, ["canonical_url", "period"], "left")
         .select("canonical_url", "captured_at", F.coalesce("recent", "carried").alias("original"))
@@ -154,10 +158,17 @@ def _merged_headers(refreshed: Collection[str]) -> Column:
     return F.concat(lasting, updates)
 
 
+def _each_once(payloads: DataFrame, captures: DataFrame) -> DataFrame:
+    """One payload per response. Only those that the captures show twice are shuffled for that."""
+    copies = captures.dropna(subset="identity").groupBy("identity").count()
+    repeated = store(copies.filter(F.col("count") > 1))
+    if repeated.isEmpty():
+        return payloads
+    single, several = (payloads.join(repeated, "identity", how) for how in ("anti", "semi"))
+    return single.union(several.distinct())
+
+
 def _with_payloads(resolved: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Fetch each payload that is needed once, then hand it to all of its revisits."""
-    needed = store(resolved.select("identity").dropna().distinct())
-    fetched = store(payloads.join(needed, "identity", "left_semi").distinct())
-    with_content = resolved.filter(F.isnotnull("identity")).join(fetched, "identity")
+    with_content = resolved.filter(F.isnotnull("identity")).join(payloads, "identity")
     without = resolved.filter(F.isnull("identity"))
     return with_content.unionByName(without, allowMissingColumns=True).drop("identity")

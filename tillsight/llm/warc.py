@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.parsing import once
 from tillsight.llm.batches import BATCH_BYTES
 
 # Query parameters that say where a visitor came from and do not change the page.
@@ -54,6 +55,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     return (
         records.select(*_head_and_rest(record, "warc_head", "block"))
         .select("warc_head", *_head_and_rest(F.col("block"), "http_head", "payload"))
+        .select(once(F.struct("*")).alias("parts"))
+        .select("parts.*")
         .select(
             field("WARC-Record-ID").alias("record_id"),
             F.lower(field("WARC-Type")).alias("type"),
