@@ -56,6 +56,10 @@ def test_headings_lists_and_inline_markup_stay():
     assert main_text(page).split("\n") == wanted
 
 
+def test_impossible_character_references_become_replacement_characters():
+    assert main_text(f"<p>&#55296; &#{'9' * 5000};") == "\ufffd \ufffd"
+
+
 def test_a_tiny_article_beats_its_surroundings():
     page = f"<div>{prose(1, 10)}</div><article><h1>Hi</h1><p>Yes.</article><footer>{prose(2)}"
     assert main_text(page) == "Hi\nYes."

@@ -72,7 +72,7 @@ def test_nearest_ancestor_and_odd_rows(spark, full_texts):
         ("r", "license.py", "", "MIT", "LICENSE"),
         ("r", "lib/COPYING.txt", full_texts["GPL-2.0"], "GPL-2.0", "lib/COPYING.txt"),
         ("r", "./lib//x/y/z.c", "software", "GPL-2.0", "lib/COPYING.txt"),
-        ("r", "library/b.c", "code", "MIT", "LICENSE"),
+        ("r", "library/b.c", "software " + "1." * 50_000, "MIT", "LICENSE"),
         ("r", "lib/own.c", far_down, "MIT", "lib/own.c"),
         ("r", "lib/odd/licence", "Ask first.", "NOASSERTION", "lib/odd/licence"),
         ("r", "lib/odd/c.c", "code", "NOASSERTION", "lib/odd/licence"),

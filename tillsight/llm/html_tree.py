@@ -33,6 +33,8 @@ _MARKUP = re.compile(
       (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# No character has such a number, and Python refuses to convert the longest of them.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -63,7 +65,7 @@ def parse(html: str) -> tuple[list[Element], list[Text]]:
     """
     tree = _OpenElements()
     texts, line = [], 0
-    for text, tag, closing, attributes in _tokens(html):
+    for text, tag, closing, attributes in _tokens(_ENDLESS_REFERENCE.sub("\ufffd", html)):
         if text:
             texts.append(Text(unescape(text), tree.stack[-1], line))
         line += tag in BLOCK_TAGS

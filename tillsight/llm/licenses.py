@@ -38,8 +38,8 @@ LEGAL_WORDS = (
 NOTICE_GAP = 4
 
 # Who holds a copyright, and since when, says nothing about the licence.
-_HOLDER = r"(?m)^\W*copyright\s*(\(c\)|©|\d{4}).*?(?=all rights reserved|licen[cs]ed|released|$)"
-_TOKEN = r"\d+(?:\.\d+)*|\p{L}[\p{L}\d]*"
+_HOLDER = r"(?m)^[^\w\n]*+copyright\s*(\(c\)|©|\d{4}).*?(?=all rights reserved|licen[cs]ed|released|$)"
+_TOKEN = r"\d+(?:\.\d+)*+|\p{L}[\p{L}\d]*"
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
