@@ -121,21 +121,22 @@ def then_and_now(lines: DataFrame, churn_days: int) -> DataFrame:
     """Per customer, the features as of a ``cutoff``, and today's totals as the struct ``now``.
 
     The cutoff leaves exactly ``churn_days`` calendar days to observe. The features are null for
-    those who first bought in these days.
+    those who first bought in these days. The lines are read once, into totals per customer and day.
     """
-    cutoff = lines.select(F.date_sub(utc_date(F.max("invoice_date")), churn_days - 1)).scalar()
+    days = materialize(purchase_totals(lines, utc_date("invoice_date").alias("day")).drop("day"))
+    cutoff = days.select(F.date_sub(F.max("last_purchase"), churn_days - 1)).scalar()
 
-    def early(value: Column) -> Column:
-        return F.when(F.col("invoice_date") < utc_midnight("cutoff"), value)
+    def early(total: str) -> Column:
+        return F.when(F.col("last_purchase") < F.col("cutoff"), F.col(total))
 
     return (
-        lines.withColumn("cutoff", cutoff)
+        days.withColumn("cutoff", cutoff)
         .groupBy("customer_id", "cutoff")
         .agg(
-            F.datediff("cutoff", utc_date(F.max(early(F.col("invoice_date"))))).alias("recency"),
-            F.sum(early(F.isnotnull("invoice_no").cast("int"))).alias("frequency"),
-            rounded_amount(F.sum(early(line_micros()))).alias("monetary"),
-            F.struct(*line_totals()).alias("now"),
+            F.datediff("cutoff", F.max(early("last_purchase"))).alias("recency"),
+            F.sum(early("frequency")).alias("frequency"),
+            rounded_amount(F.sum(early("spend_micros"))).alias("monetary"),
+            F.struct(*merged_totals()).alias("now"),
         )
     )
 
