@@ -33,7 +33,7 @@ TOTALS = """
     GROUP BY customer_id
 """
 # These list settings, stages or runs, and so have rows even when the tables have none.
-ROWS_WITHOUT_INPUT = {"cross_validate_grid": 27, "labeling_batch_run": 5, "training_batch_run": 1}
+ROWS_WITHOUT_INPUT = {"cross_validate_grid": 27, "labeling_batch_run": 5, "training_batch_run": 2}
 
 
 @pytest.fixture(scope="module")

@@ -4,19 +4,10 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.helpers import assert_same_rows, expected
+from tests.helpers import assert_same_rows, expected, lose_executors
 from tillsight.catalog import all_jobs
 
 
-def lose_executors(spark):
-    """Forget all shuffle output and cached blocks, as Spark does when their executors are gone."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-
-
 @pytest.mark.parametrize(
     "name", ["win_back_list", "churn_gain_curve", "segment_history", "elbow_per_run"]
 )

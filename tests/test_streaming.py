@@ -8,7 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import BAD_DATES, awkward_tables
-from tests.helpers import EXPORT_HEADER, assert_same_rows, at, expected, sale, write_rows
+from tests.helpers import (
+    EXPORT_HEADER,
+    assert_same_rows,
+    at,
+    expected,
+    sale,
+    write_rows,
+    write_tables,
+)
 from tillsight.settings import Settings
 from tillsight.streaming.customers import ChurnAlerts, CustomerSegments
 from tillsight.streaming.exports import LandExports
@@ -80,11 +88,10 @@ def test_later_backfill_takes_rows_of_equal_and_older_stamps(spark, tmp_path, ou
             ("r", "loss", 0.4, 2, at(older)),
         ],
     }[STREAMS[name].table]
-    data_dir = str(tmp_path)
-    write_rows(f"{data_dir}/cluster_models.parquet", "cluster_models", [])
+    data_dir = write_tables(tmp_path, cluster_models=[], export_files=[])
     for rows in ([first], [first, *later]):
         job = STREAMS[name](spark, out_dir)
-        write_rows(f"{data_dir}/{job.table}.parquet", job.table, rows)
+        write_tables(data_dir, **{job.table: rows})
         result = job.backfill(data_dir, batches=1)
     assert_same_rows(result, expected(data_dir, name))
 
