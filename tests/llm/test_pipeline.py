@@ -4,10 +4,11 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.helpers import plan_of
+from tests.helpers import lose_executors, plan_of
 from tests.llm.corpus import documents, frame, junk, prose, with_clashes
 from tillsight.llm import decontamination, licenses
 from tillsight.llm.batches import in_portions
@@ -42,7 +43,19 @@ def write_corpus(spark, folder, texts):
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
+@pytest.fixture
+def failing_executors(spark, monkeypatch):
+    """All executors are lost after every table that is written."""
+    write = DataFrameWriter.parquet
+
+    def write_then_lose(*arguments, **options):
+        write(*arguments, **options)
+        lose_executors(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
+
+
+def test_each_stage_takes_out_its_own_cases(spark, tmp_path, failing_executors):
     docs = first = write_corpus(spark, tmp_path, [*TEXTS.items(), (2, TEXTS[2])])
     results = {}
     for name, stage in corpus_pipeline.STAGES:
