@@ -7,19 +7,21 @@ finds every shared window. Each hit is then extended to both sides, comparing th
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
 
+from collections.abc import Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.frames import document_key, let, one_to, store, words_of
+from tillsight.llm.frames import document_key, let, store, words_of
 from tillsight.operators.joins import BROADCAST_BYTES, fits_broadcast
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one of this many words is hit.
 WORDS_PER_HIT = 20
 # ASCII letters and digits, and everything beyond ASCII.
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+ALPHANUMERIC_WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
 
 _POSITION_BITS = 2**32 - 1
 
@@ -69,29 +71,43 @@ def without_contaminated(
     return docs.join(contaminated, document_key(docs) == contaminated["key"], "left_anti")
 
 
-def winnow(words: Column, guarantee: int) -> Column:
-    """The k-grams ``(k, at)`` that stand for every stretch of ``guarantee`` words; ``at`` from 1.
+def winnow(texts: DataFrame, guarantees: Sequence[int]) -> DataFrame:
+    """The k-grams that stand for every stretch of ``guarantee`` of a text's ``words``.
 
-    A k-gram spans just over half such a stretch. Its position fills the lower half of its hash, so
-    the least of a window is at once the least hash and, among equal ones, the leftmost.
+    Gives each row once for every guarantee and selected k-gram, with ``k`` and its position ``at``,
+    from 1. A k-gram spans just over half a stretch. Its position fills the lower half of its hash,
+    so the least of a window is at once the least hash and, among equal ones, the leftmost.
     """
-    k = guarantee // 2 + 1
-    width = guarantee - k + 1
-    hashes = F.transform(
-        one_to(F.size(words) - k + 1),
-        lambda at: F.xxhash64(F.slice(words, at, k)).bitwiseAND(~_POSITION_BITS) + at,
-    )
-    minima = let(
-        hashes,
-        lambda known: F.transform(
-            one_to(F.size(known) - width + 1), lambda at: F.array_min(F.slice(known, at, width))
-        ),
+    schemes = F.array(*(_scheme(F.col("words"), each) for each in guarantees))
+    start, width = F.col("start"), F.col("guarantee") - F.col("k") + 1
+    least = F.array_min(F.slice("hashes", start + 1, width))
+    previous = F.when(start > 0, F.array_min(F.slice("hashes", start, width)))
+    # Outer generators over a column of their own run in generated code and copy nothing, and the
+    # optimizer derives no filters from them that would compute that column again.
+    return (
+        texts.withColumn("schemes", schemes)
+        .select(*texts.columns, F.inline_outer("schemes"))
+        .select("*", F.posexplode_outer("hashes").alias("start", "hash"))
+        .filter((start + F.col("guarantee") <= F.size("hashes")) & ~least.eqNullSafe(previous))
+        .withColumn("at", least.bitwiseAND(_POSITION_BITS).cast("int"))
+        .select(*texts.columns, "guarantee", "k", "at")
     )
-    return F.transform(
-        F.array_distinct(minima),
-        lambda least: F.struct(
-            F.lit(k).alias("k"), least.bitwiseAND(_POSITION_BITS).cast("int").alias("at")
-        ),
+
+
+def _scheme(words: Column, guarantee: int) -> Column:
+    """A guarantee with its k and the hash of the k-gram at each word, found by doubling."""
+    k = guarantee // 2 + 1
+
+    def joined(step: int, grams: Column) -> Column:
+        following = F.slice(grams, step + 1, F.size(grams))
+        return F.zip_with(grams, following, lambda first, second: F.xxhash64(first, second))
+
+    grams, length = words if k > 1 else F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(length, k - length):
+        grams, length = let(grams, partial(joined, step)), length + step
+    hashes = F.transform(grams, lambda gram, i: gram.bitwiseAND(~_POSITION_BITS) + (i + 1))
+    return F.struct(
+        F.lit(guarantee).alias("guarantee"), F.lit(k).alias("k"), hashes.alias("hashes")
     )
 
 
@@ -141,17 +157,15 @@ def _item_seeds(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]
     documents are winnowed a few times at most, however many lengths there are.
     """
     needed = F.least(F.size("words"), F.lit(window))
-    guarantee = F.when(needed == window, window).otherwise(F.pow(2, F.floor(F.log2(needed))))
+    rounded = F.when(needed == window, window).otherwise(F.pow(2, F.floor(F.log2(needed))))
     items = (
         benchmark.select("item_id", _words().alias("words"))
         .filter(F.size("words") > 0)
-        .withColumns({"needed": needed, "guarantee": guarantee.cast("int")})
-    )
-    guarantees = sorted(row[0] for row in items.select("guarantee").distinct().collect()) or [window]
-    selected = F.coalesce(
-        *(F.when(F.col("guarantee") == each, winnow(F.col("words"), each)) for each in guarantees)
+        .withColumns({"needed": needed, "rounded": rounded.cast("int")})
     )
-    seeds = _fingerprints(items, selected).select(
+    guarantees = sorted(row[0] for row in items.select("rounded").distinct().collect()) or [window]
+    selected = winnow(items, guarantees).filter(F.col("guarantee") == F.col("rounded"))
+    seeds = _fingerprints(selected).select(
         "item_id", "fingerprint", "needed", _surroundings(window).alias("item")
     )
     passage = F.unhex(F.sha2(F.to_json(F.struct("fingerprint", "needed", "item")), 256))
@@ -167,19 +181,18 @@ def _document_seeds(
     Otherwise fingerprints are shuffled without their words, and the hits fetch them afterwards.
     """
     texts = docs.select(document_key(docs).alias("key"), "text")
-    selected = F.concat(*(winnow(F.col("words"), each) for each in guarantees))
-    prints = _fingerprints(texts.select("key", _words().alias("words")), selected)
+    prints = _fingerprints(winnow(texts.select("key", _words().alias("words")), guarantees))
     if fits_broadcast(known, broadcast_bytes):
         seeds = prints.join(F.broadcast(known), "fingerprint", "left_semi")
     else:
         places = store(
-            prints.drop("words")
+            prints.drop("words", "guarantee")
             .join(known, "fingerprint", "left_semi")
             .groupBy("key")
             .agg(F.collect_set(F.struct("k", "at")).alias("places"))
         )
         fetched = texts.join(places, "key").select("key", "places", _words().alias("words"))
-        seeds = _fingerprints(fetched, F.col("places"))
+        seeds = _fingerprints(fetched.select("key", "words", F.inline_outer("places")))
     return seeds.select(
         "key",
         F.size("words").alias("n_words"),
@@ -193,10 +206,7 @@ def _words() -> Column:
     return words_of(F.translate("text", ascii_uppercase, ascii_lowercase), ALPHANUMERIC_WORD)
 
 
-def _fingerprints(texts: DataFrame, selected: Column) -> DataFrame:
-    # Expanded from a column of its own, by an outer generator, the selection is computed once and
-    # the words are not copied for each fingerprint.
-    grams = texts.withColumn("selected", selected).select(*texts.columns, F.inline_outer("selected"))
+def _fingerprints(grams: DataFrame) -> DataFrame:
     return grams.withColumn("fingerprint", F.xxhash64(F.slice("words", F.col("at"), F.col("k"))))
 
 
