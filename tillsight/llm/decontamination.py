@@ -14,7 +14,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.frames import document_key, let, store, words_of
+from tillsight.llm.frames import (
+    broadcast_if_small,
+    document_key,
+    let,
+    merged_spans,
+    store,
+    words_of,
+)
 from tillsight.operators.joins import BROADCAST_BYTES, fits_broadcast
 
 WINDOW_WORDS = 13
@@ -67,7 +74,7 @@ def without_contaminated(
 ) -> DataFrame:
     """The rows that ``benchmark_overlap`` does not find contaminated, with all their columns."""
     hits = _hits(docs, benchmark, window, words_per_hit, BROADCAST_BYTES)
-    contaminated = store(hits.filter("contaminated").select("key"))
+    contaminated = broadcast_if_small(hits.filter("contaminated").select("key"))
     return docs.join(contaminated, document_key(docs) == contaminated["key"], "left_anti")
 
 
@@ -139,7 +146,7 @@ def _hits(
         .join(owners, "passage")
         .groupBy("key", "n_words")
         .agg(F.collect_set("span").alias("found"), F.collect_set("item_id").alias("item_ids"))
-        .withColumn("spans", _merged(F.col("found")))
+        .withColumn("spans", merged_spans(F.col("found")))
         .select(
             "key",
             "spans",
@@ -223,20 +230,3 @@ def _agreeing(ours: Column, theirs: Column) -> Column:
     """For how many words two lists agree from their start."""
     same = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other))
     return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-
-
-def _merged(spans: Column) -> Column:
-    """Spans that overlap or touch as one, in order.
-
-    With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
-    """
-
-    def between_gaps(sides: Column) -> Column:
-        starts, ends = sides[0], sides[1]
-        opening = F.filter(starts, lambda start, i: start > F.ifnull(F.get(ends, i - 1), F.lit(-1)))
-        closing = F.filter(ends, lambda end, i: F.ifnull(F.get(starts, i + 1) > end, F.lit(True)))
-        return F.zip_with(
-            opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
-        )
-
-    return let(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), between_gaps)

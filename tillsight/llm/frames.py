@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import fits_broadcast
 from tillsight.runtime import new_shared_folder, session_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +29,11 @@ def store(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Have a stored table broadcast if it is measured to be small, so that texts need not move."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def document_key(docs: DataFrame) -> Column:
     """What results are joined back to documents by. It is never null, though ``doc_id`` may be.
 
@@ -54,3 +60,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def one_to(last: Column) -> Column:
     """The numbers from 1 to ``last``, or none if that is less than 1."""
     return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+
+
+def merged_spans(spans: Column) -> Column:
+    """Spans that overlap or touch as one, in order.
+
+    With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
+    """
+
+    def between_gaps(sides: Column) -> Column:
+        starts, ends = sides[0], sides[1]
+        opening = F.filter(starts, lambda start, i: start > F.ifnull(F.get(ends, i - 1), F.lit(-1)))
+        closing = F.filter(ends, lambda end, i: F.ifnull(F.get(starts, i + 1) > end, F.lit(True)))
+        return F.zip_with(
+            opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+        )
+
+    return let(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), between_gaps)

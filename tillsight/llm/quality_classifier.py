@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillsight.llm.batches import batched
-from tillsight.llm.frames import store, utf8
-from tillsight.operators.joins import fits_broadcast
+from tillsight.llm.frames import broadcast_if_small, store, utf8
 
 # Turns a margin into a score; a text on the edge of the margin scores 0.95 or 0.05.
 SCORE_SLOPE = 3.0
@@ -88,7 +87,7 @@ def fit_quality_model(
     ngrams = batched(docs.sparkSession, partial(ngrams_of, training.hash_bits), "array<int>")
     examples = store(
         docs.select("doc_id", "text")
-        .join(F.broadcast(labels) if fits_broadcast(labels) else labels, "doc_id")
+        .join(broadcast_if_small(labels), "doc_id")
         .select(
             F.xxhash64("doc_id", "text", F.lit(training.seed)).alias("draw"),
             "good",

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import batched
-from tillsight.llm.frames import store, utf8
-from tillsight.operators.joins import fits_broadcast
+from tillsight.llm.frames import broadcast_if_small, store, utf8
 
 SYMBOLS = "#*$%&|<>"
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "stop", "symbol", "other")
@@ -180,8 +179,7 @@ def _with_distances(profiles: DataFrame, references: DataFrame) -> DataFrame:
 
 
 def _join_language(rows: DataFrame, per_language: DataFrame) -> DataFrame:
-    lookup = F.broadcast(per_language) if fits_broadcast(per_language) else per_language
-    return rows.join(lookup, "language", "left")
+    return rows.join(broadcast_if_small(per_language), "language", "left")
 
 
 def _shares(kind: str) -> Column:

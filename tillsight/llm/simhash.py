@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from tillsight.llm.batches import batched, in_portions
 from tillsight.llm.components import LINKS, as_stars, smallest_reachable
-from tillsight.llm.frames import store, utf8
+from tillsight.llm.frames import broadcast_if_small, store, utf8
 from tillsight.runtime import spread, union_all
 
 SHINGLE_SEED = 42
@@ -86,18 +86,20 @@ def without_near_copies(docs: DataFrame, method: SimHash = SimHash()) -> DataFra
 
     Of several rows with that id, any one stays. Rows with a null id are in no group and all stay.
     """
-    leaders = store(
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
+    surplus = store(
         near_copy_groups(docs, method)
-        .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id")
-        .agg(((F.count("*") > 1) & F.col("component_id").isNotNull()).alias("tied"))
+        .dropna(subset="doc_id")
+        .groupBy(F.col("doc_id").alias("id"))
+        .agg(leads, F.count("*").alias("rows"))
+        .filter(~F.col("leads") | (F.col("rows") > 1))
     )
 
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["component_id"]), "left_semi")
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["id"], how)
 
-    kept, tied = rows_of(leaders.filter(~F.col("tied"))), leaders.filter("tied")
-    return kept if tied.isEmpty() else kept.union(rows_of(tied).dropDuplicates(["doc_id"]))
+    kept, tied = joined(surplus.select("id"), "anti"), surplus.filter("leads").select("id")
+    return kept if tied.isEmpty() else kept.union(joined(tied, "semi").dropDuplicates(["doc_id"]))
 
 
 def fingerprint_of(shingle_words: int, text: bytes) -> int:

@@ -23,13 +23,12 @@ from xxhash import xxh3_64_intdigest
 
 from tillsight.llm.batches import batched, in_portions
 from tillsight.llm.fm_index import FMIndex
-from tillsight.llm.frames import document_key, store, utf8
+from tillsight.llm.frames import broadcast_if_small, document_key, merged_spans, store, utf8
 from tillsight.runtime import spread, union_all
 
 # The most windows in one passage. A shard's search takes as many steps as its longest passage.
 PASSAGE_WINDOWS = 256
 
-_CUT = "text binary, n_removed long, spans array<struct<start:int,end:int>>"
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
@@ -63,19 +62,24 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataF
     texts stay as they are, and long ones are searched whole. Every row is a document, whatever its
     ``doc_id``, so repeated rows repeat each other. No rows give no rows.
     """
-    found = _repeated_ranges(docs, search)
-    ranges = store(found.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("ranges")))
-    cut = batched(docs.sparkSession, _cut, _CUT)
-    affected_text = utf8(F.when(F.col("ranges").isNotNull(), F.col("document.text")))
+    spans = store(
+        _repeated_ranges(docs, search)
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+        .select("key", merged_spans(F.col("ranges")).alias("spans"))
+    )
+    text = F.col("document.text")
+    affected_text = utf8(F.when(F.isnotnull("spans"), text))
+    cut = batched(docs.sparkSession, _cut, "binary")(affected_text, "spans")
+    n_removed = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return (
         docs.select(document_key(docs).alias("key"), F.struct("*").alias("document"))
-        .join(ranges, "key", "left")
-        .select("document", cut(affected_text, "ranges").alias("cut"))
+        .join(broadcast_if_small(spans), "key", "left")
         .select(
             "document",
-            F.coalesce(F.col("cut.text").cast("string"), "document.text").alias("kept_text"),
-            "cut.n_removed",
-            "cut.spans",
+            F.coalesce(cut.cast("string"), text).alias("kept_text"),
+            F.zeroifnull(n_removed).cast("long").alias("n_removed"),
+            F.coalesce("spans", F.array()).alias("spans"),
         )
     )
 
@@ -267,20 +271,13 @@ def _ranges_of(
     )
 
 
-def _cut(text: bytes, ranges: list[list[int]] | None) -> tuple:
-    if not ranges:
-        return None, 0, []
-    spans = []
-    for start, end in sorted(ranges):
-        if spans and start <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
-        else:
-            spans.append((start, end))
-    borders = [0, *_word_offsets(text)[np.ravel(spans)], len(text)]
+def _cut(text: bytes, spans: list[dict] | None) -> bytes | None:
+    if not spans:
+        return None
+    words = [span[side] for span in spans for side in ("start", "end")]
+    borders = [0, *_word_offsets(text)[words], len(text)]
     kept = b"".join(text[start:end] for start, end in zip(borders[::2], borders[1::2]))
-    if borders[-2] == len(text):
-        kept = kept.rstrip()
-    return kept, sum(end - start for start, end in spans), spans
+    return kept.rstrip() if borders[-2] == len(text) else kept
 
 
 def _word_offsets(text: bytes) -> np.ndarray:
