@@ -1,5 +1,8 @@
 """The operators that keep hot keys out of single tasks give the same rows as the plain way."""
 
+import random
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, largest_task_share, plan_of
 from tillsight.operators.joins import fits_broadcast, join_lookup
 from tillsight.operators.ranking import with_rank, with_running_totals
+from tillsight.operators.returns import match_returns
 from tillsight.runtime import session_settings
 from tillsight.sources.folders import split_lines
 
@@ -54,6 +58,35 @@ def test_lookup_join_is_complete_and_balanced(skewed, unmerged_tasks, broadcast_
     assert ("SortMergeJoin" in plan_of(joined)) == (broadcast_bytes == 0)
 
 
+@pytest.mark.parametrize("run_length", [1, 400], ids=["mixed", "long runs"])
+def test_returns_of_one_article_are_matched_by_many_tasks(spark, unmerged_tasks, run_length):
+    rng = random.Random(3)
+    signs = [sign for sign in rng.choices([1, -1], k=4000 // run_length) for _ in range(run_length)]
+    lines = [
+        (rng.choice(["hot"] * 8 + ["a", "z"]), f"{n:04}", n // 3, sign * rng.randint(1, 9))
+        for n, sign in enumerate(signs)
+    ]
+    unit_by_unit, sold = Counter(), defaultdict(list)
+    in_time = sorted(reversed(lines), key=lambda line: (line[2], line[3] < 0))
+    for customer, invoice, _, quantity in in_time:
+        sold[customer] += [invoice] * quantity
+        for _ in range(min(-quantity, len(sold[customer]))):
+            unit_by_unit[sold[customer].pop(), invoice] += 1
+
+    schema = "customer_id string, invoice_no string, second long, quantity int"
+    rest = {
+        "stock_code": F.lit("mug"),
+        "unit_price": F.lit(2.5),
+        "invoice_date": F.timestamp_seconds("second"),
+    }
+    matches = match_returns(spark.createDataFrame(lines, schema).withColumns(rest))
+    assert_same_rows(
+        matches.select("sale_invoice", "return_invoice", "units"),
+        [(*pair, units) for pair, units in unit_by_unit.items()],
+    )
+    assert largest_task_share(matches) < 0.35
+
+
 def test_broadcast_check_measures_width_as_well_as_rows(spark):
     wide = spark.range(2).withColumn("text", F.repeat(F.lit("x"), 1000))
     assert fits_broadcast(wide.drop("text"), 1000)

@@ -4,20 +4,25 @@ A returned unit cancels the latest unit, not yet cancelled, that the same custom
 same product at the same price, up to the moment of the return.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from functools import partial
+from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.functions.money import line_micros, rounded_amount
+from tillsight.operators import brackets
 from tillsight.operators.joins import keep_matching
 from tillsight.operators.series import line_week
-from tillsight.runtime import materialize, union_all
+from tillsight.runtime import materialize, send_with_tasks, small_frame, union_all
+
+send_with_tasks(brackets.__name__)
 
 ARTICLE = ["customer_id", "stock_code", "unit_price"]
+LINE = [*ARTICLE, "invoice_no", "invoice_date", "quantity"]
 MATCH = (
     "customer_id string, stock_code string, unit_price double, sale_invoice string, "
     "sold_at timestamp, return_invoice string, returned_at timestamp, units bigint"
@@ -27,38 +32,16 @@ MATCH = (
 def match_returns(lines: DataFrame) -> DataFrame:
     """From sales and returns, one row for each return and each sale of which it cancels ``units``.
 
-    Returns pair with sales as closing brackets do with opening ones, so the pairs can be found
-    backwards in time. A task then streams through an article's lines, which Spark has sorted, and
-    remembers only the returns that still wait for a sale. Articles without returns are left out.
+    The lines of articles with returns are cut into sorted slices of like size and paired within
+    each, so an article with very many lines spans many tasks. What it leaves open in one slice is
+    then paired with what it leaves open in another, in a task that sees no more than these two.
     """
-    schema = to_arrow_schema(StructType.fromDDL(MATCH))
-
-    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, waiting = None, []
-        for batch in batches:
-            found = []
-            for *article, time, units, invoice in zip(*(column.to_pylist() for column in batch)):
-                if article != current:
-                    current, waiting = article, []
-                if units < 0:
-                    waiting.append((invoice, time, -units))
-                while units > 0 and waiting:
-                    *returned, wanted = waiting.pop()
-                    row = (*article, invoice, time, *returned, min(units, wanted))
-                    found.append(dict(zip(schema.names, row)))
-                    if (units := units - wanted) < 0:
-                        waiting.append((*returned, -units))
-            yield pa.RecordBatch.from_pylist(found, schema)
-
     returned = materialize(lines.filter(F.col("quantity") < 0).select(ARTICLE).distinct())
-    return (
-        keep_matching(lines, returned)
-        .select(*ARTICLE, "invoice_date", "quantity", "invoice_no")
-        .repartition(*ARTICLE)
-        # Of simultaneous lines the returns come first, and so can cancel the sales among them.
-        .sortWithinPartitions(*ARTICLE, F.desc("invoice_date"), "quantity", "invoice_no")
-        .mapInArrow(match, MATCH)
-    )
+    slices = keep_matching(lines, returned).select(LINE).repartitionByRange(*_backwards())
+    paired = materialize(_paired(slices.withColumn("part", F.spark_partition_id())))
+    is_match = F.col("side") == brackets.MATCHED
+    across = _paired(_open_lines_by_transfer(paired.filter(~is_match)).repartition("part"))
+    return paired.union(across).filter(is_match).drop("part", "side", "before")
 
 
 def net_revenue_per_week(lines: DataFrame, matches: DataFrame) -> DataFrame:
@@ -89,3 +72,60 @@ def net_revenue_per_week(lines: DataFrame, matches: DataFrame) -> DataFrame:
         total("open", units).alias("unmatched_units"),
         rounded_amount(total("open", line_micros())).alias("unmatched_value"),
     )
+
+
+def _backwards() -> list[Column | str]:
+    """Of simultaneous lines the returns come first, and so can cancel the sales among them."""
+    return [*ARTICLE, F.desc("invoice_date"), F.col("quantity") > 0, "invoice_no", "quantity"]
+
+
+def _paired(lines: DataFrame) -> DataFrame:
+    """The matches within each ``part`` and article, and the units that stay open at its borders."""
+    schema = StructType.fromDDL(f"part int, {MATCH}, side int, before bigint")
+    return (
+        lines.select("part", *LINE)
+        .sortWithinPartitions("part", *_backwards())
+        .mapInArrow(partial(brackets.pair_lines, to_arrow_schema(schema)), schema)
+    )
+
+
+def _open_lines_by_transfer(left_open: DataFrame) -> DataFrame:
+    """The open units that have a partner, as lines whose ``part`` is that of their partners."""
+    first = F.greatest("before", "first")
+    end = F.least(F.col("before") + F.col("units"), "end")
+    return (
+        left_open.join(F.broadcast(_transfers(left_open)), ["part", "side"])
+        .filter(first < end)
+        .select(
+            F.col("transfer").alias("part"),
+            *ARTICLE,
+            F.coalesce("sale_invoice", "return_invoice").alias("invoice_no"),
+            F.coalesce("sold_at", "returned_at").alias("invoice_date"),
+            (F.col("side") * (end - first)).alias("quantity"),
+        )
+    )
+
+
+def _transfers(left_open: DataFrame) -> DataFrame:
+    """For each two slices that settle units, the range of either one's open units that takes part.
+
+    A slice has at most two totals, and there are fewer transfers than totals.
+    """
+    totals = left_open.groupBy("part", "side", F.struct(*ARTICLE).alias("article")).agg(
+        F.sum(F.col("side") * F.col("units")).alias("units")
+    )
+    in_order = sorted(totals.collect(), key=lambda total: (total.part, -total.side))
+    settled = (
+        pair
+        for _, article in groupby(in_order, lambda total: total.article)
+        for pair in brackets.pair_up(((each.part, each.side), each.units) for each in article)
+        if None not in pair
+    )
+    ranges, taken = [], Counter()
+    for number, (*sides, units) in enumerate(settled):
+        for side in sides:
+            ranges.append((number, *side, taken[side], taken[side] + units))
+            taken[side] += units
+    return small_frame(
+        left_open.sparkSession, ranges, "transfer int, part int, side int, first bigint, end bigint"
+    )
