@@ -95,6 +95,18 @@ def test_items_of_every_length_in_texts_of_few_distinct_words(spark, options):
     assert_like_brute_force(spark, rows, items, **options)
 
 
+@pytest.mark.parametrize("options", [{}, {"broadcast_bytes": 0}], ids=["broadcast", "shuffled"])
+def test_items_that_share_stock_phrases(spark, options):
+    phrase, instruction = numbered("stock", 12), numbered("instruction", 15)
+    forms = [f"{phrase} {{}}", f"{{}} {phrase}", f"{instruction} {{}}", f"{{0}} {phrase} {{0}}"]
+    texts = [form.format(numbered(f"own{n}x", 1 + n % 9)) for form in forms for n in range(60)]
+    texts += [f"what is the name of {numbered(f'short{n}x', 1 + n % 3)}" for n in range(60)]
+    shown = [phrase, instruction, "what is the name of", *texts[::7]]
+    shown += [text.rsplit(" ", 1)[0] for text in texts[::11]]
+    rows = [*shown, *(f"{numbered('x', 9)} {text} {numbered('y', 9)}" for text in shown)]
+    assert_like_brute_force(spark, list(enumerate(rows)), list(enumerate(texts)), **options)
+
+
 def test_contaminated_rows_go(spark):
     docs = documents(spark, ODD_ROWS)
     left = without_contaminated(docs, benchmark(spark, ODD_ITEMS))

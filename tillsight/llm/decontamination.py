@@ -4,6 +4,10 @@ Of the k-gram hashes in each sliding window of words, only the least is kept as
 window that a document shares with an item selects the same k-gram in both, so joining fingerprints
 finds every shared window. Each hit is then extended to both sides, comparing the words themselves.
 
+A stock phrase can be the fingerprint of thousands of items that go on differently. A hit on such a
+crowded fingerprint is extended only against those items that have a whole window around it in common
+with the document, so the work grows with what is found and not with documents times items.
+
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
 
@@ -27,6 +31,8 @@ from tillsight.operators.joins import BROADCAST_BYTES, fits_broadcast
 WINDOW_WORDS = 13
 # A document is contaminated if at least one of this many words is hit.
 WORDS_PER_HIT = 20
+# A fingerprint is crowded if the benchmark has it in more distinct surroundings than this.
+CROWD = 16
 # ASCII letters and digits, and everything beyond ASCII.
 ALPHANUMERIC_WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
 
@@ -128,7 +134,14 @@ def _hits(
     # Items that share a passage, such as an instruction, are compared with a document only once.
     passages = store(item_seeds.drop("item_id").distinct())
     owners = store(item_seeds.select("passage", "item_id").distinct())
-    known = store(passages.select("fingerprint").distinct())
+    crowd_lengths = F.when(F.count("*") > CROWD, F.collect_set("needed")).alias("crowd_lengths")
+    known = store(passages.groupBy("fingerprint").agg(crowd_lengths))
+    own_length = F.when(F.isnotnull("crowd_lengths"), F.array("needed"))
+    passages = store(
+        passages.join(known, "fingerprint").select(
+            "passage", "needed", "item", _probe(F.col("item"), own_length)
+        )
+    )
     if fits_broadcast(passages, broadcast_bytes) and fits_broadcast(owners, broadcast_bytes):
         passages, owners = F.broadcast(passages), F.broadcast(owners)
 
@@ -140,7 +153,8 @@ def _hits(
     n_hit = F.aggregate("spans", F.lit(0), lambda total, each: total + each["end"] - each["start"])
     return store(
         _document_seeds(docs, known, guarantees, window, broadcast_bytes)
-        .join(passages, "fingerprint")
+        .select("key", "n_words", "at", "seed", _probe(F.col("seed"), F.col("crowd_lengths")))
+        .join(passages, "probe")
         .select("key", "n_words", "passage", "needed", span.alias("span"))
         .filter(F.col("span.end") - F.col("span.start") >= F.col("needed"))
         .join(owners, "passage")
@@ -190,13 +204,13 @@ def _document_seeds(
     texts = docs.select(document_key(docs).alias("key"), "text")
     prints = _fingerprints(winnow(texts.select("key", _words().alias("words")), guarantees))
     if fits_broadcast(known, broadcast_bytes):
-        seeds = prints.join(F.broadcast(known), "fingerprint", "left_semi")
+        seeds = prints.join(F.broadcast(known), "fingerprint")
     else:
         places = store(
             prints.drop("words", "guarantee")
-            .join(known, "fingerprint", "left_semi")
+            .join(known, "fingerprint")
             .groupBy("key")
-            .agg(F.collect_set(F.struct("k", "at")).alias("places"))
+            .agg(F.collect_set(F.struct("k", "at", "crowd_lengths")).alias("places"))
         )
         fetched = texts.join(places, "key").select("key", "places", _words().alias("words"))
         seeds = _fingerprints(fetched.select("key", "words", F.inline_outer("places")))
@@ -204,6 +218,7 @@ def _document_seeds(
         "key",
         F.size("words").alias("n_words"),
         "fingerprint",
+        "crowd_lengths",
         "at",
         _surroundings(window).alias("seed"),
     )
@@ -226,6 +241,22 @@ def _surroundings(window: int) -> Column:
     )
 
 
+def _probe(around: Column, crowd_lengths: Column) -> Column:
+    """What a seed is joined by: its fingerprint, or in a crowd each whole window around that."""
+    fingerprint, reach = F.col("fingerprint"), F.size(around["before"])
+    words = F.concat(F.reverse(around["before"]), around["after"])
+
+    def windows(length: Column) -> Column:
+        steps_back = F.sequence(F.lit(0), F.least(reach, length - 1))
+        return F.transform(
+            F.filter(steps_back, lambda back: back + F.size(around["after"]) >= length),
+            lambda back: F.xxhash64(fingerprint, back, F.slice(words, reach - back + 1, length)),
+        )
+
+    probes = F.ifnull(F.flatten(F.transform(crowd_lengths, windows)), F.array(fingerprint))
+    return F.explode_outer(probes).alias("probe")
+
+
 def _agreeing(ours: Column, theirs: Column) -> Column:
     """For how many words two lists agree from their start."""
     same = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other))
