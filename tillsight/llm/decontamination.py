@@ -5,8 +5,8 @@ window that a document shares with an item selects the same k-gram in both, so j
 finds every shared window. Each hit is then extended to both sides, comparing the words themselves.
 
 A stock phrase can be the fingerprint of thousands of items that go on differently. A hit on such a
-crowded fingerprint is extended only against those items that have a whole window around it in common
-with the document, so the work grows with what is found and not with documents times items.
+crowded fingerprint is extended only against the items that share a whole window around it with the
+document, so the work grows with what is found and not with documents times items.
 
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
