@@ -96,3 +96,23 @@ def test_nearest_ancestor_and_odd_rows(spark, full_texts):
 
 def test_no_files(spark):
     assert scanned(spark, []) == []
+
+
+def test_long_licences_are_known_by_their_titles(spark):
+    # The terms are made up for the test; the titles and the last notice are real.
+    terms = "\n\n" + "Whoever is licensed may pass on this work with these very terms.\n" * 300
+    texts = {
+        "GPL-2.0": f"\n  GNU GENERAL PUBLIC LICENSE\n    Version 2, June 1991{terms}",
+        "GPL-3.0": f"### GNU GENERAL PUBLIC LICENSE\r\n\r\nVersion 3, 29 June 2007{terms}",
+        "LGPL-3.0": f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007{terms}",
+        "MPL-1.1": f"MOZILLA PUBLIC LICENSE\nVersion 1.1{terms}",
+        "NOASSERTION": f"HOUSE LICENSE\nVersion 3{terms}",
+        "MPL-2.0": "Copyright (c) 2024 Someone\nAll rights reserved." + "\n" * 9 + (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
+            "If a copy of the MPL was not distributed with this file, You can obtain one."
+        ),
+    }
+    rows = [(None, name, "COPYING", text) for name, text in texts.items()]
+    files = frame(spark, rows, "doc_id long, repo string, path string, text string")
+    found = {row.repo: row.license for row in scan_licenses(files).collect()}
+    assert found == {name: name for name in texts}

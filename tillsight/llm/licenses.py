@@ -20,6 +20,8 @@ from tillsight.runtime import small_frame
 MIN_SIMILARITY = 0.6
 # The licence of a licence file that is like no template.
 UNRECOGNISED = "NOASSERTION"
+# Many files reserve all rights and then grant a licence, so this counts only in the absence of one.
+NO_GRANT = "LicenseRef-All-Rights-Reserved"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 # A notice runs from one line with such a word to the last that follows within NOTICE_GAP lines.
 LEGAL_WORDS = (
@@ -39,6 +41,8 @@ NOTICE_GAP = 4
 
 # Who holds a copyright, and since when, says nothing about the licence.
 _HOLDER = r"(?m)^[^\w\n]*+copyright\s*(\(c\)|©|\d{4}).*?(?=all rights reserved|licen[cs]ed|released|$)"
+# A long licence is known by its title, the first two lines with any text.
+_TITLE = r"^\s*+[^\n]*+\s*+[^\n]*+"
 _TOKEN = r"\d+(?:\.\d+)*+|\p{L}[\p{L}\d]*"
 
 
@@ -58,7 +62,8 @@ def scan_licenses(
     ``origin`` is ``license_file`` for such a file itself, ``header`` for a notice anywhere in the
     file's own text, ``inherited`` or ``none``. ``evidence_path`` is the file that was matched and
     ``similarity`` its cosine. A licence file like no template counts as ``NOASSERTION`` and hides
-    those further up. Among several matches the best counts, then the least licence and path.
+    those further up. Among several matches the best counts, then the least licence and path; a
+    bare reservation of rights comes after any licence.
 
     Null and empty texts have no notice; long ones are searched whole. A null ``repo`` is a
     repository like any other. A file with a null ``path`` neither inherits nor hands down. Empty
@@ -81,7 +86,8 @@ def scan_licenses(
         "notice", F.unhex(F.md5("text"))
     )
     matches = best_templates(noticed.select("notice", "text").distinct(), templates)
-    evidence = F.struct((-F.col("similarity")).alias("rank"), "license", "file.path", "similarity")
+    rank = F.when(F.col("license") == NO_GRANT, 0.0).otherwise(-F.col("similarity"))
+    evidence = F.struct(rank.alias("rank"), "license", "file.path", "similarity")
     own = store(
         noticed.join(store(matches.filter(F.col("similarity") >= min_similarity)), "notice")
         .groupBy("file")
@@ -163,7 +169,7 @@ def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    """The distinct legal passages of a text as tokens; of a licence file, also all of it."""
+    """A text's distinct legal passages as tokens; a licence file adds its title and all of it."""
 
     def is_legal(part: Column) -> Column:
         return F.exists(F.array(*map(F.lit, LEGAL_WORDS)), lambda word: part.contains(word))
@@ -184,7 +190,10 @@ def _notices(text: Column, is_license_file: Column) -> Column:
 
     def found(lower: Column) -> Column:
         within = F.when(is_legal(lower), let(F.split(lower, "\n"), passages)).otherwise(F.array())
-        candidates = F.array_compact(F.array_append(within, F.when(is_license_file, lower)))
+        opening = F.regexp_extract(lower, _TITLE, 0)
+        title = F.when(is_license_file & ~opening.rlike("copyright|rights reserved"), opening)
+        as_file = F.array(title, F.when(is_license_file, lower))
+        candidates = F.array_compact(F.concat(within, as_file))
         return F.array_distinct(F.array_remove(F.transform(candidates, _tokens), ""))
 
     return let(F.lower(text), found)
