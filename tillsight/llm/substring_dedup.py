@@ -221,27 +221,41 @@ def _excerpts(window: int, text: bytes, routes: list[list[int]]) -> list[tuple]:
 def _search_shards(
     search: RepeatSearch, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Repeated ranges without a text, and with their text the ranges that need another pass."""
+    """Repeated ranges without a text, and with their text the ranges that need another pass.
+
+    Equal passages have equal matching statistics, so each distinct one is streamed once.
+    """
     for shard in in_portions(batches, "together", search.shard_words, "n_words"):
         passages = shard.combine_chunks().to_batches()[0]
-        words = pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(passages["text"]))
+        texts = pc.ascii_rtrim_whitespace(passages["text"]).dictionary_encode()
+        kinds = texts.indices.to_numpy()
+        _, originals, counts = np.unique(kinds, return_index=True, return_counts=True)
+        distinct = passages.take(originals)
+        words = pc.ascii_split_whitespace(texts.dictionary)
         symbols = words.flatten().dictionary_encode().indices.to_numpy() + 1
         stream = np.insert(symbols, words.offsets.to_numpy()[1:], 0)
+        slots = distinct["n_words"].to_numpy() + 1
 
-        # The passages are in the index themselves, so a repeat is what occurs there twice.
-        index = FMIndex(stream, search.window)
+        # A repeat is what occurs twice in the index, so a third copy would add nothing to it.
+        second_copies = stream[np.repeat(counts > 1, slots)]
+        index = FMIndex(np.concatenate([stream, second_copies]), search.window)
         lengths, rows = index.matching_statistics(stream, occurrences=2)
         repeated = lengths >= search.window
 
-        slots = passages["n_words"].to_numpy() + 1
         words_left = np.repeat(np.cumsum(slots) - 1, slots) - np.arange(len(stream))
-        split = np.repeat(passages["together"].is_null().to_numpy(zero_copy_only=False), slots)
+        split = np.repeat(distinct["together"].is_null().to_numpy(zero_copy_only=False), slots)
         handed_on = split & ~repeated & (words_left >= search.window)
         copies = np.flatnonzero(split & repeated)
         handed_on[copies[np.unique(rows[copies], return_index=True)[1]]] = True
 
-        yield _ranges_of(passages, repeated, search.window, None)
-        yield _ranges_of(passages, handed_on, search.window, words)
+        yield _ranges_of(passages, repeated[_slots_of(kinds, slots)], search.window, None)
+        yield _ranges_of(distinct, handed_on, search.window, words)
+
+
+def _slots_of(chosen: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The positions that the chosen passages fill in a stream of passages of so many slots."""
+    shifts = np.cumsum(slots)[chosen] - np.cumsum(slots[chosen])
+    return np.repeat(shifts, slots[chosen]) + np.arange(slots[chosen].sum())
 
 
 def _ranges_of(
