@@ -13,22 +13,30 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 1024 * 1024
 
 
-def batched(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
-    """A function of one document's values as a column function that is fed Arrow batches.
+def vectorized(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
+    """A function of whole Arrow arrays as a column function.
 
     A batch of texts exists in several copies outside the Java heap, so unless the session sets a
     batch size of its own, it gets one that is far below Spark's default.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
+        return function(*columns)
+
+    return F.arrow_udf(over_batch, DataType.fromDDL(result_type))
+
+
+def batched(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
+    """A function of one document's values as a column function that is fed Arrow batches."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def over_rows(*columns: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in columns))
         return pa.array([function(*row) for row in rows], arrow_type)
 
-    return F.arrow_udf(over_batch, spark_type)
+    return vectorized(spark, over_rows, result_type)
 
 
 def in_portions(

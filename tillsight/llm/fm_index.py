@@ -6,8 +6,6 @@ and Ordóñez (2015), and matching statistics follow Ohlebusch, Gog and Kügel (
 
 import numpy as np
 
-_BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
-
 
 class BitVector:
     """Packed bits that count the ones before any position in constant time."""
@@ -16,14 +14,15 @@ class BitVector:
         padded = np.pad(bits, (0, 64 - len(bits) % 64))
         self.words = np.packbits(padded, bitorder="little").view("<u8")
         ones = np.bitwise_count(self.words)
-        self.ones_before = np.cumsum(ones, dtype=np.int32) - ones
+        self.ones_through = np.cumsum(ones, dtype=np.int32)
         self.zeros = len(bits) - int(ones.sum())
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
         word = positions >> 6
-        below = self.words.take(word) & _BITS_BELOW.take(positions & 63)
-        return self.ones_before.take(word) + np.bitwise_count(below)
+        rest = self.words.take(word)
+        rest >>= np.bitwise_and(positions, 63, dtype=np.int64).view(np.uint64)
+        return self.ones_through.take(word) - np.bitwise_count(rest)
 
 
 class WaveletTree:
@@ -60,9 +59,10 @@ class WaveletTree:
         codes, places = self.codes[symbols[order]], positions[order]
         going_on = len(symbols) - np.cumsum(np.bincount(depths))[:-1]
         for level, (bits, count) in enumerate(zip(self.levels, going_on)):
-            ones = bits.rank(places[:count])
-            right = codes[:count] & (1 << level)
-            places[:count] = np.where(right, bits.zeros + ones, places[:count] - ones)
+            moving = places[:count]
+            ones = bits.rank(moving)
+            moving -= ones
+            moving += (codes[:count] >> level & 1) * (bits.zeros + ones - moving)
         result = np.empty_like(places)
         result[order] = places
         return result
@@ -139,22 +139,39 @@ def _sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
     Also gives, for each border between rows, how many symbols up to ``depth`` its two sides share.
     """
-    size, padding = len(text), (0, 2 * depth)
-    ranks = [np.pad(text.astype(np.int32) + 1, padding)]
+    size = len(text)
+    ranks = [np.pad(text.astype(np.int32) + 1, (0, 2 * depth))]
+    sorted_ranks, suffixes = _stable_sort(ranks[0][:size])
     for level in range(depth.bit_length()):
-        step, known = 1 << level, ranks[-1].astype(np.int64)
-        pairs = known[:size] << 32 | known[step : step + size]
-        suffixes = np.argsort(pairs)
+        # The order so far, moved back by one step, is already the order of the second halves.
+        step = min(1 << level, size)
+        reached = suffixes >= step
+        suffixes = np.concatenate([np.arange(size - step, size), suffixes[reached] - step])
+        second_halves = np.pad(sorted_ranks[reached], (step, 0))
+        first_halves, order = _stable_sort(ranks[-1].take(suffixes))
+        suffixes, second_halves = suffixes.take(order), second_halves.take(order)
+        is_new = np.ones(size, bool)
+        is_new[1:] = first_halves[1:] != first_halves[:-1]
+        is_new[1:] |= second_halves[1:] != second_halves[:-1]
+        sorted_ranks = np.cumsum(is_new, dtype=np.int32)
         ranks.append(np.zeros_like(ranks[0]))
-        ranks[-1][suffixes] = np.cumsum(np.diff(pairs[suffixes], prepend=0) > 0)
+        ranks[-1][suffixes] = sorted_ranks
 
     shared = np.zeros(size - 1, np.int64)
     for level in reversed(range(depth.bit_length())):
-        same = ranks[level][suffixes[:-1] + shared] == ranks[level][suffixes[1:] + shared]
+        same = ranks[level].take(suffixes[:-1] + shared) == ranks[level].take(suffixes[1:] + shared)
         shared += same * (1 << level)
     return suffixes, np.pad(np.minimum(shared, depth), 1).astype(np.min_scalar_type(depth))
 
 
+def _stable_sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit values in order, and where they were. One sort of both far outruns ``argsort``."""
+    packed = np.left_shift(values, 32, dtype=np.int64)
+    packed |= np.arange(len(values))
+    packed.sort()
+    return (packed >> 32).astype(np.int32), packed & 0xFFFFFFFF
+
+
 def _enclosing_ranges(shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each border, the range of all rows that begin with what its two sides share."""
     lows = np.zeros(len(shared), np.int32)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillsight.operators.joins import fits_broadcast
 from tillsight.runtime import new_shared_folder, session_settings
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java looks single characters of a class up in a table, but tests its ranges one after another.
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

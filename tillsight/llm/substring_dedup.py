@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from tillsight.llm.batches import batched, in_portions
+from tillsight.llm.anchors import RUNS, anchor_runs
+from tillsight.llm.batches import batched, in_portions, vectorized
 from tillsight.llm.fm_index import FMIndex
 from tillsight.llm.frames import broadcast_if_small, document_key, merged_spans, store, utf8
 from tillsight.runtime import spread, union_all
@@ -29,8 +29,7 @@ from tillsight.runtime import spread, union_all
 # The most windows in one passage. A shard's search takes as many steps as its longest passage.
 PASSAGE_WINDOWS = 256
 
-_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -152,12 +151,9 @@ def _routes(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     An anchor's home is drawn from the places where it occurs. The neighbouring anchors of a copied
     text occur in the same places, so they mostly share a home and travel as one passage.
     """
-    anchor_runs = batched(
-        pieces.sparkSession,
-        partial(_anchor_runs, search),
-        "array<struct<anchor:long,first:int,end:int,recurs:boolean>>",
-    )
-    runs = store(pieces.select("piece", anchor_runs(utf8("text")).alias("runs")))
+    find_runs = partial(anchor_runs, search.window, search.anchor_words, PASSAGE_WINDOWS)
+    runs_of = vectorized(pieces.sparkSession, find_runs, RUNS)
+    runs = store(pieces.select("piece", runs_of("text").alias("runs")))
     runs = runs.select("piece", F.inline("runs"))
     place = F.xxhash64("piece", F.floor(F.col("first") / PASSAGE_WINDOWS))
     # A power of two, so that anchors with nearly equal counts are split alike.
@@ -180,28 +176,6 @@ def _routes(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     )
 
 
-def _anchor_runs(search: RepeatSearch, text: bytes) -> list[tuple]:
-    """The runs of windows that share an anchor, and whether the text holds that anchor twice."""
-    words = text.split()
-    if len(words) < search.window:
-        return []
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    powers = np.cumprod(np.full(search.anchor_words, _HASH_BASE))
-    grams = np.convolve(hashes, powers, "valid").view(np.int64)
-
-    least, covered, grams_per_window = grams, 1, search.window - search.anchor_words + 1
-    while step := min(covered, grams_per_window - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
-    begins = np.ones(len(least) + 1, bool)
-    begins[1:-1] = least[1:] != least[:-1]
-    begins[::PASSAGE_WINDOWS] = True
-    borders = np.flatnonzero(begins)
-    anchors, grams = least[borders[:-1]], np.sort(grams)
-    recurs = grams.searchsorted(anchors, "right") - grams.searchsorted(anchors) > 1
-    return list(zip(anchors.tolist(), borders.tolist(), borders[1:].tolist(), recurs.tolist()))
-
-
 def _excerpts(window: int, text: bytes, routes: list[list[int]]) -> list[tuple]:
     """The words under each stretch of runs with one home. No window is in two excerpts."""
     stretches = []
@@ -296,5 +270,5 @@ def _cut(text: bytes, spans: list[dict] | None) -> bytes | None:
 
 def _word_offsets(text: bytes) -> np.ndarray:
     """Where each word begins, and lastly where the text ends."""
-    spaces = _IS_SPACE.take(np.frombuffer(b" " + text, np.uint8))
+    spaces = np.frombuffer((b" " + text).translate(_IS_SPACE), bool)
     return np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
