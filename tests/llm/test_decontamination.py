@@ -40,14 +40,14 @@ def benchmark(spark, items):
     return with_clashes(frame(spark, items, "item_id long, text string"))
 
 
-def assert_like_brute_force(spark, rows, items, **options):
-    overlap = benchmark_overlap(documents(spark, rows), benchmark(spark, items), **options)
+def assert_like_brute_force(spark, rows, items, window=13, **options):
+    overlap = benchmark_overlap(documents(spark, rows), benchmark(spark, items), window, **options)
     found = []
     for row in overlap.collect():
         hit = [at for start, end in row.spans for at in range(start, end)]
         assert row.n_hit == len(hit)
         found.append((row.doc_id, row.n_words, hit, row.item_ids, row.contaminated))
-    assert sorted(found, key=repr) == sorted(overlap_by_brute_force(rows, items), key=repr)
+    assert sorted(found, key=repr) == sorted(overlap_by_brute_force(rows, items, window), key=repr)
 
 
 ODD_ITEMS = [
@@ -107,6 +107,13 @@ def test_items_that_share_stock_phrases(spark, options):
     assert_like_brute_force(spark, list(enumerate(rows)), list(enumerate(texts)), **options)
 
 
+@pytest.mark.parametrize("window", [3, 40])
+def test_every_shared_window_is_found_at_other_lengths(spark, window):
+    lengths = [window - 1, window] * 30
+    rows = [(n, f"before {numbered('q', size, first=n)} after") for n, size in enumerate(lengths)]
+    assert_like_brute_force(spark, rows, [(1, numbered("q", 120))], window=window)
+
+
 def test_contaminated_rows_go(spark):
     docs = documents(spark, ODD_ROWS)
     left = without_contaminated(docs, benchmark(spark, ODD_ITEMS))

@@ -12,20 +12,13 @@ Everything here is built from Spark's own functions; no Python runs on the execu
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.frames import (
-    broadcast_if_small,
-    document_key,
-    let,
-    merged_spans,
-    store,
-    words_of,
-)
+from tillsight.llm.frames import broadcast_if_small, document_key, merged_spans, store, words_of
 from tillsight.operators.joins import BROADCAST_BYTES, fits_broadcast
 
 WINDOW_WORDS = 13
@@ -33,8 +26,9 @@ WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 # A fingerprint is crowded if the benchmark has it in more distinct surroundings than this.
 CROWD = 16
-# ASCII letters and digits, and everything beyond ASCII.
-ALPHANUMERIC_WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
+# All of ASCII but its letters and digits, one by one, which Java matches faster than ranges.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+ALPHANUMERIC_WORD = f"[^{_SEPARATORS}]+"
 
 _POSITION_BITS = 2**32 - 1
 
@@ -91,37 +85,34 @@ def winnow(texts: DataFrame, guarantees: Sequence[int]) -> DataFrame:
     from 1. A k-gram spans just over half a stretch. Its position fills the lower half of its hash,
     so the least of a window is at once the least hash and, among equal ones, the leftmost.
     """
-    schemes = F.array(*(_scheme(F.col("words"), each) for each in guarantees))
-    start, width = F.col("start"), F.col("guarantee") - F.col("k") + 1
-    least = F.array_min(F.slice("hashes", start + 1, width))
-    previous = F.when(start > 0, F.array_min(F.slice("hashes", start, width)))
+    reach = range(-1, max(guarantees))
     # Outer generators over a column of their own run in generated code and copy nothing, and the
     # optimizer derives no filters from them that would compute that column again.
     return (
-        texts.withColumn("schemes", schemes)
-        .select(*texts.columns, F.inline_outer("schemes"))
+        texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .select("*", F.posexplode_outer("hashes").alias("start", "hash"))
-        .filter((start + F.col("guarantee") <= F.size("hashes")) & ~least.eqNullSafe(previous))
-        .withColumn("at", least.bitwiseAND(_POSITION_BITS).cast("int"))
-        .select(*texts.columns, "guarantee", "k", "at")
+        .withColumns({f"hash{at}": F.get("hashes", F.col("start") + at) for at in reach})
+        .withColumn("choices", F.array(*map(_choice, guarantees)))
+        .select(*texts.columns, F.inline_outer("choices"))
+        .filter(F.col("at").isNotNull())
     )
 
 
-def _scheme(words: Column, guarantee: int) -> Column:
-    """A guarantee with its k and the hash of the k-gram at each word, found by doubling."""
+def _choice(guarantee: int) -> Column:
+    """The k-gram that the stretch from ``start`` selects, unless the stretch before did so too."""
     k = guarantee // 2 + 1
 
-    def joined(step: int, grams: Column) -> Column:
-        following = F.slice(grams, step + 1, F.size(grams))
-        return F.zip_with(grams, following, lambda first, second: F.xxhash64(first, second))
+    def gram(first: int) -> Column:
+        shifted = (F.shiftleft(f"hash{first + at}", at) for at in range(k))
+        upper_half = reduce(Column.bitwiseXOR, shifted).bitwiseAND(~_POSITION_BITS)
+        return upper_half.bitwiseOR(F.col("start") + (first + 1))
 
-    grams, length = words if k > 1 else F.transform(words, lambda word: F.xxhash64(word)), 1
-    while step := min(length, k - length):
-        grams, length = let(grams, partial(joined, step)), length + step
-    hashes = F.transform(grams, lambda gram, i: gram.bitwiseAND(~_POSITION_BITS) + (i + 1))
-    return F.struct(
-        F.lit(guarantee).alias("guarantee"), F.lit(k).alias("k"), hashes.alias("hashes")
-    )
+    leaving, *staying, entering = map(gram, range(-1, guarantee - k + 1))
+    inner = reduce(F.least, staying, F.lit(None).cast("long"))
+    least = F.least(inner, entering)
+    is_new = (F.col("start") == 0) | (least != F.least(inner, leaving))
+    at = F.when(entering.isNotNull() & is_new, least.bitwiseAND(_POSITION_BITS).cast("int"))
+    return F.struct(F.lit(guarantee).alias("guarantee"), F.lit(k).alias("k"), at.alias("at"))
 
 
 def _hits(
@@ -225,7 +216,10 @@ def _document_seeds(
 
 
 def _words() -> Column:
-    return words_of(F.translate("text", ascii_uppercase, ascii_lowercase), ALPHANUMERIC_WORD)
+    """A text's words with only A to Z lower-cased, as the faster ``lower`` does in pure ASCII."""
+    is_ascii = F.octet_length("text") == F.length("text")
+    translated = F.translate("text", ascii_uppercase, ascii_lowercase)
+    return words_of(F.when(is_ascii, F.lower("text")).otherwise(translated), ALPHANUMERIC_WORD)
 
 
 def _fingerprints(grams: DataFrame) -> DataFrame:
