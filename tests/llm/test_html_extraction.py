@@ -56,6 +56,19 @@ def test_headings_lists_and_inline_markup_stay():
     assert main_text(page).split("\n") == wanted
 
 
+def test_headings_stay_whatever_words_their_link_targets_hold():
+    page = f"""<article>{P[0]}<h2 id="side-effects">Side effects</h2>{P[2]}
+        <h2><span id="Social_life">Social life</span><span class="share">Share</span></h2>{P[3]}
+        <h3 id="reply-title">Leave a reply</h3></article>"""
+    assert main_text(page).split("\n") == [BODY[0], "Side effects", BODY[2], "Social life", BODY[3]]
+
+
+def test_comments_in_a_code_listing_are_not_reader_comments():
+    page = f"""<article>{P[0]}<pre><code>x = 1 <span class="token comment"># one</span></code></pre>
+        <p class="comment">Nice post</p></article>"""
+    assert main_text(page).split("\n") == [BODY[0], "x = 1 # one"]
+
+
 def test_impossible_character_references_become_replacement_characters():
     assert main_text(f"<p>&#55296; &#{'9' * 5000};") == "\ufffd \ufffd"
 

@@ -101,7 +101,7 @@ def _visible_blocks(elements: list[Element], texts: list[Text]) -> list[_Block]:
         if element.parent in linked or (element.tag == "a" and "href" in element.attributes):
             linked.add(element)
 
-    furniture, blocks = _furniture(elements), []
+    furniture, blocks = _furniture(elements, texts), []
     visible = (each for each in texts if each.element not in furniture)
     for _, line in groupby(visible, attrgetter("line")):
         parts = list(line)
@@ -111,19 +111,39 @@ def _visible_blocks(elements: list[Element], texts: list[Text]) -> list[_Block]:
     return blocks
 
 
-def _furniture(elements: list[Element]) -> set[Element]:
+def _furniture(elements: list[Element], texts: list[Text]) -> set[Element]:
     """The elements that surround the article or are not shown, with all that is inside them."""
-    layout, furniture, in_article = _layout(elements), set(), set()
+    layout, topical = _layout(elements), _named_for_content(elements, texts)
+    furniture, in_article = set(), set()
     for element in elements:
         if element.parent in in_article or element.tag in ("article", "main"):
             in_article.add(element)
-        if element.parent in furniture or (
-            element not in layout and _is_furniture(element, element in in_article)
-        ):
+        if element.parent in furniture:
             furniture.add(element)
+        elif element not in layout:
+            names = set() if element in topical else _names(element)
+            if _is_furniture(element, names, element in in_article):
+                furniture.add(element)
     return furniture
 
 
+def _named_for_content(elements: list[Element], texts: list[Text]) -> set[Element]:
+    """The elements whose class or id tells what their text says, and not what they are for.
+
+    They are the highlighted parts of code, and headings whose id repeats their words.
+    """
+    code, headings = set(), set()
+    for element in elements:
+        inline_in = None if element.tag in BLOCK_TAGS else element.parent
+        if element.tag in ("pre", "code") or inline_in in code:
+            code.add(element)
+        if element.tag in HEADINGS or inline_in in headings:
+            headings.add(element)
+    ids = {heading: _parts(heading.attributes.get("id", "")) for heading in headings}
+    titles = (each for each in texts if ids.get(each.element))
+    return code | {each.element for each in titles if ids[each.element] == _parts(each.text)}
+
+
 def _layout(elements: list[Element]) -> set[Element]:
     """The elements that frame the page, whatever they are called.
 
@@ -141,8 +161,8 @@ def _layout(elements: list[Element]) -> set[Element]:
     return frames | {element for element in titled if paragraphs[element] > 1}
 
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    attributes, names = element.attributes, _names(element)
+def _is_furniture(element: Element, names: set[str], in_article: bool) -> bool:
+    attributes = element.attributes
     is_header = element.tag == "header" or ("header" in names and names.isdisjoint(ARTICLE_NAMES))
     return (
         element.tag in FURNITURE_TAGS
@@ -159,12 +179,15 @@ def _names(element: Element) -> set[str]:
     """The words of an element's classes and id."""
     words = set()
     for name in f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split():
-        parts = {part.lower() for part in _NAME_PART.findall(name)}
-        if parts.isdisjoint(QUALIFIERS):
+        if (parts := _parts(name)).isdisjoint(QUALIFIERS):
             words |= parts
     return words
 
 
+def _parts(name: str) -> set[str]:
+    return {part.lower() for part in _NAME_PART.findall(name)}
+
+
 def _link_densities(elements: list[Element], blocks: list[_Block]) -> dict[Element, float]:
     """For each element with any text, the share of it that lies in links."""
     chars, link_chars = Counter(), Counter()
