@@ -9,6 +9,11 @@ import pytest
 from tests.llm.corpus import frame, prose, with_clashes
 from tillsight.llm.licenses import best_templates, common_templates, scan_licenses
 
+LONG_LICENCES = (
+    "Apache-2.0 Artistic-1.0-Perl CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 "
+    "LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0"
+).split()
+
 
 @pytest.fixture(scope="module")
 def full_texts(spark):
@@ -116,3 +121,31 @@ def test_long_licences_are_known_by_their_titles(spark):
     files = frame(spark, rows, "doc_id long, repo string, path string, text string")
     found = {row.repo: row.license for row in scan_licenses(files).collect()}
     assert found == {name: name for name in texts}
+
+
+def test_long_licences_are_known_by_their_terms_whatever_comes_first(spark, full_texts):
+    # The holder and the preface are made up for the test.
+    holder = "Copyright (c) 2024 Acme\n\n"
+    preface = "Widgets\nA kit for making things\n\nIts terms follow.\n\n"
+    files = []
+    for name in LONG_LICENCES:
+        text = full_texts[name]
+        assert len(text) > 5_000
+        untitled = text.strip().split("\n", 3)[3]
+        forms = {"held": holder + text, "prefaced": preface + text, "untitled": holder + untitled}
+        for folder, form in forms.items():
+            files += [(name, f"{folder}/COPYING", form), (name, f"{folder}/src/a.c", "code")]
+    found = scanned(spark, files)
+    assert len(found) == len(files)
+    for row in found:
+        assert (row.path, row.license) == (row.path, row.repo)
+        assert row.similarity > 0.95
+
+
+def test_a_title_is_found_behind_its_holders(spark, full_texts):
+    # Made up for the test: the holders, and the Affero title over the GPL's nearly equal terms.
+    holders = "Copyright (c) 2024 Acme\n" * 5_000 + "All rights reserved.\n\n"
+    title = "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n"
+    terms = full_texts["GPL-3.0"].split("\n", 2)[2]
+    [row] = scanned(spark, [("r", "COPYING", holders + title + terms)])
+    assert row.license == "AGPL-3.0"

@@ -41,15 +41,18 @@ NOTICE_GAP = 4
 
 # Who holds a copyright, and since when, says nothing about the licence.
 _HOLDER = r"(?m)^[^\w\n]*+copyright\s*(\(c\)|©|\d{4}).*?(?=all rights reserved|licen[cs]ed|released|$)"
-# A long licence is known by its title, the first two lines with any text.
-_TITLE = r"^\s*+[^\n]*+\s*+[^\n]*+"
+# A title is the first two lines with any text, after those that name holders or reserve rights.
+_TITLE = r"^(?:\s*+[^\n]*(?:copyright|rights reserved)[^\n]*+)*+(\s*+[^\n]*+\s*+[^\n]*+)"
 _TOKEN = r"\d+(?:\.\d+)*+|\p{L}[\p{L}\d]*"
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """``license, text`` of some twenty common licences, each also as its SPDX tag."""
-    content = package_files(__package__).joinpath("license_templates.txt").read_text("utf-8")
+    """``license, text`` of common licences: full texts, notices, titles and SPDX tags."""
+    package = package_files(__package__)
+    content = package.joinpath("license_templates.txt").read_text("utf-8")
     texts = [tuple(each.split("\n", 1)) for each in content.split("\n\n") if each[0] != "#"]
+    for file in sorted(package.joinpath("license_texts").iterdir(), key=lambda file: file.name):
+        texts.append((file.name.removesuffix(".txt"), file.read_text("utf-8")))
     tags = [(name, f"SPDX-License-Identifier: {name}") for name in dict(texts)]
     return small_frame(spark, texts + tags, "license string, text string")
 
@@ -169,7 +172,10 @@ def best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    """A text's distinct legal passages as tokens; a licence file adds its title and all of it."""
+    """A text's distinct legal passages as tokens; a licence file adds its title and all of it.
+
+    Any other file adds its passages taken together, since a long licence falls into several.
+    """
 
     def is_legal(part: Column) -> Column:
         return F.exists(F.array(*map(F.lit, LEGAL_WORDS)), lambda word: part.contains(word))
@@ -190,10 +196,14 @@ def _notices(text: Column, is_license_file: Column) -> Column:
 
     def found(lower: Column) -> Column:
         within = F.when(is_legal(lower), let(F.split(lower, "\n"), passages)).otherwise(F.array())
-        opening = F.regexp_extract(lower, _TITLE, 0)
+        opening = F.regexp_extract(lower, _TITLE, 1)
         title = F.when(is_license_file & ~opening.rlike("copyright|rights reserved"), opening)
-        as_file = F.array(title, F.when(is_license_file, lower))
-        candidates = F.array_compact(F.concat(within, as_file))
+
+        def with_whole(parts: Column) -> Column:
+            whole = F.when(is_license_file, lower).otherwise(F.array_join(parts, "\n"))
+            return F.array_union(parts, F.array(title, whole))
+
+        candidates = F.array_compact(let(within, with_whole))
         return F.array_distinct(F.array_remove(F.transform(candidates, _tokens), ""))
 
     return let(F.lower(text), found)
