@@ -51,8 +51,10 @@ CASES = {
     108: (prose(70, 400, "de"), "en", "odd_words"),
     109: (prose(71, 60, "de"), "en", None),
     110: (prose(72, 400, "de"), None, None),
-    111: (junk(3), "rare", None),
+    111: (junk(3), "rare", "odd_characters"),
     112: (prose(73, 30_000), "en", None),
+    113: (prose(75, 400, "de"), "rare", None),
+    114: (junk(4), "single", "odd_characters"),
     None: (prose(74), "en", None),
 }
 
@@ -81,8 +83,16 @@ def test_what_is_not_judged_has_no_distance(verdicts):
         row.doc_id: (row.char_distance is not None, row.word_distance is not None)
         for row in verdicts
     }
-    assert judged_by[100] == judged_by[111] == (False, False)
-    assert judged_by[109] == judged_by[110] == (True, False)
+    assert judged_by[100] == (False, False)
+    assert judged_by[109] == judged_by[110] == judged_by[111] == judged_by[113] == (True, False)
+
+
+def test_junk_goes_when_no_language_has_enough_texts(spark):
+    # Made up for the test: prose, one text in a script without capitals, and one that is spoilt.
+    caseless = prose(5).lower().translate({ord("a") + n: 0x5D0 + n for n in range(26)})
+    texts = [*map(prose, range(5)), caseless, junk(3)]
+    found = judged(spark, [(n, text, f"lang{n}") for n, text in enumerate(texts)]).collect()
+    assert {row.doc_id: row.reason for row in found if not row.kept} == {6: "odd_characters"}
 
 
 def test_distance_of_known_histograms(spark):

@@ -3,7 +3,8 @@
 Each text gives two histograms: of its character classes, and of its language's commonest words,
 with one more bin for all other words. Both are compared with the language's reference by
 Jensen-Shannon distance. The references come from the corpus itself: the mean histogram of a
-language, taken a second time over the texts near the first mean, so that junk sets no norm.
+language, taken a second time over the texts near the first mean, so that junk sets no norm. A
+language with too few texts for that has its characters compared with those of the whole corpus.
 
 A short text lies far from any reference by chance alone. The limits therefore grow as texts get
 shorter, and below a minimum length a histogram is not judged at all.
@@ -37,8 +38,9 @@ class Rules:
     It needs ``min_words`` words, of which at most ``max_repeat_percent`` lie in repeated triples.
     Its distances may reach ``max_char_distance`` and ``max_word_distance``, plus ``chance_factor``
     times the divergence that sampling alone causes at its length. They are judged from
-    ``min_judged_chars`` characters and ``min_judged_words`` words on, and only if the language has
-    ``min_reference_texts`` texts to form a reference.
+    ``min_judged_chars`` characters and ``min_judged_words`` words on. A language needs
+    ``min_reference_texts`` texts to form references of its own. With fewer, its characters are
+    judged against the whole corpus. Its words are not, as other languages say nothing about them.
     """
 
     min_words: int = 50
@@ -68,10 +70,9 @@ def judge_texts(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     texts = docs.select("doc_id", "text", F.struct("lang").alias("language"))
     profiles = _profiles(texts, rules)
     usable = profiles.filter(~F.col("base_failed"))
-    rough = store(_with_distances(usable, _references(usable, rules.min_reference_texts)))
-    remoteness = F.round((F.col("char_distance") + F.col("word_distance")) * _PARTS).cast("long")
-    usual = store(rough.groupBy("language").agg(F.avg(remoteness).alias("usual")))
-    typical = _join_language(rough, usual).filter(remoteness <= F.col("usual"))
+    both_distances = F.col("char_distance") + F.col("word_distance")
+    references = _typical_references(usable, rules.min_reference_texts, both_distances)
+    from_corpus = jensen_shannon_distance(_shares("char"), _pooled_characters(usable))
 
     judged = {
         "char": F.col("char_total") >= rules.min_judged_chars,
@@ -84,7 +85,8 @@ def judge_texts(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .when(_exceeds("word", rules.max_word_distance, rules), "odd_words")
     )
     return (
-        _with_distances(profiles, _references(typical, 1))
+        _with_distances(profiles, references)
+        .withColumn("char_distance", F.coalesce("char_distance", from_corpus))
         .withColumns(
             {f"{kind}_distance": F.when(judged[kind], F.col(f"{kind}_distance")) for kind in judged}
         )
@@ -151,6 +153,22 @@ def _profiles(texts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _typical_references(profiles: DataFrame, min_texts: int, distance: Column) -> DataFrame:
+    """The references of those texts whose ``distance`` from a first mean is at most the average."""
+    rough = store(_with_distances(profiles, _references(profiles, min_texts)))
+    remoteness = F.round(distance * _PARTS).cast("long")
+    usual = store(rough.groupBy("language").agg(F.avg(remoteness).alias("usual")))
+    return _references(_join_language(rough, usual).filter(remoteness <= F.col("usual")), 1)
+
+
+def _pooled_characters(profiles: DataFrame) -> Column:
+    """The character reference of all texts taken as one language; null if there are none."""
+    as_one = {"language": F.lit("any"), "word_counts": F.array().cast("array<int>")}
+    corpus = store(profiles.select("char_counts", "char_total", "word_total").withColumns(as_one))
+    pooled = _typical_references(corpus, 1, F.col("char_distance")).first()
+    return F.lit(pooled.char_reference if pooled else None).cast("array<double>")
+
+
 def _references(profiles: DataFrame, min_texts: int) -> DataFrame:
     """The mean shares of each language with enough texts, as ``char_`` and ``word_reference``."""
     bins = profiles.select("language", F.posexplode(F.concat(*map(_shares, _HISTOGRAMS))))
