@@ -106,16 +106,29 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def unseen_lines(arrived: DataFrame, stored: DataFrame, *about_copies: Column) -> DataFrame:
+def unseen_lines(
+    arrived: DataFrame,
+    stored: DataFrame,
+    *about_copies: Column,
+    layout: tuple[int, Column] | None = None,
+) -> DataFrame:
     """Each arrived line once, unless it is stored already; all of ``stored`` identifies a line.
 
     ``about_copies`` are aggregates over a line's arrived rows. One aggregation finds the copies
     among the arrivals as well as the stored ones, where an anti-join would shuffle a second time.
+
+    A ``layout`` is a number of tasks and the task of each row, in which copies must agree. The
+    lines come out in those tasks, but their copies are then not merged before the shuffle.
     """
     both = arrived.unionByName(stored.withColumn("_stored", F.lit(1)), allowMissingColumns=True)
+    keys = stored.columns
+    if layout:
+        tasks, task = layout
+        both = both.withColumn("_task", task).repartitionById(tasks, "_task")
+        keys = ["_task", *keys]
     return (
-        both.groupBy(*stored.columns)
+        both.groupBy(*keys)
         .agg(F.count("_stored").alias("_stored"), *about_copies)
         .filter(F.col("_stored") == 0)
-        .drop("_stored")
+        .drop("_stored", "_task")
     )

@@ -1,6 +1,8 @@
 """What every job needs from the session: shared storage, checkpoints and concurrent actions."""
 
 import json
+import math
+import re
 import sys
 import tempfile
 import uuid
@@ -19,6 +21,9 @@ from pyspark.sql.types import ArrayType, StructType
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 12
+# An invoice line takes some 10 bytes in Parquet, but some 200 while it is grouped or sorted.
+SPLIT_BYTES = 16 * 1024 * 1024
+ROWS_PER_TASK = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -116,6 +121,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def small_splits(spark: SparkSession) -> dict[str, str]:
+    """The settings, if any are needed, under which a task reads at most ``SPLIT_BYTES``."""
+    key = "spark.sql.files.maxPartitionBytes"
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    in_use = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return {key: str(SPLIT_BYTES)} if in_use > SPLIT_BYTES else {}
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks it takes to hold so many rows in memory."""
+    return math.ceil(rows / ROWS_PER_TASK)
+
+
+def shuffle_for(spark: SparkSession, rows: int) -> dict[str, str]:
+    """The settings, if any are needed, under which a shuffle has enough tasks for so many rows."""
+    key = "spark.sql.shuffle.partitions"
+    tasks = tasks_for(rows)
+    return {key: str(tasks)} if tasks > int(spark.conf.get(key)) else {}
+
+
 def send_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it.
 

@@ -1,13 +1,15 @@
 """A table that takes in each invoice line once, however late and however often it arrives."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.functions.dates import month_start, utc_date
 from tillsight.operators.cleaning import unseen_lines
 from tillsight.operators.joins import BROADCAST_BYTES, SMALLEST_ROW_BYTES
-from tillsight.runtime import materialize
+from tillsight.runtime import literal_rows, materialize, session_settings, shuffle_for, tasks_for
 from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.workspace import Workspace
 
@@ -19,7 +21,7 @@ class LineLedger:
 
     A copy has the sale time of its original. The ledger is therefore partitioned by month of sale:
     a new batch opens only the months that it has lines in, and shuffles only the lines sold at its
-    own times.
+    own times. As a rule the task that finds a line's copies also writes it, so one shuffle does.
 
     It also compacts itself. Every ``fan_in``-th batch takes over the lines of the batches since the
     last such one, every ``fan_in``-th of those takes over theirs, and so on. The folders in use
@@ -48,15 +50,26 @@ class LineLedger:
         ``notes`` are aggregates over a line's copies. A retried batch replaces itself.
         """
         earlier = self._batches_in_use(batch)
-        stored = self.possible_originals(rows, batch).select(*self._identity)
-        new = unseen_lines(rows, stored, *notes).withColumns(
+        times = materialize(rows.groupBy("invoice_date").count())
+        stored = self.possible_originals(times, batch).select(*self._identity)
+        months = (
+            times.unionByName(stored.groupBy("invoice_date").count())
+            .groupBy(F.unix_date(_sale_month()).alias("first_day"))
+            .agg(F.sum("count").alias("rows"), F.max("count").alias("most_at_once"))
+            .collect()
+        )
+        layout = _monthly_layout(months)
+        held = unseen_lines(rows, stored, *notes, layout=layout).withColumns(
             {"added_in": F.lit(batch).cast("bigint"), "sale_month": _sale_month()}
         )
         taken_over = [each for each in earlier if each >= self._first_held_by(batch)]
-        held = new.unionByName(self._table.read_batches(taken_over).drop("batch"))
-        # Rebalancing gives each month as few files as its size allows.
-        by_month = held.hint("rebalance", "sale_month")
-        self._table.write(batch, by_month.sortWithinPartitions("sale_month", "invoice_date"))
+        if taken_over or not layout:
+            held = held.unionByName(self._table.read_batches(taken_over).drop("batch"))
+            # Rebalancing gives each month as few files as its size allows.
+            held = held.hint("rebalance", "sale_month")
+        spark = rows.sparkSession
+        with session_settings(spark, shuffle_for(spark, sum(month.rows for month in months))):
+            self._table.write(batch, held.sortWithinPartitions("sale_month", "invoice_date"))
         return _lines(self._table.read_batches([batch]).filter(F.col("added_in") == batch))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -66,10 +79,13 @@ class LineLedger:
     def possible_originals(
         self, rows: DataFrame, before: int, broadcast_times: int = BROADCAST_TIMES
     ) -> DataFrame:
-        """The stored lines with the rows' sale times, or their months if the times are too many."""
+        """The stored lines with the rows' sale times, or their months if the times are too many.
+
+        The rows are read more than once, so they should be cheap to read.
+        """
         if not (batches := self._batches_in_use(before)):
             return self.read(before)
-        times = materialize(rows.select("invoice_date").distinct())
+        times = rows.select("invoice_date").distinct()
         count, months = times.agg(F.count("*"), F.collect_set(_sale_month())).first()
         in_months = _lines(self._table.read_partitions(batches, months))
         if count > broadcast_times:
@@ -90,6 +106,22 @@ class LineLedger:
         return batch + 1 - span
 
 
+def _monthly_layout(months: Sequence[Row]) -> tuple[int, Column] | None:
+    """Give each month the tasks that its rows need, and deal its sale times out among them.
+
+    There is no such layout if the rows of a single sale time are too many for one task.
+    """
+    if not months or any(tasks_for(month.most_at_once) > 1 for month in months):
+        return None
+    shares, tasks = [], 0
+    for month in months:
+        shares.append((month.first_day, {"first": tasks, "size": tasks_for(month.rows)}))
+        tasks += tasks_for(month.rows)
+    by_month = literal_rows(shares, "first_day int, tasks struct<first int, size int>")
+    own = F.map_from_entries(by_month)[F.unix_date(_sale_month())]
+    return tasks, own["first"] + F.pmod(F.hash("invoice_date"), own["size"])
+
+
 def _lines(stored: DataFrame) -> DataFrame:
     return stored.drop("added_in", "sale_month", "batch")
 

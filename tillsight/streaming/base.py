@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.dates import utc_date
 from tillsight.operators.increments import rows_beyond
-from tillsight.runtime import materialize, session_settings
+from tillsight.runtime import materialize, session_settings, small_splits
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import folders
 from tillsight.sources.batch_tables import KeyedTable
@@ -85,11 +85,13 @@ class StreamJob(ABC):
 
     def catch_up(self, inbox: str) -> None:
         """Process what has arrived since the last run, then stop."""
-        query = self.start(inbox, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        # Files are split by the settings of the session, not by the query's copy of them.
+        with session_settings(self.spark, small_splits(self.spark)):
+            query = self.start(inbox, availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def backfill(self, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Feed the input table to the job in order of arrival, and return the result.
@@ -108,7 +110,10 @@ class StreamJob(ABC):
 
         if ends := dict(enumerate(_slice_ends(rows, arrival, batches), start=len(slices))):
             number = F.coalesce(*(F.when(arrival <= end, each) for each, end in ends.items()))
-            self.workspace.write("backlog", rows.withColumn("slice", number), partition_by="slice")
+            sliced = rows.withColumn("slice", number)
+            # A task sorts all that it reads by slice.
+            with session_settings(self.spark, small_splits(self.spark)):
+                self.workspace.write("backlog", sliced, partition_by="slice")
             backlog = table_path(self.workspace.root, "backlog")
             for each in ends:
                 folders.move(self.spark, f"{backlog}/slice={each}", f"{inbox}/slice={each}")
