@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, expected, plan_of, sale, write_tables
+from tests.helpers import assert_same_rows, expected, largest_task_share, plan_of, sale, write_tables
 from tillsight import runtime
+from tillsight.plans.incremental import merge_new_exports
+from tillsight.plans.inputs import load_raw
 from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.schemas import TABLES
@@ -93,3 +95,17 @@ def test_ledger_merges_the_copies_of_a_crowded_time_before_the_shuffle(
     assert_same_rows(ledger.add(1, lines(3, 3)), [])
     for plan in ledger_plans:
         assert "hashpartitioning(invoice_no" in line_shuffles(plan)[0]
+
+
+def test_raw_lines_are_read_in_small_splits(spark, lines_dir):
+    with runtime.session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        raw = load_raw(spark, lines_dir)
+        assert largest_task_share(raw) < 0.3
+    assert raw.sparkSession is spark
+    assert raw.count() == LINES + LINES // 10
+
+
+def test_merge_splits_a_large_month(spark, lines_dir, out_dir):
+    lines = merge_new_exports(spark, lines_dir, out_dir)
+    assert_same_rows(lines.drop("source_file"), expected(lines_dir, "clean_transactions"))
+    assert most_rows_per_file(out_dir, "**/sale_month=*/*.parquet") < LINES / 4

@@ -9,6 +9,7 @@ from tillsight.operators.centroids import Clustering, assign
 from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.features import rfm_features
 from tillsight.operators.forests import Forest
+from tillsight.runtime import read_in_small_splits
 from tillsight.settings import Settings
 from tillsight.sources.saved_models import load_clusterings, load_forests
 from tillsight.sources.schemas import DETAIL_COLUMNS
@@ -21,8 +22,8 @@ CLEAN_DIR_SETTING = "spark.tillsight.cleanDir"
 
 
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw invoice lines."""
-    return read_table(spark, data_dir, RAW_TABLE)
+    """The raw invoice lines, in splits that a task can hold while it looks for copies."""
+    return read_in_small_splits(spark, lambda session: read_table(session, data_dir, RAW_TABLE))
 
 
 def has_lines(spark: SparkSession, data_dir: str) -> bool:

@@ -129,6 +129,23 @@ def small_splits(spark: SparkSession) -> dict[str, str]:
     return {key: str(SPLIT_BYTES)} if in_use > SPLIT_BYTES else {}
 
 
+def read_in_small_splits(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """What ``read`` returns, as a frame that keeps to ``small_splits`` whenever it is computed.
+
+    Files are split by the settings of the session that opened them, so a second session opens them.
+    """
+    if not (limit := small_splits(spark)):
+        return read(spark)
+    reader = spark.newSession()
+    for key, value in (spark.conf.getAll | limit).items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    rows = read(reader)
+    # A union belongs to the session of its first frame.
+    return empty_frame(spark, rows.schema.toDDL()).union(rows)
+
+
 def tasks_for(rows: int) -> int:
     """How many tasks it takes to hold so many rows in memory."""
     return math.ceil(rows / ROWS_PER_TASK)
