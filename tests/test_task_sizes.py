@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, expected, largest_task_share, plan_of, sale, write_tables
 from tillsight import runtime
+from tillsight.plans.assessment import scheduled_scoring_run
 from tillsight.plans.incremental import merge_new_exports
 from tillsight.plans.inputs import load_raw
 from tillsight.sources.batch_tables import BatchTable
@@ -109,3 +110,9 @@ def test_merge_splits_a_large_month(spark, lines_dir, out_dir):
     lines = merge_new_exports(spark, lines_dir, out_dir)
     assert_same_rows(lines.drop("source_file"), expected(lines_dir, "clean_transactions"))
     assert most_rows_per_file(out_dir, "**/sale_month=*/*.parquet") < LINES / 4
+
+
+def test_assessment_splits_a_large_month(spark, lines_dir, out_dir):
+    customers = scheduled_scoring_run(spark, lines_dir, out_dir)
+    assert customers.agg(F.count("*"), F.sum("frequency")).first() == (40, LINES)
+    assert most_rows_per_file(out_dir, "**/sale_month=*/*.parquet") < LINES / 4
