@@ -15,6 +15,7 @@ from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.schemas import TABLES
 from tillsight.sources.workspace import Workspace
+from tillsight.streaming.customers import stream_customer_segments
 from tillsight.streaming.lines import stream_clean_transactions
 
 LINES = 1200
@@ -116,3 +117,9 @@ def test_assessment_splits_a_large_month(spark, lines_dir, out_dir):
     customers = scheduled_scoring_run(spark, lines_dir, out_dir)
     assert customers.agg(F.count("*"), F.sum("frequency")).first() == (40, LINES)
     assert most_rows_per_file(out_dir, "**/sale_month=*/*.parquet") < LINES / 4
+
+
+def test_backfill_sorts_small_splits(spark, lines_dir, out_dir):
+    customers = stream_customer_segments(spark, lines_dir, out_dir)
+    assert customers.agg(F.count("*"), F.sum("frequency")).first() == (40, LINES)
+    assert most_rows_per_file(out_dir, "*/inbox/slice=*/*.parquet") < LINES / 4
