@@ -16,7 +16,7 @@ from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.schemas import TABLES
 from tillsight.sources.workspace import Workspace
 from tillsight.streaming.customers import stream_customer_segments
-from tillsight.streaming.lines import stream_clean_transactions
+from tillsight.streaming.lines import WeeklyRevenue, stream_clean_transactions
 
 LINES = 1200
 
@@ -123,3 +123,17 @@ def test_backfill_sorts_small_splits(spark, lines_dir, out_dir):
     customers = stream_customer_segments(spark, lines_dir, out_dir)
     assert customers.agg(F.count("*"), F.sum("frequency")).first() == (40, LINES)
     assert most_rows_per_file(out_dir, "*/inbox/slice=*/*.parquet") < LINES / 4
+
+
+def test_stream_catches_up_in_small_splits(spark, lines_dir, out_dir):
+    shares = []
+
+    class Watched(WeeklyRevenue):
+        def store_batch(self, rows, batch):
+            shares.append(largest_task_share(rows))
+            super().store_batch(rows, batch)
+
+    job = Watched(spark, out_dir)
+    job.catch_up(f"{lines_dir}/transactions_raw.*")
+    assert_same_rows(job.result(), expected(lines_dir, "stream_weekly_revenue"))
+    assert max(shares) < 0.3
