@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators.cleaning import clean_lines, repeated_lines, unreadable_dates
 from tillsight.operators.data_quality import cleaning_outcomes, column_profile, file_manifest
 from tillsight.plans.inputs import CLEAN_TABLE, RAW_TABLE, load_clean, load_raw
-from tillsight.runtime import materialize, run_together
+from tillsight.runtime import materialize, run_together, session_settings, shuffle_for
 from tillsight.sources import exports
 from tillsight.sources.clean_csv import read_clean_csv, write_clean_csv
 from tillsight.sources.orders import as_raw_rows, order_lines
@@ -100,7 +100,9 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that were loaded more than once, with their first and last load."""
-    return repeated_lines(load_raw(spark, data_dir))
+    raw = load_raw(spark, data_dir)
+    with session_settings(spark, shuffle_for(spark, raw.count())):
+        return materialize(repeated_lines(raw))
 
 
 def transactions_from_orders(
