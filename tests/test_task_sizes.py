@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, expected, largest_task_share, plan_o
 from tillsight import runtime
 from tillsight.plans.assessment import scheduled_scoring_run
 from tillsight.plans.incremental import merge_new_exports
-from tillsight.plans.ingestion import duplicate_lines
+from tillsight.plans.ingestion import clean_transactions, duplicate_lines
 from tillsight.plans.inputs import load_raw
 from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.line_ledger import LineLedger
@@ -144,3 +144,9 @@ def test_copies_are_counted_by_enough_tasks(spark, lines_dir):
     repeated = duplicate_lines(spark, lines_dir)
     assert_same_rows(repeated, expected(lines_dir, "duplicate_lines"))
     assert largest_task_share(repeated) < 0.3
+
+
+def test_lines_are_cleaned_by_enough_tasks(spark, lines_dir, out_dir):
+    lines = clean_transactions(spark, lines_dir, out_dir)
+    assert_same_rows(lines, expected(lines_dir, "clean_transactions"))
+    assert most_rows_per_file(out_dir, "clean_transactions.parquet/*.parquet") < LINES / 4

@@ -39,12 +39,13 @@ def store_landed_lines(workspace: Workspace, data_dir: str) -> DataFrame:
 
 def store_clean_lines(workspace: Workspace, raw: DataFrame) -> DataFrame:
     """Write the clean table and the rows with unreadable dates; log counts and a preview."""
-    clean, read, _ = run_together(
-        workspace.spark,
-        lambda: workspace.write(CLEAN_TABLE, clean_lines(raw)),
-        raw.count,
-        lambda: workspace.quarantine(BAD_DATE_TABLE, unreadable_dates(raw)),
-    )
+    spark, read = workspace.spark, raw.count()
+    with session_settings(spark, shuffle_for(spark, read)):
+        clean, _ = run_together(
+            spark,
+            lambda: workspace.write(CLEAN_TABLE, clean_lines(raw)),
+            lambda: workspace.quarantine(BAD_DATE_TABLE, unreadable_dates(raw)),
+        )
     kept = clean.count()
     log.info("Read %d rows, dropped %d and kept %d.", read, read - kept, kept)
     log.info("The first clean lines:\n%s", "\n".join(map(str, clean.take(PREVIEW_ROWS))))
