@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, expected, largest_task_share, plan_o
 from tillsight import runtime
 from tillsight.plans.assessment import scheduled_scoring_run
 from tillsight.plans.incremental import merge_new_exports
-from tillsight.plans.ingestion import clean_transactions, duplicate_lines
+from tillsight.plans.ingestion import clean_transactions, duplicate_lines, export_clean_csv
 from tillsight.plans.inputs import load_raw
 from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.line_ledger import LineLedger
@@ -150,3 +150,10 @@ def test_lines_are_cleaned_by_enough_tasks(spark, lines_dir, out_dir):
     lines = clean_transactions(spark, lines_dir, out_dir)
     assert_same_rows(lines, expected(lines_dir, "clean_transactions"))
     assert most_rows_per_file(out_dir, "clean_transactions.parquet/*.parquet") < LINES / 4
+
+
+def test_csv_is_written_by_enough_tasks(spark, lines_dir, out_dir):
+    lines = export_clean_csv(spark, lines_dir, out_dir)
+    assert_same_rows(lines, expected(lines_dir, "clean_transactions"))
+    sizes = [len(file.read_text().splitlines()) for file in Path(out_dir).glob("clean_csv/*.csv")]
+    assert max(sizes) < LINES / 4

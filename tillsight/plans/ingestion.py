@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.cleaning import clean_lines, repeated_lines, unreadable_dates
 from tillsight.operators.data_quality import cleaning_outcomes, column_profile, file_manifest
-from tillsight.plans.inputs import CLEAN_TABLE, RAW_TABLE, load_clean, load_raw
+from tillsight.plans.inputs import CLEAN_TABLE, RAW_TABLE, load_clean, load_raw, rows_to_clean
 from tillsight.runtime import materialize, run_together, session_settings, shuffle_for
 from tillsight.sources import exports
 from tillsight.sources.clean_csv import read_clean_csv, write_clean_csv
@@ -85,7 +85,8 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean lines to the folder ``clean_csv`` for other tools, and read them back."""
     workspace = Workspace(spark, out_dir)
-    write_clean_csv(workspace, load_clean(spark, data_dir, *DETAIL_COLUMNS))
+    with session_settings(spark, shuffle_for(spark, rows_to_clean(spark, data_dir))):
+        write_clean_csv(workspace, load_clean(spark, data_dir, *DETAIL_COLUMNS))
     return read_clean_csv(workspace)
 
 

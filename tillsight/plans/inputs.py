@@ -43,6 +43,11 @@ def load_clean(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     return clean_sales(load_raw(spark, data_dir), details)
 
 
+def rows_to_clean(spark: SparkSession, data_dir: str) -> int:
+    """How many raw rows ``load_clean`` cleans on the way; none if it has a stored table."""
+    return 0 if _clean_dir(spark, data_dir) else read_table(spark, data_dir, RAW_TABLE).count()
+
+
 def load_customers(
     spark: SparkSession, data_dir: str, settings: Settings, as_of: date | None = None
 ) -> DataFrame:
