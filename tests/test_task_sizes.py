@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, expected, largest_task_share, plan_of, sale, write_tables
 from tillsight import runtime
 from tillsight.plans.assessment import scheduled_scoring_run
+from tillsight.plans.batch import labeling_batch_run
 from tillsight.plans.incremental import merge_new_exports
 from tillsight.plans.ingestion import clean_transactions, duplicate_lines, export_clean_csv
 from tillsight.plans.inputs import load_raw
@@ -157,3 +158,9 @@ def test_csv_is_written_by_enough_tasks(spark, lines_dir, out_dir):
     assert_same_rows(lines, expected(lines_dir, "clean_transactions"))
     sizes = [len(file.read_text().splitlines()) for file in Path(out_dir).glob("clean_csv/*.csv")]
     assert max(sizes) < LINES / 4
+
+
+def test_resumed_batch_cleans_with_enough_tasks(spark, lines_dir, out_dir):
+    stages = labeling_batch_run(spark, lines_dir, out_dir, resume=True)
+    assert stages.filter("stage = 'clean'").first().row_count == LINES
+    assert most_rows_per_file(out_dir, "clean_transactions.parquet/*.parquet") < LINES / 4
