@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, expected, largest_task_share, plan_of, sale, write_tables
 from tillsight import runtime
+from tillsight.operators import centroids, classifiers, kmeans, training_data
 from tillsight.plans.assessment import scheduled_scoring_run
 from tillsight.plans.batch import labeling_batch_run
 from tillsight.plans.incremental import merge_new_exports
@@ -164,3 +165,45 @@ def test_resumed_batch_cleans_with_enough_tasks(spark, lines_dir, out_dir):
     stages = labeling_batch_run(spark, lines_dir, out_dir, resume=True)
     assert stages.filter("stage = 'clean'").first().row_count == LINES
     assert most_rows_per_file(out_dir, "clean_transactions.parquet/*.parquet") < LINES / 4
+
+
+@pytest.fixture
+def customers(spark):
+    return spark.range(60, numPartitions=2).selectExpr(
+        "string(id) AS customer_id",
+        "int(id % 7) AS recency",
+        "id % 11 AS frequency",
+        "double(id) AS monetary",
+        "string(id < 30) AS segment_label",
+    )
+
+
+def test_fits_take_turns_when_their_rows_fill_the_memory(customers, monkeypatch):
+    monkeypatch.setattr(training_data, "CACHED_ROWS_PER_CORE", 0, raising=False)
+    running, at_once = [], []
+
+    def watched(fit):
+        def counted(*arguments):
+            running.append(fit)
+            at_once.append(len(running))
+            model = fit(*arguments)
+            running.pop()
+            return model
+
+        return counted
+
+    monkeypatch.setattr(kmeans, "_fit_centers", watched(kmeans._fit_centers))
+    monkeypatch.setattr(classifiers.Examples, "fit", watched(classifiers.Examples.fit))
+    kmeans.sweep(customers, [2, 3], seed=1)
+    candidates = classifiers.list_candidates({}, ["DecisionTree"])
+    classifiers.cross_validate(classifiers.prepare_folds(customers), candidates, seed=1)
+    assert at_once == [1] * 5
+
+
+def test_silhouette_does_not_depend_on_the_size_of_batches(spark, customers):
+    centers = [[3.0, 5.0, 10.0], [3.0, 5.0, 45.0], [0.0, 0.0, 999.0]]
+    models = [centroids.Clustering(1, [1.0, 1.0, 1.0], centers)]
+    stats = centroids.cluster_stats(customers, models)
+    whole = centroids.silhouettes(customers, models, stats)
+    with runtime.session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert centroids.silhouettes(customers, models, stats) == pytest.approx(whole, rel=1e-12)

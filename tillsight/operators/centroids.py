@@ -3,15 +3,18 @@
 Any number of clusterings is handled in the same pass over the customers, without a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import once
+from tillsight.operators.features import RFM
 from tillsight.operators.scaling import SCALED, scaled_features
-from tillsight.runtime import literal_rows
+from tillsight.operators.silhouette_scores import point_scores
+from tillsight.runtime import literal_rows, send_with_tasks
 
 MODEL_SCHEMA = "model_id bigint, divisors array<double>, centers array<array<double>>"
 
@@ -116,21 +119,23 @@ def silhouettes(
     if not models:
         return scores
 
-    described = literal_rows(
-        [(*model, *zip(*stats[model.model_id])) for model in models],
-        f"{MODEL_SCHEMA}, sizes array<bigint>, costs array<double>, "
-        "means array<array<double>>, spreads array<double>",
-    )
-    to_members = F.zip_with(squared_distances("means"), "spreads", lambda gap, spread: gap + spread)
-    own = "try_divide(to_members[cluster] * sizes[cluster], sizes[cluster] - 1)"
-    other = "array_min(filter(to_members, (distance, place) -> place != cluster))"
-    score = F.expr("zeroifnull(try_divide(other - own, greatest(other, own)))")
+    described = [(*model, list(map(tuple, stats[model.model_id]))) for model in models]
+    send_with_tasks(point_scores.__module__)
+
+    def sum_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            sums = [
+                (model_id, point_scores(features, *model).sum(), len(batch))
+                for model_id, *model in described
+            ]
+            yield pa.record_batch(list(map(list, zip(*sums))), ["model_id", "total", "points"])
+
     means = (
-        with_nearest_center(customers.select("*", F.inline(described)))
-        .withColumn("to_members", to_members)
-        .selectExpr("model_id", f"{own} AS own", f"{other} AS other")
+        customers.select(*(F.col(name).cast("double") for name in RFM))
+        .mapInArrow(sum_scores, "model_id bigint, total double, points bigint")
         .groupBy("model_id")
-        .agg(F.avg(score))
+        .agg(F.try_divide(F.sum("total"), F.sum("points")))
     )
     # One row per given model.
     return scores | dict(means.collect())

@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from statistics import mean
+from threading import Semaphore
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.splits import FOLDS, fold
 from tillsight.operators.evaluation import is_correct
 from tillsight.operators.features import RFM
+from tillsight.operators.training_data import fit_slots
 from tillsight.runtime import map_together, materialize
 from tillsight.sources.grid_json import Grids
 
@@ -87,11 +89,20 @@ class Examples(NamedTuple):
 
 
 class Fold(NamedTuple):
-    """The rows that validate and how many they are, and the other rows unless either are none."""
+    """The rows that validate and how many they are, and the other rows unless either are none.
+
+    All folds share their ``slots``, one of which a fit holds while it runs.
+    """
 
     validation: DataFrame
     size: int
     rest: Examples | None
+    slots: Semaphore
+
+    def fit(self, candidate: Candidate, seed: int) -> PipelineModel:
+        """A model of the other rows, fitted as soon as a slot is free."""
+        with self.slots:
+            return self.rest.fit(candidate, seed)
 
 
 def list_candidates(grids: Grids, model_names: Iterable[str] = CLASSIFIERS) -> list[Candidate]:
@@ -128,12 +139,13 @@ def prepare(training: DataFrame) -> Examples:
 
 def prepare_folds(training: DataFrame) -> list[Fold]:
     """Each fold with the other folds' rows, which are scaled without it."""
+    slots = fit_slots(training)
 
     def one(number: int) -> Fold:
         in_fold = fold("customer_id") == number
         validation, rest = training.filter(in_fold), training.filter(~in_fold)
         size = validation.count()
-        return Fold(validation, size, None if size == 0 or rest.isEmpty() else prepare(rest))
+        return Fold(validation, size, None if size == 0 or rest.isEmpty() else prepare(rest), slots)
 
     return map_together(training.sparkSession, one, range(FOLDS))
 
@@ -158,7 +170,7 @@ def cross_validate(
         if each.rest is None:
             return [(each.size, 0)] * len(candidates)
         scored = each.validation
-        models = map_together(spark, lambda candidate: each.rest.fit(candidate, seed), candidates)
+        models = map_together(spark, lambda candidate: each.fit(candidate, seed), candidates)
         verdicts = [f"correct_{number}" for number in range(len(models))]
         for verdict, model in zip(verdicts, models):
             scored = model.transform(scored).select(*scored.columns, is_correct().alias(verdict))

@@ -17,7 +17,7 @@ from tillsight.operators.centroids import (
 )
 from tillsight.operators.features import RFM
 from tillsight.operators.scaling import SCALED, fit_divisors, scale
-from tillsight.operators.training_data import cached
+from tillsight.operators.training_data import cached, fit_slots
 from tillsight.runtime import map_together, run_together
 
 MAX_ITERATIONS = 20
@@ -43,18 +43,21 @@ def sweep(customers: DataFrame, k_values: Sequence[int], seed: int) -> dict[int,
     spark = customers.sparkSession
     # Counting stops at the largest k, which is all that has to be known.
     count_distinct = customers.select(*RFM).distinct().limit(max(k_values)).count
-    distinct, divisors = run_together(spark, count_distinct, lambda: fit_divisors(customers))
+    distinct, divisors, slots = run_together(
+        spark, count_distinct, lambda: fit_divisors(customers), lambda: fit_slots(customers)
+    )
     if distinct == 0:
         return {}
 
     assembler = VectorAssembler(inputCols=list(SCALED), outputCol="features")
-    # Were the points not cached here, each fit would cache a copy of its own.
-    with cached(assembler.transform(scale(customers, divisors)).select("features")) as points:
-        models = map_together(
-            spark,
-            lambda k: Clustering(k, divisors, _fit_centers(points, min(k, distinct), seed)),
-            sorted(set(k_values)),
-        )
+    # Given a cached frame, a fit would keep no vectors but decode them again in every iteration.
+    points = assembler.transform(scale(customers, divisors)).select("features")
+
+    def fit(k: int) -> Clustering:
+        with slots:
+            return Clustering(k, divisors, _fit_centers(points, min(k, distinct), seed))
+
+    models = map_together(spark, fit, sorted(set(k_values)))
     stats = cluster_stats(customers, models)
     scores = silhouettes(customers, models, stats)
     return {

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Semaphore
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from tillsight.runtime import materialize
 
 SMALLEST_PARTITION = 4000
 LARGEST_PARTITION = 2_000_000
+CACHED_ROWS_PER_CORE = 1_000_000
 
 
 def in_stable_order(rows: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -27,6 +29,15 @@ def _partitions_for(rows: int) -> int:
     return math.ceil(max(2, math.sqrt(rows / SMALLEST_PARTITION), rows / LARGEST_PARTITION))
 
 
+def fit_slots(rows: DataFrame) -> Semaphore:
+    """Admits as many fits on these rows at once as the cluster has memory for, and at least one.
+
+    Each running MLlib fit caches a copy of the rows as objects, and crawls once that goes to disk.
+    """
+    room = CACHED_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return Semaphore(max(1, room // max(1, rows.count())))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory while many iterations read them."""
