@@ -10,10 +10,11 @@ from tests.helpers import assert_same_rows, expected, largest_task_share, plan_o
 from tillsight import runtime
 from tillsight.operators import centroids, classifiers, kmeans, training_data
 from tillsight.plans.assessment import scheduled_scoring_run
-from tillsight.plans.batch import labeling_batch_run
+from tillsight.plans.batch import full_batch_run, labeling_batch_run
 from tillsight.plans.incremental import merge_new_exports
 from tillsight.plans.ingestion import clean_transactions, duplicate_lines, export_clean_csv
 from tillsight.plans.inputs import load_raw
+from tillsight.plans.stages import StageFailed
 from tillsight.sources.batch_tables import BatchTable
 from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.schemas import TABLES
@@ -207,3 +208,19 @@ def test_silhouette_does_not_depend_on_the_size_of_batches(spark, customers):
     whole = centroids.silhouettes(customers, models, stats)
     with runtime.session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert centroids.silhouettes(customers, models, stats) == pytest.approx(whole, rel=1e-12)
+
+
+@pytest.fixture
+def failing_features(monkeypatch):
+    """Ends a batch right after its cleaning."""
+
+    def fail(*_):
+        raise OSError
+
+    monkeypatch.setattr("tillsight.plans.batch.store_features", fail)
+
+
+def test_full_batch_cleans_with_enough_tasks(spark, lines_dir, out_dir, failing_features):
+    with pytest.raises(StageFailed, match="features"):
+        full_batch_run(spark, lines_dir, out_dir)
+    assert most_rows_per_file(out_dir, "clean_transactions.parquet/*.parquet") < LINES / 4
