@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, expected, largest_task_share, plan_o
 from tillsight import runtime
 from tillsight.operators import centroids, classifiers, kmeans, training_data
 from tillsight.plans.assessment import scheduled_scoring_run
-from tillsight.plans.batch import full_batch_run, labeling_batch_run
+from tillsight.plans.batch import full_batch_run, labeling_batch_run, training_batch_run
 from tillsight.plans.incremental import merge_new_exports
 from tillsight.plans.ingestion import clean_transactions, duplicate_lines, export_clean_csv
 from tillsight.plans.inputs import load_raw
@@ -224,3 +224,9 @@ def test_full_batch_cleans_with_enough_tasks(spark, lines_dir, out_dir, failing_
     with pytest.raises(StageFailed, match="features"):
         full_batch_run(spark, lines_dir, out_dir)
     assert most_rows_per_file(out_dir, "clean_transactions.parquet/*.parquet") < LINES / 4
+
+
+def test_training_batch_cleans_with_enough_tasks(spark, lines_dir, out_dir, failing_features):
+    with pytest.raises(StageFailed, match="features"):
+        training_batch_run(spark, lines_dir, out_dir)
+    assert most_rows_per_file(out_dir, "clean_transactions.parquet/*.parquet") < LINES / 4
