@@ -20,7 +20,7 @@ from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.schemas import TABLES
 from tillsight.sources.workspace import Workspace
 from tillsight.streaming.customers import stream_customer_segments
-from tillsight.streaming.lines import WeeklyRevenue, stream_clean_transactions
+from tillsight.streaming.lines import WeeklyRevenue, stream_clean_transactions, stream_load_monitor
 
 LINES = 1200
 
@@ -230,3 +230,9 @@ def test_training_batch_cleans_with_enough_tasks(spark, lines_dir, out_dir, fail
     with pytest.raises(StageFailed, match="features"):
         training_batch_run(spark, lines_dir, out_dir)
     assert most_rows_per_file(out_dir, "clean_transactions.parquet/*.parquet") < LINES / 4
+
+
+def test_backfill_of_an_aggregation_sorts_small_splits(spark, lines_dir, out_dir):
+    days = stream_load_monitor(spark, lines_dir, out_dir)
+    assert_same_rows(days, expected(lines_dir, "stream_load_monitor"))
+    assert most_rows_per_file(out_dir, "*/inbox/slice=*/*.parquet") < LINES / 4
