@@ -111,6 +111,13 @@ def test_raw_lines_are_read_in_small_splits(spark, lines_dir):
     assert raw.count() == LINES + LINES // 10
 
 
+def test_raw_lines_are_read_in_a_session_that_was_built_again(spark, lines_dir):
+    session = spark.newSession()
+    # This is how getOrCreate hands its options to a session that is already running.
+    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "7g")
+    assert load_raw(session, lines_dir).count() == LINES + LINES // 10
+
+
 def test_merge_splits_a_large_month(spark, lines_dir, out_dir):
     lines = merge_new_exports(spark, lines_dir, out_dir)
     assert_same_rows(lines.drop("source_file"), expected(lines_dir, "clean_transactions"))

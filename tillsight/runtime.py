@@ -140,7 +140,9 @@ def read_in_small_splits(
         return read(spark)
     reader = spark.newSession()
     for key, value in (spark.conf.getAll | limit).items() - reader.conf.getAll.items():
-        reader.conf.set(key, value)
+        # Settings of SQL and of the file systems count; those of the cluster cannot be changed.
+        if reader.conf.isModifiable(key) or not key.startswith("spark."):
+            reader.conf.set(key, value)
     rows = read(reader)
     # A union belongs to the session of its first frame.
     return empty_frame(spark, rows.schema.toDDL()).union(rows)
