@@ -1,5 +1,6 @@
 """A task holds a bounded number of invoice lines, whatever the session's own settings are."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,11 +12,12 @@ from tillsight import runtime
 from tillsight.operators import centroids, classifiers, kmeans, training_data
 from tillsight.plans.assessment import scheduled_scoring_run
 from tillsight.plans.batch import full_batch_run, labeling_batch_run, training_batch_run
-from tillsight.plans.incremental import merge_new_exports
+from tillsight.plans.incremental import MergedLines, merge_new_exports
 from tillsight.plans.ingestion import clean_transactions, duplicate_lines, export_clean_csv
 from tillsight.plans.inputs import load_raw
 from tillsight.plans.stages import StageFailed
 from tillsight.sources.batch_tables import BatchTable
+from tillsight.sources.exports import describe_export_files
 from tillsight.sources.line_ledger import LineLedger
 from tillsight.sources.schemas import TABLES
 from tillsight.sources.workspace import Workspace
@@ -243,3 +245,24 @@ def test_backfill_of_an_aggregation_sorts_small_splits(spark, lines_dir, out_dir
     days = stream_load_monitor(spark, lines_dir, out_dir)
     assert_same_rows(days, expected(lines_dir, "stream_load_monitor"))
     assert most_rows_per_file(out_dir, "*/inbox/slice=*/*.parquet") < LINES / 4
+
+
+def test_assessment_reads_the_stored_lines_in_small_splits(spark, lines_dir, out_dir):
+    scheduled_scoring_run(spark, lines_dir, out_dir)
+    ledger = MergedLines(Workspace(spark, out_dir)).lines
+    with runtime.session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        for lines in (ledger.read(), ledger.possible_originals(ledger.read(), before=1)):
+            assert lines.count() == LINES
+            assert largest_task_share(lines) < 0.3
+
+
+def test_exports_are_read_in_small_splits(spark, tmp_path):
+    # The exports are made up for this test.
+    files = [(f"{number}.csv", datetime(2024, 3, 2), f"line {number}") for number in range(LINES)]
+    folder = write_tables(tmp_path, export_files=files)
+    table = Path(folder, "export_files.parquet")
+    pq.write_table(pq.read_table(table), table, row_group_size=10)
+    with runtime.session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        described = describe_export_files(spark, folder)
+        assert described.count() == LINES
+        assert largest_task_share(described) < 0.3

@@ -10,11 +10,11 @@ from itertools import chain
 from posixpath import basename
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.runtime import empty_frame
+from tillsight.runtime import empty_frame, read_in_small_splits
 from tillsight.sources import folders
 from tillsight.sources.workspace import Workspace
 
@@ -22,17 +22,24 @@ from tillsight.sources.workspace import Workspace
 class BatchTable:
     """An append-only table. Rows are read with the number of their ``batch``.
 
-    With ``partition_by``, each batch has a subfolder for each value of that column.
+    With ``partition_by``, each batch has a subfolder for each value of that column. With
+    ``small_splits``, a task reads no more invoice lines than it can hold, in any session.
     """
 
     def __init__(
-        self, workspace: Workspace, name: str, schema: str, partition_by: str | None = None
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: str,
+        partition_by: str | None = None,
+        small_splits: bool = False,
     ):
         self.spark = workspace.spark
         self.path = workspace.path(name)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = partition_by
+        self.small_splits = small_splits
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -71,7 +78,11 @@ class BatchTable:
         schema = f"{self.schema}, batch bigint"
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+        def read(session: SparkSession) -> DataFrame:
+            return session.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+        return read_in_small_splits(self.spark, read) if self.small_splits else read(self.spark)
 
 
 class KeyedTable:

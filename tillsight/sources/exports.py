@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import matches, once, parse_decimal, parse_integer
+from tillsight.runtime import read_in_small_splits
 from tillsight.sources import folders
 from tillsight.sources.schemas import LINE_COLUMNS, RAW_LINE
 from tillsight.sources.tables import read_table_or_empty
@@ -126,7 +127,9 @@ def _export_folder(spark: SparkSession, data_dir: str) -> str | None:
 
 
 def _export_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_or_empty(spark, data_dir, "export_files")
+    return read_in_small_splits(
+        spark, lambda session: read_table_or_empty(session, data_dir, "export_files")
+    )
 
 
 def _listed(spark: SparkSession, folder: str) -> DataFrame:

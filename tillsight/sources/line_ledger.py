@@ -36,7 +36,9 @@ class LineLedger:
         self, workspace: Workspace, name: str, identity: str, *notes: str, fan_in: int = 8
     ):
         schema = ", ".join([identity, *notes, "added_in bigint", "sale_month date"])
-        self._table = BatchTable(workspace, name, schema, partition_by="sale_month")
+        self._table = BatchTable(
+            workspace, name, schema, partition_by="sale_month", small_splits=True
+        )
         self._identity = StructType.fromDDL(identity).names
         self._fan_in = fan_in
 
