@@ -266,3 +266,33 @@ def test_exports_are_read_in_small_splits(spark, tmp_path):
         described = describe_export_files(spark, folder)
         assert described.count() == LINES
         assert largest_task_share(described) < 0.3
+
+
+@pytest.fixture(scope="module")
+def one_group_dir(lines_dir, tmp_path_factory):
+    """The same lines in one row group, which no split can divide."""
+    folder = write_tables(tmp_path_factory.mktemp("one_group"), cluster_models=[])
+    raw = "transactions_raw.parquet"
+    pq.write_table(pq.read_table(Path(lines_dir, raw)), Path(folder, raw))
+    return folder
+
+
+def last_plan_run(spark):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return runs.last().physicalPlanDescription()
+
+
+def test_backfill_cuts_its_slices_without_sorting(spark, one_group_dir, out_dir, monkeypatch):
+    plans, write = {}, Workspace.write
+
+    def noted(workspace, table, *arguments, **options):
+        written = write(workspace, table, *arguments, **options)
+        plans[table] = last_plan_run(spark)
+        return written
+
+    monkeypatch.setattr(Workspace, "write", noted)
+    customers = stream_customer_segments(spark, one_group_dir, out_dir)
+    assert_same_rows(customers, expected(lines_dir, "stream_customer_segments"))
+    assert ") WriteFiles" in plans["backlog"]
+    assert ") Sort" not in plans["backlog"]

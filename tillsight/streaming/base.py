@@ -111,8 +111,7 @@ class StreamJob(ABC):
         if ends := dict(enumerate(_slice_ends(rows, arrival, batches), start=len(slices))):
             number = F.coalesce(*(F.when(arrival <= end, each) for each, end in ends.items()))
             sliced = rows.withColumn("slice", number)
-            # A task sorts all that it reads by slice.
-            with session_settings(self.spark, small_splits(self.spark)):
+            with session_settings(self.spark, _slicing_settings(self.spark, len(ends))):
                 self.workspace.write("backlog", sliced, partition_by="slice")
             backlog = table_path(self.workspace.root, "backlog")
             for each in ends:
@@ -154,6 +153,17 @@ class AggregationJob(StreamJob):
         return self.stored.read()
 
 
+def _slicing_settings(spark: SparkSession, slices: int) -> dict[str, str]:
+    """The settings under which rows pass straight into their slices, however many a task reads.
+
+    Small splits alone do not bound a task, as they cannot divide a large Parquet row group.
+    """
+    return small_splits(spark) | {
+        # Unless it has a writer to spare, a task sorts all its rows by slice.
+        "spark.sql.maxConcurrentOutputFileWriters": str(slices + 1),
+    }
+
+
 def _slice_ends(rows: DataFrame, arrival: Column, slices: int) -> list[int]:
     """The arrival times that cut the rows into non-empty slices of similar size."""
     shares = [part / slices for part in range(1, slices + 1)]
