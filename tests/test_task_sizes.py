@@ -296,3 +296,16 @@ def test_backfill_cuts_its_slices_without_sorting(spark, one_group_dir, out_dir,
     assert_same_rows(customers, expected(lines_dir, "stream_customer_segments"))
     assert ") WriteFiles" in plans["backlog"]
     assert ") Sort" not in plans["backlog"]
+
+
+def test_batches_do_not_inherit_a_large_row_group(spark, one_group_dir, out_dir):
+    most_rows = []
+
+    class Watched(WeeklyRevenue):
+        def store_batch(self, rows, batch):
+            most_rows.append(round(largest_task_share(rows) * rows.count()))
+            super().store_batch(rows, batch)
+
+    weeks = Watched(spark, out_dir).backfill(one_group_dir)
+    assert_same_rows(weeks, expected(lines_dir, "stream_weekly_revenue"))
+    assert max(most_rows) <= runtime.ROWS_PER_TASK

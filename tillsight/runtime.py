@@ -129,6 +129,11 @@ def small_splits(spark: SparkSession) -> dict[str, str]:
     return {key: str(SPLIT_BYTES)} if in_use > SPLIT_BYTES else {}
 
 
+def small_files() -> dict[str, str]:
+    """The settings under which no file is written with more rows than one task can hold."""
+    return {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK)}
+
+
 def read_in_small_splits(
     spark: SparkSession, read: Callable[[SparkSession], DataFrame]
 ) -> DataFrame:

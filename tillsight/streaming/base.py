@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.dates import utc_date
 from tillsight.operators.increments import rows_beyond
-from tillsight.runtime import materialize, session_settings, small_splits
+from tillsight.runtime import materialize, session_settings, small_files, small_splits
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import folders
 from tillsight.sources.batch_tables import KeyedTable
@@ -156,9 +156,12 @@ class AggregationJob(StreamJob):
 def _slicing_settings(spark: SparkSession, slices: int) -> dict[str, str]:
     """The settings under which rows pass straight into their slices, however many a task reads.
 
-    Small splits alone do not bound a task, as they cannot divide a large Parquet row group.
+    Small splits alone do not bound a task, as they cannot divide a large Parquet row group. The
+    slices are written as small files, so that the micro-batches do not inherit such a group.
     """
-    return small_splits(spark) | {
+    return {
+        **small_splits(spark),
+        **small_files(),
         # Unless it has a writer to spare, a task sorts all its rows by slice.
         "spark.sql.maxConcurrentOutputFileWriters": str(slices + 1),
     }
