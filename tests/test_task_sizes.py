@@ -309,3 +309,23 @@ def test_batches_do_not_inherit_a_large_row_group(spark, one_group_dir, out_dir)
     weeks = Watched(spark, out_dir).backfill(one_group_dir)
     assert_same_rows(weeks, expected(lines_dir, "stream_weekly_revenue"))
     assert max(most_rows) <= runtime.ROWS_PER_TASK
+
+
+def test_full_batch_cleans_landed_lines_in_small_splits(spark, tmp_path, out_dir, monkeypatch):
+    # The export is made up for this test.
+    text = "\n".join(f"{each},A,Cup,1,2024-03-01 10:00:00,2.5,7.0,Eire" for each in range(LINES))
+    export = ("export.csv", datetime(2024, 3, 2), text)
+    folder = write_tables(tmp_path / "in", transactions_raw=[], export_files=[export])
+    seen = []
+
+    def look_and_fail(_, raw):
+        seen.extend([raw.count(), largest_task_share(raw)])
+        raise OSError
+
+    monkeypatch.setattr("tillsight.plans.batch.store_clean_lines", look_and_fail)
+    files = {"spark.sql.files.maxRecordsPerFile": "100", "spark.sql.files.minPartitionNum": "1"}
+    with runtime.session_settings(spark, files), pytest.raises(StageFailed, match="clean"):
+        full_batch_run(spark, folder, out_dir)
+    rows, share = seen
+    assert rows == LINES
+    assert share < 0.3

@@ -26,6 +26,7 @@ from tillsight.plans.sales import WEEKLY_TABLE, store_weekly_revenue
 from tillsight.plans.segment_models import PREDICTION_TABLE, store_segment_classifiers
 from tillsight.plans.segments import LABEL_TABLE, SUMMARY_TABLE, store_labels, store_summary
 from tillsight.plans.stages import Stage, attempt_at, run_stages
+from tillsight.runtime import read_in_small_splits
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import forecast_csv, run_store
 from tillsight.sources.saved_models import published_folders
@@ -52,7 +53,9 @@ def full_batch_run(
     workspace = Workspace(spark, out_dir)
 
     def all_raw_rows() -> DataFrame:
-        landed = workspace.read(LANDED_TABLE)
+        landed = read_in_small_splits(
+            spark, lambda session: Workspace(session, workspace.root).read(LANDED_TABLE)
+        )
         return load_raw(spark, data_dir).unionByName(landed, allowMissingColumns=True)
 
     land = Stage(
