@@ -329,3 +329,22 @@ def test_full_batch_cleans_landed_lines_in_small_splits(spark, tmp_path, out_dir
     rows, share = seen
     assert rows == LINES
     assert share < 0.3
+
+
+def test_resumed_backfill_compares_rows_with_enough_tasks(
+    spark, lines_dir, tmp_path, out_dir, monkeypatch
+):
+    raw = "transactions_raw.parquet"
+    pq.write_table(pq.read_table(Path(lines_dir, raw)).slice(0, 10), tmp_path / raw)
+    stream_load_monitor(spark, str(tmp_path), out_dir)
+    shares = []
+
+    def noted(rows):
+        missing = runtime.materialize(rows)
+        shares.append(largest_task_share(missing))
+        return missing
+
+    monkeypatch.setattr("tillsight.streaming.base.materialize", noted)
+    days = stream_load_monitor(spark, lines_dir, out_dir)
+    assert_same_rows(days, expected(lines_dir, "stream_load_monitor"))
+    assert max(shares) < 0.3

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.dates import utc_date
 from tillsight.operators.increments import rows_beyond
-from tillsight.runtime import materialize, session_settings, small_files, small_splits
+from tillsight.runtime import materialize, session_settings, shuffle_for, small_files, small_splits
 from tillsight.settings import DEFAULTS, Settings
 from tillsight.sources import folders
 from tillsight.sources.batch_tables import KeyedTable
@@ -106,7 +106,10 @@ class StreamJob(ABC):
         if slices := folders.glob(self.spark, f"{inbox}/slice=*"):
             self.catch_up(inbox)
             delivered = self.spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-            rows = materialize(rows_beyond(rows, delivered, utc_date(self.arrival_time)))
+            # The comparison groups every row of the days that differ, which may be all of them.
+            small_tasks = small_splits(self.spark) | shuffle_for(self.spark, rows.count())
+            with session_settings(self.spark, small_tasks):
+                rows = materialize(rows_beyond(rows, delivered, utc_date(self.arrival_time)))
 
         if ends := dict(enumerate(_slice_ends(rows, arrival, batches), start=len(slices))):
             number = F.coalesce(*(F.when(arrival <= end, each) for each, end in ends.items()))
