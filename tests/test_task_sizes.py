@@ -283,7 +283,9 @@ def last_plan_run(spark):
     return runs.last().physicalPlanDescription()
 
 
-def test_backfill_cuts_its_slices_without_sorting(spark, one_group_dir, out_dir, monkeypatch):
+def test_backfill_cuts_its_slices_without_sorting(
+    spark, lines_dir, one_group_dir, out_dir, monkeypatch
+):
     plans, write = {}, Workspace.write
 
     def noted(workspace, table, *arguments, **options):
