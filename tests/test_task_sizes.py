@@ -300,7 +300,7 @@ def test_backfill_cuts_its_slices_without_sorting(
     assert ") Sort" not in plans["backlog"]
 
 
-def test_batches_do_not_inherit_a_large_row_group(spark, one_group_dir, out_dir):
+def test_batches_do_not_inherit_a_large_row_group(spark, lines_dir, one_group_dir, out_dir):
     most_rows = []
 
     class Watched(WeeklyRevenue):
